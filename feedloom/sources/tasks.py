@@ -1,0 +1,37 @@
+"""Running Python in tasks, for the few steps that Spark has no built-in for."""
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all shuffle partitions for rows that are small but stand for much work.
+
+    Adaptive execution judges by bytes and would merge them into a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def expand_rows(
+    rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str, rows_per_batch: int
+) -> DataFrame:
+    """Call ``expand`` with the values of each row, and stream the tuples it yields back to Spark.
+
+    Meant for rows that stand for a file or a part of one. ``rows_per_batch`` bounds the memory
+    that results take, however many of them one row gives.
+    """
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inputs = (row for batch in batches for row in batch.to_pylist())
+        results = (result for row in inputs for result in expand(*row.values()))
+        for chunk in batched(results, rows_per_batch):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    return rows.mapInArrow(run, struct)
