@@ -36,7 +36,9 @@ def attribute_drift(records: DataFrame, log: DataFrame) -> DataFrame:
     """Per catalog delivery and top-level key: its JSON types, and whether it came or went."""
     counts = (
         records.select("delivery_id", F.explode(as_object(F.col("record"))))
-        .select("delivery_id", F.col("key").alias("attribute"), json_type(F.col("value")).alias("type"))
+        .select(
+            "delivery_id", F.col("key").alias("attribute"), json_type(F.col("value")).alias("type")
+        )
         .groupBy("delivery_id", "attribute")
         .agg(
             F.count("*").alias("records"),
@@ -63,7 +65,8 @@ def compare_channels(api: DataFrame, export: DataFrame) -> DataFrame:
     compared = [name for name in CATALOG_FIELDS if name != "product_id"]
     channels = {"api": api, "export": export}
     both = union_all(
-        rows.select("product_id", F.struct(*compared).alias(name)) for name, rows in channels.items()
+        rows.select("product_id", F.struct(*compared).alias(name))
+        for name, rows in channels.items()
     )
     paired = (
         both.where(F.col("product_id").isNotNull())

@@ -14,7 +14,7 @@ from feedloom.operators.inventory.deliveries import (
     delivery_steps,
 )
 from feedloom.operators.ordering import with_running_totals
-from feedloom.operators.snapshots import has_changed, snapshot_steps
+from feedloom.operators.snapshots import change_in, has_changed, snapshot_steps
 from feedloom.session import materialize
 from feedloom.sources.catalog_json import catalog_records
 from feedloom.sources.layouts import CATALOG, LAYOUTS, SOURCES
@@ -50,7 +50,9 @@ def detect_source_changes(fingerprints: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("step", F.row_number().over(Window.orderBy("listing_no")))
     )
-    present = last_per_key(fingerprints.where("file_exists"), ["listing_no", "file_path"], ["file_id"])
+    present = last_per_key(
+        fingerprints.where("file_exists"), ["listing_no", "file_path"], ["file_id"]
+    )
     compared = ["size_bytes", "modified_utc", "sha256"]
     steps = snapshot_steps(present.join(listings, "listing_no"), ["file_path"], "step", compared)
     change = (
@@ -59,9 +61,11 @@ def detect_source_changes(fingerprints: DataFrame) -> DataFrame:
         .when(has_changed(), "touched")
         .otherwise("unchanged")
     )
-    growth = F.zeroifnull(F.col("after.size_bytes")) - F.zeroifnull(F.col("before.size_bytes"))
     changes = steps.join(listings, "step").select(
-        "listing_no", "file_path", change.alias("change"), growth.alias("size_change")
+        "listing_no",
+        "file_path",
+        change.alias("change"),
+        change_in("size_bytes").alias("size_change"),
     )
     due = {"refresh_due": (F.max, F.col("change") != "unchanged")}
     return with_group_totals(materialize(changes), ["listing_no"], due, spread_by=["file_path"])

@@ -26,7 +26,9 @@ def identity_conflicts(stacked: DataFrame) -> DataFrame:
         "vat_conflict": _per_source("vat_rate", FEEDS, lambda rate: rate),
     }
     values = [value.alias(name) for group in compared.values() for name, value in group.items()]
-    flags = {flag: ~F.least(*group).eqNullSafe(F.greatest(*group)) for flag, group in compared.items()}
+    flags = {
+        flag: ~F.least(*group).eqNullSafe(F.greatest(*group)) for flag, group in compared.items()
+    }
     return (
         side_by_side(stacked, ["ean", "aic", "vat_rate"])
         .select("product_id", *values)
@@ -36,7 +38,9 @@ def identity_conflicts(stacked: DataFrame) -> DataFrame:
 
 
 def _per_source(field: str, sources: tuple[str, ...], read) -> dict[str, Column]:
-    return {f"{field}_{SHORT_NAMES[source]}": read(F.col(f"{source}.{field}")) for source in sources}
+    return {
+        f"{field}_{SHORT_NAMES[source]}": read(F.col(f"{source}.{field}")) for source in sources
+    }
 
 
 def _known_ean(ean: Column) -> Column:

@@ -32,7 +32,9 @@ def coverage_summary(inventory: DataFrame, dense: bool = False) -> DataFrame:
     if dense:
         labels = product(triage.ALIGNMENT, triage.ALIGNMENT.values())
         schema = ", ".join(f"{key} string" for key in keys)
-        grid = local_frame(inventory.sparkSession, (dict(zip(keys, pair)) for pair in labels), schema)
+        grid = local_frame(
+            inventory.sparkSession, (dict(zip(keys, pair)) for pair in labels), schema
+        )
         groups = grid.join(groups, keys, "left").fillna(0)
     return _in_report_order(groups, F.desc("products"), *keys)
 
@@ -140,7 +142,9 @@ def gap_threshold_sweep(
     price_flag = F.col("price_reach") >= F.col("price_tolerance_pct")
     stock_flag = F.col("stock_reach") >= F.col("stock_tolerance")
     in_review = F.col("reviewable") & (price_flag | stock_flag)
-    counted = {"price_flagged": price_flag, "stock_flagged": stock_flag, "commercial_review": in_review}
+    counted = {
+        "price_flagged": price_flag, "stock_flagged": stock_flag, "commercial_review": in_review
+    }
     products = F.col("products")
     return (
         union_all([groups, nothing])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.identifiers import normalize_product_id
 from feedloom.functions.numbers import coerce_number, coerce_quantity, parse_decimal
 from feedloom.functions.text import clean_text, drop_null_token, fill_sentinel
-from feedloom.operators.groups import union_all
+from feedloom.operators.groups import evaluate_once, union_all
 from feedloom.sources.layouts import (
     CATALOG,
     CATALOG_FIELDS,
@@ -91,7 +91,11 @@ def standardize_feed(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
     kept = [name for name in spec.fields if name in spec.rules]
     if spec.has_null_tokens:
         raw = raw.withColumns({name: drop_null_token(F.col(name)) for name in kept})
-    return raw.select(*carried, *(spec.rules[name](F.col(name)).alias(name) for name in kept))
+    cleaned = {name: spec.rules[name](F.col(name)) for name in kept}
+    # Every join filters on the id, and would otherwise clean it a second time to do so.
+    with_id = evaluate_once(raw, _product_id=cleaned["product_id"])
+    cleaned["product_id"] = F.col("_product_id")
+    return with_id.select(*carried, *(value.alias(name) for name, value in cleaned.items()))
 
 
 def stack_sources(standard: Mapping[str, DataFrame]) -> DataFrame:

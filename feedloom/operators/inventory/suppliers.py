@@ -70,7 +70,9 @@ def supplier_assortment(stacked: DataFrame, sketch_bits: int = 13) -> DataFrame:
         F.zeroifnull(F.sum("lines")).alias("lines"),
         *(F.hll_union_agg(name).alias(name) for name in distinct),
     )
-    levels = [sketches.withColumn("is_total", F.lit(False)), total.withColumn("is_total", F.lit(True))]
+    levels = [
+        sketches.withColumn("is_total", F.lit(False)), total.withColumn("is_total", F.lit(True))
+    ]
     estimates = (F.hll_sketch_estimate(name).alias(name) for name in distinct)
     return union_all(levels).select("is_total", "supplier", "lines", *estimates)
 

@@ -91,5 +91,7 @@ def classify(products: DataFrame, rules: TriageRules = DEFAULT_RULES) -> DataFra
         }
     )
     supplier_gap = F.col("price_gap_flag") | F.col("stock_gap_flag")
-    priority = review_priority(F.col("catalog_gap_flag"), F.col("availability_status"), supplier_gap)
+    priority = review_priority(
+        F.col("catalog_gap_flag"), F.col("availability_status"), supplier_gap
+    )
     return flagged.withColumn("review_priority", priority)

@@ -82,7 +82,9 @@ def validate_inputs(
 def profile_sources(stacked: DataFrame) -> DataFrame:
     """Three quality reports, for rows that hold one delivery of each source."""
     names = [{"source_name": source} for source in SOURCES]
-    return profile_deliveries(stacked, local_frame(stacked.sparkSession, names, "source_name string"))
+    return profile_deliveries(
+        stacked, local_frame(stacked.sparkSession, names, "source_name string")
+    )
 
 
 def validation_gate(deliveries: Deliveries, cycles: DataFrame, strict: bool = False) -> DataFrame:
@@ -112,7 +114,9 @@ def raise_first_violation(checked: DataFrame, *order: str) -> None:
     """Raise ``ValidationError`` for the first row of ``run_checks`` that has violations."""
     failed = checked.where(F.col("violations") > 0).orderBy(*order).first()
     if failed:
-        raise ValidationError(SOURCE_LABELS[failed.source_name], failed.check_name, failed.violations)
+        raise ValidationError(
+            SOURCE_LABELS[failed.source_name], failed.check_name, failed.violations
+        )
 
 
 def require_one_to_one(sides: Mapping[str, DataFrame], keys: list[str]) -> None:

@@ -55,7 +55,9 @@ def with_previous(
     """Add ``previous``, a struct of ``columns`` from the group's preceding row, if it has one."""
     blocks = _Blocks(keys, order, block_bits)
     rows = blocks.assign(rows).withColumn("previous", F.struct(*columns))
-    block_ends = rows.groupBy(*blocks.columns).agg(F.max_by("previous", order[-1]).alias("previous"))
+    block_ends = rows.groupBy(*blocks.columns).agg(
+        F.max_by("previous", order[-1]).alias("previous")
+    )
     seeds = block_ends.withColumn("previous", F.lag("previous").over(blocks.across()))
     seeds = seeds.where(F.col("previous").isNotNull())
     return blocks.scan(rows, seeds, {"previous": F.lag("previous").over(blocks.within())})

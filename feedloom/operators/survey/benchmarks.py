@@ -27,7 +27,8 @@ def option_shares_by_sector(submissions: DataFrame, form: Form) -> DataFrame:
     }
     sectors = materialize(
         submissions.groupBy("sector").agg(
-            F.count("*").alias("submissions"), *(count.alias(name) for name, count in counts.items())
+            F.count("*").alias("submissions"),
+            *(count.alias(name) for name, count in counts.items()),
         )
     )
     everyone, *selected_overall = sectors.groupBy().sum("submissions", *counts).first()
@@ -67,7 +68,9 @@ def challenge_blocker_matrix(scored: DataFrame, form: Form) -> DataFrame:
             F.count_if(F.array_contains("blockers", F.col("blocker"))).alias("with_both"),
             F.count_if(is_linked).alias("linked"),
             F.avg(is_linked.cast("int")).alias("link_share"),
-            F.avg(F.when(is_linked & is_in_range("score_1"), F.col("score_1"))).alias("mean_score_1"),
+            F.avg(
+                F.when(is_linked & is_in_range("score_1"), F.col("score_1"))
+            ).alias("mean_score_1"),
         )
     )
     cells = (

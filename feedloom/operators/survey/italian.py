@@ -35,7 +35,7 @@ SENTENCE_END = r"(?U)[.!?…]+(?:\s+|$)|\s*\n\s*"
 
 
 def content_stems(text: Column) -> Column:
-    """The different topic words of a text, without the final vowels that gender and number change."""
+    """The topic words of a text, without the final vowels that gender and number change."""
     topical = F.array_except(words(text), text_array(sorted(STOP_WORDS)))
     return F.array_distinct(F.transform(topical, lambda w: F.rtrim(w, F.lit("aeioàèéìò"))))
 

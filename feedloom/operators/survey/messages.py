@@ -20,7 +20,9 @@ PROMPT_COLUMNS = (
     "analytics_ai_strategy_orientation",
     "company_profile",
 )
-EMAIL_COLUMNS = ("company_name", "score_1", "score_2", "feedback_title", "feedback_desc", "reflection")
+EMAIL_COLUMNS = (
+    "company_name", "score_1", "score_2", "feedback_title", "feedback_desc", "reflection"
+)
 
 
 def company_profile(submissions: DataFrame) -> DataFrame:

@@ -105,12 +105,16 @@ def review_tone(
     )
     shared_topics = F.array_size(F.array_intersect("reply_topics", "source_topics"))
     fewest_topics = F.least(F.greatest(F.size("reply_topics"), F.lit(1)), F.size("source_topics"))
-    said, heard = (_sequences(F.col(n), limits.restated_words) for n in ("reply_words", "source_words"))
+    said, heard = (
+        _sequences(F.col(n), limits.restated_words) for n in ("reply_words", "source_words")
+    )
     restated = F.try_divide(F.array_size(F.array_intersect(said, heard)), F.size(said))
     measured = paired.select(
         "reply_id",
         "submission_id",
-        names_where({name: reflection.rlike(sign) for name, sign in TONE_LAPSES.items()}).alias("lapses"),
+        names_where(
+            {name: reflection.rlike(sign) for name, sign in TONE_LAPSES.items()}
+        ).alias("lapses"),
         F.when(_is_italian(F.col("reply_words")), gulpease_index(reflection)).alias("readability"),
         F.try_divide(shared_topics, fewest_topics).alias("grounding"),
         F.zeroifnull(restated).alias("restated_share"),
@@ -118,12 +122,16 @@ def review_tone(
     judged = measured.withColumns(
         {
             "is_professional": F.col("lapses") == "",
-            "is_accessible": F.coalesce(F.col("readability") >= limits.min_readability, F.lit(False)),
+            "is_accessible": F.coalesce(
+                F.col("readability") >= limits.min_readability, F.lit(False)
+            ),
             "is_grounded": F.col("grounding") >= limits.min_grounding,
             "restates_answers": F.col("restated_share") > limits.max_restated_share,
         }
     )
-    is_sound = F.least("is_professional", "is_accessible", "is_grounded", ~F.col("restates_answers"))
+    is_sound = F.least(
+        "is_professional", "is_accessible", "is_grounded", ~F.col("restates_answers")
+    )
     return judged.withColumn("verdict", F.when(is_sound, "ok").otherwise("revise"))
 
 

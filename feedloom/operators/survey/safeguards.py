@@ -21,7 +21,9 @@ from feedloom.sources.form import (
 )
 from feedloom.sources.webhooks import RECEIPT_ORDER
 
-VALIDATED_COLUMNS = ("respondent_email", "company_name", "submitted_at", "challenges", *SCORE_MAXIMA)
+VALIDATED_COLUMNS = (
+    "respondent_email", "company_name", "submitted_at", "challenges", *SCORE_MAXIMA
+)
 
 # Only what is listed here is published, so a new question stays private until someone adds it.
 PUBLISHABLE_COLUMNS = ("submitted_at", *MULTI_SELECT, *ONE_LABEL, *PROFILE, *CALCULATED)
@@ -38,7 +40,9 @@ def validate_submissions(submissions: DataFrame) -> DataFrame:
         *((f"{score}_range", score, ~is_in_range(score)) for score in SCORE_MAXIMA),
     ]
     findings = (
-        F.when(fails, F.struct(F.lit(name).alias("problem"), F.col(f"raw_{column}").alias("raw_value")))
+        F.when(
+            fails, F.struct(F.lit(name).alias("problem"), F.col(f"raw_{column}").alias("raw_value"))
+        )
         for name, column, fails in checks
     )
     return submissions.select("submission_id", F.inline(F.array_compact(F.array(*findings))))
@@ -53,7 +57,9 @@ def audit_missed_feedback(export: DataFrame, receipts: DataFrame, replies: DataF
     traces = union_all(
         [
             export.select("submission_id", F.lit(True).alias("exported")),
-            receipts.select("submission_id", F.struct(*RECEIPT_ORDER, has_recipient).alias("receipt")),
+            receipts.select(
+                "submission_id", F.struct(*RECEIPT_ORDER, has_recipient).alias("receipt")
+            ),
             replies.select("submission_id", is_usable_reply().alias("usable")),
         ]
     )
@@ -76,7 +82,7 @@ def audit_missed_feedback(export: DataFrame, receipts: DataFrame, replies: DataF
 def redact_submissions(
     submissions: DataFrame, form: Form, allowed: Sequence[str] = PUBLISHABLE_COLUMNS
 ) -> DataFrame:
-    """Keep the allowed columns only. An answer that is not a listed label is free text, and goes."""
+    """Keep only allowed columns. An answer that is no listed label is free text, and goes."""
     listed_only = {
         question: form.answered(question).label for question in (*ONE_LABEL, "production_strategy")
     }

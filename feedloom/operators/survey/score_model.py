@@ -33,8 +33,12 @@ def score_examples(submissions: DataFrame, form: Form) -> DataFrame:
         "challenge_links",
         lambda link: prefixed(F.concat(F.lit("blockers_for_"), link.challenge), link.blockers),
     )
-    labels = (F.concat(F.lit(f"{question}:"), form.answered(question).code) for question in ONE_LABEL)
-    answers = F.concat(answer_items(*MULTI_SELECT), F.flatten(links), F.array_compact(F.array(*labels)))
+    labels = (
+        F.concat(F.lit(f"{question}:"), form.answered(question).code) for question in ONE_LABEL
+    )
+    answers = F.concat(
+        answer_items(*MULTI_SELECT), F.flatten(links), F.array_compact(F.array(*labels))
+    )
     is_labeled = is_in_range("score_1") & is_in_range("score_2")
     held_out = F.when(F.sha2("submission_id", 256) < "3", "test").otherwise("train")
     split = F.when(is_labeled, held_out).otherwise("unlabeled")
@@ -59,9 +63,13 @@ def fit_score_model(examples: DataFrame) -> dict[str, dict[str, float]]:
     training = train.withColumn("features", array_to_vector(flags))
     weights = {}
     for score in SCORE_MAXIMA:
-        ridge = LinearRegression(labelCol=score, regParam=RIDGE_SUBMISSIONS / count, solver="normal")
+        ridge = LinearRegression(
+            labelCol=score, regParam=RIDGE_SUBMISSIONS / count, solver="normal"
+        )
         model = ridge.fit(training)
-        weights[score] = {INTERCEPT: model.intercept} | dict(zip(seen, map(float, model.coefficients)))
+        weights[score] = {INTERCEPT: model.intercept} | dict(
+            zip(seen, map(float, model.coefficients))
+        )
     return weights
 
 

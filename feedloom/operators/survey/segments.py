@@ -109,7 +109,9 @@ def _split_off_pattern(clustered: DataFrame, new_cluster: int) -> DataFrame:
         .where(F.col("first") != F.col("last"))
     )
     is_moved = F.col("pattern") == mixed.agg(F.max("last")).first()[0]
-    return clustered.withColumn("cluster", F.when(is_moved, new_cluster).otherwise(F.col("cluster")))
+    return clustered.withColumn(
+        "cluster", F.when(is_moved, new_cluster).otherwise(F.col("cluster"))
+    )
 
 
 def _describe_clusters(members: DataFrame) -> list[Row]:

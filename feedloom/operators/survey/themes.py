@@ -48,7 +48,9 @@ def note_themes(submissions: DataFrame, rules: ThemeRules = DEFAULT_THEME_RULES)
     )
     writers = materialize(
         submissions.where(F.exists(texts, lambda entry: entry.text.isNotNull())).select(
-            "sector", F.unix_seconds("submitted_at").alias("second"), F.flatten(phrases).alias("uses")
+            "sector",
+            F.unix_seconds("submitted_at").alias("second"),
+            F.flatten(phrases).alias("uses"),
         )
     )
     everyone, latest = writers.agg(F.count("*"), F.max("second")).first()
@@ -86,7 +88,7 @@ def _placed(place: Column, text: Column) -> Column:
 
 
 def _reach(writers: DataFrame, is_recent: Column, min_submissions: int) -> DataFrame:
-    """Per theme, its submissions and the ``top`` sector: where it is most common, if not by luck."""
+    """Per theme, its submissions and the ``top`` sector, where it is most common."""
     sectors = writers.groupBy("sector").agg(F.count("*").alias("writers"))
     by_sector = (
         writers.withColumn("theme", F.explode(F.array_distinct("uses.theme")))
@@ -94,7 +96,9 @@ def _reach(writers: DataFrame, is_recent: Column, min_submissions: int) -> DataF
         .agg(F.count("*").alias("users"), F.count_if(is_recent).alias("recent"))
     )
     users = F.col("users")
-    prominence = F.struct(F.least(users, F.lit(min_submissions)), users / F.col("writers"), "sector")
+    prominence = F.struct(
+        F.least(users, F.lit(min_submissions)), users / F.col("writers"), "sector"
+    )
     return (
         join_null_safe(by_sector, sectors, ["sector"])
         .groupBy("theme")

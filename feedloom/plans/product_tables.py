@@ -14,7 +14,7 @@ class ProductTable:
     """A table into which rebuilds are merged.
 
     Each version is committed under the last run id that it reflects. So a rebuild that is applied
-    again changes nothing, and an interrupted merge leaves the previous version and is simply redone.
+    again changes nothing, and an interrupted merge leaves the previous version and is redone.
     """
 
     def __init__(self, spark: SparkSession, root: str, merge: Merge):

@@ -157,7 +157,9 @@ def redact_submissions(spark: SparkSession, tables_dir: str, home: str | None =
     """Publish a copy of the submissions without ids, addresses, contact persons or free text."""
     form = Form.from_tables(spark, tables_dir)
     publication = StoredTable(spark, home or work_folder(spark, "publication"))
-    publication.replace(safeguards.redact_submissions(load_submissions(spark, tables_dir, form), form))
+    publication.replace(
+        safeguards.redact_submissions(load_submissions(spark, tables_dir, form), form)
+    )
     return publication.read()
 
 

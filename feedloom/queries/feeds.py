@@ -54,7 +54,7 @@ def catalog_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The attributes and JSON types in each catalog delivery, to notice when the service changes."""
+    """The attributes and JSON types in each catalog delivery, to notice changes of the service."""
     deliveries = Deliveries.from_tables(spark, tables_dir)
     return catalog_audit.attribute_drift(catalog_records(deliveries.pages), deliveries.log)
 
@@ -69,7 +69,10 @@ def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     row_key = ["row_id", "record_no"]
     stacked = Deliveries.from_tables(spark, tables_dir).stacked()
     identified = stacked.withColumns(
-        {"row_id": F.coalesce("line_id", "response_id"), "record_no": F.ifnull("record_no", F.lit(1))}
+        {
+            "row_id": F.coalesce("line_id", "response_id"),
+            "record_no": F.ifnull("record_no", F.lit(1)),
+        }
     ).drop("line_id", "response_id")
     routed = RoutedRows(spark, work_folder(spark, "routed-rows"))
     routed.write(quarantine.quarantine_rows(identified, DELIVERY_KEY, row_key))
@@ -108,7 +111,7 @@ def malformed_number_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prices far from their product's median, such as slipped decimal points, which pass the gate."""
+    """Prices far from their product's median, such as slipped decimal points."""
     stacked = Deliveries.from_tables(spark, tables_dir).stacked(FEEDS)
     return quality.price_outliers(quarantine.accepted_rows(stacked, DELIVERY_KEY))
 

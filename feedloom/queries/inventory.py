@@ -108,8 +108,8 @@ def stockout_risk(spark: SparkSession, tables_dir: str, model_dir: str | None =
     """
     deliveries = Deliveries.from_tables(spark, tables_dir)
     steps = numbered_deliveries(deliveries.log).where(F.col("source_name") == SOURCE_A)
-    readings = accepted_rows(deliveries.standard(SOURCE_A), ["delivery_id"]).join(steps, "delivery_id")
-    features = materialize(stockout_model.stock_features(readings))
+    readings = accepted_rows(deliveries.standard(SOURCE_A), ["delivery_id"])
+    features = materialize(stockout_model.stock_features(readings.join(steps, "delivery_id")))
 
     step, scored_step = F.col("step"), steps.count() - 1
     weights = stockout_model.fit_stockout_model(features.where(step < scored_step))

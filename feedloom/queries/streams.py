@@ -1,6 +1,7 @@
 """The streaming jobs, run over what their tables hold so far.
 
-Called again with the same ``home``, each takes up only the files that have been added since.
+Called again with the same ``home``, each takes up only the files that have been added since. Given
+an ``interval`` in seconds, each keeps running and looks for new files that often.
 """
 
 from functools import partial
@@ -23,46 +24,50 @@ from feedloom.streaming.survey import (
 
 
 def stream_inventory_refresh(
-    spark: SparkSession, tables_dir: str, home: str | None = None
+    spark: SparkSession, tables_dir: str, home: str | None = None, interval: int | None = None
 ) -> DataFrame:
     """Republish as deliveries land, rejecting bad ones, and read what is left published."""
-    return _inventory_stream(spark, tables_dir, home).published()
+    return _inventory_stream(spark, tables_dir, home, interval).published()
 
 
 def stream_delivery_sets(
-    spark: SparkSession, tables_dir: str, home: str | None = None
+    spark: SparkSession, tables_dir: str, home: str | None = None, interval: int | None = None
 ) -> DataFrame:
     """The set of deliveries after each arrival, and why the stream rejected it if it did."""
-    return _inventory_stream(spark, tables_dir, home).sets()
+    return _inventory_stream(spark, tables_dir, home, interval).sets()
 
 
-def stream_feed_quality(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, tables_dir: str, home: str | None = None, interval: int | None = None
+) -> DataFrame:
     """Running counts of lines and defects per delivery and supplier."""
     stream = FeedQualityStream(spark, home or work_folder(spark, "feed-quality"))
     lines = {feed: stream_table(spark, tables_dir, table) for feed, table in FEED_TABLES.items()}
-    stream.start(lines).awaitTermination()
+    stream.start(lines, interval).awaitTermination()
     return stream.counts.read()
 
 
-def stream_stock_alerts(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
+def stream_stock_alerts(
+    spark: SparkSession, tables_dir: str, home: str | None = None, interval: int | None = None
+) -> DataFrame:
     """An alert for each line of the first feed that changes a product's availability."""
     stream = StockAlertStream(spark, home or work_folder(spark, "stock-alerts"))
-    stream.start(stream_table(spark, tables_dir, "feed_a_rows")).awaitTermination()
+    stream.start(stream_table(spark, tables_dir, "feed_a_rows"), interval).awaitTermination()
     return stream.alerts.read()
 
 
 def stream_survey_responses(
-    spark: SparkSession, tables_dir: str, home: str | None = None
+    spark: SparkSession, tables_dir: str, home: str | None = None, interval: int | None = None
 ) -> DataFrame:
     """Each submission exactly once, from its first readable webhook call."""
     form = Form.from_tables(spark, tables_dir)
     stream = ResponseStream(spark, home or work_folder(spark, "responses"), form)
-    stream.start(stream_table(spark, tables_dir, "survey_webhooks")).awaitTermination()
+    stream.start(stream_table(spark, tables_dir, "survey_webhooks"), interval).awaitTermination()
     return stream.responses.read()
 
 
 def survey_feedback_stream(
-    spark: SparkSession, tables_dir: str, home: str | None = None
+    spark: SparkSession, tables_dir: str, home: str | None = None, interval: int | None = None
 ) -> DataFrame:
     """Queue one email per submission as its webhook arrives, and report every one's status."""
     job = FeedbackJob(
@@ -71,32 +76,37 @@ def survey_feedback_stream(
         FeedbackSettings.from_tables(spark, tables_dir),
         recorded_replies(spark, tables_dir),
     )
-    FeedbackStream(job).start(stream_table(spark, tables_dir, "survey_webhooks")).awaitTermination()
+    stream = FeedbackStream(job)
+    stream.start(stream_table(spark, tables_dir, "survey_webhooks"), interval).awaitTermination()
     return job.results()
 
 
 def stream_survey_daily_scores(
-    spark: SparkSession, tables_dir: str, home: str | None = None
+    spark: SparkSession, tables_dir: str, home: str | None = None, interval: int | None = None
 ) -> DataFrame:
     """Submissions and mean scores per day and sector, late arrivals counted on their own day."""
     form = Form.from_tables(spark, tables_dir)
     stream = DailyScoreStream(spark, home or work_folder(spark, "daily-scores"), form)
-    stream.start(stream_table(spark, tables_dir, "survey_webhooks")).awaitTermination()
+    stream.start(stream_table(spark, tables_dir, "survey_webhooks"), interval).awaitTermination()
     return stream.figures()
 
 
 def stream_reply_deadlines(
-    spark: SparkSession, tables_dir: str, home: str | None = None
+    spark: SparkSession, tables_dir: str, home: str | None = None, interval: int | None = None
 ) -> DataFrame:
     """Whether the model's reply to each submission came on time, late or never."""
     stream = ReplyDeadlineStream(spark, home or work_folder(spark, "reply-deadlines"))
-    inputs = (stream_table(spark, tables_dir, name) for name in ("survey_webhooks", "model_replies"))
-    stream.start(*inputs).awaitTermination()
+    inputs = (
+        stream_table(spark, tables_dir, name) for name in ("survey_webhooks", "model_replies")
+    )
+    stream.start(*inputs, interval).awaitTermination()
     return stream.statuses.read()
 
 
-def _inventory_stream(spark: SparkSession, tables_dir: str, home: str | None) -> InventoryStream:
+def _inventory_stream(
+    spark: SparkSession, tables_dir: str, home: str | None, interval: int | None
+) -> InventoryStream:
     content = partial(Deliveries.from_tables, spark, tables_dir)
     stream = InventoryStream(spark, home or work_folder(spark, "inventory-stream"), content)
-    stream.start(stream_table(spark, tables_dir, "feed_deliveries")).awaitTermination()
+    stream.start(stream_table(spark, tables_dir, "feed_deliveries"), interval).awaitTermination()
     return stream

@@ -64,7 +64,7 @@ class CommitLog:
 
     @contextmanager
     def commit(self, whole: bool, number: int | None = None) -> Iterator[Commit]:
-        """Yield a commit with a new folder to write to, and mark it complete if the block succeeds."""
+        """Yield a commit with a new folder to write to, and complete it if the block succeeds."""
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 1

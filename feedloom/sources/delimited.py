@@ -56,7 +56,8 @@ def read_parts(
     text = decode_text(F.col("part_bytes"), F.col("encoding"))
     origin = ["file_id", "listing_no", "records_before"]
     blocks = parts.select(
-        *origin, F.posexplode(F.regexp_extract_all(text, F.lit(block), 0)).alias("block_no", "block")
+        *origin,
+        F.posexplode(F.regexp_extract_all(text, F.lit(block), 0)).alias("block_no", "block"),
     )
     records = blocks.repartition(*origin, "block_no").select(
         *origin,
@@ -87,4 +88,6 @@ def _split_fields(record: Column, separator: str) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(
+        field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))
+    ).otherwise(field)

@@ -41,7 +41,9 @@ def detect_feed_encodings(files: DataFrame, sample_bytes: int = SAMPLE_BYTES) ->
         encoding = F.when(is_marked, name).otherwise(encoding)
         bom_bytes = F.when(is_marked, len(mark)).otherwise(bom_bytes)
     sampled = F.least(F.length(content), F.lit(sample_bytes)).cast("long")
-    return files.withColumns({"encoding": encoding, "bom_bytes": bom_bytes, "sampled_bytes": sampled})
+    return files.withColumns(
+        {"encoding": encoding, "bom_bytes": bom_bytes, "sampled_bytes": sampled}
+    )
 
 
 def decode_text(content: Column, encoding: Column) -> Column:

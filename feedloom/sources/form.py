@@ -26,7 +26,9 @@ PROFILE = ("company_location", "employees", "revenue", "sector", "market", "prod
 AREA_DETAILS = ("criticality", "owner_name", "owner_email")
 
 # What the form calculates itself: two scores with their components, and the feedback.
-TENSION_FIGURES = ("strat_objective", "block_severity", "strat_tension", "functional_load", "score_1")
+TENSION_FIGURES = (
+    "strat_objective", "block_severity", "strat_tension", "functional_load", "score_1"
+)
 MATURITY_FIGURES = ("info_access", "decision_make", "know_transfer", "score_2")
 FIGURES = TENSION_FIGURES + MATURITY_FIGURES
 CALCULATED = (*FIGURES, "feedback_title", "feedback_desc")

@@ -9,6 +9,7 @@ SOURCES = (SOURCE_A, SOURCE_B, CATALOG)
 # How the sources are called in reports, and in short within names of columns and checks.
 SOURCE_LABELS = {SOURCE_A: "Source A", SOURCE_B: "Source B", CATALOG: "Catalog"}
 SHORT_NAMES = {SOURCE_A: "a", SOURCE_B: "b", CATALOG: "catalog"}
+DELIVERY_ID_COLUMNS = {source: f"{short}_delivery_id" for source, short in SHORT_NAMES.items()}
 
 
 @dataclass(frozen=True)

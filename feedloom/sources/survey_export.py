@@ -32,9 +32,19 @@ def read_export_csv(
 
     Answers hold line breaks, so each file is read by one task; a large export should come in parts.
     """
-    export = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    names = header_map or {}
-    return export.toDF(*(names.get(header, header) for header in export.columns))
+    # Left to detect CRLF line ends, Spark would rewrite them inside answers too. So it is told to
+    # end lines at LF, and the CR is taken off the last column here.
+    export = spark.read.csv(
+        path, header=True, multiLine=True, escape='"', lineSep="\n", enforceSchema=False
+    )
+    headers = [header.removesuffix("\r") for header in export.columns]
+    places = [f"column_{place}" for place in range(len(headers))]
+    return (
+        export.toDF(*places)
+        .where(~F.col(places[0]).eqNullSafe("\r"))
+        .withColumn(places[-1], F.nullif(F.rtrim(places[-1], F.lit("\r")), F.lit("")))
+        .toDF(*((header_map or {}).get(header, header) for header in headers))
+    )
 
 
 def read_survey_export(export: DataFrame, form: Form, raw: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +61,9 @@ def read_survey_export(export: DataFrame, form: Form, raw: Sequence[str] = ()) -
         "challenge_links": F.filter(
             "challenge_links", lambda link: F.array_contains("challenges", link.challenge)
         ),
-        "area_details": F.filter("area_details", lambda entry: F.array_contains("areas", entry.area)),
+        "area_details": F.filter(
+            "area_details", lambda entry: F.array_contains("areas", entry.area)
+        ),
     }
     return _without_copies(typed.withColumns(under_selected_options))
 

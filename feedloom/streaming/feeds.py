@@ -73,7 +73,8 @@ class StockAlertStream:
         if self.last_readings.exists():
             readings = union_all([readings, self.last_readings.read()])
         old, new = (
-            availability_status(F.col(qty), self.rules.low_stock_max) for qty in ("previous.qty", "qty")
+            availability_status(F.col(qty), self.rules.low_stock_max)
+            for qty in ("previous.qty", "qty")
         )
         return (
             with_previous(readings, ["product_id"], ["line_id"], ["qty"])

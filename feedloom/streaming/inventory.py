@@ -19,11 +19,9 @@ from feedloom.operators.inventory.validation import delivery_defects
 from feedloom.sinks.folders import Commit, CommitLog, read_text, write_text
 from feedloom.sinks.inventory_csv import PUBLISHED, read_csv, write_csv
 from feedloom.sinks.tables import KeyedTable
-from feedloom.sources.layouts import SHORT_NAMES, SOURCES
+from feedloom.sources.layouts import DELIVERY_ID_COLUMNS, SOURCES
 from feedloom.streaming.runner import start_stream
 
-ID_COLUMNS = {source: f"{short}_delivery_id" for source, short in SHORT_NAMES.items()}
-
 _MANIFEST_FILE = "_deliveries.json"
 
 
@@ -70,7 +68,10 @@ class InventoryStream:
                 "delivery_id",
                 "source_name",
                 "arrived_at",
-                *(F.col(source).delivery_id.alias(name) for source, name in ID_COLUMNS.items()),
+                *(
+                    F.col(source).delivery_id.alias(name)
+                    for source, name in DELIVERY_ID_COLUMNS.items()
+                ),
                 rejection.alias("rejection"),
             )
         )
@@ -80,7 +81,7 @@ class InventoryStream:
         output = self._outputs.latest()
         ids = self._manifest(output)
         return read_csv(self.spark, output and output.folder, PUBLISHED).withColumns(
-            {name: F.lit(ids.get(name)).cast("long") for name in ID_COLUMNS.values()}
+            {name: F.lit(ids.get(name)).cast("long") for name in DELIVERY_ID_COLUMNS.values()}
         )
 
     def _handle(self, notices: DataFrame, batch_id: int) -> None:
@@ -88,13 +89,13 @@ class InventoryStream:
         if not self._verdicts.log.find(whole=False, number=batch_id):
             self._verdicts.upsert(_judge(notices, content), batch_id)
         good_sets = self.sets().where(F.col("rejection").isNull())
-        newest = F.max_by(F.struct(*ID_COLUMNS.values()), F.struct(*ARRIVAL_ORDER))
+        newest = F.max_by(F.struct(*DELIVERY_ID_COLUMNS.values()), F.struct(*ARRIVAL_ORDER))
         ids = good_sets.agg(newest).first()[0]
         if ids and ids.asDict() != self._manifest(self._outputs.latest()):
             self._publish(content, ids.asDict())
 
     def _publish(self, content: Deliveries, ids: dict[str, int]) -> None:
-        chosen = content.pick({source: ids[name] for source, name in ID_COLUMNS.items()})
+        chosen = content.pick({source: ids[name] for source, name in DELIVERY_ID_COLUMNS.items()})
         inventory = integrate_inventory(*map(chosen.standard, SOURCES), self.rules, validate=False)
         with self._outputs.commit(whole=True) as output:
             write_csv(inventory, output.folder, PUBLISHED)
