@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -22,11 +23,14 @@ from feedloom.plans.refresh_journal import Journal
 from feedloom.plans.refresh_rules import FAILED
 from feedloom.queries import feedback, feeds, files, insights, inventory, refresh, streams
 from feedloom.session import build_session
+from feedloom.sources.catalog_service import CatalogService
 from feedloom.sources.form import FeedbackSettings
 from feedloom.sources.tables import read_table
 
 logger = logging.getLogger("feedloom")
 
+TOKEN_VARIABLE = "FEEDLOOM_CATALOG_TOKEN"
+
 
 def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that the modules define, by name."""
@@ -56,7 +60,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Publish the inventory if a source has changed and all three pass validation."""
     if options.files:
-        inputs = FileInputs(spark, *options.files)
+        feed_a, feed_b, catalog = options.files
+        if catalog.startswith(("http://", "https://")):
+            catalog = CatalogService(catalog, options.pages, os.environ.get(TOKEN_VARIABLE))
+        inputs = FileInputs(spark, feed_a, feed_b, catalog)
     else:
         inputs = TableInputs(spark, options.tables)
     job = RefreshJob(spark, options.home, inputs, _rules(options))
@@ -131,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     sources = refreshing.add_mutually_exclusive_group(required=True)
     sources.add_argument("--tables", help="folder of input tables")
     sources.add_argument("--files", nargs=3, metavar=("FEED_A", "FEED_B", "CATALOG"))
+    refreshing.add_argument("--pages", type=int, default=1, help="if CATALOG is a URL with {page}")
     refreshing.add_argument("--force", action="store_true", help="rebuild even without a change")
     refreshing.add_argument("--loop", action="store_true", help="keep running cycles")
     refreshing.add_argument(

@@ -15,13 +15,9 @@ def normalize_product_id(text: Column, width: int = PRODUCT_ID_WIDTH) -> Column:
     """
     without_fraction = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
     bare = trim_to_null(without_fraction)
-    sign = F.substring(bare, 1, 1)
-    signed = F.concat(sign, F.lpad(F.substring(bare, 2, width), width - 1, "0"))
-    return (
-        F.when(F.length(bare) >= width, bare)
-        .when(sign.isin("+", "-"), signed)
-        .otherwise(F.lpad(bare, width, "0"))
-    )
+    sign_length = F.substring(bare, 1, 1).isin("+", "-").cast("int")
+    zeros = F.repeat(F.lit("0"), width - F.length(bare))
+    return F.overlay(bare, zeros, sign_length + 1, 0)
 
 
 def normalize_code(code: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 # Doubles hold every whole number of up to 15 digits exactly.
-QUANTITY_LIMIT = 1e15
+QUANTITY_DIGITS = 15
 
 # Enough places to write any double without an exponent.
 _PLAIN_DECIMAL_FORMAT = "0." + "#" * 340
@@ -17,7 +17,7 @@ _PLAIN_DECIMAL_FORMAT = "0." + "#" * 340
 
 def coerce_number(text: Column) -> Column:
     """A finite double from text with a decimal dot; anything else is null."""
-    number = F.regexp_extract(text, rf"(?U)\A\s*+({NUMBER})\s*+\z", 1).try_cast("double")
+    number = _only(NUMBER, text).cast("double")
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
@@ -28,13 +28,18 @@ def parse_decimal(text: Column) -> Column:
 
 def coerce_quantity(text: Column) -> Column:
     """Whole units, cut toward zero. Stock that cannot be read counts as no stock."""
-    number = coerce_number(text)
-    return F.when(F.abs(number) < QUANTITY_LIMIT, number.cast("long")).otherwise(0)
+    units = _only(NUMBER, text).cast("double").try_cast("long")
+    return F.zeroifnull(units.try_cast(f"decimal({QUANTITY_DIGITS},0)").cast("long"))
 
 
 def coerce_integer(text: Column) -> Column:
     """An int of up to six digits, allowing the ``.0`` that spreadsheets add; otherwise null."""
-    return F.regexp_extract(text, r"(?U)\A\s*+(-?[0-9]{1,6})(?:\.0)?\s*+\z", 1).try_cast("int")
+    return _only(r"-?[0-9]{1,6}(?:\.0)?", text).cast("double").cast("int")
+
+
+def _only(pattern: str, text: Column) -> Column:
+    """The trimmed text if it matches, else null. A cast that fails would cost an exception."""
+    return F.nullif(F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1), F.lit(""))
 
 
 def plain_decimal(number: Column) -> Column:

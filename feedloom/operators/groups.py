@@ -6,7 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.session import materialize
+
 SALTS = 4096
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # An aggregate that can be applied again to its own partial results, such as sum, min or max.
 Mergeable = Callable[[Column], Column]
@@ -52,6 +55,16 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize a join side, and mark it for broadcast only if it then measures small enough.
+
+    Adaptive execution would find that out too, but only after shuffling the other side.
+    """
+    rows = materialize(rows)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= max_bytes else rows
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -63,7 +76,8 @@ def with_group_totals(
 
     Rows are salted by ``spread_by``, columns that vary within a group. Only a group's partial
     results meet, at most ``SALTS`` of them, and the totals are joined back by key and salt.
-    They are null for null keys, and for groups that fail the ``having`` condition.
+    They are null for null keys, and for groups that fail the ``having`` condition. If few
+    groups pass it, the rows themselves are not shuffled at all.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
     partial = salted.groupBy(*keys, "_salt").agg(
@@ -74,5 +88,5 @@ def with_group_totals(
         {name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()}
     )
     if having is not None:
-        merged = merged.where(having)
+        merged = broadcast_if_small(merged.where(having))
     return salted.join(merged, [*keys, "_salt"], "left").select(*rows.columns, *totals)

@@ -63,13 +63,15 @@ def join_supplier_feeds(
 ) -> DataFrame:
     """B's rows for the products that A has too, with A's ``unit_price_a`` and ``qty_a``.
 
-    Nothing else of A is used, so nothing else of it is shuffled.
+    Nothing else of A is used, so nothing else of it is shuffled. Neither feed may be broadcast:
+    both grow with the products, and for rows read from a list of files Spark knows only the size
+    of the list.
     """
     keys = [*by, "product_id"]
     if validate:
         require_one_to_one({SOURCE_LABELS[SOURCE_A]: feed_a, SOURCE_LABELS[SOURCE_B]: feed_b}, keys)
     offers = feed_a.select(*keys, "unit_price", "qty").toDF(*keys, "unit_price_a", "qty_a")
-    return feed_b.join(offers, keys)
+    return feed_b.join(offers.hint("merge"), keys)
 
 
 def supplier_view(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

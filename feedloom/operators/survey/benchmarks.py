@@ -59,6 +59,7 @@ def challenge_blocker_matrix(scored: DataFrame, form: Form) -> DataFrame:
     """For every challenge and blocker of the form, how many submissions select and link them."""
     cell = ["challenge", "blocker"]
     is_linked = F.array_contains("link.blockers", F.col("blocker"))
+    linked_score = F.when(is_linked & is_in_range("score_1"), F.col("score_1"))
     counts = (
         scored.select("blockers", "score_1", F.explode("challenge_links").alias("link"))
         .select("*", "link.challenge", F.explode(form.code_array("blockers")).alias("blocker"))
@@ -68,9 +69,7 @@ def challenge_blocker_matrix(scored: DataFrame, form: Form) -> DataFrame:
             F.count_if(F.array_contains("blockers", F.col("blocker"))).alias("with_both"),
             F.count_if(is_linked).alias("linked"),
             F.avg(is_linked.cast("int")).alias("link_share"),
-            F.avg(
-                F.when(is_linked & is_in_range("score_1"), F.col("score_1"))
-            ).alias("mean_score_1"),
+            F.avg(linked_score).alias("mean_score_1"),
         )
     )
     cells = (

@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.constants import text_array
-from feedloom.functions.text import words
-
 # Prepositions, plain and joined with an article. They link the two nouns of a phrase such as
 # "ritardo degli incassi".
 PREPOSITIONS = frozenset(
@@ -31,29 +28,24 @@ _OTHER_FUNCTION_WORDS = frozenset(
 
 STOP_WORDS = PREPOSITIONS | ARTICLES | _OTHER_FUNCTION_WORDS
 
-SENTENCE_END = r"(?U)[.!?…]+(?:\s+|$)|\s*\n\s*"
+_SENTENCE = r"\p{L}[^.!?…\n]*+"
 
 
-def content_stems(text: Column) -> Column:
-    """The topic words of a text, without the final vowels that gender and number change."""
-    topical = F.array_except(words(text), text_array(sorted(STOP_WORDS)))
+def content_stems(words: Column) -> Column:
+    """The topic words among words, without the final vowels that gender and number change."""
+    topical = F.filter(words, lambda word: ~word.isin(sorted(STOP_WORDS)))
     return F.array_distinct(F.transform(topical, lambda w: F.rtrim(w, F.lit("aeioàèéìò"))))
 
 
-def sentences(text: Column) -> Column:
-    """The sentences and lines of a text that hold at least one letter."""
-    return F.filter(F.split(text, SENTENCE_END), lambda sentence: sentence.rlike(r"\p{L}"))
-
-
-def gulpease_index(text: Column) -> Column:
-    """Readability from 0 to 100 (Lucisano and Piemontese, 1988); null for a text without words.
+def gulpease_index(text: Column, words: Column) -> Column:
+    """Readability up to 100 (Lucisano and Piemontese, 1988) of a text with the given words.
 
     Below 40, readers with a secondary school diploma find a text hard.
     """
-    all_words = words(text)
-    letters = F.length(F.array_join(all_words, ""))
-    index = 89 + F.try_divide(300.0 * F.size(sentences(text)) - 10.0 * letters, F.size(all_words))
-    return F.when(index < 0, 0.0).when(index > 100, 100.0).otherwise(index)
+    sentences = F.regexp_count(text, F.lit(_SENTENCE))
+    letters = F.length(F.array_join(words, ""))
+    index = 89 + (300.0 * sentences - 10.0 * letters) / F.greatest(F.size(words), F.lit(1))
+    return F.greatest(F.least(index, F.lit(100.0)), F.lit(0.0))
 
 
 def noun_phrases(text: Column) -> Column:

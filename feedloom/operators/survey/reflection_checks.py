@@ -11,6 +11,7 @@ from feedloom.functions.text import names_where, words
 from feedloom.operators.groups import evaluate_once
 from feedloom.operators.survey.italian import content_stems, gulpease_index
 from feedloom.operators.survey.reflections import usable_replies
+from feedloom.operators.tasks import spread
 from feedloom.session import materialize
 from feedloom.sources.form import NOTES, Band
 
@@ -92,51 +93,51 @@ def review_tone(
       respondent's own texts, out of those of the shorter side. Null if the respondent wrote none.
     * Restating: too high a ``restated_share`` of word sequences taken from those texts.
     """
-    own_words = F.concat_ws("\n", *NOTES, "area_details.criticality")
+    own_text = F.concat_ws("\n", *NOTES, "area_details.criticality")
     # Materialized, this side is a plain scan, which lets Spark split a submission's many replies.
-    written = materialize(submissions.select("submission_id", own_words.alias("own_words")))
-    reflection, own = F.col("reflection"), F.col("own_words")
-    paired = evaluate_once(
-        usable_replies(replies).join(written, "submission_id", "left"),
-        reply_words=words(reflection),
-        source_words=words(own),
-        reply_topics=content_stems(reflection),
-        source_topics=content_stems(own),
+    written = materialize(submissions.select("submission_id", own_text.alias("own_text")))
+    paired = spread(usable_replies(replies).join(written, "submission_id", "left"), "reply_id")
+    is_readable = F.col("readability") >= limits.min_readability
+    judgements = {
+        "is_professional": F.col("lapses") == "",
+        "is_accessible": F.coalesce(is_readable, F.lit(False)),
+        "is_grounded": F.col("grounding") >= limits.min_grounding,
+        "restates_answers": F.col("restated_share") > limits.max_restated_share,
+    }
+    is_sound = F.least("is_professional", "is_accessible", "is_grounded")
+    verdict = F.when(is_sound & ~F.col("restates_answers"), "ok").otherwise("revise")
+    measured = _measure_tone(paired, limits.restated_words)
+    return measured.withColumns(judgements).withColumn("verdict", verdict)
+
+
+def _measure_tone(paired: DataFrame, sequence_length: int) -> DataFrame:
+    reflection, said, heard = F.col("reflection"), F.col("said"), F.col("heard")
+    own_text = F.coalesce("own_text", F.lit(""))
+    analysed = evaluate_once(
+        evaluate_once(paired, said=words(reflection), heard=words(own_text)),
+        topics_said=content_stems(said),
+        topics_heard=content_stems(heard),
+        runs_said=_sequences(said, sequence_length),
+        runs_heard=_sequences(heard, sequence_length),
     )
-    shared_topics = F.array_size(F.array_intersect("reply_topics", "source_topics"))
-    fewest_topics = F.least(F.greatest(F.size("reply_topics"), F.lit(1)), F.size("source_topics"))
-    said, heard = (
-        _sequences(F.col(n), limits.restated_words) for n in ("reply_words", "source_words")
-    )
-    restated = F.try_divide(F.array_size(F.array_intersect(said, heard)), F.size(said))
-    measured = paired.select(
+    shared_topics = F.size(F.array_intersect("topics_said", "topics_heard"))
+    fewest_topics = F.least(F.greatest(F.size("topics_said"), F.lit(1)), F.size("topics_heard"))
+    shared_runs = F.size(F.array_intersect("runs_said", "runs_heard"))
+    lapses = names_where({name: reflection.rlike(sign) for name, sign in TONE_LAPSES.items()})
+    return analysed.select(
         "reply_id",
         "submission_id",
-        names_where(
-            {name: reflection.rlike(sign) for name, sign in TONE_LAPSES.items()}
-        ).alias("lapses"),
-        F.when(_is_italian(F.col("reply_words")), gulpease_index(reflection)).alias("readability"),
+        lapses.alias("lapses"),
+        F.when(_is_italian(said), gulpease_index(reflection, said)).alias("readability"),
         F.try_divide(shared_topics, fewest_topics).alias("grounding"),
-        F.zeroifnull(restated).alias("restated_share"),
-    )
-    judged = measured.withColumns(
-        {
-            "is_professional": F.col("lapses") == "",
-            "is_accessible": F.coalesce(
-                F.col("readability") >= limits.min_readability, F.lit(False)
-            ),
-            "is_grounded": F.col("grounding") >= limits.min_grounding,
-            "restates_answers": F.col("restated_share") > limits.max_restated_share,
-        }
+        F.zeroifnull(F.try_divide(shared_runs, F.size("runs_said"))).alias("restated_share"),
     )
-    is_sound = F.least(
-        "is_professional", "is_accessible", "is_grounded", ~F.col("restates_answers")
-    )
-    return judged.withColumn("verdict", F.when(is_sound, "ok").otherwise("revise"))
 
 
 def _sequences(all_words: Column, length: int) -> Column:
     """A hash of every different run of ``length`` consecutive words."""
-    starts = F.slice(all_words, length, F.greatest(F.size(all_words), F.lit(0)))
-    runs = F.transform(starts, lambda _, index: F.xxhash64(F.slice(all_words, index + 1, length)))
+    last_words = F.slice(all_words, length, F.size(all_words))
+    runs = F.transform(
+        last_words, lambda _, start: F.xxhash64(F.slice(all_words, start + 1, length))
+    )
     return F.array_distinct(runs)

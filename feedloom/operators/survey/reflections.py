@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import trim, trim_to_null
 from feedloom.operators.groups import first_per_key
-from feedloom.sources.tasks import spread
+from feedloom.operators.tasks import spread
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,12 @@ weights can be read as those points.
 
 from collections.abc import Mapping
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.constants import constant, text_array
+from feedloom.functions.constants import constant
 from feedloom.operators.survey.answers import answer_items, prefixed
 from feedloom.operators.survey.scoring import is_in_range
 from feedloom.sources.form import MULTI_SELECT, ONE_LABEL, SCORE_MAXIMA, Form
@@ -59,8 +59,7 @@ def fit_score_model(examples: DataFrame) -> dict[str, dict[str, float]]:
         means = train.groupBy().avg(*SCORE_MAXIMA).first()
         return {score: {INTERCEPT: mean} for score, mean in zip(SCORE_MAXIMA, means)}
 
-    flags = F.transform(text_array(seen), lambda a: F.array_contains("answers", a).cast("double"))
-    training = train.withColumn("features", array_to_vector(flags))
+    training = CountVectorizerModel.from_vocabulary(seen, "answers", "features").transform(train)
     weights = {}
     for score in SCORE_MAXIMA:
         ridge = LinearRegression(

@@ -172,7 +172,8 @@ def _template(name: str) -> str:
 def _filled(template: str, values: Mapping[str, str]) -> str:
     """Cut the template before every brace, and fill the pieces that are known placeholders."""
     cases = " ".join(
-        f"WHEN '{{{{{name}}}}}' THEN coalesce({value}::VARCHAR, '')" for name, value in values.items()
+        f"WHEN '{{{{{name}}}}}' THEN coalesce({value}::VARCHAR, '')"
+        for name, value in values.items()
     )
     return rf"""array_to_string(list_transform(
         regexp_extract_all({template}, '\{{\{{\w+\}}\}}|\{{|[^{{]+'),

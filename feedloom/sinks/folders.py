@@ -5,15 +5,15 @@ Here every write goes to a new folder and nothing is renamed or deleted, which a
 object stores. Each root expects one writer at a time.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from itertools import dropwhile
 
 from pyspark.sql import SparkSession
 
-COMMIT_MARKER = "_COMMITTED"
+MARKERS_FOLDER = "_commits"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,10 +26,11 @@ def new_folder(root: str) -> str:
     return f"{root}/{uuid.uuid4().hex}"
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The matching paths in name order."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+def names_from_last(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern, in falling order and fetched as needed."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    for status in reversed(file_system.globStatus(location) or ()):
+        yield status.getPath().getName()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -56,7 +57,10 @@ class Commit:
 
 
 class CommitLog:
-    """The numbered, complete folders under one root."""
+    """The numbered, complete folders under one root.
+
+    Each has an empty marker file of the same name in ``_commits``, so one listing finds them all.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -68,41 +72,39 @@ class CommitLog:
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 1
-        folder = f"{self.root}/commit={_label(number, whole)}-{uuid.uuid4().hex[:12]}"
-        yield Commit(number, whole, folder)
-        write_text(self.spark, f"{folder}/{COMMIT_MARKER}", "")
+        name = f"commit={_label(number, whole)}-{uuid.uuid4().hex[:12]}"
+        yield Commit(number, whole, f"{self.root}/{name}")
+        write_text(self.spark, f"{self.root}/{MARKERS_FOLDER}/{name}", "")
 
     def find(self, whole: bool, number: int) -> Commit | None:
         """The commit of this kind and number, if it was completed."""
-        return next(iter(self._matching(f"{_label(number, whole)}-*")), None)
+        return next(self._newest_first(f"{_label(number, whole)}-*"), None)
 
     def latest(self) -> Commit | None:
         """The commit with the highest number."""
-        return next(reversed(self._matching("*")), None)
+        return next(self._newest_first(), None)
 
     def current(self) -> list[Commit]:
         """The commits that make up the present content: the last whole one and all after it."""
-        commits = self._matching("*")
-        return commits[_last_whole(commits) :]
+        commits = []
+        for commit in self._newest_first():
+            commits.append(commit)
+            if commit.whole:
+                break
+        return commits[::-1]
 
     def superseded(self) -> list[str]:
         """Complete folders that readers no longer need, for a retention job to expire."""
-        commits = self._matching("*")
-        return [commit.folder for commit in commits[: _last_whole(commits)]]
+        from_last_whole = dropwhile(lambda commit: not commit.whole, self._newest_first())
+        return [commit.folder for commit in from_last_whole][1:]
 
-    def _matching(self, name: str) -> list[Commit]:
-        commits = []
-        for marker in glob(self.spark, f"{self.root}/commit={name}/{COMMIT_MARKER}"):
-            folder_name = marker.split("/")[-2]
-            number, kind = re.match(r"commit=(\d+)-(\w+)-", folder_name).groups()
-            commits.append(Commit(int(number), kind == "whole", f"{self.root}/{folder_name}"))
-        return commits
+    def _newest_first(self, pattern: str = "*") -> Iterator[Commit]:
+        markers = f"{self.root}/{MARKERS_FOLDER}"
+        for name in names_from_last(self.spark, markers, f"commit={pattern}"):
+            number, kind, _ = name.removeprefix("commit=").split("-")
+            yield Commit(int(number), kind == "whole", f"{self.root}/{name}")
 
 
 def _label(number: int, whole: bool) -> str:
     """Labels sort by number, and a whole commit after the part with the same number."""
     return f"{number:012d}-{'whole' if whole else 'part'}"
-
-
-def _last_whole(commits: list[Commit]) -> int:
-    return max((index for index, commit in enumerate(commits) if commit.whole), default=0)

@@ -17,9 +17,9 @@ from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
 
+from feedloom.operators.tasks import expand_rows, spread
 from feedloom.sources.files import locate
 from feedloom.sources.layouts import CATALOG_TAGS
-from feedloom.sources.tasks import expand_rows, spread
 
 CATALOG_MEMBER = "product_catalog.xml"
 PRODUCT_TAG = "Product"

@@ -32,17 +32,24 @@ def read_delimited(
     files: DataFrame, layout: FeedLayout, records_per_block: int = RECORDS_PER_BLOCK
 ) -> DataFrame:
     """The records of landed files, whose content is in ``file_bytes``; see ``read_parts``."""
-    content = F.col("file_bytes")
     parts = detect_feed_encodings(files).select(
         "file_id",
         "listing_no",
         "encoding",
         F.lit(0).cast("long").alias("records_before"),
-        F.substring(content, F.col("bom_bytes") + 1, F.length(content)).alias("part_bytes"),
+        _after_byte_order_mark().alias("part_bytes"),
     )
     return read_parts(parts, layout, records_per_block)
 
 
+def first_record(files: DataFrame, separator: str) -> DataFrame:
+    """The ``fields`` of the first record in each file's ``file_bytes``."""
+    text = decode_text(_after_byte_order_mark(), F.col("encoding"))
+    record = F.regexp_extract(text, record_pattern(separator), 1).alias("record")
+    fields = _split_fields(F.col("record"), separator).alias("fields")
+    return detect_feed_encodings(files).select(record).select(fields)
+
+
 def read_parts(
     parts: DataFrame, layout: FeedLayout, records_per_block: int = RECORDS_PER_BLOCK
 ) -> DataFrame:
@@ -78,6 +85,10 @@ def read_parts(
     )
 
 
+def _after_byte_order_mark() -> Column:
+    return F.substring("file_bytes", F.col("bom_bytes") + 1, F.length("file_bytes"))
+
+
 def _split_fields(record: Column, separator: str) -> Column:
     escaped = re.escape(separator)
     field = rf'\G((?:"{_QUOTED_TEXT}")?+[^{escaped}]*+){escaped}'
@@ -88,6 +99,5 @@ def _split_fields(record: Column, separator: str) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(
-        field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))
-    ).otherwise(field)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)

@@ -16,11 +16,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.sources.delimited import read_parts, record_pattern
+from feedloom.operators.tasks import expand_rows, spread
+from feedloom.sources.delimited import first_record, read_parts, record_pattern
 from feedloom.sources.encodings import BYTE_ORDER_MARKS, SAMPLE_BYTES, detect_feed_encodings
 from feedloom.sources.files import RANGE_BYTES, byte_ranges, list_files, read_bytes, read_ranges
 from feedloom.sources.layouts import PIPE_LAYOUT, SEMICOLON_LAYOUT, FeedLayout
-from feedloom.sources.tasks import expand_rows, spread
 
 _CODE_UNITS = {"UTF-16LE": "<u2", "UTF-16BE": ">u2"}
 _LOOKAHEAD_BYTES = 64 * 1024
@@ -50,10 +50,7 @@ def read_feed_files(
         raise ValueError("range_bytes must be even and at least 4")
     if encoding not in (None, "ISO-8859-1", *BYTE_ORDER_MARKS):
         raise ValueError(f"Unsupported encoding: {encoding}")
-    samples = listing.where(F.col("size_bytes") > 0).withColumns(
-        {"start": F.lit(0), "end": F.lit(SAMPLE_BYTES + 1)}
-    )
-    files = detect_feed_encodings(read_ranges(samples, "file_bytes"))
+    files = detect_feed_encodings(_with_leading_bytes(listing.where(F.col("size_bytes") > 0)))
     if encoding:
         files = files.withColumn("encoding", F.lit(encoding))
     ranges = byte_ranges(files, range_bytes).select(
@@ -68,6 +65,21 @@ def read_feed_files(
     return read_parts(read_ranges(_settle(readings), "part_bytes"), layout)
 
 
+def read_header(listing: DataFrame, separator: str) -> list[str]:
+    """The first record of the first listed file that is not empty."""
+    first_file = listing.where(F.col("size_bytes") > 0).orderBy("file_id").limit(1)
+    records = first_record(_with_leading_bytes(first_file), separator).collect()
+    if not records:
+        raise FileNotFoundError("There is no file with a header to read")
+    return records[0].fields
+
+
+def _with_leading_bytes(listing: DataFrame) -> DataFrame:
+    """One byte beyond the sample tells whether the file goes on after it."""
+    leading = listing.withColumns({"start": F.lit(0), "end": F.lit(SAMPLE_BYTES + 1)})
+    return read_ranges(leading, "file_bytes")
+
+
 def _settle(readings: DataFrame) -> DataFrame:
     """Choose each range's true reading, and turn the ranges into parts of whole records.
 

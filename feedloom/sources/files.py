@@ -14,8 +14,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.operators.tasks import expand_rows, spread
 from feedloom.session import local_frame
-from feedloom.sources.tasks import expand_rows, spread
 
 RANGE_BYTES = 32 * 1024 * 1024
 

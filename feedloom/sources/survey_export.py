@@ -12,8 +12,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.text import ascii_lower, trim, trim_to_null
+from feedloom.functions.constants import constant, text_array
+from feedloom.functions.text import ascii_upper, trim, trim_to_null
+from feedloom.sources.feed_folder import read_feed_files, read_header
+from feedloom.sources.files import list_files
 from feedloom.sources.form import AREA_DETAILS, MULTI_SELECT, SCALAR_FIELDS, Form, read_scalar
+from feedloom.sources.layouts import FeedLayout
 from feedloom.sources.tables import read_table
 
 LABEL_SEPARATOR = ", "
@@ -28,44 +32,34 @@ def load_submissions(spark: SparkSession, tables_dir: str, form: Form | None = N
 def read_export_csv(
     spark: SparkSession, path: str, header_map: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The export from CSV files with a header, all as text, with headers renamed by the map.
+    """The export from a CSV file with a header, or a folder of them, renamed by the map.
 
-    Answers hold line breaks, so each file is read by one task; a large export should come in parts.
+    Answers hold line breaks, for which Spark's CSV source would give a whole file to one task, so
+    the files are read like supplier feeds. All of them must have the same header.
     """
-    # Left to detect CRLF line ends, Spark would rewrite them inside answers too. So it is told to
-    # end lines at LF, and the CR is taken off the last column here.
-    export = spark.read.csv(
-        path, header=True, multiLine=True, escape='"', lineSep="\n", enforceSchema=False
-    )
-    headers = [header.removesuffix("\r") for header in export.columns]
-    places = [f"column_{place}" for place in range(len(headers))]
-    return (
-        export.toDF(*places)
-        .where(~F.col(places[0]).eqNullSafe("\r"))
-        .withColumn(places[-1], F.nullif(F.rtrim(places[-1], F.lit("\r")), F.lit("")))
-        .toDF(*((header_map or {}).get(header, header) for header in headers))
+    listing = list_files(spark, [path])
+    headers = read_header(listing, ",")
+    layout = FeedLayout(",", tuple(f"column_{place}" for place in range(len(headers))))
+    same_header = F.assert_true(
+        F.array(*layout.fields) == text_array(headers), "The export's files have different headers"
     )
+    is_answer = F.when(F.col("record_no") > 1, True).otherwise(same_header.isNotNull())
+    answers = read_feed_files(listing, layout).where(is_answer).select(*layout.fields)
+    return answers.toDF(*((header_map or {}).get(header, header) for header in headers))
 
 
 def read_survey_export(export: DataFrame, form: Form, raw: Sequence[str] = ()) -> DataFrame:
     """One submission per id. The columns named in ``raw`` are also kept uncleaned, as ``raw_*``."""
-    typed = export.select(
+    picked = export.withColumns({f"_{q}": _picks(export, form, q) for q in MULTI_SELECT})
+    typed = picked.select(
         "submission_id",
         *(read_scalar(name, _cell(export, name)) for name in SCALAR_FIELDS),
-        *(_selected_codes(export, form, question).alias(question) for question in MULTI_SELECT),
-        _challenge_links(export, form).alias("challenge_links"),
-        _area_details(export, form).alias("area_details"),
+        *(F.array_compact(f"_{question}").alias(question) for question in MULTI_SELECT),
+        _challenge_links(export, form, F.col("_challenges")).alias("challenge_links"),
+        _area_details(export, form, F.col("_areas")).alias("area_details"),
         *(_cell(export, name).alias(f"raw_{name}") for name in raw),
     )
-    under_selected_options = {
-        "challenge_links": F.filter(
-            "challenge_links", lambda link: F.array_contains("challenges", link.challenge)
-        ),
-        "area_details": F.filter(
-            "area_details", lambda entry: F.array_contains("areas", entry.area)
-        ),
-    }
-    return _without_copies(typed.withColumns(under_selected_options))
+    return _without_copies(typed)
 
 
 def read_option_marks(export: DataFrame, form: Form) -> DataFrame:
@@ -74,12 +68,26 @@ def read_option_marks(export: DataFrame, form: Form) -> DataFrame:
     The export states each answer twice. A mark holds what the option's ``checkbox`` reads, if
     anything, whether it is ``listed`` in the combined answer, and so whether it is ``selected``.
     """
-    questions = (
-        F.struct(F.lit(question).alias("question"), _marks(export, form, question).alias("marks"))
-        for question in MULTI_SELECT
-    )
-    marked = export.select("submission_id", F.array(*questions).alias("questions"))
-    return _without_copies(marked).select("submission_id", F.inline("questions"))
+
+    def both_forms(question: str) -> Column:
+        checkboxes = F.transform(_checkbox_cells(export, form, question), _read_checkbox)
+        listed = _labels_held(_cell(export, question), form, question)
+        return F.struct(checkboxes.alias("checkbox"), listed.alias("listed")).alias(question)
+
+    def marks(question: str) -> Column:
+        options, forms = form.option_array(question), F.col(question)
+        parts = {
+            "code": options.code,
+            "label": options.label,
+            "checkbox": forms.checkbox,
+            "listed": forms.listed,
+            "selected": F.zip_with(forms.checkbox, forms.listed, _is_selected),
+        }
+        zipped = F.arrays_zip(*(part.alias(name) for name, part in parts.items()))
+        return F.struct(F.lit(question).alias("question"), zipped.alias("marks"))
+
+    stated = _without_copies(export.select("submission_id", *map(both_forms, MULTI_SELECT)))
+    return stated.select("submission_id", F.inline(F.array(*map(marks, MULTI_SELECT))))
 
 
 def _without_copies(rows: DataFrame) -> DataFrame:
@@ -87,53 +95,65 @@ def _without_copies(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["submission_id"])
 
 
-def _marks(export: DataFrame, form: Form, question: str) -> Column:
-    combined = _cell(export, question)
+def _picks(export: DataFrame, form: Form, question: str) -> Column:
+    """For each option in turn, its code if it is selected and otherwise null."""
+    checkboxes = F.transform(_checkbox_cells(export, form, question), _read_checkbox)
+    listed = _labels_held(_cell(export, question), form, question)
+    return _codes_where(F.zip_with(checkboxes, listed, _is_selected), form, question)
 
-    def mark(option: Column, cell: Column) -> Column:
-        word = ascii_lower(trim(cell))
-        checkbox = F.when(word == "false", False).when(word == "true", True)
-        listed = _holds_label(combined, option.label)
-        return F.struct(
-            option.code.alias("code"),
-            option.label.alias("label"),
-            checkbox.alias("checkbox"),
-            listed.alias("listed"),
-            F.coalesce(checkbox, listed).alias("selected"),
-        )
 
-    checkboxes = _cells(export, (option.key for option in form.options(question)))
-    return F.zip_with(form.option_array(question), checkboxes, mark)
+def _is_selected(checkbox: Column, listed: Column) -> Column:
+    return F.coalesce(checkbox, listed)
+
 
+def _read_checkbox(cell: Column) -> Column:
+    """Nearly all cells are spelled the usual way, and need no trimming or change of case."""
+    meanings = constant({"TRUE": True, "FALSE": False}, "map<string,boolean>")
+    return F.coalesce(meanings[cell], meanings[ascii_upper(trim(cell))])
 
-def _selected_codes(export: DataFrame, form: Form, question: str) -> Column:
-    return F.filter(_marks(export, form, question), lambda mark: mark.selected).code
 
+def _labels_held(combined: Column, form: Form, question: str) -> Column:
+    """For each option in turn, whether a combined answer holds its label.
 
-def _challenge_links(export: DataFrame, form: Form) -> Column:
+    Labels contain commas and begin alike, so one counts only with a separator on each side.
+    """
+    edge = LABEL_SEPARATOR
+    labels = text_array(edge + option.label + edge for option in form.options(question))
+    answer = F.coalesce(F.concat(F.lit(edge), trim(combined), F.lit(edge)), F.lit(""))
+    # As an argument the answer is prepared once; inside the function it would be for each label.
+    for_each_label = F.array_repeat(answer, len(form.options(question)))
+    return F.zip_with(for_each_label, labels, lambda text, label: text.contains(label))
+
+
+def _codes_where(flags: Column, form: Form, question: str) -> Column:
+    return F.zip_with(flags, form.code_array(question), lambda flag, code: F.when(flag, code))
+
+
+def _challenge_links(export: DataFrame, form: Form, picks: Column) -> Column:
     def link(challenge: Column, cell: Column) -> Column:
-        named = F.filter(form.option_array("blockers"), lambda o: _holds_label(cell, o.label))
-        return F.struct(challenge.alias("challenge"), named.code.alias("blockers"))
+        named = F.array_compact(
+            _codes_where(_labels_held(cell, form, "blockers"), form, "blockers")
+        )
+        linked = F.struct(challenge.alias("challenge"), named.alias("blockers"))
+        return F.when(challenge.isNotNull(), linked)
 
     cells = _cells(export, (f"blockers_for_{o.code}" for o in form.options("challenges")))
-    return F.zip_with(form.code_array("challenges"), cells, link)
+    return F.array_compact(F.zip_with(picks, cells, link))
 
 
-def _area_details(export: DataFrame, form: Form) -> Column:
-    areas = form.option_array("areas")
+def _area_details(export: DataFrame, form: Form, picks: Column) -> Column:
     codes = [option.code for option in form.options("areas")]
     details = (
         F.transform(_cells(export, (f"{code}_{name}" for code in codes)), trim_to_null).alias(name)
         for name in AREA_DETAILS
     )
-    return F.arrays_zip(areas.code.alias("area"), areas.label.alias("area_label"), *details)
+    labels = form.option_array("areas").label
+    every_area = F.arrays_zip(picks.alias("area"), labels.alias("area_label"), *details)
+    return F.filter(every_area, lambda entry: entry.area.isNotNull())
 
 
-def _holds_label(combined: Column, label: Column) -> Column:
-    """Labels contain commas and begin alike, so one counts only with a separator on each side."""
-    separator = F.lit(LABEL_SEPARATOR)
-    text, wanted = (F.concat(separator, part, separator) for part in (trim(combined), label))
-    return F.coalesce(text.contains(wanted), F.lit(False))
+def _checkbox_cells(export: DataFrame, form: Form, question: str) -> Column:
+    return _cells(export, (option.key for option in form.options(question)))
 
 
 def _cell(export: DataFrame, name: str) -> Column:

@@ -103,9 +103,8 @@ def feed_file(feed: str, rows: list[dict]) -> str:
 def catalog_xml(records: list[dict]) -> bytes:
     def product(record: dict) -> str:
         given = {CATALOG_TAGS[name]: text for name, text in record.items() if text is not None}
-        return "<Product>" + "".join(
-            f"<{t}>{text}</{t}>" for t, text in given.items()
-        ) + "</Product>"
+        children = "".join(f"<{tag}>{text}</{tag}>" for tag, text in given.items())
+        return f"<Product>{children}</Product>"
 
     return f"<Catalog>{''.join(map(product, records))}</Catalog>".encode()
 

@@ -121,6 +121,4 @@ def test_service_and_export_are_compared_product_by_product(spark, tables):
             differing = ",".join(n for n in CATALOG_FIELDS if api[0][n] != export[0][n])
         if product_id and differing != "":
             expected.append((product_id, finding, *counts, differing))
-    assert sorted(
-        map(tuple, files.catalog_api_vs_export(spark, tables).collect())
-    ) == sorted(expected)
+    assert sorted(files.catalog_api_vs_export(spark, tables).collect()) == sorted(expected)

@@ -1,8 +1,11 @@
 """Reading and hashing catalog responses. The broken bodies are made up for the tests."""
 
+import io
 import json
 import re
 from decimal import Decimal
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 from feedloom.operators.inventory.catalog_audit import check_required_fields
 from feedloom.operators.inventory.changes import payload_hashes
@@ -14,6 +17,7 @@ from feedloom.sources.catalog_json import (
     check_payload_shape,
     read_json_catalog,
 )
+from feedloom.sources.catalog_service import CatalogService
 from tests.builders import frame, listing, responses
 from tests.compare import by_key, rows_of, sql_rows
 
@@ -136,3 +140,26 @@ def test_archiving_again_adds_only_new_responses(spark, tmp_path):
         archive.archive_payloads(check_payload_shape(frame(spark, "catalog_responses", calls)))
     assert sorted(row.response_body for row in archive.read().collect()) == ["[ 1 ]", "[2]"]
     assert [row.response_body for row in archive.read(delivery_id=2).collect()] == ["[2]"]
+
+
+def test_only_failed_pages_are_fetched_again(spark, tmp_path):
+    # The address and the token are made up, and no request leaves the process.
+    def opener(request, timeout):
+        assert request.get_header("Authorization") == "Bearer made-up"
+        page = request.full_url[-1]
+        if page == "3":
+            raise HTTPError(request.full_url, 503, "busy", {}, None)
+        if page == "2" and not (tmp_path / page).exists():
+            (tmp_path / page).touch()
+            raise TimeoutError
+        return addinfourl(io.BytesIO(f"[{page}]".encode()), {}, request.full_url, 200)
+
+    address = "https://shop.example/products?page={page}"
+    service = CatalogService(address, 3, "made-up", retry_waits=(0, 0), opener=opener)
+    calls = service.fetch(spark).select("page_no", "attempt", "http_status", "response_body")
+    assert sorted(calls.collect()) == [
+        (1, 1, 200, "[1]"),
+        (2, 1, None, None),
+        (2, 2, 200, "[2]"),
+        *((3, attempt, 503, None) for attempt in (1, 2, 3)),
+    ]

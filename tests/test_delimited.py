@@ -47,9 +47,8 @@ def awkward_files(seed: int) -> tuple[list[bytes], list[list[list[str]]]]:
             for _ in range(40)
         ]
         text = io.StringIO()
-        csv.writer(
-            text, delimiter="|", lineterminator=chance.choice(["\n", "\r\n\n"])
-        ).writerows(rows)
+        line_end = chance.choice(["\n", "\r\n\n"])
+        csv.writer(text, delimiter="|", lineterminator=line_end).writerows(rows)
         contents.append((("\ufeff" if "16" in encoding else "") + text.getvalue()).encode(encoding))
         records.append(rows)
     return contents, records

@@ -58,6 +58,17 @@ def test_a_csv_export_with_its_own_headers_is_answered_by_a_model(spark, tmp_pat
     assert result.user_message.startswith('Two\r\n"lines" \\|')
 
 
+def test_parts_of_an_export_must_share_their_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("submission_id,sector\ns1,Tessile")
+    (tmp_path / "2.csv").write_text("submission_id,sector\ns2,Sanità", encoding="utf-16")
+    assert sorted(read_export_csv(spark, str(tmp_path)).collect()) == [
+        ("s1", "Tessile"), ("s2", "Sanità")
+    ]
+    (tmp_path / "3.csv").write_text("sector,submission_id\nChimica,s3")
+    with pytest.raises(Exception, match="different headers"):
+        read_export_csv(spark, str(tmp_path)).collect()
+
+
 def test_only_submissions_without_a_reflection_are_asked_again(spark, tmp_path):
     texts = {"short": "ab", "long": "abcdef", "none": None}
     rows = ({"submission_id": name, "user_message": text} for name, text in texts.items())

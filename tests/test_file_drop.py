@@ -34,12 +34,11 @@ def test_the_latest_listing_reconciles_as_in_plain_python_and_sql(spark, tables,
 
 def test_a_folder_is_exported_with_reports_unless_an_id_repeats(spark, tmp_path, caplog):
     drop, home = tmp_path / "drop", str(tmp_path / "home")
+    accented = feed_file("source_b", [offer(1), offer(2, description="è")])
     contents = {
         "source_a/_one.csv": feed_file("source_a", [offer(1, qty=-2), offer(None)]).encode(),
         "source_a/two 2.csv": feed_file("source_a", [offer(2), offer(None)]).encode("utf-16"),
-        "source_b/all.txt": feed_file(
-            "source_b", [offer(1), offer(2, description="è")]
-        ).encode("latin-1"),
+        "source_b/all.txt": accented.encode("latin-1"),
         "source_b/empty.txt": b"",
         "catalog/good.zip": zipped(catalog_xml([listing(2), listing(3)])),
         "catalog/cut.zip": zipped(catalog_xml([listing(4)])[:-1]),

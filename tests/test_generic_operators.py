@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.operators.components import connected_components
-from feedloom.operators.groups import first_per_key, join_null_safe, with_group_totals
+from feedloom.operators.groups import (
+    broadcast_if_small,
+    first_per_key,
+    join_null_safe,
+    with_group_totals,
+)
 from feedloom.operators.ordering import with_position, with_previous, with_running_totals
 from feedloom.operators.similarity import similar_sets
 from feedloom.operators.snapshots import snapshot_steps
@@ -63,6 +68,15 @@ def test_group_totals_reach_every_row_without_gathering_the_group(with_settings,
     assert len({row["task"] for row in rows if row["key"] == "hot"}) == 8
 
 
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(100, False), (100_000, True)])
+def test_a_side_is_broadcast_only_within_the_size_limit(
+    with_settings, capsys, shuffled, max_bytes, is_broadcast
+):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled.join(broadcast_if_small(shuffled, max_bytes), "place").explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
 def test_null_is_a_key_like_any_other(skewed, shuffled):
     firsts = first_per_key(shuffled, ["key"], ["place"])
     assert by_key(firsts, "key") == {row["key"]: row for row in reversed(skewed)}

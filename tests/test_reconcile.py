@@ -131,9 +131,8 @@ def test_ties_limits_and_missing_prices(spark):
         *sources(spark, *feeds, [listing(n) for n in range(len(cases))])
     )
     prices = "selected_unit_price", *LABELS, "price_gap_pct"
-    assert columns(
-        inventory, *prices, "availability_status", "review_priority"
-    ) == [*cases.values()]
+    found = columns(inventory, *prices, "availability_status", "review_priority")
+    assert found == list(cases.values())
 
 
 def test_limits_are_parameters_and_missing_ids_match_nothing(spark):
@@ -170,9 +169,8 @@ def test_the_gate_counts_every_check_and_stops_at_the_first(spark):
 
 
 def test_the_strict_gate_over_cycles_names_the_earliest_violation(spark, small_tables):
-    first = refresh.validation_gate(
-        spark, small_tables
-    ).where("stops_run").orderBy("cycle_id").first()
+    checks = refresh.validation_gate(spark, small_tables)
+    first = checks.where("stops_run").orderBy("cycle_id").first()
     with pytest.raises(ValidationError, match=first.check_name):
         refresh.validation_gate(spark, small_tables, strict=True)
 

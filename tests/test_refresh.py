@@ -152,16 +152,19 @@ def test_files_are_rebuilt_only_when_needed_and_never_from_bad_input(spark, tmp_
     assert job.archive.read().count() == 1
 
 
-def test_the_loop_records_errors_and_goes_on(spark, tmp_path):
-    stop = threading.Event()
-
+def test_the_loop_records_errors_and_goes_on_hourly(spark, tmp_path):
     class Unreachable:
         def look(self, cycles, before):
-            if cycles[0].cycle_id == 2:
-                stop.set()
             raise OSError("share is offline")
 
+    class StopAtSecondWait(threading.Event):
+        def wait(self, timeout=None):
+            waits.append(timeout)
+            if len(waits) == 2:
+                self.set()
+
+    waits = []
     job = RefreshJob(spark, str(tmp_path), Unreachable())
-    job.run_forever(interval_seconds=0, stop=stop)
+    job.run_forever(stop=StopAtSecondWait())
     log = job.journal.cycle_log().select("outcome", "reason").collect()
-    assert log == [("failed", "OSError: share is offline")] * 2
+    assert (log, waits) == ([("failed", "OSError: share is offline")] * 2, [3600] * 2)

@@ -79,9 +79,8 @@ def test_the_export_is_ordered_across_files_and_loses_nothing(spark, with_settin
     inventory = local_frame(spark, reversed(expected), EXPORT_SCHEMA).withColumn("aic", F.lit(""))
     folder = Path(export_inventory(inventory, str(tmp_path)))
 
-    assert rows_of(
-        with_row_numbers(read_export(spark, str(tmp_path))).orderBy("row_no")
-    ) == expected
+    read_back = with_row_numbers(read_export(spark, str(tmp_path)))
+    assert rows_of(read_back.orderBy("row_no")) == expected
     written = []
     for part in (parts := sorted(folder.glob("*.csv"))):
         with part.open(encoding="utf-8", newline="") as file:

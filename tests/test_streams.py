@@ -96,7 +96,7 @@ def test_bad_deliveries_are_rejected_and_nothing_is_published_twice(spark, tmp_p
     forget_last_batch(home)
     inbox.deliver("catalog", 5, [[listing(3)]])
     assert published() == [(1, 1), (2, 1)]
-    assert len(list((home / "output").iterdir())) == 1
+    assert len(list((home / "output").glob("commit=*"))) == 1
 
     inbox.deliver("source_a", 6, [offer(2)])
     inbox.deliver("catalog", 7, [[listing(4)], "cut"])
