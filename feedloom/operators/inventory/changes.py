@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.variants import canonical_json
-from feedloom.operators.groups import last_per_key, union_all, with_group_totals
+from feedloom.operators.groups import (
+    broadcast_if_small,
+    last_per_key,
+    union_all,
+    with_group_totals,
+)
 from feedloom.operators.inventory.deliveries import (
     DELIVERY_KEY,
     Deliveries,
@@ -16,7 +21,6 @@ from feedloom.operators.inventory.deliveries import (
 from feedloom.operators.ordering import with_running_totals
 from feedloom.operators.snapshots import change_in, has_changed, snapshot_steps
 from feedloom.session import materialize
-from feedloom.sources.catalog_json import catalog_records
 from feedloom.sources.layouts import CATALOG, LAYOUTS, SOURCES
 
 # Two independently seeded 64-bit hashes make up a content digest.
@@ -45,7 +49,7 @@ def detect_source_changes(fingerprints: DataFrame) -> DataFrame:
 
     If a listing names a path twice, the entry with the higher ``file_id`` counts.
     """
-    listings = (
+    listings = broadcast_if_small(
         fingerprints.select("listing_no")
         .distinct()
         .withColumn("step", F.row_number().over(Window.orderBy("listing_no")))
@@ -155,17 +159,21 @@ def _ranked_lines(deliveries: Deliveries) -> DataFrame:
 
 def _ranked_records(pages: DataFrame) -> DataFrame:
     """Rank records across pages, so that it does not matter where the pages break."""
-    on_page = F.size("products")
-    readable = pages.where(F.col("products").isNotNull())
+    texts = F.transform("products", canonical_json)
+    hashed = pages.where(F.col("products").isNotNull()).select(
+        "delivery_id",
+        "page_no",
+        F.size("products").alias("on_page"),
+        F.transform(texts, lambda text: F.struct(*_hash_lanes([text]))).alias("hashes"),
+    )
     counted = with_running_totals(
-        readable, ["delivery_id"], ["page_no"], {"page_end": on_page}, _PAGE_BLOCK_BITS
+        hashed, ["delivery_id"], ["page_no"], {"page_end": F.col("on_page")}, _PAGE_BLOCK_BITS
     )
-    records = catalog_records(counted.withColumn("page_start", F.col("page_end") - on_page))
-    return records.withColumn("text", canonical_json(F.col("record"))).select(
+    return counted.select("*", F.posexplode("hashes").alias("index", "lanes")).select(
         F.lit(CATALOG).alias("source_name"),
         "delivery_id",
-        (F.col("page_start") + F.col("record_no")).alias("rank"),
-        *_hash_lanes(["text"]),
+        (F.col("page_end") - F.col("on_page") + F.col("index") + 1).alias("rank"),
+        "lanes.*",
     )
 
 

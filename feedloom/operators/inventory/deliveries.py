@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.constants import text_array
-from feedloom.operators.groups import union_all
+from feedloom.operators.groups import broadcast_if_small, union_all
 from feedloom.operators.inventory.standardize import CLEANING, stack_sources, standardize_feed
 from feedloom.operators.snapshots import snapshot_steps
 from feedloom.session import materialize
@@ -102,9 +102,10 @@ class Deliveries:
 
 
 def numbered_deliveries(log: DataFrame) -> DataFrame:
-    """Each delivery's ``step``: its place, from 1, among the arrivals of its source."""
+    """Each delivery's ``step``, its place among its source's arrivals, ready to join to rows."""
     arrivals = Window.partitionBy("source_name").orderBy(*ARRIVAL_ORDER)
-    return log.select(*DELIVERY_KEY, F.row_number().over(arrivals).alias("step"))
+    step = F.row_number().over(arrivals).alias("step")
+    return broadcast_if_small(log.select(*DELIVERY_KEY, step))
 
 
 def delivery_steps(rows: DataFrame, log: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

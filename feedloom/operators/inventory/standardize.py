@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,16 @@ class CleaningSpec:
     rules: Mapping[str, Callable[[Column], Column]]
     has_null_tokens: bool = True
 
+    @cached_property
+    def cleaned(self) -> dict[str, Column]:
+        """The expression for each kept field, in field order. Jobs reuse them cycle after cycle."""
+        return {name: self.rules[name](F.col(name)) for name in self.fields if name in self.rules}
+
+    @cached_property
+    def without_null_tokens(self) -> dict[str, Column]:
+        """The step that comes before cleaning in a source that has null tokens."""
+        return {name: drop_null_token(F.col(name)) for name in self.rules}
+
 
 _EVERY_SOURCE = {
     "product_id": normalize_product_id,
@@ -88,14 +99,12 @@ _COMMON_NAMES = {"catalog_qty": "qty", "catalog_unit_price": "unit_price"}
 def standardize_feed(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
     """Clean a source's fields row by row. Columns that are not fields, such as ids, come first."""
     carried = [name for name in raw.columns if name not in spec.fields]
-    kept = [name for name in spec.fields if name in spec.rules]
     if spec.has_null_tokens:
-        raw = raw.withColumns({name: drop_null_token(F.col(name)) for name in kept})
-    cleaned = {name: spec.rules[name](F.col(name)) for name in kept}
+        raw = raw.withColumns(spec.without_null_tokens)
     # Every join filters on the id, and would otherwise clean it a second time to do so.
-    with_id = evaluate_once(raw, _product_id=cleaned["product_id"])
-    cleaned["product_id"] = F.col("_product_id")
-    return with_id.select(*carried, *(value.alias(name) for name, value in cleaned.items()))
+    with_id = evaluate_once(raw, _product_id=spec.cleaned["product_id"])
+    cleaned = spec.cleaned | {"product_id": F.col("_product_id")}
+    return with_id.withColumns(cleaned).select(*carried, *cleaned)
 
 
 def stack_sources(standard: Mapping[str, DataFrame]) -> DataFrame:

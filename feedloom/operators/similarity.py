@@ -3,7 +3,8 @@
 Words are ordered rarest first. Two sets that must share ``overlap`` words share their first ``k``
 common words within the first ``size - overlap + k`` words of each (Wang, Li and Feng, "Can we
 beat the prefix filtering?", SIGMOD 2012). Joining on those ``k``-word combinations rather than on
-single words keeps buckets small even when the vocabulary is.
+single words keeps buckets small even when the vocabulary is. The sizes of both sets are part of the
+join key too, so sets that have only a few frequent words in common never meet.
 """
 
 from fractions import Fraction
@@ -28,33 +29,21 @@ def similar_sets(rows: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    is_left = F.col("is_left")
     members = materialize(_with_set_ids(rows))
     # Rows with the same words are compared once, however many of them there are.
     sets = materialize(_rarest_first(members.drop("id").distinct()))
 
-    signatures = sets.select(
-        "set_id",
-        "is_left",
-        "block",
-        F.size("words").alias("size"),
-        F.explode(_signatures(F.col("words"), ratio)).alias("signature"),
-    )
-    sizes = F.col("l.size"), F.col("r.size")
-    candidates = (
-        signatures.where(is_left)
-        .alias("l")
-        .join(signatures.where(~is_left).alias("r"), ["block", "signature"])
-        .where(_reaches(F.least(*sizes), F.greatest(*sizes), ratio))
-        .select(F.col("l.set_id").alias("left_set"), F.col("r.set_id").alias("right_set"))
-        .distinct()
-    )
+    signatures = _join_keys(sets, ratio)
+    left = signatures.where("is_left").withColumnRenamed("set_id", "left_set")
+    right = signatures.where("NOT is_left").withColumnRenamed("set_id", "right_set")
+    meetings = left.join(right, ["block", "signature", "left_size", "right_size"])
+    candidates = meetings.select("left_set", "right_set").distinct()
 
     shared = F.size(F.array_intersect("left_words", "right_words"))
     either = F.size("left_words") + F.size("right_words") - shared
     similar = (
         _look_up(candidates, sets, "words")
-        .where(_reaches(shared, either, ratio))
+        .where(shared.cast("long") * ratio.denominator >= either.cast("long") * ratio.numerator)
         .select("left_set", "right_set", (shared / either).alias("similarity"))
     )
     return _look_up(similar, members, "id").select("left_id", "right_id", "similarity")
@@ -76,32 +65,63 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     return counted.groupBy("set_id", "is_left", "block").agg(in_order["word"].alias("words"))
 
 
-def _signatures(words: Column, ratio: Fraction) -> Column:
-    """Signatures for every overlap that some partner could require of this set."""
-    size = F.size(words)
-    least_overlap = F.ceil(size.cast("long") * ratio.numerator / ratio.denominator).cast("int")
-    per_length = []
-    for lowest, highest, length in SIGNATURE_LENGTHS:
-        prefix = F.slice(words, 1, size - F.greatest(least_overlap, F.lit(lowest)) + length)
-        applies = (size >= lowest) & (least_overlap <= highest)
-        per_length.append(F.when(applies, _combinations(prefix, length)).otherwise(F.array()))
-    return F.concat(*per_length)
+def _join_keys(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """One row per set, signature and class of partner sizes that the signature can satisfy."""
+    size = F.size("words").cast("long")
+    smallest = F.ceil(size * ratio.numerator / ratio.denominator)
+    largest = F.floor(
+        F.col("reach") * (ratio.numerator + ratio.denominator) / ratio.numerator
+    ) - size
+    own, partner, is_left = _size_class(size), F.col("partner"), F.col("is_left")
+    return (
+        sets.select("*", F.inline(_signatures(F.col("words"), least_overlap=smallest.cast("int"))))
+        .where(smallest <= largest)
+        .withColumn("partner", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
+        .select(
+            "set_id",
+            "is_left",
+            "block",
+            "signature",
+            F.when(is_left, own).otherwise(partner).alias("left_size"),
+            F.when(is_left, partner).otherwise(own).alias("right_size"),
+        )
+    )
 
 
-def _combinations(words: Column, length: int) -> Column:
-    """A hash of each way to pick ``length`` of the words in their order."""
-    if length == 1:
-        return F.transform(words, lambda word: F.xxhash64(word))
+def _size_class(size: Column) -> Column:
+    """Small sizes are classes of their own; larger ones share four classes per doubling."""
+    return F.when(size <= 16, size).otherwise(F.floor(4 * F.log2(size)))
+
 
-    def starting_with(word: Column, index: Column) -> Column:
-        endings = _combinations(F.slice(words, index + 2, F.size(words)), length - 1)
-        return F.transform(endings, lambda ending: F.xxhash64(word, ending))
+def _signatures(words: Column, least_overlap: Column) -> Column:
+    """Signatures for every overlap that some partner could require of this set.
 
-    return F.flatten(F.transform(words, starting_with))
+    A signature's ``reach`` is the greatest overlap possible if its words are the first in common.
+    """
+    size = F.size(words)
+
+    def of_length(lowest: int, highest: int, length: int) -> Column:
+        def ending_with(word: Column, index: Column) -> Column:
+            reach = (size - index - 1 + length).cast("long").alias("reach")
+            hashes = _combinations_ending_with(words, word, index, length)
+            return F.transform(hashes, lambda hashed: F.struct(hashed.alias("signature"), reach))
 
+        prefix = F.slice(words, 1, size - F.greatest(least_overlap, F.lit(lowest)) + length)
+        applies = (size >= lowest) & (least_overlap <= highest)
+        return F.when(applies, F.flatten(F.transform(prefix, ending_with))).otherwise(F.array())
 
-def _reaches(part: Column, whole: Column, ratio: Fraction) -> Column:
-    return part.cast("long") * ratio.denominator >= whole.cast("long") * ratio.numerator
+    return F.concat(*(of_length(*rule) for rule in SIGNATURE_LENGTHS))
+
+
+def _combinations_ending_with(words: Column, last: Column, index: Column, length: int) -> Column:
+    """A hash of each way to pick ``length`` words of which the one at ``index`` is the last."""
+    if length == 1:
+        return F.array(F.xxhash64(last))
+    beginnings = F.transform(
+        F.slice(words, 1, index),
+        lambda word, place: _combinations_ending_with(words, word, place, length - 1),
+    )
+    return F.transform(F.flatten(beginnings), lambda beginning: F.xxhash64(beginning, last))
 
 
 def _look_up(pairs: DataFrame, by_set: DataFrame, column: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.constants import constant
-from feedloom.operators.groups import join_null_safe
+from feedloom.operators.groups import broadcast_if_small, join_null_safe
 from feedloom.operators.ordering import with_position, with_previous
 from feedloom.operators.survey.scoring import is_in_range
 from feedloom.session import local_frame, materialize
@@ -128,7 +128,7 @@ def peer_score_ranks(scored: DataFrame) -> DataFrame:
             percentile("score_2").alias("maturity_percentile"),
         )
     )
-    return join_null_safe(rankable, ranks, peers + scores)
+    return join_null_safe(rankable, broadcast_if_small(ranks), peers + scores)
 
 
 def respondent_score_changes(scored: DataFrame) -> DataFrame:

@@ -38,13 +38,8 @@ def read_pipe_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_zip_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each catalog archive yields its document, and that document's size and hash."""
-    return archives.read_zip_members(_landed(spark, tables_dir, CATALOG)).select(
-        "file_id",
-        "file_path",
-        "status",
-        F.length("member_bytes").cast("long").alias("member_size"),
-        F.sha2("member_bytes", 256).alias("member_sha256"),
-    )
+    members = archives.read_zip_members(_landed(spark, tables_dir, CATALOG), with_bytes=False)
+    return members.select("file_id", "file_path", "status", "member_size", "member_sha256")
 
 
 def read_xml_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

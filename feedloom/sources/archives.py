@@ -5,6 +5,7 @@ stream, in memory that does not grow with the document.
 """
 
 import codecs
+import hashlib
 import io
 import lzma
 import re
@@ -25,6 +26,7 @@ CATALOG_MEMBER = "product_catalog.xml"
 PRODUCT_TAG = "Product"
 USABLE = "ok"
 
+_ARCHIVE_STATUS = "file_id long, listing_no int, file_path string, status string"
 _CHUNK_SIZE = 1024 * 1024
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.-]+)""")
 
@@ -40,19 +42,23 @@ _ARCHIVE_ERRORS = (
 )
 
 
-def read_zip_members(files: DataFrame, member: str = CATALOG_MEMBER) -> DataFrame:
-    """Each archive's ``status`` and, if that is ``ok``, the bytes of the wanted member.
+def read_zip_members(
+    files: DataFrame, member: str = CATALOG_MEMBER, with_bytes: bool = True
+) -> DataFrame:
+    """Each archive's ``status`` and, if that is ``ok``, the wanted member's size, hash and bytes.
 
     ``files`` are landed files with ``file_bytes``, or a folder listing from ``list_files``. The
-    other statuses are ``absent``, ``bad_archive`` and ``no_member``.
+    other statuses are ``absent``, ``bad_archive`` and ``no_member``. Without ``with_bytes`` a
+    member is never held in memory, so it may be of any size.
     """
-    schema = "file_id long, listing_no int, file_path string, status string, member_bytes binary"
-    return expand_rows(_archives(files), partial(_extract, member), schema, rows_per_batch=8)
+    schema = f"{_ARCHIVE_STATUS}, member_size long, member_sha256 string, member_bytes binary"
+    extract = partial(_extract, member, with_bytes)
+    return expand_rows(_archives(files), extract, schema, rows_per_batch=1 if with_bytes else 1_000)
 
 
 def check_xml_catalogs(files: DataFrame, member: str = CATALOG_MEMBER) -> DataFrame:
     """Each archive's ``status`` as in ``read_zip_members``, or ``malformed_xml``, with a reason."""
-    schema = "file_id long, listing_no int, file_path string, status string, detail string"
+    schema = f"{_ARCHIVE_STATUS}, detail string"
     return expand_rows(_archives(files), partial(_report, member), schema, rows_per_batch=1_000)
 
 
@@ -77,11 +83,19 @@ class _Unusable(Exception):
     """Raised with an archive's status and the reason for it."""
 
 
-def _extract(member: str, file_id: int, listing_no: int, path: str, archive) -> Iterator[tuple]:
+def _extract(
+    member: str, with_bytes: bool, file_id: int, listing_no: int, path: str, archive
+) -> Iterator[tuple]:
+    size, digest, kept = 0, hashlib.sha256(), io.BytesIO()
     try:
-        result = USABLE, b"".join(_member_chunks(archive, member))
+        for chunk in _member_chunks(archive, member):
+            size += len(chunk)
+            digest.update(chunk)
+            if with_bytes:
+                kept.write(chunk)
+        result = USABLE, size, digest.hexdigest(), kept.getvalue() if with_bytes else None
     except _Unusable as problem:
-        result = problem.args[0], None
+        result = problem.args[0], None, None, None
     yield file_id, listing_no, path, *result
 
 

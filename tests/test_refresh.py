@@ -17,7 +17,7 @@ from feedloom.plans.refresh_rules import CycleRecord, decide
 from feedloom.queries import refresh, refresh_sql
 from feedloom.sources.layouts import SOURCES
 from feedloom.sources.tables import read_table
-from tests.builders import Inbox, at, feed_file, listing, offer
+from tests.builders import Inbox, add_rows, at, feed_file, listing, offer, responses
 from tests.compare import assert_same_rows, by_key, rows_of, sql_rows
 
 SAME = {source: Seen(1, "old") for source in SOURCES}
@@ -94,6 +94,9 @@ def test_stopping_between_or_within_cycles_changes_nothing(spark, tmp_path, monk
     inbox.deliver("catalog", 2, [[listing(None)]])
     inbox.deliver("source_a", 3.5, [offer(3)])
     inbox.deliver("source_b", 4.5, [offer(3, qty=-1)])
+    # Bad content under the id of another source's delivery belongs to no delivery.
+    add_rows(inbox.folder, "feed_a_rows", [{"line_id": 0, "delivery_id": 2, **offer(9, qty=-1)}])
+    add_rows(inbox.folder, "catalog_responses", responses(["cut"], delivery_id=1))
 
     def restart(cycles_per_pass):
         job = RefreshJob(spark, str(tmp_path / "home"), TableInputs(spark, inbox.path))

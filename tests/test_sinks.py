@@ -2,7 +2,7 @@
 
 import csv
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,11 +100,13 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
         ] == product_ids
 
 
-def test_scratch_space_is_the_configured_shared_folder(spark):
-    assert work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_works_only_in_its_configured_shared_folder():
+    cluster = Mock(master="yarn", getCheckpointDir=lambda: None)
+    configured = Mock(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=cluster)
+    assert work_folder(configured, "export").startswith("hdfs:///shared/export-")
+    cluster.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+        shared_folder(Mock(conf={}, sparkContext=cluster))
 
 
 def test_a_large_table_is_not_fetched_as_settings(spark):
