@@ -1,8 +1,8 @@
 """Deliveries: the whole snapshots that the three sources send, and their order in time."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from threading import RLock
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,7 +33,8 @@ class Deliveries:
     lines: Mapping[str, DataFrame]
     responses: DataFrame
     parse_once: bool = False
-    _standard: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _lock: RLock = field(default_factory=RLock, init=False, repr=False)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> Self:
@@ -83,23 +84,35 @@ class Deliveries:
         """The same deliveries with ``parse_once`` set."""
         return replace(self, parse_once=True)
 
-    @cached_property
+    @property
     def pages(self) -> DataFrame:
         """The catalog's pages; see ``catalog_pages``."""
-        pages = catalog_pages(self.responses)
-        return materialize(pages) if self.parse_once else pages
+
+        def parse() -> DataFrame:
+            pages = catalog_pages(self.responses)
+            return materialize(pages) if self.parse_once else pages
+
+        return self._once("pages", parse)
 
     def standard(self, source: str) -> DataFrame:
         """One source's cleaned rows, repeats and defects included."""
-        if source not in self._standard:
+
+        def clean() -> DataFrame:
             raw = read_json_catalog(self.pages) if source == CATALOG else self.lines[source]
-            self._standard[source] = standardize_feed(raw, CLEANING[source])
-        return self._standard[source]
+            return standardize_feed(raw, CLEANING[source])
+
+        return self._once(source, clean)
 
     def stacked(self, sources: Sequence[str] = SOURCES) -> DataFrame:
         """The cleaned rows of several sources; see ``stack_sources``."""
         return stack_sources({source: self.standard(source) for source in sources})
 
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        with self._lock:
+            if name not in self._frames:
+                self._frames[name] = build()
+            return self._frames[name]
+
 
 def numbered_deliveries(log: DataFrame) -> DataFrame:
     """Each delivery's ``step``, its place among its source's arrivals, ready to join to rows."""

@@ -1,13 +1,15 @@
 """Grouping respondents by their multi-select answers with k-means."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedloom.functions.constants import constant, text_array
-from feedloom.session import local_frame, materialize
+from feedloom.session import in_parallel, local_frame, materialize
 from feedloom.sources.form import MULTI_SELECT, Form
 
 PATTERNS_PER_PARTITION = 100_000
@@ -21,13 +23,13 @@ class Segmentation:
     patterns, so the same answers give the same segments on any cluster.
     """
 
-    def __init__(self, submissions: DataFrame, form: Form, segments: int = 4, seed: int = 1):
+    def __init__(self, submissions: DataFrame, form: Form, segments: int = 4, starts: int = 4):
         self._options = [(q, option) for q in MULTI_SELECT for option in form.options(q)]
         flags = (_selection_digits(form, question) for question in MULTI_SELECT)
         answers = materialize(
             submissions.select("submission_id", F.concat_ws("", *flags).alias("pattern"))
         )
-        self._members = _assign_clusters(answers, segments, seed)
+        self._members = _assign_clusters(answers, segments, starts)
         self._segments = sorted(
             _describe_clusters(self._members), key=lambda row: (-row.segment_size, row.lowest_id)
         )
@@ -78,9 +80,9 @@ def _coordinates() -> Column:
     return F.regexp_extract_all("pattern", F.lit("."), 0).cast("array<double>")
 
 
-def _assign_clusters(answers: DataFrame, wanted: int, seed: int) -> DataFrame:
+def _assign_clusters(answers: DataFrame, wanted: int, starts: int) -> DataFrame:
     """Add ``cluster``, with as many different values as wanted if there are that many patterns."""
-    patterns = answers.groupBy("pattern").agg(F.count("*").cast("double").alias("weight"))
+    patterns = materialize(answers.groupBy("pattern").count())
     different = patterns.count()
     if different <= wanted:
         each = text_array(sorted(row.pattern for row in patterns.collect()))
@@ -92,8 +94,7 @@ def _assign_clusters(answers: DataFrame, wanted: int, seed: int) -> DataFrame:
         .sortWithinPartitions("pattern")
         .withColumn("features", features)
     )
-    kmeans = KMeans(k=wanted, seed=seed, weightCol="weight", predictionCol="cluster", tol=0.01)
-    model = kmeans.fit(training)
+    model = _best_fit(materialize(training), wanted, starts)
     clustered = model.transform(answers.withColumn("features", features)).drop("features")
     unused = wanted - sum(size > 0 for size in model.summary.clusterSizes)
     for new_cluster in range(wanted, wanted + unused):
@@ -101,6 +102,14 @@ def _assign_clusters(answers: DataFrame, wanted: int, seed: int) -> DataFrame:
     return clustered
 
 
+def _best_fit(training: DataFrame, wanted: int, starts: int) -> KMeansModel:
+    """A single start can settle far from the best grouping, so several run side by side."""
+    kmeans = partial(KMeans, k=wanted, weightCol="count", predictionCol="cluster", tol=0.02)
+    fits = (partial(kmeans(seed=seed).fit, training) for seed in range(starts))
+    models = in_parallel(training.sparkSession, *fits)
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def _split_off_pattern(clustered: DataFrame, new_cluster: int) -> DataFrame:
     """K-means can end with an empty cluster; one pattern of a mixed cluster then fills it."""
     mixed = (

@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame.
 
-A query that writes does so in a new folder under ``spark.checkpoint.dir`` and returns what it reads
-back. To keep results in a place of your own, use the jobs in ``plans`` and ``streaming`` directly.
+A query that writes takes a third argument, ``home``, and picks up from what it finds there. Without
+it, the query writes to a new folder under ``spark.checkpoint.dir``.
 
 Beside each module, one ending in ``_sql`` states the same results in DuckDB's SQL. The tests hold
 the two against each other.

@@ -28,10 +28,12 @@ def read_survey_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat_fields(load_submissions(spark, tables_dir))
 
 
-def extract_survey_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_survey_fields(
+    spark: SparkSession, tables_dir: str, home: str | None = None
+) -> DataFrame:
     """The same fields from every readable webhook call; the others are stored for inspection."""
     opened = _webhook_calls(spark, tables_dir)
-    set_aside = StoredTable(spark, work_folder(spark, "unreadable-payloads"))
+    set_aside = StoredTable(spark, home or work_folder(spark, "unreadable-payloads"))
     set_aside.replace(webhooks.unreadable_payloads(opened))
     submissions = webhooks.extract_survey_fields(opened, Form.from_tables(spark, tables_dir))
     return flat_fields(submissions, "receipt_id", "received_at")

@@ -29,10 +29,12 @@ def read_json_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Deliveries.from_tables(spark, tables_dir).standard(CATALOG)
 
 
-def archive_catalog_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_catalog_responses(
+    spark: SparkSession, tables_dir: str, home: str | None = None
+) -> DataFrame:
     """Judge each catalog response and archive the good ones, with the hash of the stored copy."""
     checked = check_payload_shape(read_table(spark, tables_dir, "catalog_responses"))
-    archive = ResponseArchive(spark, work_folder(spark, "catalog-responses"))
+    archive = ResponseArchive(spark, home or work_folder(spark, "catalog-responses"))
     archive.archive_payloads(checked)
     copies = archive.read().select("response_id", F.sha2("response_body", 256).alias("sha256"))
     verdicts = checked.withColumn("record_count", F.array_size("products").cast("long"))
@@ -64,7 +66,7 @@ def catalog_payload_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.payload_hashes(Deliveries.from_tables(spark, tables_dir).pages)
 
 
-def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_rows(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Store accepted and defective rows apart, and return the defective ones with their reasons."""
     row_key = ["row_id", "record_no"]
     stacked = Deliveries.from_tables(spark, tables_dir).stacked()
@@ -74,7 +76,7 @@ def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
             "record_no": F.ifnull("record_no", F.lit(1)),
         }
     ).drop("line_id", "response_id")
-    routed = RoutedRows(spark, work_folder(spark, "routed-rows"))
+    routed = RoutedRows(spark, home or work_folder(spark, "routed-rows"))
     routed.write(quarantine.quarantine_rows(identified, DELIVERY_KEY, row_key))
     return routed.review().select(
         "source_name", *row_key, "delivery_id", "product_id", "qty", "unit_price", "reasons"

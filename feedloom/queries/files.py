@@ -70,13 +70,16 @@ def catalog_api_vs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_audit.compare_channels(api, export)
 
 
-def file_drop_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_drop_reconciliation(
+    spark: SparkSession, tables_dir: str, home: str | None = None
+) -> DataFrame:
     """Reconcile the latest drop into the business export; no rows if a source repeats an id."""
-    job = FileDropJob(spark, work_folder(spark, "file-drop"))
+    job = FileDropJob(spark, home or work_folder(spark, "file-drop"))
     try:
         job.run(FileDrop.from_landed_files(read_table(spark, tables_dir, "landed_files")))
     except ValidationError as error:
         logger.error("Nothing was exported: %s", error)
+        return job.export().limit(0)
     return job.export()
 
 

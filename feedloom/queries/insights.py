@@ -54,13 +54,11 @@ def survey_note_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return themes.note_themes(load_submissions(spark, tables_dir))
 
 
-def learn_form_scores(
-    spark: SparkSession, tables_dir: str, model_dir: str | None = None
-) -> DataFrame:
+def learn_form_scores(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Learn and save the form's scoring, and estimate both scores for every submission."""
     examples = _score_examples(spark, tables_dir)
     weights = score_model.fit_score_model(examples)
-    save_weights(spark, model_dir or work_folder(spark, "score-model"), weights)
+    save_weights(spark, home or work_folder(spark, "score-model"), weights)
     return score_model.predict_scores(examples, weights)
 
 
@@ -69,12 +67,10 @@ def form_score_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weights_table(spark, score_model.fit_score_model(_score_examples(spark, tables_dir)))
 
 
-def respondent_segments(
-    spark: SparkSession, tables_dir: str, profile_dir: str | None = None
-) -> DataFrame:
+def respondent_segments(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Group submissions into four segments with similar answers, and store their profiles."""
     segmentation = Segmentation(*_submissions_and_form(spark, tables_dir))
-    profiles = StoredTable(spark, profile_dir or work_folder(spark, "segment-profiles"))
+    profiles = StoredTable(spark, home or work_folder(spark, "segment-profiles"))
     profiles.replace(segmentation.profiles().coalesce(1))
     return segmentation.members()
 

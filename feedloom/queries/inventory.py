@@ -33,9 +33,9 @@ def integrate_inventory(
     return reconcile.integrate_inventory(*sources, rules, validate=False)
 
 
-def export_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_inventory(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Write the business CSV in product order, and read it back with each row's position."""
-    root = work_folder(spark, "export")
+    root = home or work_folder(spark, "export")
     inventory_csv.export_inventory(integrate_inventory(spark, tables_dir), root)
     return inventory_csv.with_row_numbers(inventory_csv.read_export(spark, root))
 
@@ -100,7 +100,7 @@ def catalog_mapping_candidates(spark: SparkSession, tables_dir: str) -> DataFram
     return identity.mapping_candidates(catalog_reconciliation(spark, tables_dir))
 
 
-def stockout_risk(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def stockout_risk(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Each stocked product's risk of running out, beside what the last delivery then showed.
 
     That delivery of the first supplier is held out. The model learns from the changes between
@@ -113,7 +113,7 @@ def stockout_risk(spark: SparkSession, tables_dir: str, model_dir: str | None =
 
     step, scored_step = F.col("step"), steps.count() - 1
     weights = stockout_model.fit_stockout_model(features.where(step < scored_step))
-    save_weights(spark, model_dir or work_folder(spark, "stockout-model"), {"went_out": weights})
+    save_weights(spark, home or work_folder(spark, "stockout-model"), {"went_out": weights})
     scored = features.where((step == scored_step) & (step > 1))
     risks = stockout_model.with_stockout_risk(scored, weights)
     return risks.select("product_id", "qty", "went_out", "risk")

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from feedloom.operators.inventory import stockout_model
-from feedloom.operators.survey import score_model
+from feedloom.operators.survey import score_model, segments
 from feedloom.operators.survey.answer_sets import frequent_answer_sets
 from feedloom.operators.survey.segments import Segmentation
 from feedloom.operators.survey.themes import note_themes
@@ -171,6 +172,13 @@ def test_there_are_four_segments_or_one_per_pattern(spark, patterns):
     assert {row.segment for row in members} == set(range(1, min(patterns, 4) + 1))
 
 
+def test_a_segment_that_k_means_leaves_empty_is_filled(spark, monkeypatch):
+    monkeypatch.setattr(segments, "KMeans", lambda k, **options: KMeans(k=2, **options))
+    rows = [{"blockers": label} for label in ("Cash", "Habit", "Few people", "Cash, Habit", "")]
+    members = Segmentation(submissions(spark, *rows), FORM, starts=1).members()
+    assert {row.segment for row in members.collect()} == {1, 2, 3, 4}
+
+
 def test_exactly_a_tenth_is_frequent_and_silent_submissions_count(spark):
     rows = [{"blockers": "Cash, Habit"}] * 3 + [{}] * 27
     expected = [("blockers:cash,blockers:habit", 2, 3, 0.1, pytest.approx(10))]
