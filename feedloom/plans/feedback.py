@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.functions.text import is_valid_address
 from feedloom.operators.survey.messages import (
     EMAIL_COLUMNS,
     READY,
@@ -102,7 +103,8 @@ class FeedbackJob:
     def answer(self, submissions: DataFrame, batch_id: int | None = None) -> None:
         """Answer submissions that the outbox lacks. Repeating a ``batch_id`` only completes it."""
         prompts = prepare_prompts(submissions, self.settings)
-        reflections = self.reflector(prompts).select("submission_id", "reflection")
+        reachable = prompts.where(is_valid_address(F.col("respondent_email")))
+        reflections = self.reflector(reachable).select("submission_id", "reflection")
         answered = prompts.join(reflections, "submission_id", "left").select(
             *PROMPT_FIELDS, *EMAIL_COLUMNS, "respondent_email", delivery_status().alias("status")
         )

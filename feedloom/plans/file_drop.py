@@ -17,7 +17,8 @@ from feedloom.operators.inventory.validation import profile_sources
 from feedloom.session import in_parallel, materialize
 from feedloom.sinks.inventory_csv import export_inventory, read_export
 from feedloom.sinks.tables import StoredTable
-from feedloom.sources.archives import USABLE, check_xml_catalogs, read_xml_catalog
+from feedloom.sources.archives import USABLE
+from feedloom.sources.catalog_xml import check_xml_catalogs, parse_xml_catalogs, read_xml_catalog
 from feedloom.sources.delimited import read_delimited
 from feedloom.sources.feed_folder import read_feed_files
 from feedloom.sources.files import list_files
@@ -53,7 +54,8 @@ class FileDrop:
 
     @classmethod
     def _with_catalog(cls, feeds: Mapping[str, DataFrame], archives: DataFrame) -> Self:
-        return cls({**feeds, CATALOG: read_xml_catalog(archives)}, check_xml_catalogs(archives))
+        pieces = parse_xml_catalogs(archives)
+        return cls({**feeds, CATALOG: read_xml_catalog(pieces)}, check_xml_catalogs(pieces))
 
 
 class FileDropJob:

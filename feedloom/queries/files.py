@@ -11,7 +11,7 @@ from feedloom.operators.inventory.standardize import CLEANING, standardize_feed
 from feedloom.operators.inventory.validation import ValidationError
 from feedloom.plans.file_drop import FileDrop, FileDropJob, latest_listing
 from feedloom.session import materialize, work_folder
-from feedloom.sources import archives, delimited, encodings
+from feedloom.sources import archives, catalog_xml, delimited, encodings
 from feedloom.sources.layouts import CATALOG, FEEDS, LAYOUTS, SOURCE_A, SOURCE_B
 from feedloom.sources.tables import read_table
 
@@ -49,7 +49,8 @@ def read_xml_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unusable_catalog_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog archives that give no products, and why, so that they can be sent again."""
-    checked = archives.check_xml_catalogs(_landed(spark, tables_dir, CATALOG))
+    pieces = catalog_xml.parse_xml_catalogs(_landed(spark, tables_dir, CATALOG))
+    checked = catalog_xml.check_xml_catalogs(pieces)
     return checked.where(F.col("status") != archives.USABLE)
 
 
@@ -93,5 +94,5 @@ def _feed_records(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
 
 
 def _xml_products(files: DataFrame) -> DataFrame:
-    products = archives.read_xml_catalog(files.where(F.col("source_name") == CATALOG))
-    return standardize_feed(products, CLEANING[CATALOG])
+    pieces = catalog_xml.parse_xml_catalogs(files.where(F.col("source_name") == CATALOG))
+    return standardize_feed(catalog_xml.read_xml_catalog(pieces), CLEANING[CATALOG])

@@ -1,34 +1,25 @@
-"""The catalog's zipped XML export.
+"""Extracting one member from each of many ZIP archives, without letting a bad one fail the job."""
 
-A deflated member can only be read from its start, so one task reads one archive. It does so as a
-stream, in memory that does not grow with the document.
-"""
-
-import codecs
 import hashlib
 import io
 import lzma
-import re
 import zipfile
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
-from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedloom.operators.tasks import expand_rows, spread
 from feedloom.sources.files import locate
-from feedloom.sources.layouts import CATALOG_TAGS
 
 CATALOG_MEMBER = "product_catalog.xml"
-PRODUCT_TAG = "Product"
 USABLE = "ok"
 
-_ARCHIVE_STATUS = "file_id long, listing_no int, file_path string, status string"
-_CHUNK_SIZE = 1024 * 1024
-_DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.-]+)""")
+FILE_COLUMNS = "file_id long, listing_no int, file_path string"
+
+CHUNK_BYTES = 512 * 1024
 
 # What reading raises for a damaged, encrypted or unsupported archive.
 _ARCHIVE_ERRORS = (
@@ -42,115 +33,45 @@ _ARCHIVE_ERRORS = (
 )
 
 
+class UnusableFile(Exception):
+    """Raised with a file's status and the reason for it."""
+
+
 def read_zip_members(
     files: DataFrame, member: str = CATALOG_MEMBER, with_bytes: bool = True
 ) -> DataFrame:
     """Each archive's ``status`` and, if that is ``ok``, the wanted member's size, hash and bytes.
 
-    ``files`` are landed files with ``file_bytes``, or a folder listing from ``list_files``. The
-    other statuses are ``absent``, ``bad_archive`` and ``no_member``. Without ``with_bytes`` a
+    The other statuses are ``absent``, ``bad_archive`` and ``no_member``. Without ``with_bytes`` a
     member is never held in memory, so it may be of any size.
     """
-    schema = f"{_ARCHIVE_STATUS}, member_size long, member_sha256 string, member_bytes binary"
-    extract = partial(_extract, member, with_bytes)
-    return expand_rows(_archives(files), extract, schema, rows_per_batch=1 if with_bytes else 1_000)
-
+    result = "status string, member_size long, member_sha256 string, member_bytes binary"
+    return expand_rows(
+        archives_of(files),
+        partial(_extract, member, with_bytes),
+        f"{FILE_COLUMNS}, {result}",
+        rows_per_batch=1 if with_bytes else 1_000,
+    )
 
-def check_xml_catalogs(files: DataFrame, member: str = CATALOG_MEMBER) -> DataFrame:
-    """Each archive's ``status`` as in ``read_zip_members``, or ``malformed_xml``, with a reason."""
-    schema = f"{_ARCHIVE_STATUS}, detail string"
-    return expand_rows(_archives(files), partial(_report, member), schema, rows_per_batch=1_000)
 
+def archives_of(files: DataFrame) -> DataFrame:
+    """The ``FILE_COLUMNS`` and the ``archive``, which is null if the file is absent.
 
-def read_xml_catalog(files: DataFrame, member: str = CATALOG_MEMBER) -> DataFrame:
-    """The catalog fields, as uncleaned text, of each ``Product`` directly under a document's root.
-
-    An archive that ``check_xml_catalogs`` finds fault with gives no rows at all.
+    For landed files it is their bytes, and for a listing from ``list_files`` the path to read.
     """
-    fields = ", ".join(f"{name} string" for name in CATALOG_TAGS)
-    schema = f"file_id long, record_no long, listing_no int, {fields}"
-    return expand_rows(_archives(files), partial(_products, member), schema, rows_per_batch=5_000)
-
-
-def _archives(files: DataFrame) -> DataFrame:
-    """Give each archive as its bytes, or else as the path to stream it from; null if absent."""
-    in_table = "file_bytes" in files.columns
-    archive = "file_bytes" if in_table else "IF(size_bytes IS NULL, NULL, file_path) AS archive"
-    return spread(files.selectExpr("file_id", "listing_no", "file_path", archive), "file_id")
-
+    archive = F.when(F.col("size_bytes").isNotNull(), F.col("file_path"))
+    if "file_bytes" in files.columns:
+        archive = F.col("file_bytes")
+    archives = files.select("file_id", "listing_no", "file_path", archive.alias("archive"))
+    return spread(archives, "file_id")
 
-class _Unusable(Exception):
-    """Raised with an archive's status and the reason for it."""
 
-
-def _extract(
-    member: str, with_bytes: bool, file_id: int, listing_no: int, path: str, archive
-) -> Iterator[tuple]:
-    size, digest, kept = 0, hashlib.sha256(), io.BytesIO()
-    try:
-        for chunk in _member_chunks(archive, member):
-            size += len(chunk)
-            digest.update(chunk)
-            if with_bytes:
-                kept.write(chunk)
-        result = USABLE, size, digest.hexdigest(), kept.getvalue() if with_bytes else None
-    except _Unusable as problem:
-        result = problem.args[0], None, None, None
-    yield file_id, listing_no, path, *result
-
-
-def _report(member: str, file_id: int, listing_no: int, path: str, archive) -> Iterator[tuple]:
-    yield file_id, listing_no, path, *_check(archive, member)
-
-
-def _products(member: str, file_id: int, listing_no: int, _path: str, archive) -> Iterator[tuple]:
-    if _check(archive, member)[0] != USABLE:
-        return
-    products = (child for child in _root_children(archive, member) if child.tag == PRODUCT_TAG)
-    for record_no, product in enumerate(products, start=1):
-        yield file_id, record_no, listing_no, *map(product.findtext, CATALOG_TAGS.values())
-
-
-def _check(archive: bytes | str | None, member: str) -> tuple[str, str | None]:
-    """Read the whole document without building anything, which is fast."""
-    parser = ElementTree.XMLParser(target=object())
-    try:
-        for chunk in _document_chunks(archive, member):
-            parser.feed(chunk)
-        parser.close()
-    except _Unusable as problem:
-        return problem.args
-    except (ElementTree.ParseError, ValueError, LookupError) as error:
-        return "malformed_xml", str(error)
-    return USABLE, None
-
-
-def _root_children(archive: bytes | str, member: str) -> Iterator[ElementTree.Element]:
-    """Yield the root's children as they are completed, and let go of them."""
-    builder = ElementTree.TreeBuilder()
-    holder = builder.start("holder", {})
-    parser = ElementTree.XMLParser(target=builder)
-    for chunk in _document_chunks(archive, member):
-        parser.feed(chunk)
-        for root in holder:
-            yield from root[:-1]
-            del root[:-1]
-    parser.close()
-    yield from holder[0]
-
-
-def _document_chunks(archive: bytes | str | None, member: str) -> Iterator[bytes | str]:
-    """Decode a declared encoding here, since the XML parser itself knows only a few."""
-    chunks = _member_chunks(archive, member)
-    head = next(chunks, b"")
-    declared = _DECLARED_ENCODING.match(head)
-    chunks = chain([head], chunks)
-    return codecs.iterdecode(chunks, declared[1].decode()) if declared else chunks
-
-
-def _member_chunks(archive: bytes | str | None, member: str) -> Iterator[bytes]:
+def member_chunks(
+    archive: bytes | str | None, member: str, chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[bytes]:
+    """A member's bytes as a stream. A wrong checksum raises ``UnusableFile`` only at the end."""
     if archive is None:
-        raise _Unusable("absent", "the file is missing")
+        raise UnusableFile("absent", "the file is missing")
     if isinstance(archive, bytes):
         # In memory an OSError means damage. From a file system it must fail the task instead.
         source, damage = io.BytesIO(archive), (*_ARCHIVE_ERRORS, OSError)
@@ -159,8 +80,23 @@ def _member_chunks(archive: bytes | str | None, member: str) -> Iterator[bytes]:
         source, damage = file_system.open_input_file(location), _ARCHIVE_ERRORS
     try:
         with source, zipfile.ZipFile(source) as entries, entries.open(member) as stream:
-            yield from iter(partial(stream.read, _CHUNK_SIZE), b"")
+            yield from iter(partial(stream.read, chunk_bytes), b"")
     except KeyError as error:
-        raise _Unusable("no_member", f"the archive holds no {member}") from error
+        raise UnusableFile("no_member", f"the archive holds no {member}") from error
     except damage as error:
-        raise _Unusable("bad_archive", str(error)) from error
+        raise UnusableFile("bad_archive", str(error)) from error
+
+
+def _extract(member: str, with_bytes: bool, *row) -> Iterator[tuple]:
+    *file, archive = row
+    size, digest, kept = 0, hashlib.sha256(), io.BytesIO()
+    try:
+        for chunk in member_chunks(archive, member):
+            size += len(chunk)
+            digest.update(chunk)
+            if with_bytes:
+                kept.write(chunk)
+        result = USABLE, size, digest.hexdigest(), kept.getvalue() if with_bytes else None
+    except UnusableFile as problem:
+        result = problem.args[0], None, None, None
+    yield *file, *result

@@ -2,13 +2,15 @@
 
 import hashlib
 import io
+import random
 import zipfile
 from collections import defaultdict
 
 import pytest
 
 from feedloom.queries import feeds_sql, files
-from feedloom.sources.archives import check_xml_catalogs, read_xml_catalog, read_zip_members
+from feedloom.sources.archives import read_zip_members
+from feedloom.sources.catalog_xml import check_xml_catalogs, parse_xml_catalogs, read_xml_catalog
 from feedloom.sources.files import list_files
 from feedloom.sources.layouts import CATALOG_FIELDS
 from tests import plain_python
@@ -16,6 +18,10 @@ from tests.builders import catalog_xml, landed, listing, zipped
 from tests.compare import assert_same_rows, by_key, rows_of, sql_rows, table_rows
 
 
+def products_in(archives):
+    return read_xml_catalog(parse_xml_catalogs(archives))
+
+
 def test_members_of_landed_archives(spark, tables):
     expected, unusable = [], set()
     for file in table_rows(tables, "landed_files"):
@@ -60,9 +66,10 @@ def test_unusable_archives_are_reported_and_give_no_rows(spark, tmp_path):
     for path, content in zip(paths[:-1], statuses):
         path.write_bytes(content)
     for archives in (landed(spark, "catalog", list(statuses)), list_files(spark, map(str, paths))):
-        checked = check_xml_catalogs(archives).orderBy("file_id").collect()
+        pieces = parse_xml_catalogs(archives)
+        checked = check_xml_catalogs(pieces).orderBy("file_id").collect()
         assert [row.status for row in checked] == list(statuses.values())
-        assert not rows_of(read_xml_catalog(archives))
+        assert not rows_of(read_xml_catalog(pieces))
 
 
 def test_the_last_entry_with_the_name_counts(spark):
@@ -83,7 +90,7 @@ def test_only_direct_children_count_in_any_declared_encoding(spark, encoding):
             <Related><Product><Supplier>inner</Supplier></Product></Related>
           </Product>
         </Catalog>"""
-    [row] = rows_of(read_xml_catalog(landed(spark, "catalog", [zipped(document.encode(encoding))])))
+    [row] = rows_of(products_in(landed(spark, "catalog", [zipped(document.encode(encoding))])))
     assert [row[name] for name in CATALOG_FIELDS] == ["007", "", None, "tè & <miele>", *[None] * 3]
 
 
@@ -91,16 +98,48 @@ def test_external_entities_are_never_loaded(spark, tmp_path):
     (tmp_path / "private").write_text("not for the catalog")
     document = f'<!DOCTYPE Catalog [<!ENTITY leak SYSTEM "file://{tmp_path}/private">]>'.encode()
     archive = zipped(document + catalog_xml([listing(1, description="&leak;")]))
-    assert "not for" not in str(rows_of(read_xml_catalog(landed(spark, "catalog", [archive]))))
+    assert "not for" not in str(rows_of(products_in(landed(spark, "catalog", [archive]))))
 
 
 def test_a_document_longer_than_the_read_buffer_is_complete_and_in_order(spark, tmp_path):
     (tmp_path / "big.zip").write_bytes(zipped(catalog_xml([listing(n) for n in range(1, 30_001)])))
-    products = read_xml_catalog(list_files(spark, [str(tmp_path)]))
+    products = products_in(list_files(spark, [str(tmp_path)]))
     in_place = products.where("product_id = record_no AND catalog_unit_price = '7.00'")
     assert in_place.count() == 30_000
 
 
+@pytest.mark.parametrize("piece_bytes", [16, 200])
+def test_cutting_documents_changes_neither_products_nor_faults(spark, piece_bytes):
+    chance = random.Random(piece_bytes)
+    prolog = """<!-- <Catalog> --><!DOCTYPE Catalog [<!ENTITY firm "Sole ]><b/>"><!-- it's -->]>"""
+    children = [
+        "<Product><Name>perché &firm;</Name><AIC/></Product>",
+        "<Product note='a/>' other=\">\"><Name>1/>2</Name><EAN x='1' /></Product>",
+        "<Product><Name><![CDATA[</Name></Product><Product>]]></Name></Product>",
+        "<Product><Product><Name>inner</Name></Product></Product>",
+        "<Group><Product/><Product><Name>grouped</Name></Product></Group>",
+        *("<Product/>", "<!-- </Product> <Product> -->", "<?mark <Product> ?>", "\r\n"),
+    ]
+    faults = [
+        "", "", "", "", "<Product>", "</Product>", "</Catalog><Catalog>", "<!--", "&", "<a></b>"
+    ]
+    contents = []
+    for fault in faults * 3:
+        body = chance.choices(children, k=30)
+        body.insert(chance.randrange(30), fault)
+        contents.append(zipped(f"{prolog}<Catalog a='>'>{''.join(body)}</Catalog>\n".encode()))
+
+    pieces = parse_xml_catalogs(landed(spark, "catalog", contents), piece_bytes=piece_bytes)
+    assert pieces.count() > 4 * len(contents)
+    expected = [
+        (file_id, record_no, 1, *texts)
+        for file_id, content in enumerate(contents)
+        for record_no, texts in enumerate(plain_python.products_of(content), start=1)
+    ]
+    assert len({row[0] for row in expected}) == 12
+    assert sorted(read_xml_catalog(pieces).collect()) == expected
+
+
 def test_service_and_export_are_compared_product_by_product(spark, tables):
     landed_rows = plain_python.standard_rows(table_rows(tables, "landed_files"), "catalog")
     latest = max(row["listing_no"] for row in landed_rows)

@@ -65,9 +65,8 @@ def test_the_first_readable_receipt_wins_within_and_across_batches(spark, tmp_pa
     first_batch = [submission(1, 2, "a"), submission(3, 1, "a"), submission(2, 1, "a")]
     add_rows(tmp_path, "survey_webhooks", [call(0, 0, '{"submission_id": "b"'), *first_batch])
     stream = ResponseStream(spark, str(tmp_path / "home"), FORM)
-    running = stream.start(
-        stream_table(spark, str(tmp_path), "survey_webhooks"), interval_seconds=1
-    )
+    calls = stream_table(spark, str(tmp_path), "survey_webhooks", files_per_batch=1)
+    running = stream.start(calls, interval_seconds=1)
     running.processAllAvailable()
     a_year_later = [submission(n, 9000, name) for n, name in enumerate("aAb", start=4)]
     add_rows(tmp_path, "survey_webhooks", a_year_later + first_batch)
