@@ -51,10 +51,11 @@ def similar_sets(rows: DataFrame, threshold: float) -> DataFrame:
 
 def _with_set_ids(rows: DataFrame) -> DataFrame:
     words = F.sort_array(F.array_distinct("words"))
+    described = F.to_json(F.struct("is_left", "block", "words"))
     return (
         rows.where(F.col("block").isNotNull() & (F.size("words") > 0))
         .select("id", "is_left", "block", words.alias("words"))
-        .withColumn("set_id", F.unhex(F.sha1(F.to_json(F.struct("is_left", "block", "words")))))
+        .withColumn("set_id", F.unhex(F.sha2(described, 256)))
     )
 
 
@@ -69,9 +70,8 @@ def _join_keys(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """One row per set, signature and class of partner sizes that the signature can satisfy."""
     size = F.size("words").cast("long")
     smallest = F.ceil(size * ratio.numerator / ratio.denominator)
-    largest = F.floor(
-        F.col("reach") * (ratio.numerator + ratio.denominator) / ratio.numerator
-    ) - size
+    most_words_together = F.col("reach") * (ratio.numerator + ratio.denominator) / ratio.numerator
+    largest = F.floor(most_words_together) - size
     own, partner, is_left = _size_class(size), F.col("partner"), F.col("is_left")
     return (
         sets.select("*", F.inline(_signatures(F.col("words"), least_overlap=smallest.cast("int"))))

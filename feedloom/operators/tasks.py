@@ -1,6 +1,6 @@
 """Running Python in tasks, for the few steps that Spark has no built-in for."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -18,20 +18,32 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def expand_rows(
-    rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str, rows_per_batch: int
+    rows: DataFrame,
+    expand: Callable[..., Iterable[tuple]],
+    inputs: Sequence[str],
+    adds: str,
+    drops: Sequence[str] = (),
+    rows_per_batch: int = 1_000,
 ) -> DataFrame:
-    """Call ``expand`` with the values of each row, and stream the tuples it yields back to Spark.
+    """Call ``expand`` with the ``inputs`` of each row, and give a row for each tuple it yields.
 
-    Meant for rows that stand for a file or a part of one. ``rows_per_batch`` bounds the memory
-    that results take, however many of them one row gives.
+    That row has the original columns without ``drops``, and the tuple as the columns in the schema
+    ``adds``. This is meant for rows that stand for a file or a part of one. ``rows_per_batch``
+    bounds the memory that results take, however many of them one row gives.
     """
-    struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
+    kept = [field for field in rows.schema.toNullable() if field.name not in drops]
+    names = [field.name for field in kept]
+    schema = StructType([*kept, *StructType.fromDDL(adds)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                for added in expand(*(row[name] for name in inputs)):
+                    yield *(row[name] for name in names), *added
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (row for batch in batches for row in batch.to_pylist())
-        results = (result for row in inputs for result in expand(*row.values()))
-        for chunk in batched(results, rows_per_batch):
+        for chunk in batched(results(batches), rows_per_batch):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    return rows.mapInArrow(run, struct)
+    return rows.mapInArrow(run, schema)

@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.groups import union_all
-from feedloom.operators.inventory import catalog_audit, changes, quality, quarantine, suppliers
+from feedloom.operators.inventory import (
+    catalog_audit,
+    changes,
+    quality,
+    quarantine,
+    suppliers,
+    validation,
+)
 from feedloom.operators.inventory.deliveries import DELIVERY_KEY, Deliveries
 from feedloom.operators.inventory.standardize import CLEANING
 from feedloom.session import work_folder
 from feedloom.sinks.audit import ResponseArchive, RoutedRows
 from feedloom.sources.catalog_json import catalog_records, check_payload_shape
-from feedloom.sources.layouts import CATALOG, FEEDS, SOURCE_A, SOURCE_B
+from feedloom.sources.layouts import CATALOG, FEEDS, SOURCE_A, SOURCE_B, SOURCES
 from feedloom.sources.tables import read_table
 
 
@@ -69,7 +76,7 @@ def catalog_payload_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_rows(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Store accepted and defective rows apart, and return the defective ones with their reasons."""
     row_key = ["row_id", "record_no"]
-    stacked = Deliveries.from_tables(spark, tables_dir).stacked()
+    stacked = Deliveries.from_tables(spark, tables_dir).parsed_once().stacked()
     identified = stacked.withColumns(
         {
             "row_id": F.coalesce("line_id", "response_id"),
@@ -90,6 +97,18 @@ def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_summary(profiles, by=["delivery_id"])
 
 
+def check_negative_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The negative cells of each delivery by column, to tell the sender which field is at fault."""
+    stacked = Deliveries.from_tables(spark, tables_dir).stacked()
+    return quality.check_negative_values(stacked, by=DELIVERY_KEY)
+
+
+def validate_inputs(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """The nine checks on the current deliveries, to see ahead whether they would pass the gate."""
+    current = Deliveries.from_tables(spark, tables_dir).current()
+    return validation.validate_inputs(*map(current.standard, SOURCES), strict)
+
+
 def duplicate_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ids that a delivery repeats and how their copies differ, for the sender to fix."""
     stacked = Deliveries.from_tables(spark, tables_dir).stacked()

@@ -197,6 +197,16 @@ QUALITY_SUMMARY = using(
     tagged=TAGGED_ROWS,
 )
 
+NEGATIVE_VALUES = using(
+    """
+    SELECT source_name, delivery_id, count(*) AS "rows", count(*) FILTER (qty < 0) AS negative_qty,
+        count(*) FILTER (unit_price < 0) AS negative_unit_price,
+        count(*) FILTER (list_price < 0) AS negative_list_price
+    FROM tagged GROUP BY ALL
+    """,
+    tagged=TAGGED_ROWS,
+)
+
 DUPLICATE_PRODUCT_IDS = using(
     """
     SELECT source_name, delivery_id, product_id, count(*) - 1 AS extra_rows,
@@ -207,16 +217,46 @@ DUPLICATE_PRODUCT_IDS = using(
     tagged=TAGGED_ROWS,
 )
 
-CURRENT_ROWS = using(
+DELIVERY_CHECKS = using(
     """
-    FROM tagged SEMI JOIN (
-        FROM feed_deliveries QUALIFY row_number() OVER (
-            PARTITION BY source_name ORDER BY arrived_at DESC, delivery_id DESC) = 1
-    ) USING (source_name, delivery_id)
+    SELECT source_name, delivery_id, check_no, check_name,
+        CASE WHEN check_name LIKE '%qty%' THEN count(*) FILTER (qty < 0)
+             WHEN check_name LIKE '%price%' THEN count(*) FILTER (unit_price < 0)
+             ELSE count(row_id) - count(DISTINCT [product_id]) FILTER (row_id IS NOT NULL)
+        END AS violations
+    FROM (VALUES
+        (1, 'duplicates_a', 'source_a'), (2, 'duplicates_b', 'source_b'),
+        (3, 'duplicates_catalog', 'catalog'),
+        (4, 'negative_qty_a', 'source_a'), (5, 'negative_price_a', 'source_a'),
+        (6, 'negative_qty_b', 'source_b'), (7, 'negative_price_b', 'source_b'),
+        (8, 'negative_qty_catalog', 'catalog'), (9, 'negative_price_catalog', 'catalog')
+    ) checks(check_no, check_name, source_name)
+    JOIN feed_deliveries USING (source_name) LEFT JOIN tagged USING (source_name, delivery_id)
+    GROUP BY source_name, delivery_id, check_no, check_name
     """,
     tagged=TAGGED_ROWS,
 )
 
+CURRENT_DELIVERIES = """
+    FROM feed_deliveries QUALIFY row_number() OVER (
+        PARTITION BY source_name ORDER BY arrived_at DESC, delivery_id DESC) = 1
+"""
+
+CURRENT_ROWS = using(
+    "FROM tagged SEMI JOIN newest USING (source_name, delivery_id)",
+    tagged=TAGGED_ROWS,
+    newest=CURRENT_DELIVERIES,
+)
+
+CURRENT_CHECKS = using(
+    """
+    SELECT check_no, check_name, source_name, violations
+    FROM checks SEMI JOIN newest USING (source_name, delivery_id)
+    """,
+    checks=DELIVERY_CHECKS,
+    newest=CURRENT_DELIVERIES,
+)
+
 
 def _merge_figures(name: str, left: str, right: str, kind: str) -> str:
     def repeated(side: str) -> str:

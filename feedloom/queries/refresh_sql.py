@@ -3,6 +3,7 @@
 from feedloom.queries.feeds_sql import (
     CATALOG_RECORDS,
     CHECKED_RESPONSES,
+    DELIVERY_CHECKS,
     REQUIRED_FIELDS,
     TAGGED_ROWS,
 )
@@ -59,26 +60,6 @@ SOURCE_SNAPSHOTS = using(
     contents=DELIVERY_CONTENT,
 )
 
-DELIVERY_CHECKS = using(
-    """
-    SELECT source_name, delivery_id, check_no, check_name,
-        CASE WHEN check_name LIKE '%qty%' THEN count(*) FILTER (qty < 0)
-             WHEN check_name LIKE '%price%' THEN count(*) FILTER (unit_price < 0)
-             ELSE count(row_id) - count(DISTINCT [product_id]) FILTER (row_id IS NOT NULL)
-        END AS violations
-    FROM (VALUES
-        (1, 'duplicates_a', 'source_a'), (2, 'duplicates_b', 'source_b'),
-        (3, 'duplicates_catalog', 'catalog'),
-        (4, 'negative_qty_a', 'source_a'), (5, 'negative_price_a', 'source_a'),
-        (6, 'negative_qty_b', 'source_b'), (7, 'negative_price_b', 'source_b'),
-        (8, 'negative_qty_catalog', 'catalog'), (9, 'negative_price_catalog', 'catalog')
-    ) checks(check_no, check_name, source_name)
-    JOIN feed_deliveries USING (source_name) LEFT JOIN tagged USING (source_name, delivery_id)
-    GROUP BY source_name, delivery_id, check_no, check_name
-    """,
-    tagged=TAGGED_ROWS,
-)
-
 VALIDATION_GATE = using(
     """
     SELECT cycle_id, check_no, check_name, delivery_id, violations,

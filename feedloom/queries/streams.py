@@ -22,6 +22,10 @@ from feedloom.streaming.survey import (
     ResponseStream,
 )
 
+# For streams that take their rows in any order. The others take a backlog in one batch, because the
+# times of its files say nothing about the order of the rows in them.
+FILES_PER_BATCH = 1_000
+
 
 def stream_inventory_refresh(
     spark: SparkSession, tables_dir: str, home: str | None = None, interval: int | None = None
@@ -42,7 +46,8 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Running counts of lines and defects per delivery and supplier."""
     stream = FeedQualityStream(spark, home or work_folder(spark, "feed-quality"))
-    lines = {feed: stream_table(spark, tables_dir, table) for feed, table in FEED_TABLES.items()}
+    read = partial(stream_table, spark, tables_dir, files_per_batch=FILES_PER_BATCH)
+    lines = {feed: read(table) for feed, table in FEED_TABLES.items()}
     stream.start(lines, interval).awaitTermination()
     return stream.counts.read()
 
@@ -96,10 +101,8 @@ def stream_reply_deadlines(
 ) -> DataFrame:
     """Whether the model's reply to each submission came on time, late or never."""
     stream = ReplyDeadlineStream(spark, home or work_folder(spark, "reply-deadlines"))
-    inputs = (
-        stream_table(spark, tables_dir, name) for name in ("survey_webhooks", "model_replies")
-    )
-    stream.start(*inputs, interval).awaitTermination()
+    read = partial(stream_table, spark, tables_dir, files_per_batch=FILES_PER_BATCH)
+    stream.start(read("survey_webhooks"), read("model_replies"), interval).awaitTermination()
     return stream.statuses.read()
 
 

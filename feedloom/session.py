@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates more classes than the default cache holds, and would compile them hourly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets streams share compiled classes and Python workers with the session that starts them.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -17,8 +17,6 @@ from feedloom.sources.files import locate
 CATALOG_MEMBER = "product_catalog.xml"
 USABLE = "ok"
 
-FILE_COLUMNS = "file_id long, listing_no int, file_path string"
-
 CHUNK_BYTES = 512 * 1024
 
 # What reading raises for a damaged, encrypted or unsupported archive.
@@ -31,6 +29,7 @@ _ARCHIVE_ERRORS = (
     OverflowError,
     ValueError,
 )
+_DAMAGED_BZIP2 = "Invalid data stream"
 
 
 class UnusableFile(Exception):
@@ -45,17 +44,18 @@ def read_zip_members(
     The other statuses are ``absent``, ``bad_archive`` and ``no_member``. Without ``with_bytes`` a
     member is never held in memory, so it may be of any size.
     """
-    result = "status string, member_size long, member_sha256 string, member_bytes binary"
     return expand_rows(
         archives_of(files),
         partial(_extract, member, with_bytes),
-        f"{FILE_COLUMNS}, {result}",
+        inputs=["archive"],
+        adds="status string, member_size long, member_sha256 string, member_bytes binary",
+        drops=["archive"],
         rows_per_batch=1 if with_bytes else 1_000,
     )
 
 
 def archives_of(files: DataFrame) -> DataFrame:
-    """The ``FILE_COLUMNS`` and the ``archive``, which is null if the file is absent.
+    """Each file's id, listing and path with its ``archive``, which is null if it is absent.
 
     For landed files it is their bytes, and for a listing from ``list_files`` the path to read.
     """
@@ -73,22 +73,23 @@ def member_chunks(
     if archive is None:
         raise UnusableFile("absent", "the file is missing")
     if isinstance(archive, bytes):
-        # In memory an OSError means damage. From a file system it must fail the task instead.
-        source, damage = io.BytesIO(archive), (*_ARCHIVE_ERRORS, OSError)
+        source = io.BytesIO(archive)
     else:
         file_system, location = locate(archive)
-        source, damage = file_system.open_input_file(location), _ARCHIVE_ERRORS
+        source = file_system.open_input_file(location)
     try:
         with source, zipfile.ZipFile(source) as entries, entries.open(member) as stream:
             yield from iter(partial(stream.read, chunk_bytes), b"")
     except KeyError as error:
         raise UnusableFile("no_member", f"the archive holds no {member}") from error
-    except damage as error:
+    except (*_ARCHIVE_ERRORS, OSError) as error:
+        if isinstance(error, OSError) and str(error) != _DAMAGED_BZIP2:
+            # The file system is at fault and not the archive, so the task should be retried.
+            raise
         raise UnusableFile("bad_archive", str(error)) from error
 
 
-def _extract(member: str, with_bytes: bool, *row) -> Iterator[tuple]:
-    *file, archive = row
+def _extract(member: str, with_bytes: bool, archive: bytes | str | None) -> Iterator[tuple]:
     size, digest, kept = 0, hashlib.sha256(), io.BytesIO()
     try:
         for chunk in member_chunks(archive, member):
@@ -99,4 +100,4 @@ def _extract(member: str, with_bytes: bool, *row) -> Iterator[tuple]:
         result = USABLE, size, digest.hexdigest(), kept.getvalue() if with_bytes else None
     except UnusableFile as problem:
         result = problem.args[0], None, None, None
-    yield *file, *result
+    yield result

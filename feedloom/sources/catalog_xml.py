@@ -21,7 +21,6 @@ from feedloom.session import materialize
 from feedloom.sources.archives import (
     CATALOG_MEMBER,
     CHUNK_BYTES,
-    FILE_COLUMNS,
     USABLE,
     UnusableFile,
     archives_of,
@@ -35,6 +34,8 @@ MALFORMED = "malformed_xml"
 # An element that is still open after this many characters is reported as never closed.
 MAX_PIECE_LENGTH = 256 * 1024 * 1024
 
+_PIECES_PER_BATCH = 32
+
 # How a document's first bytes show its encoding when they are not ASCII (XML 1.0, appendix F).
 _WIDE_STARTS = {
     b"\xff\xfe": "utf-16", b"\xfe\xff": "utf-16", b"<\0": "utf-16-le", b"\0<": "utf-16-be"
@@ -57,11 +58,24 @@ def parse_xml_catalogs(
     files: DataFrame, member: str = CATALOG_MEMBER, piece_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """The parsed pieces of landed or listed archives, materialized for the two functions below."""
-    piece = f"{FILE_COLUMNS}, piece_no long, status string, detail string"
-    cut = partial(_cut, member, piece_bytes)
-    texts = expand_rows(archives_of(files), cut, f"{piece}, document string", rows_per_batch=32)
-    schema = f"{piece}, products array<array<string>>"
-    return materialize(expand_rows(spread(texts, "file_id", "piece_no"), _parse, schema, 32))
+    texts = expand_rows(
+        archives_of(files),
+        partial(_cut, member, piece_bytes),
+        inputs=["archive"],
+        adds="piece_no long, status string, detail string, document string",
+        drops=["archive"],
+        rows_per_batch=_PIECES_PER_BATCH,
+    )
+    unparsed = ["status", "detail", "document"]
+    pieces = expand_rows(
+        spread(texts, "file_id", "piece_no"),
+        _parse,
+        inputs=unparsed,
+        adds="status string, detail string, products array<array<string>>",
+        drops=unparsed,
+        rows_per_batch=_PIECES_PER_BATCH,
+    )
+    return materialize(pieces)
 
 
 def check_xml_catalogs(pieces: DataFrame) -> DataFrame:
@@ -98,19 +112,17 @@ def read_xml_catalog(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut(member: str, piece_bytes: int, *row) -> Iterator[tuple]:
+def _cut(member: str, piece_bytes: int, archive: bytes | str | None) -> Iterator[tuple]:
     """Pieces count from 1. A fault in the archive or its encoding comes as piece 0."""
-    *file, archive = row
     try:
         texts = _decoded(member_chunks(archive, member, piece_bytes))
         for piece_no, document in enumerate(_standalone_pieces(texts), start=1):
-            yield *file, piece_no, USABLE, None, document
+            yield piece_no, USABLE, None, document
     except UnusableFile as problem:
-        yield *file, 0, *problem.args, None
+        yield 0, *problem.args, None
 
 
-def _parse(*row) -> Iterator[tuple]:
-    *piece, status, detail, document = row
+def _parse(status: str, detail: str | None, document: str | None) -> Iterator[tuple]:
     products = None
     try:
         if document is not None:
@@ -118,7 +130,7 @@ def _parse(*row) -> Iterator[tuple]:
             products = [list(map(element.findtext, CATALOG_TAGS.values())) for element in elements]
     except ElementTree.ParseError as error:
         status, detail = MALFORMED, error.msg.partition(": line")[0]
-    yield *piece, status, detail, products
+    yield status, detail, products
 
 
 def _decoded(chunks: Iterator[bytes]) -> Iterator[str]:

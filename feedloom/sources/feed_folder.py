@@ -25,7 +25,6 @@ from feedloom.sources.layouts import PIPE_LAYOUT, SEMICOLON_LAYOUT, FeedLayout
 _CODE_UNITS = {"UTF-16LE": "<u2", "UTF-16BE": ">u2"}
 _LOOKAHEAD_BYTES = 64 * 1024
 
-_FILE = "file_id long, listing_no int, file_path string, encoding string, size_bytes long"
 _READING = "struct<first_record long, records long, ends_quoted boolean>"
 
 
@@ -53,14 +52,11 @@ def read_feed_files(
     files = detect_feed_encodings(_with_leading_bytes(listing.where(F.col("size_bytes") > 0)))
     if encoding:
         files = files.withColumn("encoding", F.lit(encoding))
-    ranges = byte_ranges(files, range_bytes).select(
-        "file_id", "listing_no", "file_path", "encoding", "size_bytes", "bom_bytes", "start", "end"
-    )
     readings = expand_rows(
-        spread(ranges, "file_id", "start"),
+        spread(byte_ranges(files.drop("file_bytes"), range_bytes), "file_id", "start"),
         partial(_read_both_ways, layout.separator),
-        f"{_FILE}, start long, if_outside {_READING}, if_quoted {_READING}",
-        rows_per_batch=1_000,
+        inputs=["file_path", "encoding", "size_bytes", "bom_bytes", "start", "end"],
+        adds=f"if_outside {_READING}, if_quoted {_READING}",
     )
     return read_parts(read_ranges(_settle(readings), "part_bytes"), layout)
 
@@ -134,12 +130,15 @@ class _TextFile:
         return self.size
 
 
-def _read_both_ways(separator: str, *row) -> Iterator[tuple]:
-    """Scan the lines that start in a range, as if outside quotes and as if inside."""
-    *file_columns, bom_bytes, start, end = row
-    path, encoding, size = file_columns[2:]
+def _read_both_ways(
+    separator: str, path: str, encoding: str, size: int, bom_bytes: int, start: int, end: int
+) -> Iterator[tuple]:
+    """Scan the lines that start in a range, as if outside quotes and as if inside.
+
+    A range that is its whole file needs no scan, as no later range depends on it.
+    """
     if end - start == size:
-        yield *file_columns, start, (bom_bytes, 0, False), None
+        yield (bom_bytes, 0, False), None
         return
     file = _TextFile(path, size, np.dtype(_CODE_UNITS.get(encoding, "u1")))
     first = file.line_start(start) if start else bom_bytes
@@ -155,4 +154,4 @@ def _read_both_ways(separator: str, *row) -> Iterator[tuple]:
         offset = first + (own[0][0] - len(opening_quote)) * file.unit.itemsize if own else None
         return offset, len(own), ends_quoted
 
-    yield *file_columns, start, scan(b""), scan(b'"')
+    yield scan(b""), scan(b'"')

@@ -61,13 +61,10 @@ def byte_ranges(listing: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
 
 def read_ranges(ranges: DataFrame, into: str) -> DataFrame:
     """Add the bytes of ``file_path`` from ``start`` up to ``end``; null if ``end`` is."""
-    path, start, end = (ranges.columns.index(name) for name in ("file_path", "start", "end"))
-
-    def read(*row) -> Iterator[tuple]:
-        yield *row, None if row[end] is None else read_bytes(row[path], row[start], row[end])
-
-    schema = f"{ranges.schema.toNullable().toDDL()}, {into} binary"
-    return expand_rows(spread(ranges, "file_path", "start"), read, schema, rows_per_batch=1)
+    inputs = ["file_path", "start", "end"]
+    return expand_rows(
+        spread(ranges, *inputs), _read_range, inputs, adds=f"{into} binary", rows_per_batch=1
+    )
 
 
 def read_whole_files(listing: DataFrame) -> DataFrame:
@@ -85,10 +82,9 @@ def read_bytes(path: str, start: int, end: int) -> bytes:
 
 def fingerprint_paths(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Existence, size, file time and SHA-256 of expected files, read as streams of any length."""
-    listing = list_files(spark, paths)
-    present = listing.where(F.col("size_bytes").isNotNull()).select("file_id", "file_path")
-    hashes = expand_rows(spread(present, "file_id"), _hash_file, "file_id long, sha256 string", 100)
-    return listing.join(hashes, "file_id", "left").select(
+    listing = spread(list_files(spark, paths), "file_id")
+    hashed = expand_rows(listing, _hash_file, ["file_path", "size_bytes"], adds="sha256 string")
+    return hashed.select(
         "file_id",
         "listing_no",
         "file_path",
@@ -99,10 +95,17 @@ def fingerprint_paths(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     )
 
 
-def _hash_file(file_id: int, path: str) -> Iterator[tuple]:
+def _read_range(path: str, start: int, end: int | None) -> Iterator[tuple]:
+    yield (None if end is None else read_bytes(path, start, end),)
+
+
+def _hash_file(path: str, size: int | None) -> Iterator[tuple]:
+    if size is None:
+        yield (None,)
+        return
     file_system, location = locate(path)
     with file_system.open_input_file(location) as file:
-        yield file_id, hashlib.file_digest(file, "sha256").hexdigest()
+        yield (hashlib.file_digest(file, "sha256").hexdigest(),)
 
 
 def _walk(path: str) -> Iterator[tuple[str, fs.FileInfo]]:

@@ -109,9 +109,9 @@ def catalog_xml(records: list[dict]) -> bytes:
     return f"<Catalog>{''.join(map(product, records))}</Catalog>".encode()
 
 
-def zipped(document: bytes, name: str = "product_catalog.xml") -> bytes:
+def zipped(document: bytes, name: str = "product_catalog.xml", method: int = 0) -> bytes:
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
+    with zipfile.ZipFile(buffer, "w", method) as archive:
         archive.writestr(name, document)
     return buffer.getvalue()
 

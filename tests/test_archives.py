@@ -55,6 +55,7 @@ def test_unusable_archives_are_reported_and_give_no_rows(spark, tmp_path):
         zipped(document)[:-10]: "bad_archive",
         zipped(document)[20:]: "bad_archive",
         zipped(document).replace(b"7.00", b"8.00"): "bad_archive",
+        zipped(document, method=zipfile.ZIP_BZIP2).replace(b"BZh", b"BZ?"): "bad_archive",
         zipped(document, "old/product_catalog.xml"): "no_member",
         zipped(document, "Product_Catalog.xml"): "no_member",
         zipped(document[:-3]): "malformed_xml",
@@ -62,7 +63,7 @@ def test_unusable_archives_are_reported_and_give_no_rows(spark, tmp_path):
         zipped(b'<?xml version="1.0" encoding="unheard-of"?>' + document): "malformed_xml",
         None: "absent",
     }
-    paths = [tmp_path / f"{number}.zip" for number in range(len(statuses))]
+    paths = [tmp_path / f"{number:02}.zip" for number in range(len(statuses))]
     for path, content in zip(paths[:-1], statuses):
         path.write_bytes(content)
     for archives in (landed(spark, "catalog", list(statuses)), list_files(spark, map(str, paths))):

@@ -1,5 +1,7 @@
 """The scheduled refresh, from tables and from files. The defective inputs are made up."""
 
+import csv
+import io
 import json
 import os
 import shutil
@@ -47,7 +49,11 @@ def test_the_first_rule_that_applies_decides(seen, flags, defect, outcome, reaso
 def test_the_ledger_matches_its_statement(spark, tables):
     ledger = rows_of(refresh.run_ledger(spark, tables))
     for run in ledger:
-        assert list(Path(run.pop("last_output_path")).glob("*.csv"))
+        parts = sorted(Path(run.pop("last_output_path")).glob("*.csv"))
+        texts = (io.StringIO(part.read_text(encoding="utf-8")) for part in parts)
+        product_ids = [row["product_id"] for text in texts for row in csv.DictReader(text)]
+        assert product_ids == sorted(product_ids)
+        assert len(product_ids) == run["last_row_count"]
     assert_same_rows(ledger, sql_rows(tables, refresh_sql.RUN_LEDGER_WITHOUT_PATHS))
 
 

@@ -95,9 +95,8 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     for product_ids in (["1", "2"], ["3"], []):
         rows = ({"product_id": product_id} for product_id in product_ids)
         export_inventory(local_frame(spark, rows, EXPORT_SCHEMA), str(tmp_path))
-        assert [
-            row.product_id for row in read_export(spark, str(tmp_path)).collect()
-        ] == product_ids
+        exported = read_export(spark, str(tmp_path)).collect()
+        assert [row.product_id for row in exported] == product_ids
 
 
 def test_a_cluster_works_only_in_its_configured_shared_folder():
