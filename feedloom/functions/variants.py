@@ -44,8 +44,24 @@ def json_text(value: Column) -> Column:
     return F.when(exact, value.try_cast("string")).when(stored_as == "DOUBLE", spelled_out)
 
 
-def canonical_json(value: Column) -> Column:
-    """JSON text that is equal exactly when the values are.
+def canonical_text(value: Column) -> Column:
+    """Text that is equal exactly when the JSON values are.
+
+    Spark is slow to write the strings of a variant as JSON, so an object's are taken out first.
+    """
+
+    def entry(_: Column, item: Column) -> Column:
+        marked = F.concat(F.lit('"'), item.try_cast("string"))
+        is_string = F.schema_of_variant(item) == "STRING"
+        return F.when(is_string, marked).otherwise(_canonical_json(item))
+
+    return F.coalesce(
+        F.to_json(F.transform_values(as_object(value), entry)), _canonical_json(value)
+    )
+
+
+def _canonical_json(value: Column) -> Column:
+    """One spelling of a value as JSON.
 
     Variants already sort keys and forget white space, escapes and trailing zeros. What is left
     is to spell out the rare numbers that were sent with an exponent.

@@ -6,6 +6,7 @@ neither long chains nor giant stars hold a job up.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from feedloom.operators.groups import with_group_totals
 from feedloom.session import materialize
 
+# How many nodes a task keeps in memory while it merges the edges that it happens to hold.
+LOCAL_NODES = 500_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, local_nodes: int = LOCAL_NODES) -> DataFrame:
     """Map each ``node`` of a two-column frame of links to ``root``, its component's lowest node.
 
     Roots themselves get no row.
@@ -24,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     while True:
         edges = edges.where(F.col("high") != F.col("low")).distinct()
-        edges = materialize(edges.mapInArrow(_shortcut_batches, edges.schema))
+        edges = materialize(edges.mapInArrow(partial(_shortcut, local_nodes), edges.schema))
         if _are_stars(edges):
             return edges.toDF("node", "root")
         edges = _small_star(_large_star(edges))
@@ -61,16 +65,24 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("leaf") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
-def _shortcut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by stars that connect the same nodes, which saves passes."""
+def _shortcut(local_nodes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by stars that connect the same nodes, which saves passes."""
+    parents: dict = {}
     for batch in batches:
-        parents: dict = {}
         for high, low in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
             kept, merged = sorted((_find_root(parents, high), _find_root(parents, low)))
             if kept != merged:
                 parents[merged] = kept
-        roots = [_find_root(parents, node) for node in parents]
-        yield pa.record_batch([list(parents), roots], schema=batch.schema)
+        if len(parents) >= local_nodes:
+            yield _stars(parents, batch.schema)
+            parents = {}
+    if parents:
+        yield _stars(parents, batch.schema)
+
+
+def _stars(parents: dict, schema: pa.Schema) -> pa.RecordBatch:
+    roots = [_find_root(parents, node) for node in parents]
+    return pa.record_batch([list(parents), roots], schema=schema)
 
 
 def _find_root(parents: dict, node):

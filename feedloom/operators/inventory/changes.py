@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.variants import canonical_json
+from feedloom.functions.variants import canonical_text
 from feedloom.operators.groups import (
     broadcast_if_small,
     last_per_key,
@@ -104,7 +104,7 @@ def payload_hashes(pages: DataFrame) -> DataFrame:
 
     ``same_as_delivery_id`` is the lowest delivery that had the same list on the same page.
     """
-    canonical = F.array_join(F.transform("products", canonical_json), ",")
+    canonical = F.array_join(F.transform("products", canonical_text), ",")
     hashed = pages.where(F.col("products").isNotNull()).select(
         "delivery_id",
         "page_no",
@@ -159,7 +159,7 @@ def _ranked_lines(deliveries: Deliveries) -> DataFrame:
 
 def _ranked_records(pages: DataFrame) -> DataFrame:
     """Rank records across pages, so that it does not matter where the pages break."""
-    texts = F.transform("products", canonical_json)
+    texts = F.transform("products", canonical_text)
     hashed = pages.where(F.col("products").isNotNull()).select(
         "delivery_id",
         "page_no",

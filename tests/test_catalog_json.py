@@ -100,6 +100,10 @@ def test_hashes_are_equal_exactly_for_equal_product_lists(spark):
         ],
         ["[12000000]", "[1.2e7]", "[12000000.00]"],
         ["[0]", "[-0.0]", "[-0e0]"],
+        *(
+            [f'[{{"a":{value}}}]']
+            for value in ("1", '"1"', '"null"', "true", '"true"', '"[]"', "[]")
+        ),
         ['["1.0,", 1e0]', '["1.0,", 1]'],
         *([body] for body in ['["1,", 1]', "[1]", '["1"]', "[1,2]", "[2,1]", "[[1,2]]", '["1,2"]']),
         *([body] for body in ["[]", "[null]", "[{}]", '[{"a":null}]', "[null,null]"]),

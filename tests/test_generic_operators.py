@@ -92,7 +92,7 @@ def test_steps_show_keys_leaving_and_returning(spark):
 
 
 def test_components_follow_long_chains_and_large_stars(spark, with_settings):
-    # Tiny batches leave nearly all the work to the passes across the cluster.
+    # Tiny batches and no memory between them leave nearly all the work to the passes.
     with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     nodes = random.Random(5).sample(range(1000), 400)
     chain, star, ring = nodes[:200], nodes[200:390], nodes[390:]
@@ -100,6 +100,7 @@ def test_components_follow_long_chains_and_large_stars(spark, with_settings):
     links += [*itertools.pairwise(ring + ring), (2000, 2000)]
     edges = local_frame(spark, ({"a": a, "b": b} for a, b in links), "a long, b long")
     expected = [(n, min(group)) for group in (chain, star, ring) for n in group if n != min(group)]
+    assert sorted(connected_components(edges, local_nodes=1).collect()) == sorted(expected)
     assert sorted(connected_components(edges).collect()) == sorted(expected)
     assert connected_components(edges.limit(0)).isEmpty()
 

@@ -7,6 +7,7 @@ import os
 import shutil
 import threading
 from pathlib import Path
+from urllib.response import addinfourl
 
 import pytest
 
@@ -17,6 +18,7 @@ from feedloom.plans.refresh_inputs import Cycle, FileInputs, Seen, TableInputs
 from feedloom.plans.refresh_journal import Journal
 from feedloom.plans.refresh_rules import CycleRecord, decide
 from feedloom.queries import refresh, refresh_sql
+from feedloom.sources.catalog_service import CatalogService
 from feedloom.sources.layouts import SOURCES
 from feedloom.sources.tables import read_table
 from tests.builders import Inbox, add_rows, at, feed_file, listing, offer, responses
@@ -161,6 +163,19 @@ def test_files_are_rebuilt_only_when_needed_and_never_from_bad_input(spark, tmp_
     assert job.archive.read().count() == 1
 
 
+def test_the_catalog_can_come_straight_from_its_service(spark, tmp_path):
+    # The address is made up, and no request leaves the process.
+    body = json.dumps([listing(1)]).encode()
+    service = CatalogService(
+        "https://shop.example/products",
+        opener=lambda request, timeout: addinfourl(io.BytesIO(body), {}, request.full_url, 200),
+    )
+    (no_lines := tmp_path / "empty").touch()
+    inputs = FileInputs(spark, str(no_lines), str(no_lines), service)
+    record = RefreshJob(spark, str(tmp_path / "home"), inputs).run_once()
+    assert (record.outcome, record.row_count) == ("rebuilt", 1)
+
+
 def test_the_loop_records_errors_and_goes_on_hourly(spark, tmp_path):
     class Unreachable:
         def look(self, cycles, before):
