@@ -104,7 +104,7 @@ def check_negative_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_inputs(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """The nine checks on the current deliveries, to see ahead whether they would pass the gate."""
+    """The nine checks on the current deliveries; a source without one has no violations."""
     current = Deliveries.from_tables(spark, tables_dir).current()
     return validation.validate_inputs(*map(current.standard, SOURCES), strict)
 

@@ -217,13 +217,7 @@ DUPLICATE_PRODUCT_IDS = using(
     tagged=TAGGED_ROWS,
 )
 
-DELIVERY_CHECKS = using(
-    """
-    SELECT source_name, delivery_id, check_no, check_name,
-        CASE WHEN check_name LIKE '%qty%' THEN count(*) FILTER (qty < 0)
-             WHEN check_name LIKE '%price%' THEN count(*) FILTER (unit_price < 0)
-             ELSE count(row_id) - count(DISTINCT [product_id]) FILTER (row_id IS NOT NULL)
-        END AS violations
+_CHECK_NAMES = """
     FROM (VALUES
         (1, 'duplicates_a', 'source_a'), (2, 'duplicates_b', 'source_b'),
         (3, 'duplicates_catalog', 'catalog'),
@@ -231,9 +225,20 @@ DELIVERY_CHECKS = using(
         (6, 'negative_qty_b', 'source_b'), (7, 'negative_price_b', 'source_b'),
         (8, 'negative_qty_catalog', 'catalog'), (9, 'negative_price_catalog', 'catalog')
     ) checks(check_no, check_name, source_name)
+"""
+
+DELIVERY_CHECKS = using(
+    """
+    SELECT source_name, delivery_id, check_no, check_name,
+        CASE WHEN check_name LIKE '%qty%' THEN count(*) FILTER (qty < 0)
+             WHEN check_name LIKE '%price%' THEN count(*) FILTER (unit_price < 0)
+             ELSE count(row_id) - count(DISTINCT [product_id]) FILTER (row_id IS NOT NULL)
+        END AS violations
+    FROM names
     JOIN feed_deliveries USING (source_name) LEFT JOIN tagged USING (source_name, delivery_id)
     GROUP BY source_name, delivery_id, check_no, check_name
     """,
+    names=_CHECK_NAMES,
     tagged=TAGGED_ROWS,
 )
 
@@ -250,9 +255,11 @@ CURRENT_ROWS = using(
 
 CURRENT_CHECKS = using(
     """
-    SELECT check_no, check_name, source_name, violations
-    FROM checks SEMI JOIN newest USING (source_name, delivery_id)
+    SELECT check_no, check_name, source_name, coalesce(violations, 0) AS violations
+    FROM every_check LEFT JOIN (FROM checks SEMI JOIN newest USING (source_name, delivery_id))
+        USING (check_no, check_name, source_name)
     """,
+    every_check=_CHECK_NAMES,
     checks=DELIVERY_CHECKS,
     newest=CURRENT_DELIVERIES,
 )
