@@ -54,7 +54,7 @@ def align(pattern: np.ndarray, text: np.ndarray, low: int, high: int) -> Alignme
 
 
 def seeded_bands(diagonals: np.ndarray, min_seeds: int, drift: int) -> Iterator[tuple[int, int]]:
-    """A band around each ``min_seeds`` or more seeds whose diagonals are at most ``drift`` apart."""
+    """A band around every ``min_seeds`` or more seeds with diagonals at most ``drift`` apart."""
     diagonals = np.sort(diagonals)
     stops = np.searchsorted(diagonals, diagonals + drift, side="right")
     done = 0

@@ -76,7 +76,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def runs_of(mask: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the maximal runs of true values, cut before each position of ``breaks``."""
+    """Starts and ends of the maximal runs of true values, cut before each of the ``breaks``."""
     continues = np.zeros(len(mask) + 1, bool)
     continues[1:-1] = mask[1:] & mask[:-1]
     continues[breaks] = False

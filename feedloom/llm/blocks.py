@@ -52,7 +52,8 @@ class Parcels:
         order = np.argsort(targets, kind="stable")
         targets = targets[order].astype(np.int32)
         edges = np.append(np.flatnonzero(changes(targets)), len(targets))
-        packed = {"target": targets[edges[:-1]], "origin": np.full(len(edges) - 1, origin, np.int32)}
+        addressed = targets[edges[:-1]]
+        packed = {"target": addressed, "origin": np.full_like(addressed, origin)}
         for name, kind in self.types.items():
             if kind is Texts:
                 texts = columns[name].take(order)

@@ -60,6 +60,7 @@ def find_test_items(
     items = items.withColumn("item", F.xxhash64("text"))
     grams = materialize(_item_grams(items, seed_words))
     hits = materialize(_gram_hits(texts, grams, seed_words))
+    suspect = F.struct("item", "item_id", "text", "seeds", "min_seeds")
     candidates = (
         hits.join(broadcast_if_small(_rare_seeds(grams, hits, texts.count())), "gram")
         .groupBy("doc_id", "item", "min_seeds")
@@ -67,7 +68,7 @@ def find_test_items(
         .where(F.size("seeds") >= F.col("min_seeds"))
         .join(items, "item")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item", "item_id", "text", "seeds", "min_seeds")).alias("items"))
+        .agg(F.collect_list(suspect).alias("items"))
     )
 
     def matches(text: str, suspects: list[dict]) -> Iterator[tuple]:
@@ -163,13 +164,14 @@ def _rare_seeds(grams: DataFrame, hits: DataFrame, n_documents: int) -> DataFram
     is_own = F.col("items") <= F.greatest(F.min("items").over(item), F.lit(RARE_ITEMS))
     is_common = F.coalesce("documents", F.lit(0)) > max(RARE_DOCUMENTS, RARE_SHARE * n_documents)
     is_widely_copied = F.avg(is_common.cast("int")).over(item) > WIDELY_COPIED_SHARE
+    min_seeds = F.least(F.count("*").over(item), F.lit(MIN_SEEDS))
     return (
         grams.join(in_benchmark.join(in_corpus, "gram", "left"), "gram")
         .withColumn("is_seed", is_own)
         .where("is_seed")
         .withColumn("is_seed", ~is_common | is_widely_copied)
         .where("is_seed")
-        .select("gram", "item", F.least(F.count("*").over(item), F.lit(MIN_SEEDS)).alias("min_seeds"))
+        .select("gram", "item", min_seeds.alias("min_seeds"))
     )
 
 

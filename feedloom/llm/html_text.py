@@ -23,13 +23,14 @@ from feedloom.llm.html_tree import HEADINGS, PROSE, TEXT, Node, parse_page
 # The elements, ARIA roles, and words in class names or ids that declare page furniture.
 FURNITURE_TAGS = frozenset("nav menu aside header footer form dialog".split())
 FURNITURE_ROLES = frozenset(
-    "navigation menu menubar banner contentinfo complementary search dialog alertdialog alert".split()
+    "navigation menu menubar banner contentinfo complementary search dialog alertdialog "
+    "alert".split()
 )
 FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header "
     "masthead footer sidebar aside widget related recommended share sharing social tags ad ads "
-    "advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent "
-    "gdpr notice popup modal newsletter subscribe signup login".split()
+    "advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies "
+    "consent gdpr notice popup modal newsletter subscribe signup login".split()
 )
 COMMENT_WORDS = frozenset("comment comments reply replies respond responses discussion".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -50,9 +51,9 @@ MIN_PART_SHARE = 0.2
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace the column ``html`` by ``text``: the article's blocks in page order, one per line.
 
-    Character references are decoded, white space within a block becomes one space, and ``<br>`` ends
-    a block. All rows and other columns stay, but an existing ``text`` is replaced. The work is one
-    pass without a shuffle.
+    Character references are decoded, white space within a block becomes one space, and ``<br>``
+    ends a block. All rows and other columns stay, but an existing ``text`` is replaced. The work is
+    one pass without a shuffle.
 
     Null or empty html, and a page that is all furniture, give an empty text. A page of any length
     or depth is read whole, and of equally dense subtrees the first wins. Repeated rows and nulls in
@@ -94,14 +95,15 @@ def composite_density(node: Node, page_link_share: float) -> float:
     chars, tags = node.chars, max(node.tags, 1)
     linkage = chars / (chars - node.link_chars) * node.link_chars + page_link_share * chars
     base = math.log(max(linkage, 1) + math.e)
-    return chars / tags * math.log(chars / max(node.link_chars, 1) * tags / max(node.links, 1), base)
+    plainness = chars / max(node.link_chars, 1) * tags / max(node.links, 1)
+    return chars / tags * math.log(plainness, base)
 
 
 def _without_furniture(nodes: list[Node]) -> list[Node]:
     """Detach what the markup declares to be furniture, and return the other nodes.
 
-    Some pages wrap everything in a form or in a block named after its sidebar. A node that holds the
-    main element, or a headline or article and most of the page's text, is such a wrapper.
+    Some pages wrap everything in a form or in a block named after its sidebar. A node that holds
+    the main element, or a headline or article and most of the page's text, is such a wrapper.
     """
     prose = {node: node.chars - node.link_chars for node in nodes}
     holds_main, holds_article = set(), set()
@@ -153,8 +155,8 @@ def _core(nodes: list[Node]) -> Node:
     for node in nodes:
         is_headed = any(child.tag == "h1" for child in node.children) and node.parent is not None
         is_landmark = is_headed or _is_article(node) or _is_main(node)
-        weights[node] = weights[node.parent] * LANDMARK_WEIGHT if is_landmark else weights[node.parent]
-        weights[node] = min(weights[node], LANDMARK_WEIGHT**2)
+        weight = weights[node.parent] * (LANDMARK_WEIGHT if is_landmark else 1)
+        weights[node] = min(weight, LANDMARK_WEIGHT**2)
     prose = (node for node in nodes if node.chars > node.link_chars)
     densest = max(prose, key=lambda node: node.density_sum * weights[node])
     return next(node for node in _ancestry(densest) if node.tag not in FRAGMENTS)

@@ -39,8 +39,8 @@ TEXT = "#text"
 class Node:
     """A block element, or a ``TEXT`` leaf: the text between two block boundaries.
 
-    ``chars``, ``link_chars``, ``tags`` and ``links`` count what is in the node itself; ``html_text``
-    sums them over its subtree. Inline markup other than links leaves no trace.
+    ``chars``, ``link_chars``, ``tags`` and ``links`` count what is in the node itself, until
+    ``html_text`` sums them over its subtree. Inline markup other than links leaves no trace.
     """
 
     tag: str

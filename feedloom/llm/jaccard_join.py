@@ -109,8 +109,8 @@ class _Join:
 
     def least_overlap(self, size: Column, other_size: Column) -> Column:
         """The smallest overlap that links sets of these sizes."""
-        part, whole = self.threshold.numerator, self.threshold.numerator + self.threshold.denominator
-        return F.ceil((size + other_size) * part / whole)
+        part, whole = self.threshold.as_integer_ratio()
+        return F.ceil((size + other_size) * part / (part + whole))
 
     def open_home_groups(self, texts: DataFrame, block_bytes: int) -> DataFrame:
         """Link each document within its own group. Contenders also get ``key`` and ``shingles``.
@@ -234,7 +234,8 @@ class _Join:
     def leaders(self, sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
         """For each set, the number of the first one that links within ``sets`` lead to."""
         member = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-        _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        entries = np.concatenate(sets)
+        _, shingle, holders = np.unique(entries, return_inverse=True, return_counts=True)
         shared = holders[shingle] > 1
         member, column = member[shared], (np.cumsum(holders > 1) - 1)[shingle[shared]]
         n_columns = np.count_nonzero(holders > 1)
@@ -307,7 +308,7 @@ class _Block:
         self.offsets = offsets_of([len(union) for union in unions])
 
     def members(self, census: Census, answers: pa.Table) -> pa.Table:
-        """One row per document. A contender lists the shingles that other groups have, rarest first."""
+        """One row per document. A contender lists what other groups have of it, rarest first."""
         magnitudes = census.magnitudes(self.unions, answers)
         leader = np.arange(len(self.ids))
         keys, shared = [None] * len(self.ids), [None] * len(self.ids)

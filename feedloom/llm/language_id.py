@@ -53,11 +53,12 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, sample_bytes: int = 4_000_000) -> LanguageModel:
     """Learn from ``text`` and ``lang``, using about ``sample_bytes`` of each language's texts.
 
-    The sample is drawn by a hash of the text, and repeated texts count once. Rows without a language
-    or a text teach nothing; if no other rows are given, the model knows no language.
+    The sample is drawn by a hash of the text, and repeated texts count once. Rows without a
+    language or a text teach nothing; if no other rows are given, the model knows no language.
     """
     spark = labelled.sparkSession
-    rows = labelled.select(F.col("lang").cast("string"), text_or_empty()).dropna().where("text != ''")
+    rows = labelled.select(F.col("lang").cast("string"), text_or_empty())
+    rows = rows.where(F.isnotnull("lang") & (F.col("text") != ""))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
     size = F.sum(F.octet_length("text"))
     cutoff = F.greatest(sample_bytes / size, F.min(draw)).alias("cutoff")
@@ -84,9 +85,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the corrected share of the text's n-grams that the winning language contains, and
     the margin its lead over the next. A tie goes to the language with more training text.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text for a model without
-    languages. A text of any length is read whole. Rows without an id, and repeated rows, get their
-    result like any other. No rows give no rows.
+    A text that is null or has no letter is ``und`` with score 0, as is every text for a model
+    without languages. A text of any length is read whole. Rows without an id, and repeated rows,
+    get their result like any other. No rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast((model.masks, *_alphabet()))
     names, rates = np.array([*model.languages, UNDETERMINED]), model.false_positive_rates
@@ -125,7 +126,8 @@ def _filters(sample: DataFrame) -> DataFrame:
             languages = rows["language"].to_numpy()
             for row, hashes in _Letters(texts, *alphabet.value).grams():
                 for language in np.unique(languages):
-                    grams, counts = np.unique(hashes[languages[row] == language], return_counts=True)
+                    own = hashes[languages[row] == language]
+                    grams, counts = np.unique(own, return_counts=True)
                     columns = [np.full(len(grams), language), grams.view(np.int64), counts]
                     yield pa.record_batch(columns, ["language", "gram", "n"])
 
@@ -182,7 +184,7 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
 
 @cache
 def _alphabet() -> tuple[np.ndarray, np.ndarray]:
-    """For each code point, its lower case or a space if it is no part of words; and if it is a letter."""
+    """By code point: the lower case, or a space outside words; and whether it is a letter."""
     characters = list(map(chr, range(sys.maxunicode + 1)))
-    folded = [ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else SPACE for c in characters]
-    return np.array(folded, np.uint32), np.array([c.isalpha() for c in characters])
+    folded = (c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in characters)
+    return np.fromiter(map(ord, folded), np.uint32), np.array([c.isalpha() for c in characters])

@@ -58,10 +58,10 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per license found in a document, and one row of nulls for a document with none.
 
-    Returns ``doc_id``, ``license_id``, its ``kind``, the ``coverage`` as the share of the template's
-    words that matched, and ``span_start`` and ``span_end`` in code points, half-open. Case,
-    punctuation and comment marks are ignored. Of overlapping matches the one with the best score
-    is reported, and of equal ones the earlier template.
+    Returns ``doc_id``, ``license_id``, its ``kind``, the ``coverage`` as the share of the
+    template's words that matched, and ``span_start`` and ``span_end`` in code points, half-open.
+    Case, punctuation and comment marks are ignored. Of overlapping matches the one with the best
+    score is reported, and of equal ones the earlier template.
 
     A null text is empty, and a text of any length is read whole. Rows without an id, and repeated
     rows, are scanned like any other. No rows give no rows.
@@ -95,7 +95,7 @@ class TemplateIndex:
             words = _words(template.text)
             grams = words.grams(GRAM_WORDS)
             if not len(grams):
-                raise ValueError(f"A template of {template.license_id} has under {GRAM_WORDS} words")
+                raise ValueError(f"A template of {template.license_id} is too short")
             places = winnow(grams, min(1 + len(grams) // GRAMS_PER_WIDTH, WINNOW_WIDTH))
             postings.append((grams[places], np.full(len(places), number), places))
             self.patterns.append(words.hashes)
@@ -115,7 +115,8 @@ class TemplateIndex:
             if not claimed.any():
                 claimed[:] = True
                 license_id, kind, *_ = self.templates[number]
-                found[row].append((license_id, kind, coverage, *words.character_span(row, first, stop)))
+                span = words.character_span(row, first, stop)
+                found[row].append((license_id, kind, coverage, *span))
         return [sorted(matches, key=lambda match: match[-1]) for matches in found]
 
     def _alignments(self, words: Words) -> Iterator[tuple]:

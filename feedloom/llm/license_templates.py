@@ -18,17 +18,17 @@ PUBLIC_DOMAIN = "public_domain"
 RESTRICTED = "restricted"
 
 # The standard texts of the short licenses, and the notices that the long ones ask for.
-MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
-and associated documentation files (the "Software"), to deal in the Software without restriction,
-including without limitation the rights to use, copy, modify, merge, publish, distribute,
-sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-furnished to do so, subject to the following conditions: The above copyright notice and this
-permission notice shall be included in all copies or substantial portions of the Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
-NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
-NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
-DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
-OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions: The above copyright notice and
+this permission notice shall be included in all copies or substantial portions of the Software. THE
+SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
 ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
@@ -45,13 +45,13 @@ BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of
 be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
-ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will
-the authors be held liable for any damages arising from the use of this software. Permission is
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software. Permission is
 granted to anyone to use this software for any purpose, including commercial applications, and to
 alter it and redistribute it freely, subject to the following restrictions"""
 
-APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
-except in compliance with the License. You may obtain a copy of the License at
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
+file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
 writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
 WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
@@ -61,8 +61,8 @@ GNU = """is free software: you can redistribute it and/or modify it under the te
 published by the Free Software Foundation, either version {version} of the License, or (at your
 option) any later version."""
 
-MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
-copy of the MPL was not distributed with this file, You can obtain one at"""
+MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If
+a copy of the MPL was not distributed with this file, You can obtain one at"""
 
 UNLICENSE = "This is free and unencumbered software released into the public domain."
 
@@ -76,7 +76,12 @@ GNU_LICENSES = (
 )
 
 # The elements of the Creative Commons licenses, their combinations, and the versions in use.
-CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+CC_ELEMENTS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "SA": "ShareAlike",
+    "ND": "NoDerivatives",
+}
 CC_LICENSES = {
     "BY": PERMISSIVE,
     "BY-SA": COPYLEFT,

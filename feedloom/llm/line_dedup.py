@@ -32,8 +32,8 @@ def remove_boilerplate_lines(
     """Take every line that ``min_sites`` or more sites have out of ``text``.
 
     All rows and columns stay. The column ``report`` is added or replaced, with the numbers of the
-    removed lines from 0. Lines end at ``\\n`` and are compared by a 64-bit hash, without their outer
-    white space; blank lines always stay. With ``spare_first`` a line stays in the smallest
+    removed lines from 0. Lines end at ``\\n`` and are compared by a 64-bit hash, without their
+    outer white space; blank lines always stay. With ``spare_first`` a line stays in the smallest
     ``doc_id`` that has it, so that an article that is mirrored everywhere survives once.
 
     A null text stays null, a text that loses all its lines becomes empty, and a text of any length

@@ -60,9 +60,13 @@ def plan_mix(
     Equal quotients favour the earlier source or shard. No rows give no rows.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
-    rows = documents.select(doc_id(), F.struct(size, _source()).alias("row")).dropna(subset="doc_id")
-    sizes = materialize(rows.groupBy("doc_id").agg(F.max("row").alias("row")).select("doc_id", "row.*"))
-    sources, block = _apportion_sources(sizes, weights, budget, max_epochs, block_words, shard_words)
+    row = F.struct(size, F.col("source").cast("string").alias("source"))
+    rows = documents.select(doc_id(), row.alias("row")).dropna(subset="doc_id")
+    largest = rows.groupBy("doc_id").agg(F.max("row").alias("row"))
+    sizes = materialize(largest.select("doc_id", "row.*"))
+    sources, block = _apportion_sources(
+        sizes, weights, budget, max_epochs, block_words, shard_words
+    )
 
     draw = F.xxhash64("doc_id", F.lit(seed))
     sharded = join_null_safe(sizes, broadcast_if_small(sources), ["source"]).withColumn(
@@ -162,10 +166,6 @@ def sainte_lague(votes: np.ndarray, seats: int) -> np.ndarray:
     return held
 
 
-def _source() -> Column:
-    return F.col("source").cast("string").alias("source")
-
-
 def _apportion_sources(
     sizes: DataFrame,
     weights: Weights,
@@ -213,6 +213,7 @@ def _apportion_shards(sharded: DataFrame) -> DataFrame:
         quotas = sainte_lague(shards["shard_size"].to_numpy(), shards["blocks"][0].as_py())
         return shards.select(["shard", "shard_size"]).append_column("quota", pa.array(quotas))
 
-    shards = sharded.groupBy("first_shard", "blocks", "shard").agg(F.sum("size").alias("shard_size"))
+    shard_size = F.sum("size").alias("shard_size")
+    shards = sharded.groupBy("first_shard", "blocks", "shard").agg(shard_size)
     by_source = shards.groupBy("first_shard")
     return by_source.applyInArrow(apportion, "shard long, shard_size long, quota long")

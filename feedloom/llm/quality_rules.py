@@ -37,7 +37,7 @@ class QualityRules:
 def judge_quality(
     documents: DataFrame, rules: QualityRules = QualityRules(), host: Column | str = "source"
 ) -> DataFrame:
-    """The measures of each row, the rules that it fails, its host's verdict, and whether it is kept.
+    """Each row's measures, the rules that it fails, its host's verdict, and whether it is kept.
 
     ``base_failed`` means too few words or too much repetition. ``kept`` is true if no rule fails
     and the shrunk ``host_failure_rate`` is within its limit; a value at a limit passes. ``host``
@@ -107,10 +107,11 @@ def measure_documents(documents: DataFrame, host: Column | str = "source") -> Da
 
 def host_verdicts(judged: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For each ``host`` of rows with ``failed_rules``, the posterior mean of its failure rate."""
+    failed = F.count_if(F.size("failed_rules") > 0)
     hosts = materialize(
         judged.where(F.col("host").isNotNull())
         .groupBy("host")
-        .agg(F.count("*").alias("documents"), F.count_if(F.size("failed_rules") > 0).alias("failed"))
+        .agg(F.count("*").alias("documents"), failed.alias("failed"))
     )
     mean, strength = _fit_prior(hosts)
     rate = (F.col("failed") + mean * strength) / (F.col("documents") + strength)
@@ -138,12 +139,12 @@ def _fit_prior(hosts: DataFrame) -> tuple[float, float]:
 
 
 def _failures(rules: QualityRules) -> dict[str, Column]:
-    n_words, word_chars = F.col("n_words"), F.col("word_chars")
+    n_words, n_lines, word_chars = F.col("n_words"), F.col("n_lines"), F.col("word_chars")
     return {
         "few_words": n_words < rules.min_words,
         "repeated_words": 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words,
         "symbols": 100 * F.col("n_symbols") > rules.max_symbol_percent * n_words,
-        "repeated_lines": 100 * F.col("n_dup_lines") > rules.max_dup_line_percent * F.col("n_lines"),
+        "repeated_lines": 100 * F.col("n_dup_lines") > rules.max_dup_line_percent * n_lines,
         "word_length": ~word_chars.between(
             rules.min_mean_word_chars * n_words, rules.max_mean_word_chars * n_words
         ),

@@ -34,7 +34,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each document loses to 50-byte strings of earlier documents, and a digest of the rest."""
+    """What each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
     cut = remove_repeated_bytes(read_table(spark, tables_dir, "documents"), min_bytes=50)
     return cut.select(
         "doc_id",
@@ -89,5 +89,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, exact or edited, and the best such match."""
-    documents, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
-    return flag_contamination(documents, benchmark)
+    documents = read_table(spark, tables_dir, "documents")
+    return flag_contamination(documents, read_table(spark, tables_dir, "benchmark"))

@@ -44,7 +44,7 @@ SPANS = Parcels(start=np.int32, length=np.int32)
 
 @dataclass(frozen=True)
 class Pieces:
-    """Stretches of documents, each with its place: the block in the upper 32 bits, then the byte."""
+    """Stretches of documents. A place has the block in its upper 32 bits, and then the byte."""
 
     doc_ids: np.ndarray
     places: np.ndarray
@@ -95,7 +95,7 @@ class RepeatSearch:
         finish: Callable[[np.ndarray, Texts, np.ndarray], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Call ``finish`` with each block's ids, texts and the mask of bytes in repeated windows."""
+        """Call ``finish`` with each block's ids, its texts and the mask of repeated bytes."""
         texts = documents.select(doc_id(), text_bytes()).dropna(subset="doc_id")
         n_blocks = count_blocks(texts, self.block_bytes)
         blocks = texts.select("*", block_by(n_blocks, "doc_id"))

@@ -50,7 +50,8 @@ def _sort_windows(words: Words, firsts: np.ndarray, length: int) -> np.ndarray:
     """Number a bucket's windows by sorting them as strings over the bucket's own vocabulary."""
     codes = words.to_arrow().dictionary_encode().indices.to_numpy()
     width = codes.itemsize
-    windows = np.ndarray(len(codes) - length + 1, f"S{length * width}", codes, strides=width)[firsts]
+    windows = np.ndarray(len(codes) - length + 1, f"S{length * width}", codes, strides=width)
+    windows = windows[firsts]
     order = np.argsort(windows, kind="stable")
     classes = np.empty(len(firsts), np.int64)
     classes[order] = np.cumsum(changes(windows[order])) - 1

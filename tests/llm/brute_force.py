@@ -63,7 +63,9 @@ def shingle_set(text: str | None, size: int) -> set[tuple]:
     return {tuple(tokens[start : start + size]) for start in starts}
 
 
-def jaccard_components(texts: dict[int, str | None], size: int, threshold: float) -> dict[int, dict]:
+def jaccard_components(
+    texts: dict[int, str | None], size: int, threshold: float
+) -> dict[int, dict]:
     sets = {doc_id: shingle_set(text, size) for doc_id, text in texts.items()}
     part, whole = Fraction(str(threshold)).as_integer_ratio()
     component = {doc_id: {doc_id} for doc_id in sets}
@@ -84,7 +86,8 @@ def quality_counts(text: str | None) -> dict:
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(tokens[start : start + 5]) for start in range(len(tokens) - 4)]
     counts = Counter(windows)
-    repeated = {start + n for start, window in enumerate(windows) if counts[window] > 1 for n in range(5)}
+    starts = (start for start, window in enumerate(windows) if counts[window] > 1)
+    repeated = {start + step for start in starts for step in range(5)}
     return {
         "n_words": len(tokens),
         "word_chars": sum(map(len, tokens)),

@@ -44,7 +44,7 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 
 
 def patchwork(seed: int, n_documents: int) -> dict[int, str | None]:
-    """Texts cut and joined from a few passages, so that they overlap in every way, and odd texts."""
+    """Odd texts, and texts pieced together from a few passages, which overlap in every way."""
     draw = random.Random(seed)
     passages = [prose(seed * 100 + number, 80, "abcé") for number in range(5)]
 

@@ -44,7 +44,7 @@ def test_exact_reformatted_and_edited_copies_are_found_and_quotations_are_not(sp
         f"{prose(3, 100_000)} {item}",
     ]
     clean = [" ".join(words[:19]), " ".join(reversed(words)), "too short"]
-    texts = dict(enumerate([*(buried(text, n) for n, text in enumerate(leaks + clean)), *ODD_TEXTS]))
+    texts = dict(enumerate([buried(text, n) for n, text in enumerate(leaks + clean)] + ODD_TEXTS))
     benchmark = benchmark_of(spark, [(8, item), (7, item), (1, None), (2, ""), (3, "too short")])
     documents = with_clashing_columns(documents_of(spark, texts))
     flags = by_key(flag_contamination(documents, benchmark), "doc_id")

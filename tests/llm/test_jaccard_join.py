@@ -9,7 +9,7 @@ from tests.llm.corpora import documents_of, edited, patchwork, prose, with_clash
 
 
 def families() -> dict[int, str | None]:
-    """A crowd around a text, a crowd whose centre is absent, a chain, growing texts and odd ones."""
+    """A crowd around a text, one whose centre is absent, a chain, growing texts and odd ones."""
     centre, absent, long = prose(1, 150), prose(2, 150), prose(3, 400).split()
     texts = [centre, centre.upper(), *(edited(centre, n, n % 5) for n in range(60))]
     texts += [edited(absent, n, 1 + n % 3) for n in range(40)]
@@ -37,7 +37,8 @@ def test_components_match_brute_force(spark, size, threshold, plan):
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = {1: prose(6, 12), 2: prose(6, 11), 3: prose(7, 11), 4: prose(7, 10), 5: "É", 6: "é"}
     components = similar_components(documents_of(spark, texts), 3, 0.9, group_members=1)
-    assert [row["component_id"] for row in rows_of(components.orderBy("doc_id"))] == [1, 1, 3, 4, 5, 6]
+    in_order = rows_of(components.orderBy("doc_id"))
+    assert [row["component_id"] for row in in_order] == [1, 1, 3, 4, 5, 6]
 
 
 def test_dropping_keeps_one_of_each_group_and_reads_long_texts_to_the_end(spark):

@@ -31,7 +31,8 @@ def test_unseen_texts_get_their_language_whatever_their_label_says(spark, model)
         {"doc_id": key, "lang": "latin0", "text": speech(lang, 100 + key, 6).upper() + "?!"}
         for key, lang in truth.items()
     ]
-    found = by_key(identify_languages(with_clashing_columns(documents_of(spark, rows)), model), "doc_id")
+    documents = with_clashing_columns(documents_of(spark, rows))
+    found = by_key(identify_languages(documents, model), "doc_id")
     assert sorted(model.languages) == sorted(ALPHABETS)
     assert {key: row["lang_pred"] for key, row in found.items()} == truth
     assert all(0 < row["margin"] <= row["score"] <= 1 for row in found.values())
@@ -56,10 +57,11 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(spark, model):
 
 def test_every_language_is_learned_however_small_the_sample(spark):
     rows = [{"lang": lang, "text": speech(lang, n, 100)} for lang in ALPHABETS for n in range(3)]
-    assert train_language_model(documents_of(spark, rows), sample_bytes=1).false_positive_rates.all()
+    learned = train_language_model(documents_of(spark, rows), sample_bytes=1)
+    assert learned.false_positive_rates.all()
 
 
 def test_empty_tables(spark, model):
     untrained = train_language_model(documents_of(spark, []))
-    assert identify_languages(documents_of(spark, {1: "text"}), untrained).first().lang_pred == "und"
+    assert identify_languages(documents_of(spark, {1: "a"}), untrained).first().lang_pred == "und"
     assert identify_languages(documents_of(spark, []), model).isEmpty()

@@ -12,11 +12,13 @@ from tests.llm.corpora import ODD_TEXTS, documents_of, edited, prose, with_clash
 
 
 def scanned(spark, passages, **options) -> dict:
-    texts = {key: f"Ünï {prose(key, 50)}\n{text}\n{prose(-key, 9)}" for key, text in enumerate(passages)}
-    found = by_key(scan_licenses(documents_of(spark, texts), **options), "doc_id")
+    """The one match for each passage when it stands amid other text, with the text of its span."""
+    passages = list(passages)
+    texts = [f"Ünï {prose(n, 50)}\n{passage}\n{prose(n, 9)}" for n, passage in enumerate(passages)]
+    found = by_key(scan_licenses(documents_of(spark, dict(enumerate(texts))), **options), "doc_id")
     return {
-        passage: {**found[key], "span": texts[key][found[key]["span_start"] : found[key]["span_end"]]}
-        for key, passage in enumerate(passages)
+        passages[key]: {**match, "span": texts[key][match["span_start"] : match["span_end"]]}
+        for key, match in found.items()
     }
 
 

@@ -16,7 +16,8 @@ def test_the_threshold_is_exact_where_sketches_are_not(spark, min_sites, sketch_
         {"doc_id": key, "text": text, "source": f"site{key}"}
         for key, text in enumerate(texts + ODD_TEXTS * 5)
     ]
-    cleaned = remove_boilerplate_lines(documents_of(spark, rows), min_sites, sketch_bits=sketch_bits)
+    documents = documents_of(spark, rows)
+    cleaned = remove_boilerplate_lines(documents, min_sites, sketch_bits=sketch_bits)
     actual = {key: row["text"] for key, row in by_key(cleaned, "doc_id").items()}
     assert actual == brute_force.without_boilerplate(rows, min_sites)
 
@@ -52,7 +53,7 @@ def test_a_very_long_mirrored_text_can_survive_in_its_first_document(spark):
     text = "\n".join(f"line {number}" for number in range(50_000))
     rows = [{"doc_id": key, "source": str(key), "text": f"{text}\nown {key}"} for key in (7, 3)]
     cleaned = remove_boilerplate_lines(documents_of(spark, rows), min_sites=2, spare_first=True)
-    assert [row["text"] for row in rows_of(cleaned.orderBy("doc_id"))] == [f"{text}\nown 3", "own 7"]
+    assert dict(cleaned.select("doc_id", "text").collect()) == {3: f"{text}\nown 3", 7: "own 7"}
 
 
 def test_no_rows_give_no_rows(spark):

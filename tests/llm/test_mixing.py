@@ -76,8 +76,9 @@ def test_the_mix_holds_exactly_the_planned_words_also_with_repeated_and_missing_
     odd_rows = [*rows[:50], {**rows[60], "text": ""}, {"text": "no id", "source": "B"}]
     documents = with_clashing_columns(documents_of(spark, rows + odd_rows))
     mixed = mix_documents(documents, **MIX)
+    words = [brute_force.words(row["text"]) for row in rows]
     expected = {
-        (row["doc_id"], no): brute_force.words(rows[row["doc_id"]]["text"])[one["start"] : one["end"]]
+        (row["doc_id"], no): words[row["doc_id"]][one["start"] : one["end"]]
         for row in rows_of(plan_mix(documents_of(spark, rows), **MIX))
         for no, one in enumerate(row["passes"])
     }

@@ -51,7 +51,7 @@ def test_a_value_at_a_limit_passes(spark):
 def test_a_bad_host_loses_its_good_documents_but_a_small_one_gets_the_benefit_of_the_doubt(spark):
     usual = {f"host{number}": (number % 4, 20) for number in range(20)}
     rows = hosted({**usual, "spam": (80, 20), "small": (2, 1), None: (30, 1)})
-    judged = [row for row in rows_of(judge_quality(documents_of(spark, rows))) if row["n_words"] > 3]
+    judged = rows_of(judge_quality(documents_of(spark, rows)).where("n_words > 3"))
     rates = {row["host"]: row["host_failure_rate"] for row in judged}
     assert {row["host"] for row in judged if not row["kept"]} == {"spam"}
     assert 0 < rates["host0"] < rates["host3"] < rates["small"] < 0.5 < rates["spam"] < 0.8

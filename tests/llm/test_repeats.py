@@ -14,6 +14,8 @@ from tests.compare import by_key
 from tests.llm import brute_force
 from tests.llm.corpora import documents_of, patchwork, prose, with_clashing_columns
 
+SCRAPS = [b"\0", b"a", b"\xff", b"aaaaaaaaa", b"abababab"]
+
 PLANS = {
     "one block": {},
     "many blocks": {"block_bytes": 4000},
@@ -27,7 +29,7 @@ def word_results(cut) -> dict:
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"aaaaaaaaa", b"abababab"])), st.integers(1, 60))
+@given(st.lists(st.sampled_from(SCRAPS)), st.integers(1, 60))
 def test_the_suffix_array_orders_suffixes_to_the_depth_asked(parts, depth):
     data = b"".join(parts)
     order = suffix_array(Texts.of(pa.array([data])), depth)
