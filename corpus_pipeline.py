@@ -56,9 +56,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share; ``copy_no`` tells repeats apart.
+    """Repeat or leave out documents until each source has its share.
 
-    Rows without an id or without words are not used. Rows that share an id count once.
+    ``copy_no`` tells repeats apart. Rows without an id or without words are not used, and rows that
+    share an id count once.
     """
     return _recount(mix_documents(docs, **TRAINING_MIX))
 
