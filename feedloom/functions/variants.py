@@ -1,13 +1,24 @@
-"""Reading untrusted JSON values, held as Spark variants, without ever failing on their type."""
+"""Reading untrusted JSON values, held as Spark variants, without ever failing on their type.
+
+Spark reads a number with an exponent or with more than 38 digits as a double, which loses digits.
+``spell_out_numbers`` therefore rewrites those in the text before it is parsed.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.numbers import plain_decimal
+DECIMAL_DIGITS = 38
+
+# A number that would take more zeros than this to spell out keeps an exponent, and its exact value.
+MAX_ZEROS = 10_000
 
-# In Spark's JSON output only doubles, that is numbers sent with an exponent, end like this.
-_DOUBLE_ENDING = r"\.(?:0|[0-9]++E-?[0-9]++)"
-_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-.0-9E]*+|[^-0-9"]++'
+_INEXACT = (
+    rf"(?=-?+(?:[0-9.]*+[eE]|[0-9.]{{{DECIMAL_DIGITS}}}))"
+    r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+(?![-+.0-9eE])"
+)
+_STRING = r'"(?:[^"\\]++|\\.?+)*+"?+'
+_NUMBER_OR_REST = rf'{_INEXACT}|(?:{_STRING}|[^-0-9"]++|(?!{_INEXACT})[-+.0-9eE]++)++'
+_NUMBER_PARTS = r"(-?)([0-9]*)\.?([0-9]*)[eE]?(.*)"
 
 
 def member(value: Column, path: str) -> Column:
@@ -22,7 +33,7 @@ def as_list(value: Column) -> Column:
 
 def as_object(value: Column) -> Column:
     """The entries of a JSON object; null for any other value."""
-    return value.try_cast("map<string,variant>")
+    return F.when(_long_number(value).isNull(), value.try_cast("map<string,variant>"))
 
 
 def json_type(value: Column) -> Column:
@@ -31,7 +42,7 @@ def json_type(value: Column) -> Column:
     return (
         F.when(stored_as == "STRING", "string")
         .when(value.isNull() | (stored_as == "VOID"), "null")
-        .when(stored_as.rlike("^(BIGINT|DECIMAL|DOUBLE)"), "number")
+        .when(stored_as.rlike("^(BIGINT|DECIMAL)") | _long_number(value).isNotNull(), "number")
         .otherwise("other")
     )
 
@@ -39,39 +50,64 @@ def json_type(value: Column) -> Column:
 def json_text(value: Column) -> Column:
     """A string as it is, a number as plain decimal text, and null for everything else."""
     stored_as = F.substring_index(F.schema_of_variant(value), "(", 1)
-    exact = stored_as.isin("STRING", "BIGINT", "DECIMAL")
-    spelled_out = plain_decimal(value.try_cast("double"))
-    return F.when(exact, value.try_cast("string")).when(stored_as == "DOUBLE", spelled_out)
+    is_scalar = stored_as.isin("STRING", "BIGINT", "DECIMAL")
+    return F.when(is_scalar, value.try_cast("string")).otherwise(_long_number(value))
 
 
 def canonical_text(value: Column) -> Column:
     """Text that is equal exactly when the JSON values are.
 
-    Spark is slow to write the strings of a variant as JSON, so an object's are taken out first.
+    Variants already sort keys and forget white space, escapes and trailing zeros. Spark is slow to
+    write the strings of a variant as JSON, so an object's are taken out first.
     """
 
     def entry(_: Column, item: Column) -> Column:
         marked = F.concat(F.lit('"'), item.try_cast("string"))
-        is_string = F.schema_of_variant(item) == "STRING"
-        return F.when(is_string, marked).otherwise(_canonical_json(item))
+        return F.when(F.schema_of_variant(item) == "STRING", marked).otherwise(F.to_json(item))
 
-    return F.coalesce(
-        F.to_json(F.transform_values(as_object(value), entry)), _canonical_json(value)
-    )
+    return F.coalesce(F.to_json(F.transform_values(as_object(value), entry)), F.to_json(value))
 
 
-def _canonical_json(value: Column) -> Column:
-    """One spelling of a value as JSON.
+def spell_out_numbers(json: Column) -> Column:
+    """JSON text in which every number is either a short plain decimal or a *long number*.
 
-    Variants already sort keys and forget white space, escapes and trailing zeros. What is left
-    is to spell out the rare numbers that were sent with an exponent.
+    A long number is an object with the number's text. It is marked by a double, and since no other
+    double is left, no input can pass for one. Invalid text stays invalid.
     """
-    text = F.to_json(value)
-    tokens = F.regexp_extract_all(text, F.lit(_JSON_TOKEN), 0)
-    has_double = text.rlike(_DOUBLE_ENDING + r"(?:[,\]}]|$)")
-    return F.when(has_double, F.array_join(F.transform(tokens, _spell_out), "")).otherwise(text)
 
-
-def _spell_out(token: Column) -> Column:
-    is_double = token.rlike(_DOUBLE_ENDING + "$")
-    return F.when(is_double, plain_decimal(token.cast("double"))).otherwise(token)
+    def respell(token: Column) -> Column:
+        text = _plain_decimal(token)
+        long_number = F.format_string('{"long_number":1e0,"text":"%s"}', text)
+        exact = F.when(~text.rlike(rf"\A{_INEXACT}"), text)
+        return F.when(token.rlike(rf"\A{_INEXACT}"), exact.otherwise(long_number)).otherwise(token)
+
+    tokens = F.regexp_extract_all(json, F.lit(_NUMBER_OR_REST), 0)
+    may_be_inexact = json.rlike(rf"[0-9](?:[eE][-+0-9]|[0-9.]{{{DECIMAL_DIGITS - 1}}})")
+    return F.when(may_be_inexact, F.array_join(F.transform(tokens, respell), "")).otherwise(json)
+
+
+def _long_number(value: Column) -> Column:
+    is_marked = F.schema_of_variant(member(value, "long_number")) == "DOUBLE"
+    return F.when(is_marked, F.try_variant_get(value, "$.text", "string"))
+
+
+def _plain_decimal(number: Column) -> Column:
+    """One spelling for each value, found by moving the decimal point in the text."""
+    parts = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in (1, 2, 3, 4))
+    sign, whole, fraction, power = parts
+    zero = F.lit("0")
+    from_first = F.ltrim(F.concat(whole, fraction), zero)
+    digits = F.rtrim(from_first, zero)
+    exponent = F.when(power == "", 0).otherwise(power.try_cast("decimal(30,0)"))
+    # The value is 0.<digits> times ten to the power of this.
+    scale = exponent + F.length(from_first) - F.length(fraction)
+    point = scale.try_cast("int")
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(zero, -point), digits))
+        .when(point >= F.length(digits), F.rpad(digits, point, zero))
+        .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
+    )
+    is_near = scale.between(-MAX_ZEROS, F.length(digits) + MAX_ZEROS)
+    far = F.concat(F.lit("0."), digits, F.lit("e"), scale.cast("string"))
+    spelled = F.coalesce(F.concat(sign, F.when(is_near, plain).otherwise(far)), number)
+    return F.when(digits == "", zero).otherwise(spelled)

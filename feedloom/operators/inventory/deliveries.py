@@ -98,11 +98,20 @@ class Deliveries:
         """One source's cleaned rows, repeats and defects included."""
 
         def clean() -> DataFrame:
-            raw = read_json_catalog(self.pages) if source == CATALOG else self.lines[source]
+            if source != CATALOG:
+                raw = self.lines[source]
+            elif self.parse_once:
+                raw = read_json_catalog(self.pages)
+            else:
+                raw = read_json_catalog(catalog_pages(self.responses, fields_only=True))
             return standardize_feed(raw, CLEANING[source])
 
         return self._once(source, clean)
 
+    def rows_of(self, source: str, delivery_id: int) -> DataFrame:
+        """The cleaned rows of one delivery, from pages that may have been parsed already."""
+        return self.standard(source).where(F.col("delivery_id") == delivery_id)
+
     def stacked(self, sources: Sequence[str] = SOURCES) -> DataFrame:
         """The cleaned rows of several sources; see ``stack_sources``."""
         return stack_sources({source: self.standard(source) for source in sources})

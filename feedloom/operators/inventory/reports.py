@@ -1,5 +1,7 @@
 """Management summaries and work lists drawn from an integrated inventory."""
 
+import math
+import sys
 from collections.abc import Sequence
 from itertools import product
 
@@ -7,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.constants import constant
-from feedloom.functions.numbers import round_half_even, sum_money, to_cents
+from feedloom.functions.numbers import round_half_even, sum_money
 from feedloom.operators.groups import join_null_safe, union_all
 from feedloom.operators.inventory import triage
 from feedloom.operators.inventory.quarantine import side_by_side
@@ -163,25 +165,33 @@ def _widest_exceeded(gap: Column, tolerances: Sequence[int], per: int) -> Column
 
 
 def value_classes(inventory: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """ABC analysis: rank products by sellable value and class them by the value ahead of them."""
+    """ABC analysis: rank products by sellable value and class them by the value ahead of them.
+
+    Sums of cents are exact. Where a value has too many cents for a decimal, all are counted in a
+    larger unit, a power of two; whole units then add up exactly, and their fractions beside them.
+    """
     valued = inventory.where(F.col(VALUE) > 0).select("product_id", VALUE, "review_priority")
     ordered = with_position(valued, [F.desc(VALUE), "product_id"])
-    cents = to_cents(F.col(VALUE))
-    total = F.lit(ordered.agg(F.sum(cents)).first()[0])
-    ranked = with_running_totals(
-        ordered, [], ["position"], {"value_rank": F.lit(1), "cents_so_far": cents}
-    )
-    percent_ahead = (F.col("cents_so_far") - cents) * 100
-    value_class = (
-        F.when(percent_ahead < total * a_percent, "A")
-        .when(percent_ahead < total * b_percent, "B")
-        .otherwise("C")
-    )
+    value = F.least(F.col(VALUE), F.lit(sys.float_info.max))
+    highest = ordered.agg(F.max(value)).first()[0] or 0
+    unit = 2.0 ** max(math.frexp(highest / 1e23)[1], 0)
+    cents = F.rint(value * 100.0)
+    units = F.when(cents < math.inf, cents / unit).otherwise(value / unit * 100.0)
+    parts = {"whole": F.rint(units).cast("decimal(26,0)"), "fraction": units - F.rint(units)}
+    whole_total, fraction_total = map(F.lit, ordered.agg(*map(F.sum, parts.values())).first())
+    ranked = with_running_totals(ordered, [], ["position"], {"value_rank": F.lit(1), **parts})
+
+    def has_less_ahead(percent: int) -> Column:
+        whole = (F.col("whole") - parts["whole"]) * 100 - whole_total * percent
+        fraction = (F.col("fraction") - parts["fraction"]) * 100 - fraction_total * percent
+        return whole.cast("double") + fraction < 0
+
+    value_class = F.when(has_less_ahead(a_percent), "A").when(has_less_ahead(b_percent), "B")
     return ranked.select(
         "product_id",
         VALUE,
         "value_rank",
-        (F.col("cents_so_far").cast("double") / total.cast("double")).alias("cumulative_share"),
-        value_class.alias("value_class"),
+        (F.col("whole").cast("double") / whole_total.cast("double")).alias("cumulative_share"),
+        value_class.otherwise("C").alias("value_class"),
         "review_priority",
     )

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Where a JSON object repeats a key the last value counts. Spark offers that only as a setting.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 DEFAULT_SETTINGS = {
+    **JSON_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -39,6 +43,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prepare_for_json(spark: SparkSession) -> None:
+    """Give ``JSON_SETTINGS`` to a session that ``build_session`` did not start."""
+    for name, value in JSON_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 

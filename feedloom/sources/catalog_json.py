@@ -1,11 +1,12 @@
 """From landed responses of the catalog service to product records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from feedloom.functions.variants import as_list, json_text, member
-from feedloom.operators.groups import evaluate_once, first_per_key
-from feedloom.sources.json_documents import with_json_document
+from feedloom.functions.variants import json_text, member
+from feedloom.operators.groups import first_per_key
+from feedloom.sources.json_documents import with_json_list
 from feedloom.sources.layouts import CATALOG_FIELDS
 
 WELL_SHAPED = "ok"
@@ -14,17 +15,15 @@ WELL_SHAPED = "ok"
 def check_payload_shape(responses: DataFrame) -> DataFrame:
     """Add each response's ``verdict`` and, if that is ``ok``, its list of ``products``.
 
-    A well-shaped body is a list, or an object with a list under ``products``.
+    A well-shaped body is a list, or an object with a list under ``products``, of any size.
     """
-    document = F.col("document")
-    product_list = F.coalesce(as_list(member(document, "products")), as_list(document))
     verdict = (
         F.when(~F.coalesce(F.col("http_status").between(200, 299), F.lit(False)), "http_error")
-        .when(document.isNull(), "invalid_json")
+        .when(~F.col("is_json"), "invalid_json")
         .when(F.col("products").isNull(), "no_product_list")
         .otherwise(WELL_SHAPED)
     )
-    parsed = evaluate_once(with_json_document(responses, "response_body"), products=product_list)
+    parsed = with_json_list(responses, "response_body", "products")
     return parsed.select(
         *responses.columns,
         verdict.alias("verdict"),
@@ -32,17 +31,19 @@ def check_payload_shape(responses: DataFrame) -> DataFrame:
     )
 
 
-def catalog_pages(responses: DataFrame) -> DataFrame:
+def catalog_pages(responses: DataFrame, fields_only: bool = False) -> DataFrame:
     """One row per delivery and page with the ``products`` of its first well-shaped attempt.
 
-    ``products`` is null for a page that never came through.
+    ``products`` is null for a page that never came through. With ``fields_only`` its records are
+    cut down to what ``read_json_catalog`` needs before they are shuffled.
     """
+    products = F.transform("products", _fields) if fields_only else F.col("products")
     attempts = check_payload_shape(responses).select(
         "delivery_id",
         "page_no",
         "response_id",
         "attempt",
-        "products",
+        products.alias("products"),
         F.col("products").isNull().alias("failed"),
     )
     best = first_per_key(attempts, ["delivery_id", "page_no"], ["failed", "attempt", "response_id"])
@@ -58,7 +59,11 @@ def catalog_records(pages: DataFrame) -> DataFrame:
 
 def read_json_catalog(pages: DataFrame) -> DataFrame:
     """The catalog fields of every record as uncleaned text."""
-    fields = (json_text(member(F.col("record"), name)).alias(name) for name in CATALOG_FIELDS)
-    return catalog_records(pages).select(
-        "response_id", "record_no", "delivery_id", "page_no", *fields
-    )
+    records = catalog_records(pages)
+    if isinstance(records.schema["record"].dataType, VariantType):
+        records = records.withColumn("record", _fields(F.col("record")))
+    return records.select("response_id", "record_no", "delivery_id", "page_no", "record.*")
+
+
+def _fields(record: Column) -> Column:
+    return F.struct(*(json_text(member(record, name)).alias(name) for name in CATALOG_FIELDS))

@@ -2,7 +2,8 @@
 
 A member can only be inflated from its start, but inflating costs a fraction of parsing. So the task
 that inflates a document just cuts it, between children of the root, into *pieces* that are small
-documents of their own. The whole is well-formed exactly if all its pieces are.
+documents of their own. The whole is well-formed exactly if all its pieces are. From a child that is
+too long for a piece onward, that task parses the document itself, as a stream.
 """
 
 import codecs
@@ -31,8 +32,8 @@ from feedloom.sources.layouts import CATALOG_TAGS
 PRODUCT_TAG = "Product"
 MALFORMED = "malformed_xml"
 
-# An element that is still open after this many characters is reported as never closed.
-MAX_PIECE_LENGTH = 256 * 1024 * 1024
+# A piece grows to this many times its usual size at most, while it waits for an element to end.
+PIECE_GROWTH = 16
 
 _PIECES_PER_BATCH = 32
 
@@ -62,11 +63,12 @@ def parse_xml_catalogs(
         archives_of(files),
         partial(_cut, member, piece_bytes),
         inputs=["archive"],
-        adds="piece_no long, status string, detail string, document string",
+        adds="piece_no long, status string, detail string, document string, "
+        "products array<array<string>>",
         drops=["archive"],
         rows_per_batch=_PIECES_PER_BATCH,
     )
-    unparsed = ["status", "detail", "document"]
+    unparsed = ["status", "detail", "document", "products"]
     pieces = expand_rows(
         spread(texts, "file_id", "piece_no"),
         _parse,
@@ -116,20 +118,21 @@ def _cut(member: str, piece_bytes: int, archive: bytes | str | None) -> Iterator
     """Pieces count from 1. A fault in the archive or its encoding comes as piece 0."""
     try:
         texts = _decoded(member_chunks(archive, member, piece_bytes))
-        for piece_no, document in enumerate(_standalone_pieces(texts), start=1):
-            yield piece_no, USABLE, None, document
+        for piece_no, piece in enumerate(_pieces(texts, PIECE_GROWTH * piece_bytes), start=1):
+            yield piece_no, USABLE, None, *piece
     except UnusableFile as problem:
-        yield 0, *problem.args, None
+        yield 0, *problem.args, None, None
 
 
-def _parse(status: str, detail: str | None, document: str | None) -> Iterator[tuple]:
-    products = None
+def _parse(
+    status: str, detail: str | None, document: str | None, products: list | None
+) -> Iterator[tuple]:
     try:
         if document is not None:
             elements = ElementTree.fromstring(document).findall(PRODUCT_TAG)
             products = [list(map(element.findtext, CATALOG_TAGS.values())) for element in elements]
     except ElementTree.ParseError as error:
-        status, detail = MALFORMED, error.msg.partition(": line")[0]
+        status, detail = MALFORMED, _fault(error)
     yield status, detail, products
 
 
@@ -145,8 +148,11 @@ def _decoded(chunks: Iterator[bytes]) -> Iterator[str]:
         raise UnusableFile(MALFORMED, str(error)) from error
 
 
-def _standalone_pieces(texts: Iterator[str]) -> Iterator[str]:
-    """Give every piece the document's beginning, up to the root's start tag, and an end tag."""
+def _pieces(texts: Iterator[str], max_length: int) -> Iterator[tuple[str | None, list | None]]:
+    """Each piece as a document, or as its products if it had to be parsed here.
+
+    A document gets the beginning of the whole, up to the root's start tag, and an end tag.
+    """
     opening, pending, wanted_length = None, "", 0
     for text in texts:
         pending += text
@@ -155,12 +161,65 @@ def _standalone_pieces(texts: Iterator[str]) -> Iterator[str]:
         if not opening and (opening := _UP_TO_ROOT.match(pending)):
             pending = pending[opening.end() :]
         elif opening and (boundary := _last_boundary(pending)):
-            yield f"{opening[0]}{pending[:boundary]}</{opening['root']}>"
+            yield f"{opening[0]}{pending[:boundary]}</{opening['root']}>", None
             pending = pending[boundary:]
-        elif len(pending) > MAX_PIECE_LENGTH:
-            raise UnusableFile(MALFORMED, "an element is never closed")
+        elif len(pending) > max_length:
+            rest = chain([opening[0] if opening else "", pending], texts)
+            yield from ((None, products) for products in _stream_products(rest))
+            return
         wanted_length = 2 * len(pending)
-    yield opening[0] + pending if opening else pending
+    yield opening[0] + pending if opening else pending, None
+
+
+def _stream_products(texts: Iterator[str]) -> Iterator[list]:
+    """Check a document and give its products in runs, holding nothing else of it in memory."""
+    collector = _ProductCollector()
+    parser = ElementTree.XMLParser(target=collector)
+    try:
+        for text in texts:
+            parser.feed(text)
+            if collector.products:
+                yield collector.products
+                collector.products = []
+        parser.close()
+    except ElementTree.ParseError as error:
+        raise UnusableFile(MALFORMED, _fault(error)) from error
+    yield collector.products
+
+
+class _ProductCollector:
+    """A parser target that keeps the leading text of each product's first child with each tag."""
+
+    def __init__(self):
+        self.products: list[list[str | None]] = []
+        self._depth = 0
+        self._fields: dict[str, list[str]] | None = None
+        self._text: list[str] | None = None
+
+    def start(self, tag: str, attributes: dict) -> None:
+        self._depth += 1
+        self._text = None
+        if self._depth == 2 and tag == PRODUCT_TAG:
+            self._fields = {}
+        elif self._depth == 3 and self._fields is not None and tag not in self._fields:
+            if tag in CATALOG_TAGS.values():
+                self._text = self._fields[tag] = []
+
+    def data(self, text: str) -> None:
+        if self._text is not None:
+            self._text.append(text)
+
+    def end(self, tag: str) -> None:
+        if self._depth == 2 and self._fields is not None:
+            texts = {name: "".join(parts) for name, parts in self._fields.items()}
+            self.products.append(list(map(texts.get, CATALOG_TAGS.values())))
+            self._fields = None
+        self._depth -= 1
+        self._text = None
+
+
+def _fault(error: ElementTree.ParseError) -> str:
+    return error.msg.partition(": line")[0]
 
 
 def _last_boundary(content: str) -> int:

@@ -1,29 +1,82 @@
-"""Strict parsing of JSON text into variants."""
+"""Strict parsing of JSON text into variants.
 
-from pyspark.sql import DataFrame
+Spark stops reading after the first value and overlooks whatever follows. A text is therefore parsed
+inside a list, between two *seals* made of its own hash. The parser finds them in their places only
+if exactly one complete value stands in between.
+
+Where an object repeats a key the last value counts, provided the session has ``JSON_SETTINGS``.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.variants import as_list
+from feedloom.functions.variants import as_list, spell_out_numbers
 from feedloom.operators.groups import evaluate_once
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
 
 def with_json_document(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``document``: the text's value if it is exactly one complete JSON value, else null.
+    """Add ``document``: the text's value if it is exactly one complete JSON value, else null."""
+    values = as_list(F.try_parse_json(_sealed("[", ",", ",", "]")))
+    return (
+        evaluate_once(_with_seal(rows, column), _values=values)
+        .withColumn("document", F.when(_has_seals(F.col("_values")), F.get("_values", 1)))
+        .drop("_values", "_json", "_seal")
+    )
 
-    Spark stops reading after the first value and overlooks whatever follows. The text is therefore
-    parsed inside a list that ends with the text's own hash, which the parser reaches as the second
-    element only if nothing stands in between.
 
-    Where an object repeats a key the last value counts. Spark offers that only as a session
-    setting, which this function switches on.
+def with_json_list(rows: DataFrame, column: str, key: str) -> DataFrame:
+    """Add ``is_json`` and, as ``key``, the list that the text is, or that it has under that key.
+
+    The text is streamed and each element becomes a variant of its own, so the limit on a variant's
+    size does not apply to the list.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(column).cast("string")
-    wrapped = F.concat(F.lit("["), column, F.lit(","), seal, F.lit("]"))
-    values = F.col("_values")
-    is_whole = (F.size(values) == 2) & (F.get(values, 1).try_cast("string") == F.col("_seal"))
-    return (
-        evaluate_once(rows, _values=as_list(F.try_parse_json(wrapped)), _seal=seal)
-        .withColumn("document", F.when(is_whole, F.get(values, 0)))
-        .drop("_values", "_seal")
+    opening, keyed = F.regexp_extract("_json", r"\A[ \t\r\n]*+(.?)", 1), f'{{"{key}":['
+    wrapped = (
+        F.when(opening == "{", _sealed('{"objects":[' + keyed, "]},", "," + keyed, "]}]}"))
+        .when(opening == "[", _sealed('{"lists":[[', "],", ",[", "]]}"))
+        .otherwise(_sealed('{"scalars":[', ",", ",", "]}"))
     )
+    schema = (
+        f"objects array<struct<{key} array<variant>>>, lists array<array<variant>>, "
+        "scalars array<variant>, fault string"
+    )
+    parsed = evaluate_once(_with_seal(rows, column), _parsed=F.from_json(wrapped, schema, _STRICT))
+    lists = F.coalesce(f"_parsed.objects.{key}", "_parsed.lists")
+    firsts = F.coalesce(F.transform(lists, lambda items: F.get(items, 0)), "_parsed.scalars")
+
+    def outcome(is_json: Column, has_list: Column) -> Column:
+        is_json = F.coalesce(is_json & _has_seals(firsts), F.lit(False))
+        found = F.when(is_json & has_list, F.get(lists, 1))
+        return F.struct(is_json.alias("is_json"), found.alias(key))
+
+    # Spark reports one kind of fault for bad syntax and for a value that is no list. Reading the
+    # value as text, which any value can be, tells them apart.
+    as_text = F.from_json(wrapped, f"objects array<struct<{key} string>>, fault string", _STRICT)
+    second_look = F.transform(
+        F.array(as_text),
+        lambda text: outcome(text.fault.isNull(), F.get(text.objects, 1)[key].startswith("[")),
+    )
+    faultless = F.array(outcome(F.lit(True), F.lit(True)))
+    result = F.when(F.col("_parsed.fault").isNull(), faultless).otherwise(second_look)
+    return parsed.select(*rows.columns, F.inline(result))
+
+
+def _with_seal(rows: DataFrame, column: str) -> DataFrame:
+    seal = F.xxhash64(column).cast("string")
+    return evaluate_once(rows, _json=spell_out_numbers(F.col(column)), _seal=seal)
+
+
+def _sealed(opening: str, before: str, after: str, closing: str) -> Column:
+    parts = F.lit(opening), "_seal", F.lit(before), "_json", F.lit(after), "_seal", F.lit(closing)
+    return F.concat(*parts)
+
+
+def _has_seals(values: Column) -> Column:
+    first, last = (F.get(values, place).try_cast("string") for place in (0, 2))
+    return (F.size(values) == 3) & (first == F.col("_seal")) & (last == F.col("_seal"))

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.session import prepare_for_json
 from feedloom.sources.layouts import PIPE_LAYOUT, SEMICOLON_LAYOUT, SOURCE_A, SOURCE_B, FeedLayout
 
 FEED_TABLES = {SOURCE_A: "feed_a_rows", SOURCE_B: "feed_b_rows"}
 
+# Opening one of these is the way into the jobs that parse JSON, and prepares the session for them.
+JSON_TABLES = ("catalog_responses", "survey_webhooks")
+
 
 def _feed_schema(layout: FeedLayout) -> str:
     return "line_id long, delivery_id long, " + ", ".join(f"{f} string" for f in layout.fields)
@@ -46,6 +50,8 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table."""
+    if name in JSON_TABLES:
+        prepare_for_json(spark)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -54,6 +60,8 @@ def stream_table(
     spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read one input table as a stream of its present and future files, oldest first."""
+    if name in JSON_TABLES:
+        prepare_for_json(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

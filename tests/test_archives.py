@@ -162,3 +162,12 @@ def test_service_and_export_are_compared_product_by_product(spark, tables):
         if product_id and differing != "":
             expected.append((product_id, finding, *counts, differing))
     assert sorted(files.catalog_api_vs_export(spark, tables).collect()) == sorted(expected)
+
+
+def test_a_huge_child_that_is_no_product_costs_no_products(spark):
+    product, media = b"<Product><Name>a<b/>c</Name><Name>d</Name></Product>", b"<i>x</i>" * 100_000
+    whole = b"<Catalog>%b<Media>%b</Media>%b</Catalog>" % (product, media, product)
+    archives = landed(spark, "catalog", [zipped(whole), zipped(whole.replace(b"</Media>", b""))])
+    pieces = parse_xml_catalogs(archives, piece_bytes=1000)
+    products = read_xml_catalog(pieces).select("file_id", "record_no", "description")
+    assert sorted(products.collect()) == [(0, 1, "a"), (0, 2, "a")]

@@ -60,7 +60,9 @@ def test_a_score_reads_no_free_text_from_the_wide_export(plan_of):
 
 
 def test_json_is_parsed_once(plan_of):
-    assert plan_of(inventory.integrate_inventory).count("parseJson") == 1
+    """Only a body that shows a fault is read a second time, and then as text."""
+    plan = plan_of(inventory.integrate_inventory)
+    assert re.findall(r"from_json\(.*?products,(\w+)", plan) == ["StringType", "ArrayType"]
 
 
 def test_queues_are_cut_before_the_shuffle(plan_of):
