@@ -13,7 +13,7 @@ from feedloom.operators.inventory.reconcile import integrate_inventory
 from feedloom.operators.inventory.reports import availability_summary, coverage_summary
 from feedloom.operators.inventory.standardize import CLEANING, stack_sources, standardize_feed
 from feedloom.operators.inventory.triage import DEFAULT_RULES, TriageRules
-from feedloom.operators.inventory.validation import profile_sources
+from feedloom.operators.inventory.validation import ValidationError, profile_sources
 from feedloom.session import in_parallel, materialize
 from feedloom.sinks.inventory_csv import export_inventory, read_export
 from feedloom.sinks.tables import StoredTable
@@ -22,7 +22,7 @@ from feedloom.sources.catalog_xml import check_xml_catalogs, parse_xml_catalogs,
 from feedloom.sources.delimited import read_delimited
 from feedloom.sources.feed_folder import read_feed_files
 from feedloom.sources.files import list_files
-from feedloom.sources.layouts import CATALOG, LAYOUTS, SOURCES
+from feedloom.sources.layouts import CATALOG, LAYOUTS, SOURCE_LABELS, SOURCES
 
 
 def latest_listing(files: DataFrame) -> DataFrame:
@@ -46,10 +46,18 @@ class FileDrop:
         return cls._with_catalog(feeds, own[CATALOG])
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """A folder with the subfolders ``source_a``, ``source_b`` and ``catalog``."""
+    def from_folder(
+        cls, spark: SparkSession, folder: str, encodings: Mapping[str, str] | None = None
+    ) -> Self:
+        """A folder with the subfolders ``source_a``, ``source_b`` and ``catalog``.
+
+        ``encodings`` names a feed's encoding in place of detection.
+        """
         own = {source: list_files(spark, [f"{folder}/{source}"]) for source in SOURCES}
-        feeds = {feed: read_feed_files(own[feed], layout) for feed, layout in LAYOUTS.items()}
+        feeds = {
+            feed: read_feed_files(own[feed], layout, (encodings or {}).get(feed))
+            for feed, layout in LAYOUTS.items()
+        }
         return cls._with_catalog(feeds, own[CATALOG])
 
     @classmethod
@@ -84,11 +92,19 @@ class FileDropJob:
         *standard, _ = in_parallel(
             self.spark, *parse, partial(self._save, "unreadable_archives", unreadable)
         )
-        quality = quality_summary(profile_sources(stack_sources(dict(zip(SOURCES, standard)))))
+        profiles = materialize(profile_sources(stack_sources(dict(zip(SOURCES, standard)))))
+
+        def integrate() -> DataFrame:
+            # The profile counts missing ids as one repeated id, but they match nothing.
+            unnamed = F.greatest(F.col("missing_product_ids") - 1, F.lit(0))
+            extra_rows = F.col("duplicate_product_ids") - unnamed
+            repeats = dict(profiles.select("source_name", extra_rows).collect())
+            if source := next((source for source in SOURCES if repeats[source]), None):
+                raise ValidationError(SOURCE_LABELS[source], "one_to_one", repeats[source])
+            return materialize(integrate_inventory(*standard, self.rules, validate=False))
+
         inventory, _ = in_parallel(
-            self.spark,
-            lambda: materialize(integrate_inventory(*standard, self.rules)),
-            partial(self._save, "quality_summary", quality),
+            self.spark, integrate, partial(self._save, "quality_summary", quality_summary(profiles))
         )
         in_parallel(
             self.spark,

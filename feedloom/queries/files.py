@@ -10,6 +10,7 @@ from feedloom.operators.inventory.deliveries import Deliveries
 from feedloom.operators.inventory.standardize import CLEANING, standardize_feed
 from feedloom.operators.inventory.validation import ValidationError
 from feedloom.plans.file_drop import FileDrop, FileDropJob, latest_listing
+from feedloom.plans.transcoding import Utf8Copies, transcode_files
 from feedloom.session import materialize, work_folder
 from feedloom.sources import archives, catalog_xml, delimited, encodings
 from feedloom.sources.layouts import CATALOG, FEEDS, LAYOUTS, SOURCE_A, SOURCE_B
@@ -26,6 +27,15 @@ def detect_feed_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detected.select("file_id", "file_path", "encoding", has_bom, "sampled_bytes")
 
 
+def transcode_feed_files(
+    spark: SparkSession, tables_dir: str, home: str | None = None
+) -> DataFrame:
+    """Store a UTF-8 copy of every supplier file, reading legacy ones as windows-1252."""
+    copies = Utf8Copies(spark, home or work_folder(spark, "utf8-copies"))
+    copies.store(transcode_files(_landed(spark, tables_dir, *FEEDS)))
+    return copies.report()
+
+
 def read_semicolon_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed records of the first supplier's files, whatever their encoding."""
     return _feed_records(spark, tables_dir, SOURCE_A)

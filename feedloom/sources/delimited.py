@@ -9,72 +9,93 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.sources.encodings import decode_text, detect_feed_encodings
+from feedloom.operators.groups import evaluate_once
+from feedloom.sources.encodings import LATIN_1, decode_text, detect_feed_encodings, known_encoding
 from feedloom.sources.layouts import FeedLayout
 
-RECORDS_PER_BLOCK = 2_000
+BLOCK_BYTES = 512 * 1024
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
+# How an ASCII character stands among the bytes of a file in UTF-16.
+_WIDE_CHARACTERS = {"UTF-16LE": r"(?:{}\x00)", "UTF-16BE": r"(?:\x00{})"}
 
-def record_pattern(separator: str) -> str:
+
+def record_pattern(separator: str, wide: str | None = None) -> str:
     """A regular expression for any empty lines and then one record, captured without its line end.
 
     A quote opens only at the start of a field; one that is never closed runs to the end of the
-    text. Nothing in the pattern backtracks, and Java and Python read it alike.
+    text. Nothing in the pattern backtracks, and Java and Python read it alike. With one of the
+    ``_WIDE_CHARACTERS`` it reads undecoded pairs of bytes.
     """
-    separator = re.escape(separator)
-    field = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
-    return rf"(?:\r?\n)*+(?=[\s\S])({field}(?:{separator}{field})*+)"
+
+    def none_of(characters: str) -> str:
+        if not wide:
+            return f"[^{characters}]"
+        return rf"(?:(?!{wide.format(f'[{characters}]')})[\s\S]{{2}})"
+
+    escaped = re.escape(separator)
+    quote, between, cr, lf = map((wide or "{}").format, ('"', escaped, r"\r", r"\n"))
+    in_quotes, plain = none_of('"'), none_of(rf"{escaped}\r\n")
+    quoted = rf"{quote}(?:{in_quotes}++|{quote}{quote})*+{quote}?+"
+    field = rf"(?:{quoted})?+(?:{plain}++|{cr}(?!{lf}))*+"
+    return rf"(?:{cr}?{lf})*+(?=[\s\S])({field}(?:{between}{field})*+)"
 
 
 def read_delimited(
-    files: DataFrame, layout: FeedLayout, records_per_block: int = RECORDS_PER_BLOCK
+    files: DataFrame,
+    layout: FeedLayout,
+    block_bytes: int = BLOCK_BYTES,
+    encoding: str | None = None,
 ) -> DataFrame:
-    """The records of landed files, whose content is in ``file_bytes``; see ``read_parts``."""
+    """The records of landed files, whose content is in ``file_bytes``; see ``read_parts``.
+
+    Each file's encoding is detected unless it is given.
+    """
     parts = detect_feed_encodings(files).select(
         "file_id",
         "listing_no",
-        "encoding",
+        F.lit(known_encoding(encoding)).alias("encoding") if encoding else "encoding",
         F.lit(0).cast("long").alias("records_before"),
         _after_byte_order_mark().alias("part_bytes"),
     )
-    return read_parts(parts, layout, records_per_block)
+    return read_parts(parts, layout, block_bytes)
 
 
 def first_record(files: DataFrame, separator: str) -> DataFrame:
-    """The ``fields`` of the first record in each file's ``file_bytes``."""
-    text = decode_text(_after_byte_order_mark(), F.col("encoding"))
-    record = F.regexp_extract(text, record_pattern(separator), 1).alias("record")
+    """The ``fields`` of the first record in each file's ``file_bytes``, and if it ``has_end``."""
+    text = decode_text(_after_byte_order_mark(), F.col("encoding")).alias("text")
+    record = F.regexp_extract("text", record_pattern(separator), 1).alias("record")
+    has_end = F.col("text").rlike(rf"\A{record_pattern(separator)}\r?\n").alias("has_end")
     fields = _split_fields(F.col("record"), separator).alias("fields")
-    return detect_feed_encodings(files).select(record).select(fields)
+    records = detect_feed_encodings(files).select(text).select(record, has_end)
+    return records.select(fields, "has_end")
 
 
-def read_parts(
-    parts: DataFrame, layout: FeedLayout, records_per_block: int = RECORDS_PER_BLOCK
-) -> DataFrame:
+def read_parts(parts: DataFrame, layout: FeedLayout, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per record with ``record_no``, from 1 in its file, and the fields as raw text.
 
-    A part is a run of whole records. The task that holds it only finds record boundaries. It deals
-    the text out in blocks, and the costly splitting and cleaning runs on the whole cluster.
+    A part is a run of whole records. The task that holds it only cuts its bytes into blocks at
+    record ends. Decoding, splitting and cleaning run on the whole cluster.
     """
-    record = record_pattern(layout.separator)
-    block = rf"\G(?:{record}){{1,{records_per_block}}}+"
-    text = decode_text(F.col("part_bytes"), F.col("encoding"))
-    origin = ["file_id", "listing_no", "records_before"]
-    blocks = parts.select(
-        *origin,
-        F.posexplode(F.regexp_extract_all(text, F.lit(block), 0)).alias("block_no", "block"),
+    parts = evaluate_once(parts, read_as=F.col("encoding"))
+    # As the element of a list the bytes are fetched once; as a column, anew for every block.
+    cut = F.transform(
+        F.array("part_bytes"),
+        lambda content: _blocks(content, F.col("read_as"), layout.separator, block_bytes),
+    )
+    block_start = (F.col("records_before") + F.col("skipped")).alias("block_start")
+    blocks = parts.select("*", F.inline(cut[0])).select(
+        "file_id", "listing_no", "read_as", block_start, "block"
     )
-    records = blocks.repartition(*origin, "block_no").select(
-        *origin,
-        "block_no",
-        F.posexplode(F.regexp_extract_all("block", F.lit(record), 1)).alias("index", "record"),
+    text = decode_text(F.col("block"), F.col("read_as"))
+    found = F.regexp_extract_all(text, F.lit(record_pattern(layout.separator)), 1)
+    records = blocks.repartition("file_id", "block_start").select(
+        "file_id", "listing_no", "block_start", F.posexplode(found).alias("index", "record")
     )
-    block_start = F.col("records_before") + F.col("block_no").cast("long") * records_per_block
     return records.select(
         "file_id",
-        (block_start + F.col("index") + 1).alias("record_no"),
+        (F.col("block_start") + F.col("index") + 1).alias("record_no"),
         "listing_no",
         _split_fields(F.col("record"), layout.separator).alias("fields"),
     ).select(
@@ -85,6 +106,50 @@ def read_parts(
     )
 
 
+def _blocks(content: Column, encoding: Column, separator: str, block_bytes: int) -> Column:
+    """Each ``block`` of whole records in undecoded bytes, with the records ``skipped`` before it.
+
+    One range at a time is searched for its last record end, from where the next goes on. A record
+    that outlasts its range is looked at again only when twice as much of it is in view.
+    """
+
+    def whole_record(wide: str | None) -> str:
+        cr, lf = map((wide or "{}").format, (r"\r", r"\n"))
+        return rf"\G{record_pattern(separator, wide)}{cr}?{lf}"
+
+    pattern = F.lit(whole_record(None))
+    for name, wide in _WIDE_CHARACTERS.items():
+        pattern = F.when(encoding == name, whole_record(wide)).otherwise(pattern)
+
+    def cut_at(start: Column, skipped: Column, unfinished: Column) -> Column:
+        fields = {"start": start, "skipped": skipped, "unfinished": unfinished}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def advance(cuts: Column, end: Column) -> Column:
+        last = F.element_at(cuts, -1)
+        in_view = end - last.start
+
+        def after(records: Column) -> Column:
+            length = F.length(F.array_join(records, ""))
+            return cut_at(last.start + length, last.skipped + F.size(records), in_view - length)
+
+        view = F.decode(F.substring(content, last.start + 1, in_view), LATIN_1)
+        further = F.transform(F.array(F.regexp_extract_all(view, pattern, 0)), after)
+        is_due = in_view - last.unfinished >= F.greatest(last.unfinished, F.lit(1))
+        return F.when(is_due, F.concat(cuts, further)).otherwise(cuts)
+
+    def between(cuts: Column) -> Column:
+        def block(cut: Column, end: Column) -> Column:
+            piece = F.substring(content, cut.start + 1, F.coalesce(end, size) - cut.start)
+            return F.struct(cut.skipped.alias("skipped"), piece.alias("block"))
+
+        return F.zip_with(cuts, F.slice(cuts.start, 2, F.size(cuts)), block)
+
+    size = F.length(content)
+    ends = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(block_bytes))
+    return F.aggregate(ends, F.array(cut_at(*[F.lit(0)] * 3)), advance, between)
+
+
 def _after_byte_order_mark() -> Column:
     return F.substring("file_bytes", F.col("bom_bytes") + 1, F.length("file_bytes"))
 

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 SAMPLE_BYTES = 100_000
 
 BYTE_ORDER_MARKS = {"UTF-8": b"\xef\xbb\xbf", "UTF-16LE": b"\xff\xfe", "UTF-16BE": b"\xfe\xff"}
+LATIN_1, WINDOWS_1252 = "ISO-8859-1", "windows-1252"
+
+# The only bytes in which windows-1252 differs from ISO-8859-1.
+_WINDOWS_BYTES = bytes(range(0x80, 0xA0))
 
 # In hex, the valid beginnings of a UTF-8 character that lack at least its last byte.
 _CUT_CHARACTER = (
@@ -34,7 +38,7 @@ def detect_feed_encodings(files: DataFrame, sample_bytes: int = SAMPLE_BYTES) ->
         F.length(content) > sample_bytes, F.substring(content, 1, sample_bytes - cut_bytes)
     ).otherwise(content)
 
-    encoding = F.when(F.is_valid_utf8(judged.cast("string")), "UTF-8").otherwise("ISO-8859-1")
+    encoding = F.when(F.is_valid_utf8(judged.cast("string")), "UTF-8").otherwise(LATIN_1)
     bom_bytes = F.lit(0)
     for name, mark in BYTE_ORDER_MARKS.items():
         is_marked = F.substring(content, 1, len(mark)) == F.lit(mark)
@@ -46,12 +50,30 @@ def detect_feed_encodings(files: DataFrame, sample_bytes: int = SAMPLE_BYTES) ->
     )
 
 
+def known_encoding(name: str) -> str:
+    """The spelling used here for an encoding that a caller names."""
+    for known in (*BYTE_ORDER_MARKS, LATIN_1, WINDOWS_1252):
+        if name.lower() == known.lower():
+            return known
+    raise ValueError(f"Unsupported encoding: {name}")
+
+
 def decode_text(content: Column, encoding: Column) -> Column:
-    """Decode bytes in a detected encoding. What cannot be decoded becomes U+FFFD."""
+    """Decode bytes in a known encoding. What cannot be decoded becomes U+FFFD."""
     text = F.when(encoding == "UTF-8", F.make_valid_utf8(content.cast("string")))
     for name, (character, replacement) in _UTF16.items():
         # Spark's decode fails on a lone surrogate or an odd last byte, so those are replaced first.
         broken = rf"\G((?:{character})*+)(?:....|..)"
         repaired = F.unhex(F.regexp_replace(F.hex(content), broken, f"$1{replacement}"))
         text = text.when(encoding == name, F.decode(repaired, name))
-    return text.otherwise(F.decode(content, "ISO-8859-1"))
+    latin = F.decode(content, LATIN_1)
+    readings = (_WINDOWS_BYTES.decode(name, "replace") for name in (LATIN_1, WINDOWS_1252))
+    return text.when(encoding == WINDOWS_1252, F.translate(latin, *readings)).otherwise(latin)
+
+
+def is_lossy(content: Column, encoding: Column, text: Column) -> Column:
+    """Whether ``decode_text`` met bytes that it could not decode when it made ``text``."""
+    lossy = F.when(~text.contains("\ufffd"), False)
+    for name in BYTE_ORDER_MARKS:
+        lossy = lossy.when(encoding == name, F.encode(text, name) != content)
+    return lossy.otherwise(True)

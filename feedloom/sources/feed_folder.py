@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.tasks import expand_rows, spread
 from feedloom.sources.delimited import first_record, read_parts, record_pattern
-from feedloom.sources.encodings import BYTE_ORDER_MARKS, SAMPLE_BYTES, detect_feed_encodings
+from feedloom.sources.encodings import SAMPLE_BYTES, detect_feed_encodings, known_encoding
 from feedloom.sources.files import RANGE_BYTES, byte_ranges, list_files, read_bytes, read_ranges
 from feedloom.sources.layouts import PIPE_LAYOUT, SEMICOLON_LAYOUT, FeedLayout
 
@@ -47,11 +47,9 @@ def read_feed_files(
     """The numbered raw records of listed files. Each file's encoding is detected unless given."""
     if range_bytes < 4 or range_bytes % 2:
         raise ValueError("range_bytes must be even and at least 4")
-    if encoding not in (None, "ISO-8859-1", *BYTE_ORDER_MARKS):
-        raise ValueError(f"Unsupported encoding: {encoding}")
     files = detect_feed_encodings(_with_leading_bytes(listing.where(F.col("size_bytes") > 0)))
     if encoding:
-        files = files.withColumn("encoding", F.lit(encoding))
+        files = files.withColumn("encoding", F.lit(known_encoding(encoding)))
     readings = expand_rows(
         spread(byte_ranges(files.drop("file_bytes"), range_bytes), "file_id", "start"),
         partial(_read_both_ways, layout.separator),
@@ -64,15 +62,19 @@ def read_feed_files(
 def read_header(listing: DataFrame, separator: str) -> list[str]:
     """The first record of the first listed file that is not empty."""
     first_file = listing.where(F.col("size_bytes") > 0).orderBy("file_id").limit(1)
-    records = first_record(_with_leading_bytes(first_file), separator).collect()
-    if not records:
+    if not (file := first_file.first()):
         raise FileNotFoundError("There is no file with a header to read")
-    return records[0].fields
+    n_bytes = SAMPLE_BYTES + 1
+    while True:
+        record = first_record(_with_leading_bytes(first_file, n_bytes), separator).first()
+        if record.has_end or n_bytes >= file.size_bytes:
+            return record.fields
+        n_bytes *= 4
 
 
-def _with_leading_bytes(listing: DataFrame) -> DataFrame:
+def _with_leading_bytes(listing: DataFrame, n_bytes: int = SAMPLE_BYTES + 1) -> DataFrame:
     """One byte beyond the sample tells whether the file goes on after it."""
-    leading = listing.withColumns({"start": F.lit(0), "end": F.lit(SAMPLE_BYTES + 1)})
+    leading = listing.withColumns({"start": F.lit(0), "end": F.lit(n_bytes)})
     return read_ranges(leading, "file_bytes")
 
 

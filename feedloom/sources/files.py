@@ -19,6 +19,9 @@ from feedloom.session import local_frame
 
 RANGE_BYTES = 32 * 1024 * 1024
 
+# What Hadoop writes beside the data: checksums, and the mark of a finished job.
+_BOOKKEEPING = re.compile(r"\..*\.crc|_SUCCESS")
+
 _LISTING = "file_id long, listing_no int, file_path string, modified_at timestamp, size_bytes long"
 
 
@@ -116,5 +119,5 @@ def _walk(path: str) -> Iterator[tuple[str, fs.FileInfo]]:
         yield root, info
         return
     for entry in file_system.get_file_info(fs.FileSelector(location, recursive=True)):
-        if entry.is_file:
+        if entry.is_file and not _BOOKKEEPING.fullmatch(entry.base_name):
             yield root + entry.path.removeprefix(location), entry

@@ -7,7 +7,9 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedloom.plans.transcoding import Utf8Copies, feed_files_in, transcode_files
 from feedloom.queries import files
 from feedloom.sources.delimited import read_delimited
 from feedloom.sources.encodings import detect_feed_encodings
@@ -145,6 +147,8 @@ def test_both_layouts_read_from_a_path_and_the_encoding_can_be_given(spark, tmp_
     assert read_semicolon_feed(spark, str(path)).first().description == "é|x|8"
     first = read_pipe_feed(spark, f"file://{path}", encoding="ISO-8859-1").first()
     assert (first.aic, first.product_id) == ("7;Ã©", "8")
+    path.write_bytes("7;“5 €”".encode("cp1252"))
+    assert read_semicolon_feed(spark, str(path), "windows-1252").first().description == "“5 €”"
 
 
 def test_expected_paths_are_fingerprinted_even_if_absent_or_empty(spark, tmp_path):
@@ -158,3 +162,47 @@ def test_expected_paths_are_fingerprinted_even_if_absent_or_empty(spark, tmp_pat
         *([True, len(c), 1_700_000_000, hashlib.sha256(c).hexdigest()] for c in contents.values()),
         [False, None, None, None],
     ]
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16"])
+def test_a_large_landed_file_is_decoded_by_many_tasks(spark, with_settings, capsys, encoding):
+    with_settings({"spark.sql.adaptive.enabled": "false"})
+    content = "".join(f'{number}|"é\n{number}"\n' for number in range(1, 40_001)).encode(encoding)
+    records = read_delimited(landed(spark, "source_b", [content]), THREE_FIELDS, 10_001)
+    assert records.where("a = record_no AND b = 'é\\n' || a").count() == 40_000
+    assert records.select(F.spark_partition_id()).distinct().count() == 8
+    records.explain()
+    before_the_shuffle = capsys.readouterr().out.partition("Exchange")[2]
+    assert "makeValid" not in before_the_shuffle and "FDFF" not in before_the_shuffle
+
+
+def test_landed_files_are_copied_as_utf8(spark, tables):
+    found = by_key(files.transcode_feed_files(spark, tables), "file_id")
+    for file in table_rows(tables, "landed_files"):
+        if file["source_name"] != "catalog" and (content := file["file_bytes"]) is not None:
+            encoding, mark = plain_python.encoding_of(content)
+            encoding = encoding.replace("ISO-8859-1", "windows-1252")
+            copy = content[mark:].decode(encoding, "replace").encode()
+            lossy = copy != content[mark:].decode(encoding, "ignore").encode()
+            expected = [encoding, lossy, len(copy), hashlib.sha256(copy).hexdigest()]
+            assert list(found.pop(file["file_id"]).values())[3:] == expected
+    assert not found
+
+
+def test_copies_from_a_folder_tell_lost_bytes_from_a_real_replacement_character(spark, tmp_path):
+    cases = {
+        "source_a/legacy": (b"\x80 \x93x\x94\r\n", "€ “x”\r\n", False),
+        "source_a/hole": (b"\x81", "\ufffd", True),
+        "source_a/marked": ("\ufeff\ufffd".encode("utf-16-be"), "\ufffd", False),
+        "source_a/cut": (b"\xff\xfea\x00b", "a\ufffd", True),
+        "source_a/empty": (b"", "", False),
+        "source_b/named": ("é".encode(), "Ã©", False),
+    }
+    for name, (content, *_) in cases.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    originals, copies = feed_files_in(spark, str(tmp_path)), Utf8Copies(spark, f"{tmp_path}/out")
+    copies.store(transcode_files(originals, by_source={"source_b": "iso-8859-1"}))
+    for name, (_, text, lossy) in cases.items():
+        [copy] = copies.find(1, str(tmp_path / name)).collect()
+        assert (copy.utf8_bytes.decode(), copy.lossy) == (text, lossy)
