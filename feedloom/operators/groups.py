@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.operators.tasks import spread
 from feedloom.session import materialize
 
 SALTS = 4096
+TILE_ROWS = 256
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # An aggregate that can be applied again to its own partial results, such as sum, min or max.
@@ -90,3 +92,31 @@ def with_group_totals(
     if having is not None:
         merged = broadcast_if_small(merged.where(having))
     return salted.join(merged, [*keys, "_salt"], "left").select(*rows.columns, *totals)
+
+
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join that spreads the pairs of a key with many rows over many tasks.
+
+    Such a key's rows are cut into parts of about ``tile_rows`` on each side, and every two parts
+    are a *tile* that is joined on its own. Adaptive execution would not help here: it goes by the
+    size of the input, which is small, and not by the size of the output.
+    """
+    sides = {"_left_part": left, "_right_part": right}
+    marked = union_all(rows.select(*keys, F.lit(1).alias(part)) for part, rows in sides.items())
+    n_parts = [F.ceil(F.count(part) / tile_rows).alias(f"{part}s") for part in sides]
+    crowded = marked.groupBy(*keys).agg(*n_parts).where("_left_parts * _right_parts > 1")
+    crowded = broadcast_if_small(crowded)
+
+    def tiled(own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.coalesce(f"{part}s", F.lit(1)) for part in (own, other))
+        rows = sides[own].join(crowded, list(keys), "left")
+        rows = rows.select(
+            *sides[own].columns,
+            F.pmod(F.xxhash64(*sides[own].columns), own_parts).alias(own),
+            F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other),
+        )
+        return spread(rows, *keys, *sides)
+
+    return tiled(*sides).join(tiled(*reversed(sides)), [*keys, *sides]).drop(*sides)

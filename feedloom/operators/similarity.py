@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.groups import with_group_totals
+from feedloom.operators.groups import join_in_tiles, with_group_totals
 from feedloom.session import materialize
 
 # Least overlap, greatest overlap, words per signature. Long sets use shorter signatures, since
@@ -33,20 +33,23 @@ def similar_sets(rows: DataFrame, threshold: float) -> DataFrame:
     # Rows with the same words are compared once, however many of them there are.
     sets = materialize(_rarest_first(members.drop("id").distinct()))
 
-    signatures = _join_keys(sets, ratio)
-    left = signatures.where("is_left").withColumnRenamed("set_id", "left_set")
-    right = signatures.where("NOT is_left").withColumnRenamed("set_id", "right_set")
-    meetings = left.join(right, ["block", "signature", "left_size", "right_size"])
-    candidates = meetings.select("left_set", "right_set").distinct()
+    signatures = materialize(_join_keys(sets, ratio))
+    keys = ["block", "signature", "left_size", "right_size"]
+    left = signatures.where("is_left").select(*keys, F.col("set_id").alias("left_set"))
+    right = signatures.where("NOT is_left").select(*keys, F.col("set_id").alias("right_set"))
+    candidates = join_in_tiles(left, right, keys).select("left_set", "right_set").distinct()
 
     shared = F.size(F.array_intersect("left_words", "right_words"))
     either = F.size("left_words") + F.size("right_words") - shared
-    similar = (
-        _look_up(candidates, sets, "words")
+    similar = materialize(
+        candidates.join(_side(sets, "left", "words"), "left_set")
+        .join(_side(sets, "right", "words"), "right_set")
         .where(shared.cast("long") * ratio.denominator >= either.cast("long") * ratio.numerator)
         .select("left_set", "right_set", (shared / either).alias("similarity"))
     )
-    return _look_up(similar, members, "id").select("left_id", "right_id", "similarity")
+    halves = materialize(join_in_tiles(similar, _side(members, "left", "id"), ["left_set"]))
+    pairs = join_in_tiles(halves, _side(members, "right", "id"), ["right_set"])
+    return pairs.select("left_id", "right_id", "similarity")
 
 
 def _with_set_ids(rows: DataFrame) -> DataFrame:
@@ -124,8 +127,6 @@ def _combinations_ending_with(words: Column, last: Column, index: Column, length
     return F.transform(F.flatten(beginnings), lambda beginning: F.xxhash64(beginning, last))
 
 
-def _look_up(pairs: DataFrame, by_set: DataFrame, column: str) -> DataFrame:
-    for side in ("left", "right"):
-        values = by_set.where(F.col("is_left") == (side == "left")).select("set_id", column)
-        pairs = pairs.join(values.toDF(f"{side}_set", f"{side}_{column}"), f"{side}_set")
-    return pairs
+def _side(by_set: DataFrame, side: str, column: str) -> DataFrame:
+    values = by_set.where(F.col("is_left") == (side == "left")).select("set_id", column)
+    return values.toDF(f"{side}_set", f"{side}_{column}")

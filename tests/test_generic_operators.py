@@ -130,3 +130,11 @@ def test_the_similarity_join_finds_exactly_the_similar_pairs(spark, threshold):
     sets = local_frame(spark, rows, "id long, is_left boolean, block string, words array<string>")
     assert len(expected) > 50
     assert sorted(similar_sets(sets, threshold).collect()) == expected
+
+
+def test_the_pairs_of_one_repeated_set_are_spread_over_the_tasks(spark):
+    rows = spark.range(4000).selectExpr("*", "id < 2000 is_left", "1 block", "array('x') words")
+    pairs = similar_sets(rows, 0.8).selectExpr("spark_partition_id() AS task")
+    counts = [row["count"] for row in pairs.groupBy("task").count().collect()]
+    assert sum(counts) == 4_000_000
+    assert max(counts) < 1_000_000
