@@ -135,16 +135,25 @@ def delivery_defects(deliveries: Deliveries) -> DataFrame:
     """The first ``defect`` of each delivery that may not be published, ranked by ``defect_no``.
 
     A catalog page that never came through ranks first, then missing fields, then the nine checks.
+    ``violations`` counts the pages, the ``missing_fields`` or the rows at fault.
     """
-    bad_pages = deliveries.pages.where(F.col("products").isNull())
+
+    def of_catalog(rows: DataFrame, defect_no: int, defect: str) -> DataFrame:
+        labels = {"source_name": CATALOG, "defect_no": defect_no, "defect": defect}
+        return rows.withColumns({name: F.lit(value) for name, value in labels.items()})
+
+    lost_pages = deliveries.pages.where(F.col("products").isNull()).groupBy("delivery_id")
     fields = check_required_fields(catalog_records(deliveries.pages), deliveries.log)
+    missing = fields.where("NOT passed").select(
+        "delivery_id", "missing_fields", F.size(F.split("missing_fields", ",")).alias("violations")
+    )
     checks = run_checks(quality_report(deliveries.stacked(), DELIVERY_KEY))
+    failed = checks.where(F.col("violations") > 0).select(
+        *DELIVERY_KEY, "violations", "check_no", "check_name"
+    )
     found = [
-        bad_pages.select(F.lit(CATALOG), "delivery_id", F.lit(-1), F.lit(BAD_RESPONSE)),
-        fields.where("NOT passed").select(
-            F.lit(CATALOG), "delivery_id", F.lit(0), F.lit(MISSING_FIELDS)
-        ),
-        checks.where(F.col("violations") > 0).select(*DELIVERY_KEY, "check_no", "check_name"),
+        of_catalog(lost_pages.agg(F.count("*").alias("violations")), -1, BAD_RESPONSE),
+        of_catalog(missing, 0, MISSING_FIELDS),
+        failed.withColumnsRenamed({"check_no": "defect_no", "check_name": "defect"}),
     ]
-    defects = union_all(rows.toDF(*DELIVERY_KEY, "defect_no", "defect") for rows in found)
-    return first_per_key(defects, DELIVERY_KEY, ["defect_no"])
+    return first_per_key(union_all(found), DELIVERY_KEY, ["defect_no"])

@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators.inventory.history import Rebuilds, extend_history, merge_rebuilds
+from feedloom.plans.refresh_inputs import Inputs
+from feedloom.plans.refresh_journal import Journal
+from feedloom.plans.refresh_rules import no_rebuilds, preview_passes
 from feedloom.sinks.tables import StoredTable
 
 Merge = Callable[[DataFrame | None, int, Rebuilds], DataFrame]
@@ -19,6 +22,7 @@ class ProductTable:
 
     def __init__(self, spark: SparkSession, root: str, merge: Merge):
         self._table = StoredTable(spark, root)
+        self._progress = Journal(spark, root)
         self._merge = merge
 
     def merged_run_id(self) -> int:
@@ -36,6 +40,18 @@ class ProductTable:
             raise ValueError(f"Run {merged + 1} must be merged before run {rebuilds.first_run_id}")
         self._table.replace(self._merge(stored, merged, rebuilds), rebuilds.last_run_id)
 
+    def follow(self, inputs: Inputs, schedule: DataFrame) -> None:
+        """Merge what the cycles since the last call would publish, where no refresh writes it.
+
+        The table keeps the state of the last cycle that it has followed, so deliveries that only
+        earlier cycles saw are not read again.
+        """
+        for rebuilds, state in preview_passes(inputs, schedule, self._progress.last_saved()):
+            self.apply(rebuilds)
+            self._progress.record([state])
+        if not self._table.exists():
+            self.apply(no_rebuilds(schedule.sparkSession))
+
     def read(self) -> DataFrame:
         """The present content."""
         return self._table.read()

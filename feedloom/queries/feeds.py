@@ -14,9 +14,11 @@ from feedloom.operators.inventory import (
 )
 from feedloom.operators.inventory.deliveries import DELIVERY_KEY, Deliveries
 from feedloom.operators.inventory.standardize import CLEANING
+from feedloom.plans.catalog_fetch import CatalogFetchJob
 from feedloom.session import work_folder
 from feedloom.sinks.audit import ResponseArchive, RoutedRows
 from feedloom.sources.catalog_json import catalog_records, check_payload_shape
+from feedloom.sources.catalog_service import RecordedService
 from feedloom.sources.layouts import CATALOG, FEEDS, SOURCE_A, SOURCE_B, SOURCES
 from feedloom.sources.tables import read_table
 
@@ -56,6 +58,13 @@ def archive_catalog_responses(
     )
 
 
+def fetch_catalog(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
+    """Fetch every page from the recorded service with retries, and tell how each of them went."""
+    job = CatalogFetchJob(spark, home or work_folder(spark, "catalog-fetch"))
+    job.run(RecordedService(read_table(spark, tables_dir, "catalog_responses")))
+    return job.pages.read()
+
+
 def catalog_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each catalog delivery has all the fields that the merge relies on."""
     deliveries = Deliveries.from_tables(spark, tables_dir)

@@ -77,6 +77,30 @@ RESPONSE_VERDICTS = using(
     checked=CHECKED_RESPONSES,
 )
 
+FETCHED_PAGES = using(
+    """
+    WITH calls AS (
+        SELECT *, CASE WHEN http_status IS NULL THEN 'timeout' ELSE verdict END AS outcome
+        FROM (SELECT DISTINCT delivery_id, page_no, unnest([1, 2, 3]) AS attempt FROM checked)
+        LEFT JOIN checked USING (delivery_id, page_no, attempt)
+        QUALIFY row_number() OVER (
+            PARTITION BY delivery_id, page_no, attempt ORDER BY response_id) = 1
+    ), last_calls AS (
+        SELECT *, lag(outcome) OVER (page ORDER BY attempt) AS earlier, outcome = 'ok' AS is_good
+        FROM calls WINDOW page AS (PARTITION BY delivery_id, page_no)
+        QUALIFY attempt = coalesce(min(attempt) FILTER (outcome = 'ok') OVER page, 3)
+    )
+    SELECT delivery_id, page_no, attempt AS attempts,
+        CASE WHEN is_good THEN response_id END AS response_id,
+        CASE WHEN is_good THEN json_array_length(products)::BIGINT END AS record_count,
+        CASE WHEN is_good THEN earlier ELSE outcome END AS last_error,
+        [0, 2, 6, 14][attempt + (NOT is_good)::INT]::BIGINT AS wait_seconds,
+        bool_and(is_good) OVER (PARTITION BY delivery_id) AS delivery_complete
+    FROM last_calls
+    """,
+    checked=CHECKED_RESPONSES,
+)
+
 CATALOG_RECORDS = using(
     """
     SELECT response_id, delivery_id, page_no, unnest(elements) AS record,

@@ -74,11 +74,15 @@ VALIDATION_GATE = using(
 
 DELIVERY_DEFECTS = using(
     """
-    SELECT source_name, delivery_id, check_no AS severity, check_name AS defect
+    SELECT source_name, delivery_id, check_no AS severity, check_name AS defect, violations,
+        NULL::VARCHAR AS missing_fields
     FROM checks WHERE violations > 0
-    UNION ALL SELECT 'catalog', delivery_id, 0, 'missing_fields' FROM fields WHERE NOT passed
-    UNION ALL SELECT 'catalog', delivery_id, -1, 'bad_response' FROM responses
-    GROUP BY delivery_id, page_no HAVING NOT bool_or(verdict = 'ok')
+    UNION ALL SELECT 'catalog', delivery_id, 0, 'missing_fields',
+        len(string_split(missing_fields, ',')), missing_fields
+    FROM fields WHERE NOT passed
+    UNION ALL SELECT 'catalog', delivery_id, -1, 'bad_response',
+        count(*) OVER (PARTITION BY delivery_id), NULL
+    FROM responses GROUP BY delivery_id, page_no HAVING NOT bool_or(verdict = 'ok')
     """,
     checks=DELIVERY_CHECKS,
     fields=REQUIRED_FIELDS,
@@ -169,6 +173,46 @@ CYCLE_LOG = _from_rebuilds(
     """
 )
 
+FAILURES_WITHOUT_MESSAGES = using(
+    """
+    WITH aged AS (
+        SELECT *, arg_max({'id': cycle_id, 'began': started_at}, turn) FILTER (is_rebuilt)
+            OVER (ORDER BY turn) AS good
+        FROM states
+    ), culprits AS (
+        SELECT DISTINCT cycle_id, defect AS cause, source_name, delivery_id, violations,
+            missing_fields
+        FROM seen JOIN defects USING (source_name, delivery_id)
+    )
+    SELECT cycle_id, cause AS reason,
+        coalesce(source_name, ['source_a', 'source_b', 'catalog'][list_position(ids, NULL)])
+            AS source_name,
+        delivery_id, violations::BIGINT AS violations, missing_fields,
+        good.id AS last_good_cycle_id,
+        floor(epoch(started_at - good.began))::BIGINT AS stale_seconds
+    FROM aged LEFT JOIN culprits USING (cycle_id, cause)
+    WHERE NOT is_rebuilt AND cause != 'unchanged'
+    """,
+    states=CYCLE_STATES,
+    seen=DELIVERIES_SEEN,
+    defects=DELIVERY_DEFECTS,
+)
+
+LATEST_PUBLICATIONS = _from_rebuilds(
+    """
+    WITH outputs AS (
+        SELECT build, cycle_id, count(product_id) AS products,
+            coalesce(sum(sellable_qty), 0)::BIGINT AS sellable_qty
+        FROM runs LEFT JOIN published USING (build) GROUP BY ALL
+    )
+    SELECT s.cycle_id, o.cycle_id AS published_cycle_id, products, sellable_qty,
+        CASE WHEN is_rebuilt AND NOT output_lost THEN lag(o.cycle_id) OVER (ORDER BY turn) END
+            AS replaced_cycle_id,
+        has_output::INT AS stored_outputs
+    FROM states s LEFT JOIN outputs o ON o.build = s.build AND has_output
+    """
+)
+
 PUBLISHED_INVENTORY = _from_rebuilds(
     """
     SELECT * EXCLUDE build FROM published
@@ -282,3 +326,15 @@ REVIEW_BACKLOG_TREND = _from_rebuilds(
     FROM placed GROUP BY ALL
     """
 )
+
+VERSIONS_AT_INSTANTS = using(
+    """
+    SELECT as_of, versions.*
+    FROM (
+        SELECT ('2025-03-11 ' || unnest(['01:30', '12:00', '18:30']) || ':00Z')::TIMESTAMPTZ
+            AS as_of
+    )
+    JOIN versions ON valid_from <= as_of AND (valid_to IS NULL OR valid_to > as_of)
+    """,
+    versions=VERSION_HISTORY,
+)

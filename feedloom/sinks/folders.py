@@ -1,8 +1,8 @@
 """Output folders on any Hadoop file system, made visible by a marker once they are complete.
 
 Overwriting a folder in Spark first empties it, so a failed job would lose the last good result.
-Here every write goes to a new folder and nothing is renamed or deleted, which also holds up on
-object stores. Each root expects one writer at a time.
+Here every write goes to a new folder and no folder is renamed, which also holds up on object
+stores. Each root expects one writer at a time.
 """
 
 import uuid
@@ -21,11 +21,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def new_folder(root: str) -> str:
-    """An unused path under ``root``."""
-    return f"{root}/{uuid.uuid4().hex}"
-
-
 def names_from_last(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names in a folder that match a glob pattern, in falling order and fetched as needed."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
@@ -40,6 +35,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new content in one step, so that no reader finds half of it."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, location = _locate(spark, path)
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, hadoop.Path(draft), location, options)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = _locate(spark, path)
@@ -47,6 +54,29 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+class OwnFolders:
+    """Folders that did not exist until this object claimed them, and so are its own to remove."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._claimed: set[str] = set()
+
+    def claim(self, folder: str) -> str:
+        """Take note of a path that is about to be written."""
+        file_system, location = _locate(self.spark, folder)
+        if file_system.exists(location):
+            raise FileExistsError(folder)
+        self._claimed.add(folder)
+        return folder
+
+    def remove_all_but(self, kept: str | None) -> None:
+        """Remove the other claimed folders."""
+        for folder in self._claimed - {kept}:
+            file_system, location = _locate(self.spark, folder)
+            file_system.delete(location, True)
+            self._claimed.remove(folder)
+
+
 @dataclass(frozen=True)
 class Commit:
     """A complete folder. A ``whole`` one supersedes all earlier ones; others add to them."""

@@ -6,19 +6,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedloom.operators.groups import last_per_key
+from feedloom.operators.groups import broadcast_if_small, last_per_key
 from feedloom.sinks.folders import Commit, CommitLog, read_text, write_text
 
 _SCHEMA_FILE = "_schema.json"
 
 
 class StoredTable:
-    """A table written in numbered commits. Writing a number a second time does nothing."""
+    """A table written in numbered commits. Writing a number a second time does nothing.
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
+    After ``compact_every`` additions it is written whole, which bounds the folders to be read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partition_by: Sequence[str] = (),
+        compact_every: int = 500,
+    ):
         self.spark = spark
         self.log = CommitLog(spark, root)
         self.partition_by = list(partition_by)
+        self.compact_every = compact_every
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -34,7 +44,11 @@ class StoredTable:
 
     def append(self, rows: DataFrame, number: int | None = None) -> Commit:
         """Add rows to the table."""
-        return self._write(rows, False, number)
+        commit = self._write(rows, False, number)
+        current = self.log.current()
+        if len(current) > self.compact_every:
+            self.replace(self.read().hint("rebalance", *self.partition_by), current[-1].number)
+        return commit
 
     def replace(self, rows: DataFrame, number: int | None = None) -> Commit:
         """Make ``rows`` the whole content. They may be derived from the present content."""
@@ -66,28 +80,26 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per key, kept current by writing only the rows that changed.
 
-    Readers take each key's newest row. Every ``compact_every`` commits the table is written
-    whole, which bounds the work left to them.
+    Readers take each key's newest row.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 50
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, compact_every=compact_every)
         self.keys = list(keys)
-        self.compact_every = compact_every
 
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key, or of the non-null keys that ``only`` has."""
         commits = self.log.current()
         rows = self._scan(commits)
+        if only is not None:
+            wanted = broadcast_if_small(only.select(*self.keys).distinct())
+            rows = rows.join(wanted, self.keys, "left_semi").select(rows.columns)
         if len(commits) > 1:
             rows = last_per_key(rows, self.keys, ["commit"])
         return rows.drop("commit")
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> Commit:
         """Insert or replace ``rows``, which hold each key at most once."""
-        commit = self.append(rows, number)
-        if commit.number and commit.number % self.compact_every == 0:
-            self.replace(self.read(), commit.number)
-        return commit
+        return self.append(rows, number)

@@ -7,8 +7,13 @@ from decimal import Decimal
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
+import pytest
+from pyspark.sql import functions as F
+
 from feedloom.operators.inventory.catalog_audit import check_required_fields
 from feedloom.operators.inventory.changes import payload_hashes
+from feedloom.operators.inventory.validation import ValidationError
+from feedloom.plans.catalog_fetch import CatalogFetchJob
 from feedloom.queries import feeds, feeds_sql
 from feedloom.sinks.audit import ResponseArchive
 from feedloom.sources.catalog_json import (
@@ -17,10 +22,13 @@ from feedloom.sources.catalog_json import (
     check_payload_shape,
     read_json_catalog,
 )
-from feedloom.sources.catalog_service import CatalogService
+from feedloom.sources.catalog_service import CatalogService, RecordedService
 from tests.builders import frame, listing, responses
 from tests.compare import by_key, rows_of, sql_rows
 
+# The address is made up, and no request leaves the process.
+ADDRESS = "https://shop.example/products?page={page}"
+
 
 def pages_of(spark, bodies):
     return catalog_pages(frame(spark, "catalog_responses", responses(bodies)))
@@ -35,7 +43,13 @@ def test_a_body_must_be_exactly_one_value_with_a_product_list(spark):
         '{"Products": []}': "no_product_list",
         '{"products": {"a": 1}}': "no_product_list",
         '{"products": "[]"}': "no_product_list",
+        '{"products": [], "products": null}': "no_product_list",
+        '{"products": 1e99}': "no_product_list",
         "null": "no_product_list",
+        **dict.fromkeys(
+            ['{"products": [NaN]}', '{"products": 1, "x": y}', '[]],"lists":[[]', "[01e2]", "[1e]"],
+            "invalid_json",
+        ),
         **dict.fromkeys(
             [None, "", " ", "[1", "[1]]", "[] []", "[],[]", "[] x", "[1,]", "[NaN]", "{'a': []}"],
             "invalid_json",
@@ -62,6 +76,12 @@ def test_only_strings_and_numbers_read_as_text(spark):
         "0.00000001": "0.00000001",
         "1e40": "1" + "0" * 40,
         "-0.50": "-0.5",
+        "-12.5e-1": "-1.25",
+        "1e999": "1" + "0" * 999,
+        "20e999999": "0.2e1000001",
+        "7" * 45 + ".250": "7" * 45 + ".25",
+        '"1e2"': "1e2",
+        '{"long_number": 1e0, "text": "1"}': None,
         **dict.fromkeys(["null", "true", "[1]", '{"a": 1}']),
     }
     records = [f'{{"aic": {value}}}' for value in texts] + ['{"AIC": "x"}', "null", '"x"', '["x"]']
@@ -100,6 +120,10 @@ def test_hashes_are_equal_exactly_for_equal_product_lists(spark):
         ],
         ["[12000000]", "[1.2e7]", "[12000000.00]"],
         ["[0]", "[-0.0]", "[-0e0]"],
+        ["[12345678901234567891e0]", "[12345678901234567891]"],
+        *([f"[-1e{n}]", f"[-1{'0' * n}]", f"[-1{'0' * n}.0]"] for n in range(34, 41)),
+        *([f"[1e-{n}]", f"[0.{'1':0>{n}}]"] for n in range(34, 41)),
+        *([f"[{'1' * 39}{last}]"] for last in "12"),
         *(
             [f'[{{"a":{value}}}]']
             for value in ("1", '"1"', '"null"', "true", '"true"', '"[]"', "[]")
@@ -147,19 +171,20 @@ def test_archiving_again_adds_only_new_responses(spark, tmp_path):
 
 
 def test_only_failed_pages_are_fetched_again(spark, tmp_path):
-    # The address and the token are made up, and no request leaves the process.
+    # The token is made up.
     def opener(request, timeout):
         assert request.get_header("Authorization") == "Bearer made-up"
-        page = request.full_url[-1]
+        page = request.full_url.partition("=")[2]
         if page == "3":
             raise HTTPError(request.full_url, 503, "busy", {}, None)
         if page == "2" and not (tmp_path / page).exists():
             (tmp_path / page).touch()
             raise TimeoutError
-        return addinfourl(io.BytesIO(f"[{page}]".encode()), {}, request.full_url, 200)
+        body = f"[{page}]" if page in "12" else "[]"
+        return addinfourl(io.BytesIO(body.encode()), {}, request.full_url, 200)
 
-    address = "https://shop.example/products?page={page}"
-    service = CatalogService(address, 3, "made-up", retry_waits=(0, 0), opener=opener)
+    pauses = []
+    service = CatalogService(ADDRESS, "made-up", opener=opener, pause=pauses.append)
     calls = service.fetch(spark).select("page_no", "attempt", "http_status", "response_body")
     assert sorted(calls.collect()) == [
         (1, 1, 200, "[1]"),
@@ -167,3 +192,43 @@ def test_only_failed_pages_are_fetched_again(spark, tmp_path):
         (2, 2, 200, "[2]"),
         *((3, attempt, 503, None) for attempt in (1, 2, 3)),
     ]
+    assert pauses == [2, 4]
+
+
+def test_all_pages_are_fetched_without_stating_their_number(spark):
+    def opener(request, timeout):
+        page = int(request.full_url.partition("=")[2])
+        if page > 11:
+            raise HTTPError(request.full_url, 404, "no such page", {}, None)
+        body = "[]" if page in (7, 8) else f"[{page}]"
+        return addinfourl(io.BytesIO(body.encode()), {}, request.full_url, 200)
+
+    calls = CatalogService(ADDRESS, attempts=1, opener=opener).fetch(spark)
+    assert sorted(calls.select("page_no", "verdict").collect()) == [(n, "ok") for n in range(1, 12)]
+    with pytest.raises(RuntimeError, match="more than 5 pages"):
+        CatalogService(ADDRESS, attempts=1, max_pages=5, opener=opener).fetch(spark)
+
+
+def test_an_incomplete_delivery_is_archived_but_not_handed_on(spark, tmp_path):
+    calls = responses(["[1]", "[]"], 1) + responses(["[1]", "cut"], 2)
+    calls[1]["attempt"] = 3
+    job = CatalogFetchJob(spark, str(tmp_path))
+    job.run(RecordedService(frame(spark, "catalog_responses", calls)))
+    assert sorted(job.pages.read().collect()) == [
+        (1, 1, 1, 1001, 1, None, 0, True),
+        (1, 2, 3, 1002, 0, "timeout", 6, True),
+        (2, 1, 1, 2001, 1, None, 0, False),
+        (2, 2, 3, None, None, "timeout", 14, False),
+    ]
+    assert (job.catalog(1).count(), job.archive.read(2).count()) == (2, 1)
+    with pytest.raises(ValidationError):
+        job.catalog(2)
+
+
+def test_a_body_beyond_the_size_of_a_variant_gives_every_record(spark):
+    record = json.dumps({"aic": "x", "picture": "p" * 10_000})
+    body = F.concat(F.lit('{"products":['), F.repeat(F.concat("record", F.lit(",")), 14_000), "end")
+    calls = frame(spark, "catalog_responses", responses([record])).repartition(1)
+    calls = calls.withColumns({"record": F.col("response_body"), "end": F.lit("null]}")})
+    records = read_json_catalog(catalog_pages(calls.withColumn("response_body", body), True))
+    assert records.agg(F.count("*"), F.count("aic")).first() == (14_001, 14_000)

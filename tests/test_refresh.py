@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import os
+import re
 import shutil
 import threading
 from pathlib import Path
@@ -13,10 +14,11 @@ import pytest
 
 from feedloom.operators.inventory.changes import delivery_fingerprints
 from feedloom.operators.inventory.deliveries import Deliveries
+from feedloom.plans import refresh as refresh_job
 from feedloom.plans.refresh import RefreshJob
-from feedloom.plans.refresh_inputs import Cycle, FileInputs, Seen, TableInputs
+from feedloom.plans.refresh_inputs import Cycle, Fault, FileInputs, Seen, TableInputs
 from feedloom.plans.refresh_journal import Journal
-from feedloom.plans.refresh_rules import CycleRecord, decide
+from feedloom.plans.refresh_rules import UNWRITTEN, CycleRecord, decide
 from feedloom.queries import refresh, refresh_sql
 from feedloom.sources.catalog_service import CatalogService
 from feedloom.sources.layouts import SOURCES
@@ -32,8 +34,8 @@ PUBLISHED = CycleRecord(run_id=4, fingerprints=dict.fromkeys(SOURCES, "old"), ou
 @pytest.mark.parametrize(
     ("seen", "flags", "defect", "outcome", "reason"),
     [
-        ({"catalog": Seen(1, "old", False)}, {"forced": True}, None, "failed", "missing_source"),
-        (SAME | {"catalog": Seen(1, "old", False)}, {}, None, "failed", "bad_response"),
+        ({"catalog": Seen(1, "old", 2)}, {"forced": True}, None, "failed", "missing_source"),
+        (SAME | {"catalog": Seen(1, "old", 2)}, {}, None, "failed", "bad_response"),
         (SAME, {}, "never asked", "skipped", "unchanged"),
         (NEW, {"forced": True}, "duplicates_b", "failed", "duplicates_b"),
         (NEW, {"forced": True, "output_lost": True}, None, "rebuilt", "forced"),
@@ -42,9 +44,10 @@ PUBLISHED = CycleRecord(run_id=4, fingerprints=dict.fromkeys(SOURCES, "old"), ou
     ],
 )
 def test_the_first_rule_that_applies_decides(seen, flags, defect, outcome, reason):
-    record = decide(Cycle(9, at(9), **flags), seen, PUBLISHED, lambda cycle_id: defect, "out")
+    fault = defect and Fault(defect, "message")
+    record = decide(Cycle(9, at(9), **flags), seen, PUBLISHED, lambda cycle_id: fault)
     assert (record.outcome, record.reason) == (outcome, reason)
-    state = (5, "out/run_id=5") if outcome == "rebuilt" else (4, "there")
+    state = (5, UNWRITTEN) if outcome == "rebuilt" else (4, "there")
     assert (record.run_id, record.output_path) == state
 
 
@@ -156,6 +159,7 @@ def test_files_are_rebuilt_only_when_needed_and_never_from_bad_input(spark, tmp_
 
     feed_b.write_text(feed_file("source_b", [offer(1), offer("1.0")]))
     assert run(force=True) == ("duplicates_b", [1, 2, 3])
+    assert re.match("source_b .* 1 violation", job.journal.state().fault.message)
     shutil.rmtree(job.journal.state().output_path)
     feed_b.write_text(feed_file("source_b", [offer(1)]))
     assert run() == ("no_output", [1, 3])
@@ -192,3 +196,97 @@ def test_the_loop_records_errors_and_goes_on_hourly(spark, tmp_path):
     job.run_forever(stop=StopAtSecondWait())
     log = job.journal.cycle_log().select("outcome", "reason").collect()
     assert (log, waits) == ([("failed", "OSError: share is offline")] * 2, [3600] * 2)
+
+
+def changing_inbox(folder: Path, hours: range) -> Inbox:
+    """The first feed brings one more unit of the only product every hour."""
+    inbox = Inbox(folder)
+    inbox.deliver("source_b", 0, [offer(1)])
+    inbox.deliver("catalog", 0, [[listing(1)]])
+    for hour in hours:
+        inbox.deliver("source_a", hour, [offer(1, qty=hour)])
+    inbox.schedule(hours)
+    return inbox
+
+
+def test_each_rebuild_of_a_backlog_is_committed_or_fails_on_its_own(spark, tmp_path, monkeypatch):
+    inbox, publish = changing_inbox(tmp_path / "tables", range(1, 5)), refresh_job.publish_inventory
+
+    def publish_but_second(inventory, folder):
+        if "/cycle_2_" in folder:
+            raise OSError("disk is full")
+        return publish(inventory, folder)
+
+    def stop_after_third(record):
+        if record.cycle_id == 3:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(refresh_job, "publish_inventory", publish_but_second)
+    job = RefreshJob(spark, str(tmp_path), TableInputs(spark, inbox.path))
+    with pytest.raises(KeyboardInterrupt):
+        job.catch_up(read_table(spark, inbox.path, "refresh_cycles"), watch=stop_after_third)
+    assert sorted(row[:2] for row in job.journal.run_ledger().collect()) == [(1, 1), (2, 3)]
+    [failure] = job.journal.failures().collect()
+    assert (failure.message, failure.stale_seconds) == ("OSError: disk is full", 3600)
+    [part] = Path((tmp_path / "LATEST").read_text().strip()).glob("*.csv")
+    assert [row["sellable_qty"] for row in csv.DictReader(io.StringIO(part.read_text()))] == ["3"]
+    moves = refresh.availability_transitions(spark, inbox.path, refresh_home=str(tmp_path))
+    assert moves.collect() == [(3, "low_stock", "low_stock", 1, 2)]
+
+
+def test_an_unreadable_input_fails_only_the_cycles_that_see_it(spark, tmp_path):
+    class OfflineForFirst(TableInputs):
+        def look(self, cycles, before):
+            if cycles[0].cycle_id == 1:
+                raise OSError("share is offline")
+            return super().look(cycles, before)
+
+    inbox = changing_inbox(tmp_path / "tables", range(1, 3))
+    job = RefreshJob(spark, str(tmp_path), OfflineForFirst(spark, inbox.path))
+    job.catch_up(read_table(spark, inbox.path, "refresh_cycles"))
+    outcomes = job.journal.cycle_log().select("cycle_id", "outcome")
+    assert sorted(outcomes.collect()) == [(1, "failed"), (2, "rebuilt")]
+
+
+def test_a_run_expires_its_own_outputs_and_only_lists_those_of_others(spark, tmp_path):
+    inbox = changing_inbox(tmp_path / "tables", range(1, 3))
+    (unfinished := tmp_path / "output" / "cycle_1_0a").mkdir(parents=True)
+    found = refresh.publish_latest_inventory(spark, inbox.path, str(tmp_path))
+    assert sorted(found.collect()) == [(1, 1, 1, 1, None, 2), (2, 2, 1, 2, 1, 2)]
+    assert RefreshJob(spark, str(tmp_path), None).output.leftovers() == [str(unfinished)]
+
+
+def test_a_stored_history_reads_no_delivery_again(spark, tmp_path, monkeypatch):
+    inbox, home = changing_inbox(tmp_path / "tables", range(1, 3)), str(tmp_path / "home")
+    look = TableInputs.look
+    refresh.inventory_history(spark, inbox.path, home)
+    inbox.deliver("source_a", 3, [offer(1, qty=7)])
+    inbox.schedule(range(3, 4))
+
+    def look_at_new_cycle_only(inputs, cycles, before):
+        assert [cycle.cycle_id for cycle in cycles] == [3] and len(before) == 3
+        return look(inputs, cycles, before)
+
+    monkeypatch.setattr(TableInputs, "look", look_at_new_cycle_only)
+    versions = refresh.inventory_as_of(spark, inbox.path, home, [at(0), at(2), at(2), at(50)])
+    assert sorted(versions.select("version_no", "sellable_qty").collect()) == [(2, 2), (3, 7)]
+
+
+def test_failures_match_their_statement(spark, small_tables):
+    failures = rows_of(refresh.refresh_failure_report(spark, small_tables))
+    for failure in failures:
+        details = (failure[name] for name in ("source_name", "violations", "missing_fields"))
+        message = failure.pop("message")
+        assert all(str(detail) in message for detail in details if detail is not None)
+    assert_same_rows(failures, sql_rows(small_tables, refresh_sql.FAILURES_WITHOUT_MESSAGES))
+
+
+def test_every_delivery_is_archived_whole_though_some_pages_are_unchanged(spark, tmp_path):
+    (pages := tmp_path / "catalog").mkdir()
+    (pages / "1.json").write_text("[1]")
+    inputs = FileInputs(spark, str(tmp_path / "a"), str(tmp_path / "b"), str(pages))
+    job = RefreshJob(spark, str(tmp_path / "home"), inputs)
+    for body in ("[2]", "[3]"):
+        (pages / "2.json").write_text(body)
+        archived = job.archive.read(job.run_once().seen["catalog"].delivery_id)
+        assert sorted(row.response_body for row in archived.collect()) == ["[1]", body]

@@ -14,7 +14,13 @@ from feedloom.session import (
     shared_folder,
     work_folder,
 )
-from feedloom.sinks.inventory_csv import EXPORTED, export_inventory, read_export, with_row_numbers
+from feedloom.sinks.inventory_csv import (
+    EXPORTED,
+    export_inventory,
+    read_export,
+    sort_inventory,
+    with_row_numbers,
+)
 from feedloom.sinks.tables import KeyedTable, StoredTable
 from tests.compare import rows_of
 
@@ -111,3 +117,18 @@ def test_a_cluster_works_only_in_its_configured_shared_folder():
 def test_a_large_table_is_not_fetched_as_settings(spark):
     with pytest.raises(ValueError, match="more than"):
         collect_settings(spark.range(MAX_SETTINGS_ROWS + 1), "numbers")
+
+
+def test_a_table_that_is_only_added_to_is_compacted(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["part"], compact_every=2)
+    for number in (0, 1, 2, 2, 3):
+        table.append(spark.range(number, number + 1).selectExpr("id", "id % 2 AS part"), number)
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]
+    assert len(table.log.current()) == 2
+
+
+def test_the_export_has_no_more_files_than_sort_by_name(spark, with_settings, monkeypatch):
+    with_settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr("feedloom.sinks.inventory_csv.MAX_FILES", 3)
+    in_order = sort_inventory(spark.range(100).toDF("product_id"))
+    assert in_order.selectExpr("spark_partition_id()").distinct().count() == 3
