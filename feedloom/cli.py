@@ -7,23 +7,29 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedloom.operators.inventory.history import history_as_of
 from feedloom.operators.inventory.triage import DEFAULT_RULES, TriageRules
 from feedloom.operators.inventory.validation import ValidationError
-from feedloom.plans.feedback import FeedbackJob, ModelCalls, recorded_replies
+from feedloom.plans.feedback import CALLS_PER_WAVE, FeedbackJob, ModelCalls, recorded_replies
 from feedloom.plans.file_drop import FileDrop, FileDropJob
 from feedloom.plans.product_tables import history_table, reporting_table
 from feedloom.plans.refresh import DEFAULT_INTERVAL_SECONDS, RefreshJob
 from feedloom.plans.refresh_inputs import FileInputs, TableInputs
 from feedloom.plans.refresh_journal import Journal
 from feedloom.plans.refresh_rules import FAILED
+from feedloom.plans.transcoding import Utf8Copies, feed_files_in, transcode_files
 from feedloom.queries import feedback, feeds, files, insights, inventory, refresh, streams
 from feedloom.session import build_session
-from feedloom.sources.catalog_service import CatalogService
+from feedloom.sinks.latest import LatestOutput
+from feedloom.sources.catalog_service import ATTEMPTS, TIMEOUT_SECONDS, CatalogService
+from feedloom.sources.encodings import WINDOWS_1252
 from feedloom.sources.form import FeedbackSettings
 from feedloom.sources.tables import read_table
 
@@ -62,11 +68,12 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.files:
         feed_a, feed_b, catalog = options.files
         if catalog.startswith(("http://", "https://")):
-            catalog = CatalogService(catalog, options.pages, os.environ.get(TOKEN_VARIABLE))
-        inputs = FileInputs(spark, feed_a, feed_b, catalog)
+            limits = options.timeout, options.attempts, options.max_pages
+            catalog = CatalogService(catalog, os.environ.get(TOKEN_VARIABLE), *limits)
+        inputs = FileInputs(spark, feed_a, feed_b, catalog, dict(options.encoding))
     else:
         inputs = TableInputs(spark, options.tables)
-    job = RefreshJob(spark, options.home, inputs, _rules(options))
+    job = RefreshJob(spark, options.home, inputs, _rules(options), options.latest_only)
     if options.loop:
         job.run_forever(options.interval, options.force)
         return 0
@@ -81,10 +88,30 @@ def _track_products(spark: SparkSession, options: argparse.Namespace) -> None:
         table.apply(journal.rebuilds(table.merged_run_id()))
 
 
+def _as_of(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Read the inventory as it was at an instant from the history that track-products keeps."""
+    versions = history_table(spark, f"{options.home}/history").read()
+    instant = options.instant if options.instant.tzinfo else options.instant.replace(tzinfo=UTC)
+    _deliver(history_as_of(versions, F.lit(instant)), options.output)
+
+
+def _leftovers(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the refresh's superseded and unfinished output folders, which may be expired."""
+    for folder in LatestOutput(spark, options.home).leftovers():
+        print(folder)
+
+
+def _transcode(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store UTF-8 copies of the files in a folder's source_a and source_b."""
+    originals = feed_files_in(spark, options.folder)
+    copies = transcode_files(originals, options.legacy, dict(options.encoding))
+    Utf8Copies(spark, options.home).store(copies)
+
+
 def _reconcile_drop(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reconcile a folder of raw feed files and zipped catalogs into the business export."""
     job = FileDropJob(spark, options.home, _rules(options))
-    job.run(FileDrop.from_folder(spark, options.folder))
+    job.run(FileDrop.from_folder(spark, options.folder, dict(options.encoding)))
 
 
 def _feedback(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,7 +119,8 @@ def _feedback(spark: SparkSession, options: argparse.Namespace) -> None:
     reflector = recorded_replies(spark, options.tables)
     if options.model:
         factory = pkgutil.resolve_name(options.model)
-        reflector = ModelCalls(spark, f"{options.home}/reflections", factory)
+        pace = {"calls_per_task": options.calls_per_task, "calls_per_wave": options.calls_per_wave}
+        reflector = ModelCalls(spark, f"{options.home}/reflections", factory, **pace)
     settings = FeedbackSettings.from_tables(spark, options.tables)
     job = FeedbackJob(spark, options.home, settings, reflector)
     if options.csv:
@@ -108,9 +136,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them as Parquet."""
-    result = QUERIES[options.name](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(QUERIES[options.name](spark, options.tables), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -120,7 +151,12 @@ def _rules(options: argparse.Namespace) -> TriageRules:
 
 
 def _parser() -> argparse.ArgumentParser:
-    home, tables, rules = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    home, tables, rules, output, encodings = groups
+    output.add_argument("--output", help="a folder that does not exist yet")
+    encodings.add_argument(
+        "--encoding", nargs=2, action="append", default=[], metavar=("SOURCE", "ENCODING")
+    )
     home.add_argument("--home", required=True, help="folder for the job's output and state")
     tables.add_argument("--tables", required=True, help="folder of input tables")
     for name, default in vars(DEFAULT_RULES).items():
@@ -134,11 +170,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    refreshing = command("refresh", _refresh, home, rules)
+    refreshing = command("refresh", _refresh, home, rules, encodings)
     sources = refreshing.add_mutually_exclusive_group(required=True)
     sources.add_argument("--tables", help="folder of input tables")
     sources.add_argument("--files", nargs=3, metavar=("FEED_A", "FEED_B", "CATALOG"))
-    refreshing.add_argument("--pages", type=int, default=1, help="if CATALOG is a URL with {page}")
+    refreshing.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, help="seconds a call")
+    refreshing.add_argument("--attempts", type=int, default=ATTEMPTS, help="calls for each page")
+    refreshing.add_argument("--max-pages", type=int, help="fail if the service has more pages")
+    refreshing.add_argument("--latest-only", action="store_true", help="expire this run's outputs")
     refreshing.add_argument("--force", action="store_true", help="rebuild even without a change")
     refreshing.add_argument("--loop", action="store_true", help="keep running cycles")
     refreshing.add_argument(
@@ -146,18 +185,25 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     command("track-products", _track_products, home)
-    command("reconcile-drop", _reconcile_drop, home, rules).add_argument("folder")
+    command("as-of", _as_of, home, output).add_argument("instant", type=datetime.fromisoformat)
+    command("leftovers", _leftovers, home)
+    command("reconcile-drop", _reconcile_drop, home, rules, encodings).add_argument("folder")
+
+    transcoding = command("transcode", _transcode, home, encodings)
+    transcoding.add_argument("folder")
+    transcoding.add_argument("--legacy", default=WINDOWS_1252, help="for files that are not UTF")
 
     answering = command("feedback", _feedback, home, tables)
     answering.add_argument("--csv", help="the export as CSV, in place of the survey_export table")
     answering.add_argument("--header-map", type=Path, help="JSON file from headers to column names")
     answering.add_argument("--model", help="module:factory of a text model, in place of replies")
+    answering.add_argument("--calls-per-task", type=int, default=1, help="model calls in flight")
+    answering.add_argument("--calls-per-wave", type=int, default=CALLS_PER_WAVE, help="per commit")
 
     streaming = command("stream", _stream, home, tables)
     streaming.add_argument("name", choices=queries_of(streams))
     streaming.add_argument("--interval", type=int, help="seconds")
 
-    querying = command("query", _query, tables)
+    querying = command("query", _query, tables, output)
     querying.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    querying.add_argument("--output", help="a folder that does not exist yet")
     return parser

@@ -1,5 +1,8 @@
 """The little that the text checks need to know about Italian."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,13 +31,59 @@ _OTHER_FUNCTION_WORDS = frozenset(
 
 STOP_WORDS = PREPOSITIONS | ARTICLES | _OTHER_FUNCTION_WORDS
 
+# Words that lean on the noun after them, as in "vecchio gestionale" or "fine mese".
+_LEADING_ADJECTIVES = "(?:vecchi|nuov|scars|tropp|cattiv|piccol|grand)[aeio]?"
+_LEADING_NOUNS = "fine|inizio|metà"
+
+# Adjectives that follow their noun, as far as their form tells them from verbs.
+_TRAILING_ADJECTIVES = r"\p{L}{3,}(?:al[ei]|il[ei]|ic[oi]|iche|ivo|ario)|prime|umane|chiave"
+
+# The form's options are in English. These are the Italian words for their topics.
+GLOSSARY = {
+    "abroad": "estero export",
+    "audits": "controllo qualità",
+    "budget": "budget cassa margine",
+    "buyers": "cliente reclamo",
+    "computing": "gestionale informatica software",
+    "facts": "dato informazione risultato",
+    "faster": "tempo ritardo efficienza",
+    "figures": "dato numero stima risultato",
+    "floor": "produzione macchina impianto lavorazione",
+    "habits": "abitudine cambiamento",
+    "offer": "offerta qualità servizio",
+    "people": "personale tecnico turno ricambio",
+    "prices": "prezzo listino",
+    "promotion": "promozione marketing",
+    "repairs": "assistenza manutenzione reclamo",
+    "rivals": "concorrenza",
+    "sell": "vendita crescita",
+    "selling": "vendita listino offerta",
+    "shipping": "consegna spedizione",
+    "shocks": "imprevisto crisi",
+    "spend": "costo spesa scarto",
+    "staff": "personale",
+    "stores": "magazzino",
+    "teams": "reparto passaggio",
+    "tools": "strumento gestionale",
+    "training": "formazione competenza",
+    "treasury": "cassa incasso contabilità",
+}
+
+_FINAL_VOWELS = "aeioàèéìò"
 _SENTENCE = r"\p{L}[^.!?…\n]*+"
 
 
 def content_stems(words: Column) -> Column:
     """The topic words among words, without the final vowels that gender and number change."""
     topical = F.filter(words, lambda word: ~word.isin(sorted(STOP_WORDS)))
-    return F.array_distinct(F.transform(topical, lambda w: F.rtrim(w, F.lit("aeioàèéìò"))))
+    return F.array_distinct(F.transform(topical, lambda w: F.rtrim(w, F.lit(_FINAL_VOWELS))))
+
+
+def label_topics(label: str) -> list[str]:
+    """The stems by which an Italian text can name an option: its own, or the glossary's."""
+    own = [word for word in re.findall(r"[^\W\d]{4,}", label.lower()) if word not in STOP_WORDS]
+    translated = (italian for word in own for italian in GLOSSARY.get(word, "").split())
+    return sorted({word.rstrip(_FINAL_VOWELS) for word in (*own, *translated)})
 
 
 def gulpease_index(text: Column, words: Column) -> Column:
@@ -51,17 +100,25 @@ def gulpease_index(text: Column, words: Column) -> Column:
 def noun_phrases(text: Column) -> Column:
     """Phrases such as "ritardo degli incassi" or "copia manuale dei dati", in lower case.
 
-    A phrase is a noun after an article or at the start of a clause, perhaps an adjective, and a
-    second noun tied to them by a preposition. Phrases do not overlap or cross punctuation.
+    A phrase is a noun after an article or at the start of a clause, with a second noun tied to it
+    by a preposition or with an adjective before it. It takes along adjectives and further
+    genitives, so that it is never cut short. Phrases do not overlap or cross punctuation.
     """
     word = rf"(?!(?:{_any_of(STOP_WORDS)})\b)\p{{L}}{{3,}}+"
-    article = rf"(?:{_any_of(ARTICLES)})[ '’]"
-    opening = rf"(?:\b(?:{_any_of(ARTICLES | PREPOSITIONS)})[ '’]|^|[^\p{{L}} ] ?)"
-    complement = rf" (?:{_any_of(PREPOSITIONS)})[ '’](?:{article})?{word}"
-    pattern = rf"(?U){opening}({word}(?: {word})?{complement})"
+    noun = rf"(?:(?:{_LEADING_NOUNS}) )?{word}(?: (?:{_TRAILING_ADJECTIVES})\b)?"
+
+    def complement(prepositions: Iterable[str]) -> str:
+        return rf" (?:{_any_of(prepositions)})[ '’](?:(?:{_any_of(ARTICLES)})[ '’])?{noun}"
+
+    # What follows "con" or "in" says how or when something happens, and not what it is about.
+    topical = {word for word in PREPOSITIONS if not word.startswith(("con", "in", "ne"))}
+    genitives = (word for word in PREPOSITIONS if word.startswith(("di", "de")))
+    complements = f"{complement(topical)}(?:{complement(genitives)})*"
+    opening = rf"(?:\b(?:{_any_of(ARTICLES | topical)})[ '’]|^|[^\p{{L}} ] ?)"
+    phrase = f"{word}(?: {word})?{complements}|{_LEADING_ADJECTIVES} {noun}"
     single_spaced = F.regexp_replace(F.lower(text), r"\h++", " ")
-    return F.regexp_extract_all(single_spaced, F.lit(pattern), 1)
+    return F.regexp_extract_all(single_spaced, F.lit(f"(?U){opening}({phrase})"), 1)
 
 
-def _any_of(alternatives: frozenset[str]) -> str:
+def _any_of(alternatives: Iterable[str]) -> str:
     return "|".join(sorted(alternatives))

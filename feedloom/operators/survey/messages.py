@@ -9,7 +9,7 @@ from feedloom.functions.text import escape_html, fill_template, is_valid_address
 from feedloom.operators.survey.scoring import assign_feedback, with_scores
 from feedloom.sources.form import NOTES, PROFILE, FeedbackSettings, Form
 
-READY = "ready"
+READY, NO_REFLECTION = "ready", "no_reflection"
 
 # Placeholders that are filled straight from the column of the same name.
 PROMPT_COLUMNS = (
@@ -59,7 +59,7 @@ def delivery_status() -> Column:
     """Whether a submission joined with its ``reflection`` can be answered, or why it is held."""
     return (
         F.when(~is_valid_address(F.col("respondent_email")), "no_recipient")
-        .when(F.col("reflection").isNull(), "no_reflection")
+        .when(F.col("reflection").isNull(), NO_REFLECTION)
         .otherwise(READY)
     )
 

@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.constants import text_array
+from feedloom.functions.constants import constant, text_array
 from feedloom.functions.text import names_where, words
 from feedloom.operators.groups import evaluate_once
-from feedloom.operators.survey.italian import content_stems, gulpease_index
+from feedloom.operators.survey.italian import content_stems, gulpease_index, label_topics
 from feedloom.operators.survey.reflections import usable_replies
 from feedloom.operators.tasks import spread
 from feedloom.session import materialize
-from feedloom.sources.form import NOTES, Band
+from feedloom.sources.form import MULTI_SELECT, NOTES, Band, Form
 
 # Frequent words that tell the two languages apart, and the formulas that the email adds itself.
 ITALIAN_MARKERS = ("il", "la", "di", "che", "e", "per", "un", "non")
@@ -83,33 +83,51 @@ DEFAULT_TONE_LIMITS = ToneLimits()
 
 
 def review_tone(
-    replies: DataFrame, submissions: DataFrame, limits: ToneLimits = DEFAULT_TONE_LIMITS
+    replies: DataFrame, submissions: DataFrame, form: Form, limits: ToneLimits = DEFAULT_TONE_LIMITS
 ) -> DataFrame:
     """Judge each usable reply by measurable signs, to pick those that a person should read.
 
     * Professional: none of the ``TONE_LAPSES``.
     * Accessible: in Italian, with enough ``readability``.
-    * Grounded: enough ``grounding``, the share of topic words that it has in common with the
-      respondent's own texts, out of those of the shorter side. Null if the respondent wrote none.
+    * Grounded: it takes up one of the selected options (``options_echoed``), or has enough
+      ``grounding``, the share of topic words that it has in common with the respondent's own texts,
+      out of those of the shorter side. Null if there is neither an option nor a text to go by.
     * Restating: too high a ``restated_share`` of word sequences taken from those texts.
+
+    The ``verdict`` is ``revise`` if any sign is bad, else ``unjudged`` if grounding could not be
+    judged, else ``ok``.
     """
     own_text = F.concat_ws("\n", *NOTES, "area_details.criticality")
     # Materialized, this side is a plain scan, which lets Spark split a submission's many replies.
-    written = materialize(submissions.select("submission_id", own_text.alias("own_text")))
+    answers = own_text.alias("own_text"), _option_topics(form).alias("option_topics")
+    written = materialize(submissions.select("submission_id", *answers))
     paired = spread(usable_replies(replies).join(written, "submission_id", "left"), "reply_id")
     is_readable = F.col("readability") >= limits.min_readability
     judgements = {
         "is_professional": F.col("lapses") == "",
         "is_accessible": F.coalesce(is_readable, F.lit(False)),
-        "is_grounded": F.col("grounding") >= limits.min_grounding,
+        "is_grounded": F.greatest(
+            F.col("grounding") >= limits.min_grounding, F.col("options_echoed") > 0
+        ),
         "restates_answers": F.col("restated_share") > limits.max_restated_share,
     }
-    is_sound = F.least("is_professional", "is_accessible", "is_grounded")
-    verdict = F.when(is_sound & ~F.col("restates_answers"), "ok").otherwise("revise")
+    is_sound = F.expr("is_professional AND is_accessible AND is_grounded AND NOT restates_answers")
+    verdict = F.when(is_sound, "ok").when(~is_sound, "revise").otherwise("unjudged")
     measured = _measure_tone(paired, limits.restated_words)
     return measured.withColumns(judgements).withColumn("verdict", verdict)
 
 
+def _option_topics(form: Form) -> Column:
+    """For each option that a submission selected, the stems that refer to it."""
+
+    def of_question(question: str) -> Column:
+        topics = {option.code: label_topics(option.label) for option in form.options(question)}
+        by_code = constant(topics, "map<string, array<string>>")
+        return F.transform(question, lambda code: by_code[code])
+
+    return F.concat(*map(of_question, MULTI_SELECT))
+
+
 def _measure_tone(paired: DataFrame, sequence_length: int) -> DataFrame:
     reflection, said, heard = F.col("reflection"), F.col("said"), F.col("heard")
     own_text = F.coalesce("own_text", F.lit(""))
@@ -123,6 +141,7 @@ def _measure_tone(paired: DataFrame, sequence_length: int) -> DataFrame:
     shared_topics = F.size(F.array_intersect("topics_said", "topics_heard"))
     fewest_topics = F.least(F.greatest(F.size("topics_said"), F.lit(1)), F.size("topics_heard"))
     shared_runs = F.size(F.array_intersect("runs_said", "runs_heard"))
+    echoed = F.filter("option_topics", lambda topics: F.arrays_overlap(topics, "topics_said"))
     lapses = names_where({name: reflection.rlike(sign) for name, sign in TONE_LAPSES.items()})
     return analysed.select(
         "reply_id",
@@ -130,6 +149,7 @@ def _measure_tone(paired: DataFrame, sequence_length: int) -> DataFrame:
         lapses.alias("lapses"),
         F.when(_is_italian(said), gulpease_index(reflection, said)).alias("readability"),
         F.try_divide(shared_topics, fewest_topics).alias("grounding"),
+        F.when(F.array_size("option_topics") > 0, F.size(echoed)).alias("options_echoed"),
         F.zeroifnull(F.try_divide(shared_runs, F.size("runs_said"))).alias("restated_share"),
     )
 

@@ -1,29 +1,25 @@
 """Grouping respondents by their multi-select answers with k-means."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedloom.functions.constants import constant, text_array
-from feedloom.session import in_parallel, local_frame, materialize
+from feedloom.operators.groups import evaluate_once
+from feedloom.operators.kmeans import fit_kmeans, nearest_centre
+from feedloom.session import local_frame, materialize
 from feedloom.sources.form import MULTI_SELECT, Form
 
-PATTERNS_PER_PARTITION = 100_000
-
 
 class Segmentation:
     """Segments of submissions, numbered from 1 by size, and each one's profile.
 
     A submission's *pattern* has one digit per option: 1 if it is selected. The model sees each
-    pattern once, weighted by its submissions and laid out in a way that depends on nothing but the
-    patterns, so the same answers give the same segments on any cluster.
+    pattern once, weighted by its submissions. The same answers give the same segments anywhere.
     """
 
-    def __init__(self, submissions: DataFrame, form: Form, segments: int = 4, starts: int = 4):
+    def __init__(self, submissions: DataFrame, form: Form, segments: int = 4, starts: int = 40):
         self._options = [(q, option) for q in MULTI_SELECT for option in form.options(q)]
         flags = (_selection_digits(form, question) for question in MULTI_SELECT)
         answers = materialize(
@@ -88,28 +84,16 @@ def _assign_clusters(answers: DataFrame, wanted: int, starts: int) -> DataFrame:
         each = text_array(sorted(row.pattern for row in patterns.collect()))
         return answers.withColumn("cluster", F.array_position(each, F.col("pattern")))
 
-    features = array_to_vector(_coordinates())
-    training = (
-        patterns.repartition(different // PATTERNS_PER_PARTITION + 1, "pattern")
-        .sortWithinPartitions("pattern")
-        .withColumn("features", features)
-    )
-    model = _best_fit(materialize(training), wanted, starts)
-    clustered = model.transform(answers.withColumn("features", features)).drop("features")
-    unused = wanted - sum(size > 0 for size in model.summary.clusterSizes)
+    points = patterns.select(_coordinates().alias("point"), F.col("count").alias("weight"))
+    cluster = nearest_centre(F.col("point"), fit_kmeans(materialize(points), wanted, starts))
+    placed = evaluate_once(answers, point=_coordinates())
+    clustered = materialize(placed.withColumn("cluster", cluster).drop("point"))
+    unused = wanted - clustered.select("cluster").distinct().count()
     for new_cluster in range(wanted, wanted + unused):
         clustered = _split_off_pattern(clustered, new_cluster)
     return clustered
 
 
-def _best_fit(training: DataFrame, wanted: int, starts: int) -> KMeansModel:
-    """A single start can settle far from the best grouping, so several run side by side."""
-    kmeans = partial(KMeans, k=wanted, weightCol="count", predictionCol="cluster", tol=0.02)
-    fits = (partial(kmeans(seed=seed).fit, training) for seed in range(starts))
-    models = in_parallel(training.sparkSession, *fits)
-    return min(models, key=lambda model: model.summary.trainingCost)
-
-
 def _split_off_pattern(clustered: DataFrame, new_cluster: int) -> DataFrame:
     """K-means can end with an empty cluster; one pattern of a mixed cluster then fills it."""
     mixed = (

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.text import words
 from feedloom.functions.times import SECONDS_PER_DAY
 from feedloom.operators.groups import join_null_safe
-from feedloom.operators.survey.italian import noun_phrases
+from feedloom.operators.survey.italian import content_stems, noun_phrases
 from feedloom.session import materialize
 from feedloom.sources.form import NOTES
 
@@ -31,6 +32,7 @@ DEFAULT_THEME_RULES = ThemeRules()
 def note_themes(submissions: DataFrame, rules: ThemeRules = DEFAULT_THEME_RULES) -> DataFrame:
     """One row per noun phrase that several submissions use in their notes or criticalities.
 
+    Phrases that differ only in number or prepositions are one theme, under its commonest wording.
     ``kind`` is ``recurring`` if enough of the submissions with any text use it. A rarer theme is a
     ``weak_signal`` if it crowds into the last days (``is_rising``) or into one sector
     (``is_sector_specific``) beyond what chance explains, and otherwise ``occasional``.
@@ -43,7 +45,11 @@ def note_themes(submissions: DataFrame, rules: ThemeRules = DEFAULT_THEME_RULES)
         F.filter(texts, lambda entry: entry.text.isNotNull()),
         lambda entry: F.transform(
             noun_phrases(F.regexp_replace(entry.text, _NOISE, ".")),
-            lambda theme: F.struct(theme.alias("theme"), entry.place.alias("place")),
+            lambda phrase: F.struct(
+                F.array_join(content_stems(words(phrase)), " ").alias("topic"),
+                phrase.alias("wording"),
+                entry.place.alias("place"),
+            ),
         ),
     )
     writers = materialize(
@@ -67,7 +73,8 @@ def note_themes(submissions: DataFrame, rules: ThemeRules = DEFAULT_THEME_RULES)
     )
     return (
         _reach(writers, is_recent, rules.min_submissions)
-        .join(_mentions(writers), "theme")
+        .join(_commonest(writers, "wording", "theme"), "topic")
+        .join(_commonest(writers, "place", "top_place").drop("mentions"), "topic")
         .select(
             "theme",
             kind.alias("kind"),
@@ -91,8 +98,8 @@ def _reach(writers: DataFrame, is_recent: Column, min_submissions: int) -> DataF
     """Per theme, its submissions and the ``top`` sector, where it is most common."""
     sectors = writers.groupBy("sector").agg(F.count("*").alias("writers"))
     by_sector = (
-        writers.withColumn("theme", F.explode(F.array_distinct("uses.theme")))
-        .groupBy("theme", "sector")
+        writers.withColumn("topic", F.explode(F.array_distinct("uses.topic")))
+        .groupBy("topic", "sector")
         .agg(F.count("*").alias("users"), F.count_if(is_recent).alias("recent"))
     )
     users = F.col("users")
@@ -101,7 +108,7 @@ def _reach(writers: DataFrame, is_recent: Column, min_submissions: int) -> DataF
     )
     return (
         join_null_safe(by_sector, sectors, ["sector"])
-        .groupBy("theme")
+        .groupBy("topic")
         .agg(
             F.sum("users").alias("submissions"),
             F.sum("recent").alias("recent_submissions"),
@@ -111,15 +118,15 @@ def _reach(writers: DataFrame, is_recent: Column, min_submissions: int) -> DataF
     )
 
 
-def _mentions(writers: DataFrame) -> DataFrame:
-    """Per theme, all its mentions and the note or area under which most of them stand."""
-    most_mentioned = F.min_by("place", F.struct(-F.col("count"), "place"))
+def _commonest(writers: DataFrame, aspect: str, name: str) -> DataFrame:
+    """Per topic, all its ``mentions``, and the value that most of them have in one aspect."""
+    most_mentioned = F.min_by(aspect, F.struct(-F.col("count"), aspect))
     return (
         writers.select(F.inline("uses"))
-        .groupBy("theme", "place")
+        .groupBy("topic", aspect)
         .count()
-        .groupBy("theme")
-        .agg(F.sum("count").alias("mentions"), most_mentioned.alias("top_place"))
+        .groupBy("topic")
+        .agg(F.sum("count").alias("mentions"), most_mentioned.alias(name))
     )
 
 

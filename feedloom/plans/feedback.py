@@ -1,13 +1,16 @@
 """From submissions to an outbox of feedback emails. Nothing here sends mail."""
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import is_valid_address
+from feedloom.operators.groups import union_all
 from feedloom.operators.survey.messages import (
     EMAIL_COLUMNS,
+    NO_REFLECTION,
     READY,
     delivery_status,
     prepare_prompts,
@@ -20,7 +23,7 @@ from feedloom.operators.survey.reflections import (
     generate_reflections,
     recorded_reflections,
 )
-from feedloom.session import materialize
+from feedloom.session import materialize, work_folder
 from feedloom.sinks.tables import KeyedTable, StoredTable
 from feedloom.sources.form import FeedbackSettings
 from feedloom.sources.survey_export import read_export_csv, read_survey_export
@@ -28,19 +31,27 @@ from feedloom.sources.tables import read_table
 
 PROMPT_FIELDS = ("submission_id", "system_message", "user_message")
 
+CALLS_PER_WAVE = 5_000
+
 # Takes prompts, and gives ``submission_id`` and ``reflection`` with at most one row per submission.
 Reflector = Callable[[DataFrame], DataFrame]
 
 
 def recorded_replies(spark: SparkSession, tables_dir: str) -> Reflector:
     """A reflector that answers from the ``model_replies`` table as it is at the time of asking."""
-    return lambda prompts: recorded_reflections(read_table(spark, tables_dir, "model_replies"))
+
+    def reflect(prompts: DataFrame) -> DataFrame:
+        replies = read_table(spark, tables_dir, "model_replies")
+        return recorded_reflections(replies.join(prompts, "submission_id", "left_semi"))
+
+    return reflect
 
 
 class ModelCalls:
     """A reflector that asks a text model, and stores every result so that none is paid for twice.
 
-    Calls are made and stored in ``waves``; an interrupted run loses at most one of them.
+    Calls are made and stored in waves of about ``calls_per_wave``, and an interrupted run loses at
+    most one of them. Each task keeps ``calls_per_task`` calls in flight.
     """
 
     def __init__(
@@ -50,28 +61,33 @@ class ModelCalls:
         model_factory: Callable[[], TextModel],
         settings: ModelSettings = DEFAULT_MODEL_SETTINGS,
         calls_per_task: int = 1,
-        waves: int = 1,
+        calls_per_wave: int = CALLS_PER_WAVE,
     ):
         self.results = KeyedTable(spark, root, ["submission_id"])
         self.model_factory = model_factory
         self.settings = settings
         self.calls_per_task = calls_per_task
-        self.waves = waves
+        self.calls_per_wave = calls_per_wave
 
     def __call__(self, prompts: DataFrame) -> DataFrame:
-        """Ask for the submissions without a stored reflection, and return all stored results."""
-        pending = prompts.select(*PROMPT_FIELDS)
+        """Ask for the submissions without a stored reflection, and return the results of all."""
+        pending = prompts = materialize(prompts.select(*PROMPT_FIELDS))
+        least_waves = 1
         if self.results.exists():
-            done = self.results.read().where(F.col("reflection").isNotNull())
-            pending = pending.join(done, "submission_id", "left_anti")
-        if self.waves > 1:
-            pending = materialize(pending)
-        for wave in range(self.waves):
-            due = pending.where(F.pmod(F.xxhash64("submission_id"), F.lit(self.waves)) == wave)
+            done = self.results.read(only=prompts).where(F.col("reflection").isNotNull())
+            pending, least_waves = materialize(prompts.join(done, "submission_id", "left_anti")), 0
+        n_waves = max(math.ceil(pending.count() / self.calls_per_wave), least_waves)
+        pending = pending.withColumn("wave", F.pmod(F.xxhash64("submission_id"), F.lit(n_waves)))
+        if n_waves > 1:
+            folder = work_folder(prompts.sparkSession, "waves")
+            pending.repartition("wave").write.partitionBy("wave").parquet(folder)
+            pending = prompts.sparkSession.read.parquet(folder)
+        for wave in range(n_waves):
+            due = pending.where(F.col("wave") == wave)
             self.results.upsert(
                 generate_reflections(due, self.model_factory, self.settings, self.calls_per_task)
             )
-        return self.results.read()
+        return self.results.read(only=prompts)
 
 
 class FeedbackJob:
@@ -100,9 +116,16 @@ class FeedbackJob:
         """``run_export`` for an export in CSV files with a header."""
         self.run_export(read_export_csv(self.spark, path, header_map))
 
-    def answer(self, submissions: DataFrame, batch_id: int | None = None) -> None:
-        """Answer submissions that the outbox lacks. Repeating a ``batch_id`` only completes it."""
+    def answer(
+        self, submissions: DataFrame, batch_id: int | None = None, waiting: DataFrame | None = None
+    ) -> None:
+        """Answer submissions that the outbox lacks, and stored ones that are ``waiting``.
+
+        Repeating a ``batch_id`` only completes it.
+        """
         prompts = prepare_prompts(submissions, self.settings)
+        if waiting is not None:
+            prompts = union_all([prompts, waiting.drop("reflection", "status")])
         reachable = prompts.where(is_valid_address(F.col("respondent_email")))
         reflections = self.reflector(reachable).select("submission_id", "reflection")
         answered = prompts.join(reflections, "submission_id", "left").select(
@@ -111,6 +134,14 @@ class FeedbackJob:
         stored = self.submissions.read_commit(self.submissions.upsert(answered, batch_id))
         self.outbox.append(render_emails(stored, self.settings.templates), batch_id)
 
+    def waiting(self) -> DataFrame | None:
+        """The submissions that the last call of ``answer`` left without a reflection, if any."""
+        last = self.submissions.log.latest()
+        if last is None:
+            return None
+        unanswered = self.submissions.read_commit(last).where(F.col("status") == NO_REFLECTION)
+        return None if unanswered.isEmpty() else unanswered
+
     def held(self) -> DataFrame:
         """The submissions that could not be answered, with the reason in ``status``."""
         return self.submissions.read().where(F.col("status") != READY)

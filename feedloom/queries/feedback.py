@@ -7,12 +7,23 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.survey import answers, messages, reflection_checks, safeguards, scoring
 from feedloom.operators.survey.reflections import DigestModel, TextModel, recorded_reflections
-from feedloom.plans.feedback import PROMPT_FIELDS, FeedbackJob, ModelCalls, recorded_replies
+from feedloom.operators.survey.synthetic import DEFAULT_SEED, invent_export
+from feedloom.plans.feedback import (
+    CALLS_PER_WAVE,
+    PROMPT_FIELDS,
+    FeedbackJob,
+    ModelCalls,
+    recorded_replies,
+)
 from feedloom.session import work_folder
+from feedloom.sinks.folders import CommitLog
 from feedloom.sinks.tables import StoredTable
 from feedloom.sources import survey_export, webhooks
 from feedloom.sources.form import (
     MATURITY_FIGURES,
+    MULTI_SELECT,
+    NOTES,
+    SCORE_MAXIMA,
     TENSION_FIGURES,
     FeedbackSettings,
     Form,
@@ -114,9 +125,17 @@ def generate_reflections(
     tables_dir: str,
     model_factory: Callable[[], TextModel] = DigestModel,
     home: str | None = None,
+    calls_per_task: int = 1,
+    calls_per_wave: int = CALLS_PER_WAVE,
 ) -> DataFrame:
     """Send all prompts to a text model, by default one for dry runs, storing answers and errors."""
-    ask_model = ModelCalls(spark, home or work_folder(spark, "reflections"), model_factory)
+    ask_model = ModelCalls(
+        spark,
+        home or work_folder(spark, "reflections"),
+        model_factory,
+        calls_per_task=calls_per_task,
+        calls_per_wave=calls_per_wave,
+    )
     return ask_model(render_prompts(spark, tables_dir))
 
 
@@ -129,7 +148,8 @@ def check_reflections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reflection_tone_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each model reply is professional, accessible and grounded without restating."""
     replies = read_table(spark, tables_dir, "model_replies")
-    return reflection_checks.review_tone(replies, load_submissions(spark, tables_dir))
+    form = Form.from_tables(spark, tables_dir)
+    return reflection_checks.review_tone(replies, load_submissions(spark, tables_dir, form), form)
 
 
 def render_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,6 +185,22 @@ def redact_submissions(spark: SparkSession, tables_dir: str, home: str | None =
     return publication.read()
 
 
+def synthetic_survey_export(
+    spark: SparkSession, tables_dir: str, home: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Publish a fictional export with the real one's statistics as CSV, and read it back."""
+    form = Form.from_tables(spark, tables_dir)
+    columns = read_table(spark, tables_dir, "survey_export").columns
+    invented = invent_export(load_submissions(spark, tables_dir, form), form, columns, seed)
+    dialect = {"header": True, "escape": '"'}
+    with CommitLog(spark, home or work_folder(spark, "sample-export")).commit(whole=True) as commit:
+        invented.write.csv(commit.folder, **dialect)
+    published = spark.read.csv(commit.folder, invented.schema, multiLine=True, **dialect)
+    identity = "submission_id", "respondent_id", "company_name", "respondent_email"
+    submissions = flat_fields(survey_export.read_survey_export(published, form))
+    return submissions.select(*identity, *MULTI_SELECT, *NOTES, *SCORE_MAXIMA)
+
+
 def validate_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unusable delivery fields and supplied scores, to be seen before any email goes out."""
     submissions = survey_export.read_survey_export(

@@ -36,7 +36,7 @@ class FeedQualityStream:
 class StockAlertStream:
     """Appends to ``alerts`` whenever a line moves a product to another availability status.
 
-    Each product's last reading is kept in a table and put ahead of the next batch. A stateful
+    Each product's last reading is kept in a table and put ahead of its next lines. A stateful
     per-key function would do the same, but would hand all lines of a flooded id to one task.
     """
 
@@ -51,7 +51,7 @@ class StockAlertStream:
         self.feed = feed
         self.rules = rules
         self.alerts = StoredTable(spark, f"{home}/alerts")
-        self.last_readings = KeyedTable(spark, f"{home}/last_readings", ["product_id"], 5)
+        self.last_readings = KeyedTable(spark, f"{home}/last_readings", ["product_id"])
 
     def start(self, lines: DataFrame, interval_seconds: int | None = None) -> StreamingQuery:
         """Start on a stream of raw lines whose batches follow each other in ``line_id`` order."""
@@ -71,7 +71,7 @@ class StockAlertStream:
     def _status_changes(self, readings: DataFrame) -> DataFrame:
         readings = readings.withColumn("is_new", F.lit(True))
         if self.last_readings.exists():
-            readings = union_all([readings, self.last_readings.read()])
+            readings = union_all([readings, self.last_readings.read(only=readings)])
         old, new = (
             availability_status(F.col(qty), self.rules.low_stock_max)
             for qty in ("previous.qty", "qty")

@@ -86,17 +86,27 @@ class InventoryStream:
 
     def _handle(self, notices: DataFrame, batch_id: int) -> None:
         content = self.load_content()
+        # The range of the new ids keeps the scans off older content.
+        lowest, highest = notices.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        nearby = content.where(F.col("delivery_id").between(lowest, highest))
+        new = replace(nearby, log=notices).parsed_once()
         if not self._verdicts.log.find(whole=False, number=batch_id):
-            self._verdicts.upsert(_judge(notices, content), batch_id)
+            verdicts = delivery_defects(new).join(notices, DELIVERY_KEY, "right")
+            self._verdicts.upsert(verdicts, batch_id)
         good_sets = self.sets().where(F.col("rejection").isNull())
         newest = F.max_by(F.struct(*DELIVERY_ID_COLUMNS.values()), F.struct(*ARRIVAL_ORDER))
         ids = good_sets.agg(newest).first()[0]
+
+        def rows_of(source: str) -> DataFrame:
+            delivery_id = ids[DELIVERY_ID_COLUMNS[source]]
+            is_parsed = lowest is not None and lowest <= delivery_id <= highest
+            return (new if is_parsed else content).rows_of(source, delivery_id)
+
         if ids and ids.asDict() != self._manifest(self._outputs.latest()):
-            self._publish(content, ids.asDict())
+            inventory = integrate_inventory(*map(rows_of, SOURCES), self.rules, validate=False)
+            self._publish(inventory, ids.asDict())
 
-    def _publish(self, content: Deliveries, ids: dict[str, int]) -> None:
-        chosen = content.pick({source: ids[name] for source, name in DELIVERY_ID_COLUMNS.items()})
-        inventory = integrate_inventory(*map(chosen.standard, SOURCES), self.rules, validate=False)
+    def _publish(self, inventory: DataFrame, ids: dict[str, int]) -> None:
         with self._outputs.commit(whole=True) as output:
             write_csv(inventory, output.folder, PUBLISHED)
             write_text(self.spark, f"{output.folder}/{_MANIFEST_FILE}", json.dumps(ids))
@@ -105,11 +115,3 @@ class InventoryStream:
         if output is None:
             return {}
         return json.loads(read_text(self.spark, f"{output.folder}/{_MANIFEST_FILE}"))
-
-
-def _judge(notices: DataFrame, content: Deliveries) -> DataFrame:
-    """Validate each new delivery once. The range of their ids keeps the scans off older content."""
-    lowest, highest = notices.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-    nearby = content.where(F.col("delivery_id").between(lowest, highest))
-    defects = delivery_defects(replace(nearby, log=notices).parsed_once())
-    return defects.join(notices, DELIVERY_KEY, "right")

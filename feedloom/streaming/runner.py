@@ -10,6 +10,14 @@ from feedloom.sinks.tables import KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# State is kept off the heap, and saved as a log of its changes, unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     stream: DataFrame, handle: BatchHandler, home: str, interval_seconds: int | None
@@ -19,6 +27,9 @@ def start_stream(
     Without an interval the stream works off what has arrived and then stops. After a failure Spark
     repeats the last batch under the same id, so ``handle`` must commit by that id.
     """
+    settings = stream.sparkSession.conf
+    for name, value in STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, value))
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     if interval_seconds is None:
         writer = writer.trigger(availableNow=True)

@@ -1,7 +1,7 @@
 """Streams over the form's webhook calls.
 
 A submission counts however late it comes and a repeat never does, so there is no watermark: the
-state keeps a few bytes for every submission id. Use the RocksDB state store when they are many.
+state keeps a few bytes for every submission id, in RocksDB.
 """
 
 from abc import ABC, abstractmethod
@@ -43,11 +43,19 @@ class WebhookStream(ABC):
     def take(self, submissions: DataFrame, batch_id: int) -> None:
         """Store what follows from a batch of new submissions, committing by ``batch_id``."""
 
+    def has_other_work(self) -> bool:
+        """Whether a batch without calls is worth storing."""
+        return False
+
     def start(self, webhooks: DataFrame, interval_seconds: int | None = None) -> StreamingQuery:
         """Start on a stream of webhook calls."""
-        calls = open_payloads(webhooks)
+        return start_stream(self._events(webhooks), self._handle, self.home, interval_seconds)
+
+    def _events(self, webhooks: DataFrame) -> DataFrame:
+        unreadable_payload = F.when(F.col("submission_id").isNull(), F.col("payload"))
+        calls = open_payloads(webhooks).withColumn("payload", unreadable_payload)
         totals = calls.groupBy("submission_id").agg(F.count("*").alias("receipts_so_far"))
-        return start_stream(union_all([calls, totals]), self._handle, self.home, interval_seconds)
+        return union_all([calls, totals])
 
     def _handle(self, calls_and_totals: DataFrame, batch_id: int) -> None:
         is_call = F.col("receipt_id").isNotNull()
@@ -63,6 +71,8 @@ class WebhookStream(ABC):
             .select("submission_id", "first.*")
         )
         with cached(calls_and_totals):
+            if batch_id and calls_and_totals.where(is_call).isEmpty() and not self.has_other_work():
+                return
             self.unreadable.append(unreadable_payloads(calls_and_totals.where(is_call)), batch_id)
             self.take(extract_survey_fields(first_receipts, self.form), batch_id)
 
@@ -80,7 +90,11 @@ class ResponseStream(WebhookStream):
 
 
 class FeedbackStream(WebhookStream):
-    """Runs a ``FeedbackJob`` on every submission. The job's folder must serve this stream only."""
+    """Runs a ``FeedbackJob`` on every submission. The job's folder must serve this stream only.
+
+    A submission that waits for its reflection is taken up again by every batch. A clock brings a
+    batch about at every start and every interval, also when no call has come.
+    """
 
     def __init__(self, job: FeedbackJob):
         super().__init__(job.spark, job.home, job.settings.form)
@@ -88,7 +102,21 @@ class FeedbackStream(WebhookStream):
 
     def take(self, submissions: DataFrame, batch_id: int) -> None:
         """Score, prompt and queue the batch."""
-        self.job.answer(submissions, batch_id)
+        self.job.answer(submissions, batch_id, self.job.waiting())
+
+    def has_other_work(self) -> bool:
+        """Whether the last batch was interrupted, or a waiting submission has its reflection."""
+        answered, queued = self.job.submissions.log.latest(), self.job.outbox.log.latest()
+        if not queued or queued.number != answered.number:
+            return True
+        if (waiting := self.job.waiting()) is None:
+            return False
+        return not self.job.reflector(waiting).dropna(subset="reflection").isEmpty()
+
+    def _events(self, webhooks: DataFrame) -> DataFrame:
+        clock = self.job.spark.readStream.format("rate-micro-batch")
+        ticks = clock.load(rowsPerBatch=1, numPartitions=1).select()
+        return union_all([super()._events(webhooks), ticks])
 
 
 class DailyScoreStream(WebhookStream):

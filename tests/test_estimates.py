@@ -5,14 +5,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml.clustering import KMeans
 
 from feedloom.operators.inventory import stockout_model
+from feedloom.operators.kmeans import fit_kmeans
 from feedloom.operators.survey import score_model, segments
 from feedloom.operators.survey.answer_sets import frequent_answer_sets
 from feedloom.operators.survey.segments import Segmentation
 from feedloom.operators.survey.themes import note_themes
 from feedloom.queries import feedback_sql, feeds, feeds_sql, insights, inventory, inventory_sql
+from feedloom.session import local_frame
 from feedloom.sinks.tables import StoredTable
 from feedloom.sinks.weights import load_weights
 from feedloom.sources.form import Form
@@ -128,6 +129,15 @@ def test_the_points_of_an_additive_form_are_recovered(spark):
     assert score_model.predict_scores(examples, {}).dropna().isEmpty()
 
 
+def test_the_listed_weights_are_those_of_the_saved_model(spark, tables, tmp_path):
+    insights.learn_form_scores(spark, tables, str(tmp_path))
+    listed = {row[:2]: row[2] for row in insights.form_score_weights(spark, tables).collect()}
+    saved = load_weights(spark, str(tmp_path))
+    expected = {(score, name): points for score in saved for name, points in saved[score].items()}
+    assert listed == pytest.approx(expected, abs=1e-6)
+    assert saved.keys() == {"score_1", "score_2"}
+
+
 def lloyd_cost(points: np.ndarray, seed: int) -> float:
     centres = np.random.default_rng(seed).choice(np.unique(points, axis=0), 4, replace=False)
     for _ in range(50):
@@ -163,6 +173,21 @@ def test_segments_are_tight_and_do_not_depend_on_partitioning(
     assert_same_rows(insights.segment_profiles(spark, tables), profiles)
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_small_tight_clusters_are_found(spark, seed):
+    """The planted grouping is the best one, so no run of k-means gets below its cost."""
+    chance = np.random.default_rng(seed)
+    planted = chance.choice(4, 600, p=[0.6, 0.25, 0.1, 0.05])
+    noise = chance.random((600, 40)) < chance.permutation([0.08, 0.03, 0.01, 0.002])[planted, None]
+    points = ((chance.random((4, 40)) < 0.3)[planted] ^ noise).astype(float)
+    rows = ({"point": list(point), "weight": n} for point, n in Counter(map(tuple, points)).items())
+    weighted = local_frame(spark, rows, "point array<double>, weight long").coalesce(1 + seed % 3)
+    centres = fit_kmeans(weighted, 4, starts=40, sample_points=100 if seed % 2 else 1000)
+    cost = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum()
+    means = np.array([points[planted == cluster].mean(axis=0) for cluster in range(4)])
+    assert cost <= 1.02 * ((points - means[planted]) ** 2).sum()
+
+
 @pytest.mark.parametrize("patterns", [0, 2, 5])
 def test_there_are_four_segments_or_one_per_pattern(spark, patterns):
     labels = ["Cash", "Habit", "Few people", "Cash, Habit", ""][:patterns]
@@ -173,7 +198,7 @@ def test_there_are_four_segments_or_one_per_pattern(spark, patterns):
 
 
 def test_a_segment_that_k_means_leaves_empty_is_filled(spark, monkeypatch):
-    monkeypatch.setattr(segments, "KMeans", lambda k, **options: KMeans(k=2, **options))
+    monkeypatch.setattr(segments, "fit_kmeans", lambda points, *_: fit_kmeans(points, 2, 1))
     rows = [{"blockers": label} for label in ("Cash", "Habit", "Few people", "Cash, Habit", "")]
     members = Segmentation(submissions(spark, *rows), FORM, starts=1).members()
     assert {row.segment for row in members.collect()} == {1, 2, 3, 4}
@@ -212,3 +237,19 @@ def test_planted_themes_are_found_and_told_apart(spark):
         ("prezzo del cotone", "weak_signal", 4, "sales", False, True),
         ("ritardo degli incassi", "recurring", 100, "blockers_notes", True, False),
     ]
+
+
+def test_themes_are_whole_phrases_and_their_variants_are_merged(spark):
+    notes = [
+        "La cassa di fine mese complica la messa a punto delle offerte con effetti a catena.",
+        "Il vecchio gestionale rallenta tutto nei mesi di punta.",
+        "Il costo delle materie prime sale.",
+    ]
+    rows = [{"blockers_notes": note} for note in [*notes * 3, "I costi per le materie prime."]]
+    themes = note_themes(submissions(spark, *rows)).select("theme", "submissions")
+    assert dict(themes.collect()) == {
+        "cassa di fine mese": 3,
+        "messa a punto delle offerte": 3,
+        "vecchio gestionale": 3,
+        "costo delle materie prime": 4,
+    }

@@ -76,7 +76,9 @@ def test_only_submissions_without_a_reflection_are_asked_again(spark, tmp_path):
         spark, rows, "submission_id string, system_message string, user_message string"
     )
 
-    picky = ModelCalls(spark, str(tmp_path), partial(DigestModel, 3), waves=2, calls_per_task=2)
+    picky = ModelCalls(
+        spark, str(tmp_path), partial(DigestModel, 3), calls_per_wave=2, calls_per_task=2
+    )
     first = by_key(picky(prompts), "submission_id")
     assert [first[name]["error"] for name in texts] == [None, "prompt rejected", "prompt rejected"]
 
@@ -87,3 +89,30 @@ def test_only_submissions_without_a_reflection_are_asked_again(spark, tmp_path):
     assert second["short"] == first["short"]
     assert (second["long"]["reflection"], second["long"]["error"]) == ("long at 0.7", None)
     assert second["none"]["error"] == "the model returned no text"
+
+
+def test_an_interrupted_run_repeats_no_stored_wave(spark, tmp_path, monkeypatch):
+    rows = ({"submission_id": f"s{number}", "user_message": "ab"} for number in range(30))
+    prompts = local_frame(
+        spark, rows, "submission_id string, system_message string, user_message string"
+    )
+    first = ModelCalls(spark, str(tmp_path), lambda: lambda *_: "first", calls_per_wave=10)
+    store = first.results.upsert
+    monkeypatch.setattr(first.results, "upsert", lambda rows: 1 / (store(rows).number - 2))
+    with pytest.raises(ZeroDivisionError):
+        first(prompts)
+    results = ModelCalls(spark, str(tmp_path), lambda: lambda *_: "second")(prompts)
+    answers = dict(results.groupBy("reflection").count().collect())
+    assert answers["first"] > answers["second"] == 30 - answers["first"]
+
+
+def test_a_header_may_be_longer_than_the_encoding_sample(spark, tmp_path):
+    question = "why " * 50_000
+    (tmp_path / "export.csv").write_text(f'"{question}\n",submission_id\nyes,s1')
+    read = read_export_csv(spark, str(tmp_path), {f"{question}\n": "answer"})
+    assert read.first().asDict() == {"answer": "yes", "submission_id": "s1"}
+
+
+def test_an_export_that_spark_wrote_is_read_without_its_checksum_files(spark, tmp_path):
+    export(spark, {}, {}).write.csv(str(tmp_path / "export"), header=True)
+    assert sorted(read_export_csv(spark, str(tmp_path / "export")).collect()) == [("s0",), ("s1",)]

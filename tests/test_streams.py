@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 
 from feedloom.operators.inventory.deliveries import Deliveries
+from feedloom.plans.feedback import FeedbackJob, recorded_replies
 from feedloom.queries import streams, streams_sql
 from feedloom.sources.tables import stream_table
 from feedloom.streaming.inventory import InventoryStream
-from feedloom.streaming.survey import ResponseStream
+from feedloom.streaming.survey import FeedbackStream, ResponseStream
 from tests.builders import Inbox, add_rows, listing, offer
 from tests.compare import assert_same_rows, sql_rows, table_rows
-from tests.questionnaire import FORM, call
+from tests.questionnaire import FORM, SETTINGS, call, reply
 
 WEBHOOKS = {"survey_webhooks": ("received_at", "receipt_id")}
 
@@ -107,3 +108,24 @@ def test_bad_deliveries_are_rejected_and_nothing_is_published_twice(spark, tmp_p
         None,
         "bad_response",
     ]
+
+
+def test_a_late_reply_gives_exactly_one_email_even_without_a_new_call(spark, tmp_path):
+    # The address and the replies are made up for the test.
+    payloads = [{"submission_id": name, "respondent_email": "owner@firm.example"} for name in "ab"]
+    add_rows(tmp_path, "survey_webhooks", [call(n, 0, body) for n, body in enumerate(payloads)])
+    home = tmp_path / "home"
+    job = FeedbackJob(spark, str(home), SETTINGS, recorded_replies(spark, str(tmp_path)))
+
+    def queued_after(*replies):
+        add_rows(tmp_path, "model_replies", list(replies))
+        calls = stream_table(spark, str(tmp_path), "survey_webhooks")
+        FeedbackStream(job).start(calls).awaitTermination()
+        return sorted(row.submission_id for row in job.outbox.read().collect())
+
+    assert queued_after(reply(1, "a", "Uno")) == queued_after() == ["a"]
+    assert queued_after(reply(2, "b", "Due")) == ["a", "b"]
+    forget_last_batch(home)
+    assert queued_after() == ["a", "b"]
+    assert job.held().isEmpty()
+    assert any((home / "checkpoint" / "state").rglob("*.changelog"))

@@ -167,7 +167,13 @@ def test_tone_review_tells_the_kinds_of_weak_reflection_apart(spark):
     }
     replies = [reply(number, "s0", text) for number, text in enumerate(cases)]
     replies += [reply(8, "s1", sound), reply(9, "unknown", sound)]
-    written = submissions(spark, {"blockers_notes": note}, {})
-    reviewed = review_tone(frame(spark, "model_replies", replies), written)
+    replies += [reply(10, "s2", "I costi pesano. Vale la pena capirli."), reply(11, "s2", sound)]
+    written = submissions(spark, {"blockers_notes": note}, {}, {"challenges": "Spend less"})
+    reviewed = review_tone(frame(spark, "model_replies", replies), written, FORM)
     flags = "verdict", "is_professional", "is_accessible", "is_grounded", "restates_answers"
-    assert in_order(reviewed, *flags) == [*cases.values(), *[("ok", True, True, None, False)] * 2]
+    assert in_order(reviewed, *flags) == [
+        *cases.values(),
+        *[("unjudged", True, True, None, False)] * 2,
+        ("ok", True, True, True, False),
+        ("revise", True, True, False, False),
+    ]
