@@ -5,38 +5,27 @@ its characters per tag, lowered by the share of them that are links. The node wh
 densities have the largest sum is the core of the article. The lowest density on the path from there
 to the body is the threshold for what else belongs to it.
 
-Density cannot tell a long notice or comment from an article. So whatever the markup itself declares
-to be page furniture is taken out first.
+Density cannot tell a long notice or comment from an article, so ``html_furniture`` takes those out
+first, and sums count for more where the page says that its article is.
 """
 
 import math
-import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.columns import text_or_empty
-from feedloom.llm.html_tree import HEADINGS, PROSE, TEXT, Node, parse_page
-
-# The elements, ARIA roles, and words in class names or ids that declare page furniture.
-FURNITURE_TAGS = frozenset("nav menu aside header footer form dialog".split())
-FURNITURE_ROLES = frozenset(
-    "navigation menu menubar banner contentinfo complementary search dialog alertdialog "
-    "alert".split()
+from feedloom.llm.html_furniture import (
+    is_article,
+    is_main,
+    is_named_article,
+    is_thread,
+    without_furniture,
 )
-FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header "
-    "masthead footer sidebar aside widget related recommended share sharing social tags ad ads "
-    "advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies "
-    "consent gdpr notice popup modal newsletter subscribe signup login".split()
-)
-COMMENT_WORDS = frozenset("comment comments reply replies respond responses discussion".split())
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
-# Class names such as "has-sidebar" describe a wrapper and not what it is.
-WRAPPER_NAME = re.compile(r"\S*\b(?:has|with|no|without|tag|category)[-_]\S+")
+from feedloom.llm.html_tree import HEADINGS, PROSE, TEXT, Node, parse_page
 
 # Parts of a text, which are never the whole article.
 FRAGMENTS = PROSE | {TEXT, "thead", "tbody", "tfoot", "tr", "th", "caption", "hgroup", "header"}
@@ -44,6 +33,9 @@ FRAGMENTS = PROSE | {TEXT, "thead", "tbody", "tfoot", "tr", "th", "caption", "hg
 # How much more a density sum counts inside an element that calls itself the article.
 LANDMARK_WEIGHT = 4
 
+# A density sum counts half if this many characters of text lie between it and the headline.
+HALF_WEIGHT_CHARS = 200
+
 # A further part of an article has at least this share of the core's density sum.
 MIN_PART_SHARE = 0.2
 
@@ -69,10 +61,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    nodes = parse_page(html)
+    title, nodes = parse_page(html)
     body = nodes[0]
     link_share = sum(node.link_chars for node in nodes) / max(sum(node.chars for node in nodes), 1)
-    nodes = _without_furniture(nodes)
+    nodes = without_furniture(nodes)
     for node in reversed(nodes):
         node.density = composite_density(node, link_share)
         if parent := node.parent:
@@ -83,9 +75,10 @@ def main_text(html: str) -> str:
             parent.density_sum += node.density
     if body.chars == body.link_chars:
         return ""
-    path = list(_ancestry(_core(nodes)))
+    headline = _headline(nodes, title)
+    path = list(_ancestry(_core(nodes, headline)))
     threshold = min(node.density for node in path)
-    return "\n".join(_blocks(_article_parts(path, threshold), threshold))
+    return "\n".join(_blocks(_article_parts(path, headline, threshold), set(path), threshold))
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
@@ -99,103 +92,91 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return chars / tags * math.log(plainness, base)
 
 
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """Detach what the markup declares to be furniture, and return the other nodes.
-
-    Some pages wrap everything in a form or in a block named after its sidebar. A node that holds
-    the main element, or a headline or article and most of the page's text, is such a wrapper.
-    """
-    prose = {node: node.chars - node.link_chars for node in nodes}
-    holds_main, holds_article = set(), set()
-    for node in reversed(nodes[1:]):
-        prose[node.parent] += prose[node]
-        if node in holds_main or _is_main(node):
-            holds_main.update((node, node.parent))
-        if node in holds_article or node.tag in ("h1", "article"):
-            holds_article.add(node.parent)
-
-    body = nodes[0]
-    in_article = {body: False}
-    for node in nodes[1:]:
-        if node.parent not in in_article:
-            continue
-        marks = _furniture_marks(node) - ({"header"} if in_article[node.parent] else set())
-        may_wrap = marks.isdisjoint(COMMENT_WORDS) and node.tag not in FURNITURE_TAGS - {"form"}
-        wraps = may_wrap and node in holds_article and 2 * prose[node] > prose[body]
-        if not marks or wraps or node in holds_main:
-            in_article[node] = in_article[node.parent] or _is_article(node) or _is_main(node)
-    for node in in_article:
-        node.children = [child for child in node.children if child in in_article]
-    return list(in_article)
-
-
-def _furniture_marks(node: Node) -> set[str]:
-    marks = {node.tag} & FURNITURE_TAGS
-    if attributes := node.attributes:
-        # The ids of headings are made from their wording, and say nothing about their part.
-        anchor = "" if node.tag in HEADINGS else attributes.get("id") or ""
-        names = WRAPPER_NAME.sub("", f"{attributes.get('class') or ''} {anchor}")
-        words = {word.lower() for word in NAME_WORD.findall(names)}
-        marks |= words & FURNITURE_WORDS | words & COMMENT_WORDS
-        marks |= {attributes.get("role")} & FURNITURE_ROLES
-    return marks
-
-
-def _is_main(node: Node) -> bool:
-    return node.tag == "main" or node.attributes.get("role") == "main"
-
-
-def _is_article(node: Node) -> bool:
-    return node.tag == "article" or node.attributes.get("role") == "article"
-
-
-def _core(nodes: list[Node]) -> Node:
+def _core(nodes: list[Node], headline: Node | None) -> Node:
     """The container around the largest density sum."""
     weights = {None: 1}
     for node in nodes:
-        is_headed = any(child.tag == "h1" for child in node.children) and node.parent is not None
-        is_landmark = is_headed or _is_article(node) or _is_main(node)
-        weight = weights[node.parent] * (LANDMARK_WEIGHT if is_landmark else 1)
+        weight = weights[node.parent]
+        if is_thread(node):
+            weight /= LANDMARK_WEIGHT
+        elif node.parent and node.tag not in FRAGMENTS:
+            is_landmark = _is_headed(node) or is_article(node) or is_main(node)
+            weight *= LANDMARK_WEIGHT if is_landmark or is_named_article(node) else 1
         weights[node] = min(weight, LANDMARK_WEIGHT**2)
+    for node, distance in _distances(nodes, headline) if headline else ():
+        weights[node] /= 1 + distance / HALF_WEIGHT_CHARS
     prose = (node for node in nodes if node.chars > node.link_chars)
     densest = max(prose, key=lambda node: node.density_sum * weights[node])
     return next(node for node in _ancestry(densest) if node.tag not in FRAGMENTS)
 
 
-def _article_parts(path: list[Node], threshold: float) -> list[Node]:
+def _headline(nodes: list[Node], title: str) -> Node | None:
+    """The text of the first heading that the page's title begins with."""
+    headings = (node for node in nodes if node.tag == TEXT and node.parent.tag in HEADINGS)
+    long_enough = (node for node in headings if 3 * len(node.text) >= len(title))
+    return next((node for node in long_enough if title.startswith(node.text)), None)
+
+
+def _distances(nodes: list[Node], headline: Node) -> Iterator[tuple[Node, int]]:
+    """The text between the headline and each node. What ends above it is taken to be far off."""
+    lengths = (node.chars - node.link_chars if node.tag == TEXT else 0 for node in nodes)
+    starts = dict(zip(nodes, accumulate(lengths, initial=0)))
+    headline_end = starts[headline] + headline.chars - headline.link_chars
+    for node, start in starts.items():
+        is_above = start + node.chars - node.link_chars <= headline_end
+        yield node, 4 * HALF_WEIGHT_CHARS if is_above else max(start - headline_end, 0)
+
+
+def _article_parts(path: list[Node], headline: Node | None, threshold: float) -> list[Node]:
     """The core, widened along its path by the neighbours that continue it, in page order."""
-    if article := next(filter(_is_article, path), None):
+    if article := next(filter(is_article, path), None):
         return [article]
-    core, parts = path[0], path[:1]
+    core, holds_headline, has_headline = path[0], set(_ancestry(headline)), False
+    parts = _between_outer_prose(core.children) if core.tag == "body" else [core]
     for node, parent in zip(path, path[1:]):
-        if any(child.tag == "h1" for child in node.children) or _is_main(node):
+        if is_main(node):
             break
-        place = parent.children.index(node)
-        is_inner = parent.tag != "body"
+        has_headline = has_headline or node in holds_headline or _is_headed(node)
+        is_inner = parent.tag != "body" and not has_headline
 
         def continues(other: Node) -> bool:
-            if other.tag in PROSE - {"table"}:
-                return is_inner
-            kind = other.tag, other.attributes.get("class")
-            if kind != (node.tag, node.attributes.get("class")) or other.density < threshold:
+            if other in holds_headline or other.tag in PROSE - {"table"}:
+                return is_inner or other in holds_headline
+            if other.kind != node.kind or other.density < threshold:
                 return False
-            is_named = bool(kind[1]) or other.tag == "section"
-            return is_named or is_inner and other.density_sum >= MIN_PART_SHARE * core.density_sum
+            is_named = bool(other.attributes.get("class")) or other.tag == "section"
+            is_large = other.density_sum >= MIN_PART_SHARE * core.density_sum
+            return is_named + is_inner + is_large >= 2
 
-        before, after = parent.children[:place], parent.children[place + 1 :]
+        place = parent.children.index(node)
+        before = [] if has_headline else parent.children[:place]
+        after = parent.children[place + 1 :]
         parts = [*filter(continues, before), *parts, *filter(continues, after)]
     return parts
 
 
-def _blocks(parts: list[Node], threshold: float) -> Iterator[str]:
-    """The texts of the parts, but for boxes of links whose density is below the threshold."""
+def _between_outer_prose(children: list[Node]) -> list[Node]:
+    """Where paragraphs stand right in the body, the boxes above and below them are not theirs."""
+    prose = [n for n, child in enumerate(children) if child.tag in FRAGMENTS and child.density]
+    inside = children[prose[0] : prose[-1] + 1] if prose else []
+    has_text = any(child.tag not in HEADINGS for child in inside)
+    return inside if has_text else children
+
+
+def _is_headed(node: Node) -> bool:
+    return any(child.tag == "h1" for child in node.children)
+
+
+def _blocks(parts: list[Node], path: set[Node], threshold: float) -> Iterator[str]:
+    """The texts of the parts, less threads and boxes of links that are below the threshold."""
     pending = parts[::-1]
     while pending:
         node = pending.pop()
         is_box = node.tag not in HEADINGS and node.tag not in ("p", "li", "tr", "td", "th")
+        is_links = is_box and node.density < threshold and 2 * node.link_chars > node.chars
         if node.tag == TEXT:
             yield node.text
-        elif not (is_box and node.density < threshold and 2 * node.link_chars > node.chars):
+        elif node in path or not (is_links or is_thread(node)):
             pending += reversed(node.children)
 
 

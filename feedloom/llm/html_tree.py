@@ -48,6 +48,7 @@ class Node:
     attributes: dict[str, str | None] = field(default_factory=dict)
     children: list["Node"] = field(default_factory=list)
     text: str = ""
+    has_button: bool = False
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -55,18 +56,23 @@ class Node:
     density: float = 0.0
     density_sum: float = 0.0
 
+    @property
+    def kind(self) -> tuple[str, str | None]:
+        return self.tag, self.attributes.get("class")
 
-def parse_page(html: str) -> list[Node]:
-    """All nodes of a page in page order, the first being its body. Broken markup is mended."""
+
+def parse_page(html: str) -> tuple[str, list[Node]]:
+    """A page's title, and its nodes in page order from the body on. Broken markup is mended."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
-    return builder.nodes
+    return " ".join(builder.title.split()), builder.nodes
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        self.title = ""
         self.nodes = [Node("body")]
         self.block = self.nodes[0]
         self.stack: list[tuple[str, bool]] = []
@@ -95,6 +101,7 @@ class _TreeBuilder(HTMLParser):
         self.stack.append((tag, hides))
         self.open[tag] += 1
         self.hiding += hides
+        self.block.has_button |= tag == "button"
         self.links += tag == "a" and not self.hiding
 
     def handle_endtag(self, tag):
@@ -111,6 +118,8 @@ class _TreeBuilder(HTMLParser):
             self._end_text()
 
     def handle_data(self, data):
+        if self.open["title"]:
+            self.title = self.title or data
         if not self.hiding:
             self.pieces.append(data)
             if self.open["a"]:
