@@ -42,14 +42,19 @@ MATCHES_TYPE = "item_no int, score double, coverage double, span_start long, spa
 
 
 def find_test_items(
-    documents: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_score: float = 0.5
+    documents: DataFrame,
+    benchmark: DataFrame,
+    seed_words: int = 3,
+    min_score: float = 0.5,
+    excerpt_words: int = 13,
 ) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) found in it.
 
     ``score`` is the best alignment's score as a share of an exact copy's. At 0.5, half of the item
     is there unchanged, or all of it with a third of the words replaced. ``coverage`` is the share
     of the item's words that matched, and ``span_start`` and ``span_end`` place the passage in code
-    points, half-open. Case and punctuation are ignored.
+    points, half-open. Case and punctuation are ignored. A lower score is enough for an excerpt
+    that aligns as well as ``excerpt_words`` unchanged words, unless many documents have it.
 
     Null texts, and items shorter than a seed, match nothing; texts of any length are read whole.
     Items with the same text are one, with the smallest id. Rows without a ``doc_id`` are left out,
@@ -60,11 +65,11 @@ def find_test_items(
     items = items.withColumn("item", F.xxhash64("text"))
     grams = materialize(_item_grams(items, seed_words))
     hits = materialize(_gram_hits(texts, grams, seed_words))
-    suspect = F.struct("item", "item_id", "text", "seeds", "min_seeds")
+    suspect = F.struct("item", "item_id", "text", "seeds", "min_seeds", "n_rare")
     candidates = (
         hits.join(broadcast_if_small(_rare_seeds(grams, hits, texts.count())), "gram")
         .groupBy("doc_id", "item", "min_seeds")
-        .agg(F.collect_set("gram").alias("seeds"))
+        .agg(F.collect_set("gram").alias("seeds"), F.count_if("is_rare").alias("n_rare"))
         .where(F.size("seeds") >= F.col("min_seeds"))
         .join(items, "item")
         .groupBy("doc_id")
@@ -78,7 +83,11 @@ def find_test_items(
         for number, item in enumerate(suspects):
             pattern = words.of_text(number + 1)
             best = _best_alignment(pattern, document, document_grams, item, seed_words)
-            if best and (score := best.score / (MATCH * len(pattern))) >= min_score:
+            needed_words = min_score * len(pattern)
+            if 2 * item["n_rare"] >= excerpt_words:
+                needed_words = min(needed_words, excerpt_words)
+            if best and best.score >= MATCH * needed_words:
+                score = best.score / (MATCH * len(pattern))
                 span = words.character_span(0, best.in_text[0], best.in_text[-1] + 1)
                 yield number, score, len(best.in_pattern) / len(pattern), *span
 
@@ -171,7 +180,7 @@ def _rare_seeds(grams: DataFrame, hits: DataFrame, n_documents: int) -> DataFram
         .where("is_seed")
         .withColumn("is_seed", ~is_common | is_widely_copied)
         .where("is_seed")
-        .select("gram", "item", min_seeds.alias("min_seeds"))
+        .select("gram", "item", min_seeds.alias("min_seeds"), (~is_common).alias("is_rare"))
     )
 
 

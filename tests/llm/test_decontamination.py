@@ -42,8 +42,9 @@ def test_exact_reformatted_and_edited_copies_are_found_and_quotations_are_not(sp
         " ".join([*words[:10], prose(2, 6), *words[10:25], *words[29:]]),
         " ".join(words[:20]),
         f"{prose(3, 100_000)} {item}",
+        " ".join(words[5:18]),
     ]
-    clean = [" ".join(words[:19]), " ".join(reversed(words)), "too short"]
+    clean = [" ".join(words[:12]), " ".join(reversed(words)), "too short"]
     texts = dict(enumerate([buried(text, n) for n, text in enumerate(leaks + clean)] + ODD_TEXTS))
     benchmark = benchmark_of(spark, [(8, item), (7, item), (1, None), (2, ""), (3, "too short")])
     documents = with_clashing_columns(documents_of(spark, texts))
@@ -55,9 +56,10 @@ def test_exact_reformatted_and_edited_copies_are_found_and_quotations_are_not(sp
 
 
 def test_a_widely_copied_item_is_found_and_a_common_phrase_is_no_evidence(spark):
-    phrase, popular = prose(4, 8), prose(5, 30)
+    phrase, popular, notice = prose(4, 8), prose(5, 30), prose(6, 18)
     items = [(n, f"{phrase} {prose(10 + n, 30)}") for n in range(20)] + [(None, popular)]
-    passages = [edited(popular, 1, 3)] * 60 + [phrase] * 60 + [items[4][1]]
+    items.append((50, f"{notice} {prose(7, 22)}"))
+    passages = [edited(popular, 1, 3)] * 60 + [f"{phrase} {notice}"] * 60 + [items[4][1]]
     texts = {key: buried(passage, key) for key, passage in enumerate(passages)}
     found = rows_of(find_test_items(documents_of(spark, texts), benchmark_of(spark, items)))
     expected = [(key, None) for key in range(60)] + [(120, 4)]
