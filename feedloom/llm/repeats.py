@@ -115,9 +115,7 @@ class RepeatSearch:
         def with_parcels(parcels: DataFrame):
             return blocks.groupBy("block").cogroup(parcels.groupBy("target"))
 
-        answers = census.take(
-            blocks, lambda block: self._runs(_documents(block).texts, self.minimiser)[0]
-        )
+        answers = census.take(blocks, self._rival_keys)
         pieces = with_parcels(answers).applyInArrow(send, PIECES.schema)
         verdicts = pieces.groupBy("target").applyInArrow(judge, SPANS.schema)
         return with_parcels(verdicts).applyInArrow(remove, schema)
@@ -140,6 +138,15 @@ class RepeatSearch:
             found.append((mix(lowest[firsts]), origin + starts, origin + ends))
         return [np.concatenate(column) for column in zip(*found)]
 
+    def _rival_keys(self, block: pa.Table) -> np.ndarray:
+        """The key of each piece; once per document if its pieces cannot repeat each other."""
+        texts = _documents(block).texts
+        keys, starts, _ = self._runs(texts, self.minimiser)
+        if self.within_documents:
+            return keys
+        order = np.argsort(keys, kind="stable")
+        return keys[order][changes(keys[order]) | changes(rows_at(texts.offsets, starts)[order])]
+
     def _send(self, block: pa.Table, answers: pa.Table, census: Census) -> pa.Table:
         """Address the pieces of a block that may hold repeats to their buckets."""
         origin, whole = block["block"][0].as_py(), _documents(block)
