@@ -21,7 +21,7 @@ from feedloom.llm.arrays import GOLDEN, mix, offsets_of
 from feedloom.llm.columns import doc_id, text_or_empty
 from feedloom.llm.texts import Texts, text_slices
 from feedloom.operators.tasks import spread
-from feedloom.session import local_frame
+from feedloom.session import local_frame, materialize
 
 UNDETERMINED = "und"
 
@@ -31,6 +31,9 @@ GRAM_SIZES = (1, 3, 5)
 SLOT_BITS = 21
 HASH_FUNCTIONS = 2
 
+# The filters are filled in stretches of this many slots, each by one task.
+STRETCH_SLOTS = 1 << 15
+
 # Each language adds 256 KiB to the model, which every executor holds. More than this are refused.
 MAX_LANGUAGES = 512
 
@@ -70,13 +73,10 @@ def train_language_model(labelled: DataFrame, sample_bytes: int = 4_000_000) ->
     cutoffs = local_frame(spark, numbered, "lang string, language int, cutoff double")
     sample = rows.join(F.broadcast(cutoffs), "lang").where(draw <= F.col("cutoff"))
 
-    masks = np.zeros(((len(known) + 7) // 8, 1 << SLOT_BITS), np.uint8)
-    rates = np.zeros(len(known))
-    for language, packed in _filters(spread(sample.select("language", "text"), "text")).collect():
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
-        masks[language // 8] |= bits << (language % 8)
-        rates[language] = bits.mean() ** HASH_FUNCTIONS
-    return LanguageModel([row.lang for row in known], masks, rates)
+    grams = _own_grams(spread(sample.select("language", "text"), "text"))
+    masks = _filters(grams, n_planes=(len(known) + 7) // 8)
+    filled = [(masks[language // 8] >> (language % 8) & 1).mean() for language in range(len(known))]
+    return LanguageModel([row.lang for row in known], masks, np.array(filled) ** HASH_FUNCTIONS)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -117,8 +117,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.select(doc_id(), text_or_empty()).mapInArrow(predict, schema)
 
 
-def _filters(sample: DataFrame) -> DataFrame:
-    """Each ``language`` with its Bloom filter as packed bits."""
+def _own_grams(sample: DataFrame) -> DataFrame:
+    """Each ``gram`` with each ``language`` that it belongs to."""
     alphabet = sample.sparkSession.sparkContext.broadcast(_alphabet())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,25 +131,45 @@ def _filters(sample: DataFrame) -> DataFrame:
                     columns = [np.full(len(grams), language), grams.view(np.int64), counts]
                     yield pa.record_batch(columns, ["language", "gram", "n"])
 
-    def fill(grams: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << SLOT_BITS, bool)
-        bits[np.concatenate(_slots(grams["gram"].to_numpy().view(np.uint64)))] = True
-        return pa.table({"language": grams["language"][:1], "bits": [np.packbits(bits).tobytes()]})
-
-    rate = F.col("n") / F.sum("n").over(Window.partitionBy("language"))
-    return (
+    counts = materialize(
         sample.distinct()
         .sortWithinPartitions("language")
         .mapInArrow(count, "language int, gram long, n long")
         .groupBy("language", "gram")
         .agg(F.sum("n").alias("n"))
-        .withColumn("rate", rate)
-        .withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
-        .where(F.col("rate") >= MIN_RELATIVE_RATE * F.col("highest"))
-        .select("language", "gram")
-        .groupBy("language")
-        .applyInArrow(fill, "language int, bits binary")
     )
+    totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
+    rate = F.col("n") / F.col("total")
+    return (
+        counts.join(F.broadcast(totals), "language")
+        .withColumn("highest", F.max(rate).over(Window.partitionBy("gram")))
+        .where(rate >= MIN_RELATIVE_RATE * F.col("highest"))
+    )
+
+
+def _filters(grams: DataFrame, n_planes: int) -> np.ndarray:
+    """The masks of all slots, with a language's bit set in the slots of each of its n-grams."""
+
+    def fill(bits: pa.Table) -> pa.Table:
+        language, slot = bits["language"].to_numpy(), bits["slot"].to_numpy()
+        stretch = np.zeros((n_planes, STRETCH_SLOTS), np.uint8)
+        bit = (1 << (language % 8)).astype(np.uint8)
+        np.bitwise_or.at(stretch, (language // 8, slot % STRETCH_SLOTS), bit)
+        return pa.table({"first": bits["first"][:1], "masks": [stretch.tobytes()]})
+
+    shifted = (F.shiftright("gram", SLOT_BITS * number) for number in range(HASH_FUNCTIONS))
+    slots = F.array(*(F.pmod(bits, F.lit(1 << SLOT_BITS)) for bits in shifted))
+    stretches = (
+        grams.select("language", F.explode(slots).alias("slot"))
+        .withColumn("first", F.col("slot") - F.col("slot") % STRETCH_SLOTS)
+        .groupBy("first")
+        .applyInArrow(fill, "first long, masks binary")
+    )
+    masks = np.zeros((n_planes, 1 << SLOT_BITS), np.uint8)
+    for first, packed in stretches.collect():
+        stretch = np.frombuffer(packed, np.uint8).reshape(n_planes, STRETCH_SLOTS)
+        masks[:, first : first + STRETCH_SLOTS] = stretch
+    return masks
 
 
 class _Letters:
