@@ -18,6 +18,8 @@ _INEXACT = (
 )
 _STRING = r'"(?:[^"\\]++|\\.?+)*+"?+'
 _NUMBER_OR_REST = rf'{_INEXACT}|(?:{_STRING}|[^-0-9"]++|(?!{_INEXACT})[-+.0-9eE]++)++'
+_SHORT_DECIMAL = rf"[0-9.]{{1,{DECIMAL_DIGITS - 1}}}+(?![0-9.eE])"
+_ALL_EXACT = rf'\A(?:{_STRING}|[^"0-9]++|{_SHORT_DECIMAL})*+\z'
 _NUMBER_PARTS = r"(-?)([0-9]*)\.?([0-9]*)[eE]?(.*)"
 
 
@@ -82,8 +84,8 @@ def spell_out_numbers(json: Column) -> Column:
         return F.when(token.rlike(rf"\A{_INEXACT}"), exact.otherwise(long_number)).otherwise(token)
 
     tokens = F.regexp_extract_all(json, F.lit(_NUMBER_OR_REST), 0)
-    may_be_inexact = json.rlike(rf"[0-9](?:[eE][-+0-9]|[0-9.]{{{DECIMAL_DIGITS - 1}}})")
-    return F.when(may_be_inexact, F.array_join(F.transform(tokens, respell), "")).otherwise(json)
+    respelled = F.array_join(F.transform(tokens, respell), "")
+    return F.when(json.rlike(_ALL_EXACT), json).otherwise(respelled)
 
 
 def _long_number(value: Column) -> Column:

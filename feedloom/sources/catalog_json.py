@@ -1,16 +1,17 @@
 """From landed responses of the catalog service to product records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
-from feedloom.functions.variants import json_text, member
+from feedloom.functions.variants import json_text
 from feedloom.operators.groups import first_per_key
 from feedloom.sources.json_documents import with_json_list
 from feedloom.sources.layouts import CATALOG_FIELDS
 
 WELL_SHAPED = "ok"
 
+_FIELDS = f"struct<{', '.join(f'{name} variant' for name in CATALOG_FIELDS)}>"
+
 
 def check_payload_shape(responses: DataFrame) -> DataFrame:
     """Add each response's ``verdict`` and, if that is ``ok``, its list of ``products``.
@@ -37,7 +38,7 @@ def catalog_pages(responses: DataFrame, fields_only: bool = False) -> DataFrame:
     ``products`` is null for a page that never came through. With ``fields_only`` its records are
     cut down to what ``read_json_catalog`` needs before they are shuffled.
     """
-    products = F.transform("products", _fields) if fields_only else F.col("products")
+    products = F.col("products").try_cast(f"array<{_FIELDS}>") if fields_only else F.col("products")
     attempts = check_payload_shape(responses).select(
         "delivery_id",
         "page_no",
@@ -59,11 +60,6 @@ def catalog_records(pages: DataFrame) -> DataFrame:
 
 def read_json_catalog(pages: DataFrame) -> DataFrame:
     """The catalog fields of every record as uncleaned text."""
-    records = catalog_records(pages)
-    if isinstance(records.schema["record"].dataType, VariantType):
-        records = records.withColumn("record", _fields(F.col("record")))
-    return records.select("response_id", "record_no", "delivery_id", "page_no", "record.*")
-
-
-def _fields(record: Column) -> Column:
-    return F.struct(*(json_text(member(record, name)).alias(name) for name in CATALOG_FIELDS))
+    records = catalog_records(pages).withColumn("record", F.col("record").try_cast(_FIELDS))
+    fields = (json_text(F.col("record")[name]).alias(name) for name in CATALOG_FIELDS)
+    return records.select("response_id", "record_no", "delivery_id", "page_no", *fields)
