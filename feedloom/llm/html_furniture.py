@@ -1,6 +1,7 @@
 """Page furniture that text density cannot tell from an article, such as a long notice."""
 
 import re
+from collections import defaultdict
 
 from feedloom.llm.html_tree import HEADINGS, PROSE, TEXT, Node
 
@@ -18,7 +19,8 @@ FURNITURE_WORDS = frozenset(
 )
 COMMENT_WORDS = frozenset("comment comments reply replies respond responses discussion".split())
 
-# A class name that consists only of these words declares the article.
+# The elements and roles, and the words of whole class names, that declare the article.
+LANDMARKS = frozenset("main article h1".split())
 ARTICLE_WORDS = frozenset("article post entry story main content body text".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
@@ -46,26 +48,31 @@ def without_furniture(nodes: list[Node]) -> list[Node]:
     the main element, or a headline or article and most of the page's text, is such a wrapper.
     """
     prose = {node: node.chars - node.link_chars for node in nodes}
-    holds_main, holds_article = set(), set()
+    landmarks: dict[Node, set[str]] = defaultdict(set)
     for node in reversed(nodes[1:]):
         prose[node.parent] += prose[node]
-        if node in holds_main or is_main(node):
-            holds_main.update((node, node.parent))
-        if node in holds_article or node.tag == "h1" or is_article(node) or is_named_article(node):
-            holds_article.update((node, node.parent))
-
-    body = nodes[0]
-    in_article = {body: False}
+        if found := LANDMARKS & {node.tag, node.attributes.get("role"), *landmarks.get(node, ())}:
+            landmarks[node] |= found
+            landmarks[node.parent] |= found
+
+    def is_wrapper(node: Node, marks: set[str]) -> bool:
+        if "main" in landmarks[node]:
+            return True
+        if 2 * prose[node] <= prose[nodes[0]]:
+            return False
+        if marks & COMMENT_WORDS or node.tag in FURNITURE_TAGS - {"form"}:
+            return landmarks[node] == {"h1", "article"}
+        return bool(landmarks[node]) or is_named_article(node)
+
+    in_article = {nodes[0]: False}
     for node in nodes[1:]:
         if node.parent not in in_article:
             continue
         marks = _declared_marks(node) - ({"header"} if in_article[node.parent] else set())
-        if node.tag in ("div", "section") and node not in holds_article:
+        if node.tag in ("div", "section") and "h1" not in landmarks[node]:
             marks |= _apparent_marks(node, prose[node])
-        may_wrap = marks.isdisjoint(COMMENT_WORDS) and node.tag not in FURNITURE_TAGS - {"form"}
-        wraps = may_wrap and node in holds_article and 2 * prose[node] > prose[body]
-        if not marks or wraps or node in holds_main:
-            in_article[node] = in_article[node.parent] or is_article(node) or is_main(node)
+        if not marks or is_wrapper(node, marks):
+            in_article[node] = in_article[node.parent] or declares_article(node)
     for node in in_article:
         node.children = [child for child in node.children if child in in_article]
     return list(in_article)
@@ -83,6 +90,10 @@ def is_named_article(node: Node) -> bool:
     return any(words and words <= ARTICLE_WORDS for words in _names(node))
 
 
+def declares_article(node: Node) -> bool:
+    return is_main(node) or is_article(node) or is_named_article(node)
+
+
 def is_thread(node: Node) -> bool:
     """Whether a node consists of like entries that each begin with a byline, as comments do."""
     entries = [child for child in node.children if child.tag not in HEADINGS]
@@ -113,7 +124,7 @@ def _apparent_marks(box: Node, n_chars: int) -> set[str]:
         first = first.children[0]
     is_own_line = first.parent is box or first.parent.tag in PROSE and first.parent.parent is box
     if is_own_line and CAPTION.fullmatch(first.text):
-        return {"caption"}
+        return {"comments"}
     is_plain = len(box.children) == 1 and box.children[0].tag in ("p", TEXT)
     return {"notice"} if box.has_button and is_plain and n_chars <= NOTICE_CHARS else set()
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.columns import text_or_empty
 from feedloom.llm.html_furniture import (
+    declares_article,
     is_article,
     is_main,
-    is_named_article,
     is_thread,
     without_furniture,
 )
@@ -100,8 +100,7 @@ def _core(nodes: list[Node], headline: Node | None) -> Node:
         if is_thread(node):
             weight /= LANDMARK_WEIGHT
         elif node.parent and node.tag not in FRAGMENTS:
-            is_landmark = _is_headed(node) or is_article(node) or is_main(node)
-            weight *= LANDMARK_WEIGHT if is_landmark or is_named_article(node) else 1
+            weight *= LANDMARK_WEIGHT if _is_headed(node) or declares_article(node) else 1
         weights[node] = min(weight, LANDMARK_WEIGHT**2)
     for node, distance in _distances(nodes, headline) if headline else ():
         weights[node] /= 1 + distance / HALF_WEIGHT_CHARS

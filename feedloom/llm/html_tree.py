@@ -94,6 +94,8 @@ class _TreeBuilder(HTMLParser):
                 self._end_text()
             return
         attributes = dict(attrs)
+        if tag == "a" and "name" in attributes and "href" not in attributes:
+            return
         hides = tag in UNSEEN or bool(attributes) and _is_hidden(attributes)
         if tag in BLOCKS:
             self._end_text()
