@@ -38,8 +38,9 @@ STRETCH_SLOTS = 1 << 15
 MAX_LANGUAGES = 512
 
 # An n-gram belongs to a language if it is at least this frequent there, relative to the language
-# in which it is most frequent. This keeps quotations and mislabelled texts out of a filter.
-MIN_RELATIVE_RATE = 0.15
+# in which it is most frequent. This keeps quotations and mislabelled texts out of a filter, and
+# tells apart close languages, which have the same n-grams at different rates.
+MIN_RELATIVE_RATE = 1 / 3
 
 SPACE = ord(" ")
 

@@ -65,3 +65,17 @@ def test_empty_tables(spark, model):
     untrained = train_language_model(documents_of(spark, []))
     assert identify_languages(documents_of(spark, {1: "a"}), untrained).first().lang_pred == "und"
     assert identify_languages(documents_of(spark, []), model).isEmpty()
+
+
+def test_close_languages_that_differ_only_in_frequencies(spark):
+    chance, vocabulary = np.random.default_rng(1), prose(1, 2000, "abcdefgh").split()
+    rates = np.exp(chance.normal(0, 0.7, (3, 2000))) / np.arange(1, 2001)
+
+    def rows(languages: list[int]):
+        texts = (chance.choice(vocabulary, 200, p=rates[n] / rates[n].sum()) for n in languages)
+        labelled = [{"doc_id": n, "lang": str(n)} for n in languages]
+        return documents_of(spark, [row | {"text": " ".join(t)} for row, t in zip(labelled, texts)])
+
+    learned = train_language_model(rows([0] * 300 + [1] * 80 + [2] * 40))
+    found = identify_languages(rows([0, 1, 2] * 20), learned)
+    assert found.where("lang_pred = string(doc_id)").count() >= 57
