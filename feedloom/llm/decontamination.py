@@ -79,10 +79,14 @@ def find_test_items(
     def matches(text: str, suspects: list[dict]) -> Iterator[tuple]:
         words = Words.plain(Texts.of(pa.array([text, *(item["text"] for item in suspects)])))
         document = words.of_text(0)
-        document_grams = combine(document, range(seed_words))
+        document_grams = combine(document, range(seed_words)).view(np.int64)
+        sought = np.concatenate([item["seeds"] for item in suspects])
+        places = np.flatnonzero(np.isin(document_grams, sought))
         for number, item in enumerate(suspects):
             pattern = words.of_text(number + 1)
-            best = _best_alignment(pattern, document, document_grams, item, seed_words)
+            seeds = places[np.isin(document_grams[places], item["seeds"])]
+            diagonals = seeds - _first_places(pattern, document_grams[seeds], seed_words)
+            best = _best_alignment(pattern, document, diagonals, item["min_seeds"])
             needed_words = min_score * len(pattern)
             if 2 * item["n_rare"] >= excerpt_words:
                 needed_words = min(needed_words, excerpt_words)
@@ -184,14 +188,17 @@ def _rare_seeds(grams: DataFrame, hits: DataFrame, n_documents: int) -> DataFram
     )
 
 
+def _first_places(pattern: np.ndarray, grams: np.ndarray, size: int) -> np.ndarray:
+    """Where each of these n-grams, which the pattern has, first stands in it."""
+    known, places = np.unique(combine(pattern, range(size)).view(np.int64), return_index=True)
+    return places[np.searchsorted(known, grams)]
+
+
 def _best_alignment(
-    pattern: np.ndarray, document: np.ndarray, document_grams: np.ndarray, item: dict, size: int
+    pattern: np.ndarray, document: np.ndarray, diagonals: np.ndarray, min_seeds: int
 ) -> Alignment | None:
-    grams, places = np.unique(combine(pattern, range(size)), return_index=True)
-    hits = np.flatnonzero(np.isin(document_grams, np.array(item["seeds"]).view(np.uint64)))
-    diagonals = hits - places[np.searchsorted(grams, document_grams[hits])]
     best = None
-    for band in seeded_bands(diagonals, item["min_seeds"], min(len(pattern), MAX_DRIFT)):
+    for band in seeded_bands(diagonals, min_seeds, min(len(pattern), MAX_DRIFT)):
         alignment = align(pattern, document, *band)
         if best is None or alignment.score > best.score:
             best = alignment
