@@ -20,7 +20,7 @@ from feedloom.llm.columns import WORD, doc_id, text_or_empty, unused_name
 from feedloom.operators.groups import broadcast_if_small, join_null_safe
 from feedloom.session import local_frame, materialize
 
-# Weights are set source by source on the driver. More sources than this are refused.
+# One row per source is collected to set the weights. More sources than this are refused.
 MAX_SOURCES = 200_000
 
 # One task apportions a source's blocks to its shards. Beyond this number, shards grow instead.

@@ -100,9 +100,9 @@ def test_missing_ids_repeated_rows_and_no_rows(spark, remove):
 
 
 def test_long_texts_that_are_one_phrase_over_and_over(spark):
-    texts = {1: "round and round " * 70_000, 2: "and round round " * 70_000, 3: "z" * 1_000_000}
+    texts = {1: "again and again " * 70_000, 2: "and again again " * 70_000, 3: "z" * 1_000_000}
     documents = documents_of(spark, texts)
     cut_bytes = by_key(remove_repeated_bytes(documents, block_bytes=200_000), "doc_id")
     cut_words = by_key(remove_repeated_words(documents, block_bytes=200_000), "doc_id")
     assert [cut_bytes[key]["n_removed"] for key in texts] == [0, len(texts[2]), 0]
-    assert [cut_words[key]["text"] for key in texts] == ["round and round ", "", texts[3]]
+    assert [cut_words[key]["text"] for key in texts] == ["again and again ", "", texts[3]]
