@@ -152,10 +152,10 @@ def _failures(rules: QualityRules) -> dict[str, Column]:
 
 
 def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(
-        firsts, lambda _, first: F.concat_ws(" ", F.slice(words, first + 1, REPEAT_WINDOW))
-    )
+    """Every run of words as one string. The pattern steps over a word and looks ahead for it."""
+    word = "[^ ]++"
+    pattern = rf"\G(?=({' '.join([word] * REPEAT_WINDOW)})){word} "
+    return F.regexp_extract_all(F.array_join(words, " "), F.lit(pattern), 1)
 
 
 def _words_in_repeats(windows: Column) -> Column:
