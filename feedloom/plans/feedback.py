@@ -23,7 +23,7 @@ from feedloom.operators.survey.reflections import (
     generate_reflections,
     recorded_reflections,
 )
-from feedloom.session import materialize, work_folder
+from feedloom.session import materialize, stored_in_parts
 from feedloom.sinks.tables import KeyedTable, StoredTable
 from feedloom.sources.form import FeedbackSettings
 from feedloom.sources.survey_export import read_export_csv, read_survey_export
@@ -77,13 +77,11 @@ class ModelCalls:
             done = self.results.read(only=prompts).where(F.col("reflection").isNotNull())
             pending, least_waves = materialize(prompts.join(done, "submission_id", "left_anti")), 0
         n_waves = max(math.ceil(pending.count() / self.calls_per_wave), least_waves)
-        pending = pending.withColumn("wave", F.pmod(F.xxhash64("submission_id"), F.lit(n_waves)))
+        waves = [pending] * n_waves
         if n_waves > 1:
-            folder = work_folder(prompts.sparkSession, "waves")
-            pending.repartition("wave").write.partitionBy("wave").parquet(folder)
-            pending = prompts.sparkSession.read.parquet(folder)
-        for wave in range(n_waves):
-            due = pending.where(F.col("wave") == wave)
+            wave = F.pmod(F.xxhash64("submission_id"), F.lit(n_waves))
+            waves = stored_in_parts(pending, wave, n_waves)
+        for due in waves:
             self.results.upsert(
                 generate_reflections(due, self.model_factory, self.settings, self.calls_per_task)
             )

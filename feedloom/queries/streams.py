@@ -23,7 +23,8 @@ from feedloom.streaming.survey import (
 )
 
 # For streams that take their rows in any order. The others take a backlog in one batch, because the
-# times of its files say nothing about the order of the rows in them.
+# times of its files say nothing about the order of the rows in them. The webhook streams then work
+# it off in slices of time.
 FILES_PER_BATCH = 1_000
 
 

@@ -8,7 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -76,6 +76,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_in_parts(rows: DataFrame, part: Column, n_parts: int) -> list[DataFrame]:
+    """Compute ``rows`` once, and give those of each ``part``, from 0, without reading the rest."""
+    folder, numbered = work_folder(rows.sparkSession, "parts"), rows.withColumn("part_no", part)
+    numbered.hint("rebalance", "part_no").write.partitionBy("part_no").parquet(folder)
+    stored = rows.sparkSession.read.schema(numbered.schema).parquet(folder)
+    return [stored.where(stored.part_no == number).drop("part_no") for number in range(n_parts)]
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so none leaves the cluster idle at its end."""
     in_session = inheritable_thread_target(spark)

@@ -4,6 +4,7 @@ A submission counts however late it comes and a repeat never does, so there is n
 state keeps a few bytes for every submission id, in RocksDB.
 """
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from feedloom.operators.groups import join_null_safe, union_all
 from feedloom.operators.survey.reflections import usable_replies
 from feedloom.operators.survey.scoring import is_in_range
 from feedloom.plans.feedback import FeedbackJob
+from feedloom.session import stored_in_parts
 from feedloom.sinks.tables import KeyedTable, StoredTable
 from feedloom.sources.form import SCORE_MAXIMA, Form, flat_fields
 from feedloom.sources.webhooks import (
@@ -25,6 +27,10 @@ from feedloom.sources.webhooks import (
 )
 from feedloom.streaming.runner import cached, start_stream, upsert_into
 
+# A backlog is committed in slices of time with about this many calls. Past the limit they grow.
+CALLS_PER_SLICE = 1_000_000
+MAX_SLICES = 1_000
+
 
 class WebhookStream(ABC):
     """Passes each submission on exactly once, and sets ``unreadable`` payloads aside.
@@ -40,8 +46,8 @@ class WebhookStream(ABC):
         self.unreadable = StoredTable(spark, f"{home}/unreadable")
 
     @abstractmethod
-    def take(self, submissions: DataFrame, batch_id: int) -> None:
-        """Store what follows from a batch of new submissions, committing by ``batch_id``."""
+    def take(self, submissions: DataFrame, number: int) -> None:
+        """Store what follows from a batch of new submissions, committing it under ``number``."""
 
     def has_other_work(self) -> bool:
         """Whether a batch without calls is worth storing."""
@@ -70,11 +76,19 @@ class WebhookStream(ABC):
             .where("is_new")
             .select("submission_id", "first.*")
         )
+        calls, second = calls_and_totals.where(is_call), F.unix_seconds("received_at")
         with cached(calls_and_totals):
-            if batch_id and calls_and_totals.where(is_call).isEmpty() and not self.has_other_work():
+            n_calls, start, end = calls.agg(F.count("*"), F.min(second), F.max(second) + 1).first()
+            if batch_id and not n_calls and not self.has_other_work():
                 return
-            self.unreadable.append(unreadable_payloads(calls_and_totals.where(is_call)), batch_id)
-            self.take(extract_survey_fields(first_receipts, self.form), batch_id)
+            self.unreadable.append(unreadable_payloads(calls), batch_id)
+            n_slices = min(math.ceil(n_calls / CALLS_PER_SLICE), MAX_SLICES)
+            slices = [first_receipts]
+            if n_slices > 1:
+                place = F.floor((second - start) * n_slices / (end - start))
+                slices = stored_in_parts(first_receipts, place, n_slices)
+            for number, receipts in enumerate(slices, start=batch_id * MAX_SLICES):
+                self.take(extract_survey_fields(receipts, self.form), number)
 
 
 class ResponseStream(WebhookStream):
@@ -84,9 +98,9 @@ class ResponseStream(WebhookStream):
         super().__init__(spark, home, form)
         self.responses = StoredTable(spark, f"{home}/responses")
 
-    def take(self, submissions: DataFrame, batch_id: int) -> None:
+    def take(self, submissions: DataFrame, number: int) -> None:
         """Append the batch."""
-        self.responses.append(flat_fields(submissions, "receipt_id", "received_at"), batch_id)
+        self.responses.append(flat_fields(submissions, "receipt_id", "received_at"), number)
 
 
 class FeedbackStream(WebhookStream):
@@ -100,9 +114,9 @@ class FeedbackStream(WebhookStream):
         super().__init__(job.spark, job.home, job.settings.form)
         self.job = job
 
-    def take(self, submissions: DataFrame, batch_id: int) -> None:
+    def take(self, submissions: DataFrame, number: int) -> None:
         """Score, prompt and queue the batch."""
-        self.job.answer(submissions, batch_id, self.job.waiting())
+        self.job.answer(submissions, number, self.job.waiting())
 
     def has_other_work(self) -> bool:
         """Whether the last batch was interrupted, or a waiting submission has its reflection."""
@@ -129,7 +143,7 @@ class DailyScoreStream(WebhookStream):
         self.late_after_seconds = late_after_seconds
         self._totals = KeyedTable(spark, f"{home}/totals", self.KEYS)
 
-    def take(self, submissions: DataFrame, batch_id: int) -> None:
+    def take(self, submissions: DataFrame, number: int) -> None:
         """Add the batch to the stored sums of the days and sectors that it touches."""
         delay = seconds_between(F.col("submitted_at"), F.col("received_at"))
         terms = {"submissions": F.lit(1), "late_submissions": delay > self.late_after_seconds}
@@ -144,7 +158,7 @@ class DailyScoreStream(WebhookStream):
             stored = self._totals.read().select(*self.KEYS, F.struct(*terms).alias("stored"))
             added = {name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in terms}
             sums = join_null_safe(sums, stored, self.KEYS, "left").withColumns(added).drop("stored")
-        self._totals.upsert(sums, batch_id)
+        self._totals.upsert(sums, number)
 
     def figures(self) -> DataFrame:
         """The present figures."""

@@ -129,3 +129,14 @@ def test_a_late_reply_gives_exactly_one_email_even_without_a_new_call(spark, tmp
     assert queued_after() == ["a", "b"]
     assert job.held().isEmpty()
     assert any((home / "checkpoint" / "state").rglob("*.changelog"))
+
+
+@pytest.mark.parametrize(
+    "query", [streams.survey_feedback_stream, streams.stream_survey_daily_scores]
+)
+def test_a_backlog_is_committed_in_slices(spark, small_tables, tmp_path, monkeypatch, query):
+    n_calls = len(table_rows(small_tables, "survey_webhooks"))
+    monkeypatch.setattr("feedloom.streaming.survey.CALLS_PER_SLICE", n_calls // 3 + 1)
+    result = query(spark, small_tables, str(tmp_path))
+    assert_same_rows(result, sql_rows(small_tables, STREAMS[query][0]))
+    assert any(tmp_path.glob("*/commit=000000000002-*"))
