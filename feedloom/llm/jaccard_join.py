@@ -28,13 +28,16 @@ from feedloom.llm.blocks import BLOCK_BYTES, ROW_BYTES, Census, block_by, count_
 from feedloom.llm.columns import doc_id, text_bytes
 from feedloom.llm.texts import Texts, Words, text_slices
 from feedloom.operators.components import connected_components
-from feedloom.operators.groups import broadcast_if_small, union_all, with_group_totals
+from feedloom.operators.groups import SALTS, broadcast_if_small, union_all
 from feedloom.session import materialize
 
-GROUP_MEMBERS = 512
+GROUP_MEMBERS = 128
+
+# A home group is opened where it lies and never travels, so it may be this many times as large.
+HOME_GROUP_FACTOR = 4
 
 # Longer documents than this, in shingles, take up the room of several members in a stored group.
-MEMBER_SHINGLES = 256
+MEMBER_SHINGLES = 512
 
 # Opening a group multiplies a matrix of members by shingles, in strips of this many columns.
 STRIP_SHINGLES = 4096
@@ -76,7 +79,7 @@ def similar_components(
     groups = materialize(join.regroup(members.where(F.col("key").isNotNull())))
     links = [
         members.select("doc_id", "linked_to"),
-        groups.select(F.explode("members.doc_id").alias("doc_id"), F.col("hub").alias("linked_to")),
+        groups.select(F.explode("members.doc_id"), "family").toDF("doc_id", "linked_to"),
         join.open_groups(groups, join.qualifying_groups(groups)),
     ]
     roots = connected_components(union_all(links).dropna()).toDF("doc_id", "root")
@@ -140,66 +143,69 @@ class _Join:
     def regroup(self, contenders: DataFrame) -> DataFrame:
         """Groups of bounded size, with their ``members`` and the ``union`` of their shingles.
 
-        Each key's *hub* is the contender with the fewest shingles of its own. Those that link to
-        the hub are grouped apart from those that do not, and their groups name it.
+        A group's members have one key, and one ``family`` or none. A family is known to be
+        connected, by way of hubs and home groups, and is named after one of its documents.
+        ``reach`` is the largest set that any member has enough shared shingles to link to.
         """
-        size, shingles = F.col("size"), F.col("shingles")
-        own_share = (1 - F.size(shingles) / size).alias("own_share")
-        totals = {
-            "hub": (F.min, F.struct(own_share, "doc_id", "size", "shingles")),
-            "seats": (F.sum, F.ceil(size / MEMBER_SHINGLES)),
-        }
-        rows = with_group_totals(contenders, ["key"], totals, spread_by=["doc_id"])
-        overlap = F.size(F.array_intersect(shingles, "hub.shingles")).cast("long")
-        hub = F.when(self.is_link(overlap, size, F.col("hub.size")), F.col("hub.doc_id"))
-        part = F.pmod(F.xxhash64("doc_id", "key"), F.ceil(F.col("seats") / self.group_members))
+        placed = materialize(self._meet_hubs(contenders))
+        spokes = placed.select("linked_to", "hub").dropna().distinct()
+        families = (
+            spokes.select("linked_to")
+            .distinct()
+            .join(connected_components(spokes).toDF("linked_to", "root"), "linked_to", "left")
+            .select("linked_to", F.coalesce("root", "linked_to").alias("family"))
+        )
+        part, whole = self.threshold.as_integer_ratio()
+        reach = F.floor(F.size("shingles").cast("long") * (part + whole) / part) - F.col("size")
         return (
-            rows.groupBy("key", hub.alias("hub"), part.alias("part"))
-            .agg(F.collect_list(F.struct("doc_id", "size", "shingles")).alias("members"))
-            .select(
-                F.xxhash64("key", F.isnull("hub"), "part").alias("group"),
-                "hub",
-                "members",
-                F.array_distinct(F.flatten("members.shingles")).alias("union"),
-                F.array_min("members.size").alias("smallest"),
-                F.array_max("members.size").alias("largest"),
+            placed.join(families, "linked_to", "left")
+            .groupBy(F.xxhash64("key", "part", "family").alias("group"), "family")
+            .agg(
+                F.collect_list(F.struct("doc_id", "size", "shingles")).alias("members"),
+                F.min("size").alias("smallest"),
+                F.max("size").alias("largest"),
+                F.max(reach).alias("reach"),
             )
+            .withColumn("union", F.array_distinct(F.flatten("members.shingles")))
         )
 
     def qualifying_groups(self, groups: DataFrame) -> DataFrame:
         """Each ``group`` whose union has enough of the shingles that an ``asking`` group probes.
 
         The smaller document of a pair asks. It can spare only so many shingles, and probes with
-        twice as many of its rarest. Probes first meet the hubs that have a shingle and then their
-        groups, so the groups of one hub are never paired.
+        twice as many of its rarest. Probes first meet the families that have a shingle and then
+        their groups, so the groups of one family are never paired.
         """
         shared = F.size("shingles")
         spare = shared - self.least_overlap(F.col("size"), F.col("size"))
         n_probes = F.least(shared, 2 * spare + 2).cast("int")
-        reach = F.ceil(shared * float(1 + 1 / self.threshold)) - F.col("size")
+        asker = F.struct("group", "family", "smallest", "reach").alias("asker")
         probes = (
-            groups.select("group", "hub", F.inline("members"))
+            groups.select(asker, F.inline("members"))
             .where(spare >= 0)
-            .groupBy(F.col("group").alias("asking"), F.col("hub").alias("asking_hub"))
+            .groupBy("asker")
             .agg(
                 F.flatten(F.collect_list(F.slice("shingles", 1, n_probes))).alias("shingle"),
                 F.min(n_probes - spare).alias("least_hits"),
-                F.max(reach).alias("reach"),
             )
             .withColumn("shingle", F.explode(F.array_distinct("shingle")))
         )
-        family = F.xxhash64("hub").alias("family")
-        matrix = groups.select(
-            F.explode("union").alias("shingle"), family, "group", "hub", "smallest"
-        ).join(broadcast_if_small(probes.select("shingle").distinct()), "shingle", "left_semi")
-        families = matrix.groupBy("shingle", "family", "hub").agg(F.min("smallest").alias("least"))
-        apart = F.coalesce(F.col("hub") != F.col("asking_hub"), F.lit(True))
+        # Unlike the family, its hash is never null and so can be joined on.
+        entries = groups.withColumns({"shingle": F.explode("union"), "kin": F.xxhash64("family")})
+        probed = broadcast_if_small(probes.select("shingle").distinct())
+        matrix = entries.join(probed, "shingle", "left_semi")
+        families = matrix.groupBy("shingle", "kin", "family").agg(
+            F.min("smallest").alias("smallest"), F.max("reach").alias("reach")
+        )
+        apart = F.coalesce(F.col("family") != F.col("asker.family"), F.lit(True))
+        in_reach = F.expr("smallest <= asker.reach AND asker.smallest <= reach")
         return (
             probes.join(families, "shingle")
-            .where(apart & (F.col("least") <= F.col("reach")))
-            .join(matrix.drop("hub"), ["shingle", "family"])
-            .where(F.col("smallest") <= F.col("reach"))
-            .groupBy("asking", "group", "least_hits")
+            .where(apart & in_reach)
+            .select("asker", "least_hits", "shingle", "kin")
+            .join(matrix, ["shingle", "kin"])
+            .where(in_reach)
+            .groupBy(F.col("asker.group").alias("asking"), "group", "least_hits")
             .count()
             .where(F.col("count") >= F.col("least_hits"))
             .select("asking", "group")
@@ -262,6 +268,31 @@ class _Join:
         hashes = combine(padded, range(self.shingle_words))[ranges(starts[:-1], counts)]
         return mix(hashes), offsets_of(counts)
 
+    def _meet_hubs(self, contenders: DataFrame) -> DataFrame:
+        """Add the ``part`` of its key that each contender is in, and the ``hub`` if it links to it.
+
+        A key's hub is its contender with the fewest shingles of its own.
+        """
+        size, shingles = F.col("size"), F.col("shingles")
+        own_share = (1 - F.size(shingles) / size).alias("own_share")
+        keys = materialize(
+            contenders.groupBy("key").agg(
+                F.min(F.struct(own_share, "linked_to", "size", "shingles")).alias("hub"),
+                F.ceil(F.sum(F.ceil(size / MEMBER_SHINGLES)) / self.group_members).alias("parts"),
+            )
+        )
+        crowded = broadcast_if_small(keys.where(F.col("parts") > 1).drop("hub"))
+        part = F.zeroifnull(F.pmod(F.xxhash64("doc_id", "key"), F.col("parts")))
+        salts = F.sequence(F.lit(0), F.least("parts", F.lit(SALTS)) - 1)
+        overlap = F.size(F.array_intersect(shingles, "hub.shingles")).cast("long")
+        hub = F.when(self.is_link(overlap, size, F.col("hub.size")), F.col("hub.linked_to"))
+        return (
+            contenders.join(crowded, "key", "left")
+            .withColumns({"part": part, "salt": part % SALTS})
+            .join(keys.select("key", "hub", F.explode(salts).alias("salt")), ["key", "salt"])
+            .select(*contenders.columns, "part", hub.alias("hub"))
+        )
+
     def _with_min_hash(self, texts: DataFrame, schema: str) -> DataFrame:
         """Add ``min_hash`` and ``bytes``, and return the columns that ``schema`` names."""
         names = [field.split()[0] for field in schema.split(",")]
@@ -301,7 +332,7 @@ class _Block:
         self.groups = [
             np.array(group)
             for _, alike in groupby(in_order, key=lambda row: self.sets[row][0])
-            for group in batched(alike, join.group_members)
+            for group in batched(alike, HOME_GROUP_FACTOR * join.group_members)
         ]
         unions = [self._union(group) for group in self.groups]
         self.unions = np.concatenate([np.zeros(0, np.uint64), *unions])
