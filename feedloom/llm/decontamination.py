@@ -66,7 +66,7 @@ def find_test_items(
     grams = materialize(_item_grams(items, seed_words))
     hits = materialize(_gram_hits(texts, grams, seed_words))
     suspect = F.struct("item", "item_id", "text", "seeds", "min_seeds", "n_rare")
-    candidates = (
+    candidates = materialize(
         hits.join(broadcast_if_small(_rare_seeds(grams, hits, texts.count())), "gram")
         .groupBy("doc_id", "item", "min_seeds")
         .agg(F.collect_set("gram").alias("seeds"), F.count_if("is_rare").alias("n_rare"))
@@ -95,8 +95,10 @@ def find_test_items(
                 span = words.character_span(0, best.in_text[0], best.in_text[-1] + 1)
                 yield number, score, len(best.in_pattern) / len(pattern), *span
 
-    suspected = texts.join(broadcast_if_small(candidates), "doc_id").withColumns(
-        {"item": F.col("items.item"), "item_id": F.col("items.item_id")}
+    suspected = (
+        texts.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
+        .join(candidates, "doc_id")
+        .withColumns({"item": F.col("items.item"), "item_id": F.col("items.item_id")})
     )
     found = expand_rows(suspected, matches, ["text", "items"], MATCHES_TYPE, ["text", "items"])
     item, item_id = (F.col(name)[F.col("item_no")].alias(name) for name in ("item", "item_id"))
