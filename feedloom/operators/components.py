@@ -27,7 +27,9 @@ def connected_components(links: DataFrame, local_nodes: int = LOCAL_NODES) -> Da
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     while True:
-        edges = edges.where(F.col("high") != F.col("low")).distinct()
+        edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+        # The more edges a task holds, up to what it may keep in memory, the more passes it saves.
+        edges = edges.coalesce(2 * edges.count() // local_nodes + 1)
         edges = materialize(edges.mapInArrow(partial(_shortcut, local_nodes), edges.schema))
         if _are_stars(edges):
             return edges.toDF("node", "root")
