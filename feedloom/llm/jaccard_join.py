@@ -96,7 +96,7 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """
     components = similar_components(documents, **options)
     copies = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").to(documents.schema)
+    return documents.join(broadcast_if_small(copies), "doc_id", "left_anti").to(documents.schema)
 
 
 @dataclass(frozen=True)
