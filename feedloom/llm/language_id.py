@@ -74,7 +74,7 @@ def train_language_model(labelled: DataFrame, sample_bytes: int = 4_000_000) ->
     cutoffs = local_frame(spark, numbered, "lang string, language int, cutoff double")
     sample = rows.join(F.broadcast(cutoffs), "lang").where(draw <= F.col("cutoff"))
 
-    grams = _own_grams(spread(sample.select("language", "text"), "text"))
+    grams = _own_grams(spread(sample.select("language", "text").distinct(), "text"))
     masks = _filters(grams, n_planes=(len(known) + 7) // 8)
     filled = [(masks[language // 8] >> (language % 8) & 1).mean() for language in range(len(known))]
     return LanguageModel([row.lang for row in known], masks, np.array(filled) ** HASH_FUNCTIONS)
@@ -133,8 +133,7 @@ def _own_grams(sample: DataFrame) -> DataFrame:
                     yield pa.record_batch(columns, ["language", "gram", "n"])
 
     counts = materialize(
-        sample.distinct()
-        .sortWithinPartitions("language")
+        sample.sortWithinPartitions("language")
         .mapInArrow(count, "language int, gram long, n long")
         .groupBy("language", "gram")
         .agg(F.sum("n").alias("n"))
