@@ -13,6 +13,11 @@ SALTS = 4096
 TILE_ROWS = 256
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A shuffled lookup cuts the rows of a key into parts of this many. Parts grow where that would cut
+# more than the second number of keys, so the list of those keys has 8 MB at most.
+PART_ROWS = 100_000
+MAX_CROWDED_KEYS = 500_000
+
 # An aggregate that can be applied again to its own partial results, such as sum, min or max.
 Mergeable = Callable[[Column], Column]
 
@@ -63,8 +68,53 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     Adaptive execution would find that out too, but only after shuffling the other side.
     """
     rows = materialize(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return F.broadcast(rows) if _measured_bytes(rows) <= max_bytes else rows
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows``, of which any number may share a key, to a ``table`` with few rows per key.
+
+    A table that measures small is broadcast. Otherwise the rows of each crowded key are salted by
+    ``spread_by``, columns that vary within a key, and only that key's entries are repeated for
+    every salt. ``how`` is ``inner``, ``left`` or ``left_semi``. The keys must have the same types
+    on both sides, and null keys equal each other.
+    """
+    table = materialize(table)
+    if _measured_bytes(table) <= MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+
+    crowded = F.broadcast(_crowded_keys(rows, keys))
+    n_parts = F.coalesce("_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*keys)).join(crowded, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_parts")
+
+    return join_null_safe(
+        salted(rows, F.pmod(F.xxhash64(*spread_by), n_parts)),
+        salted(table, F.explode(F.sequence(F.lit(0), n_parts - 1))),
+        [*keys, "_salt"],
+        how,
+    ).drop("_salt")
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash of each key that fills several parts, and their number."""
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    counts = materialize(counts.where(F.col("count") > PART_ROWS))
+    part_rows = max((counts.agg(F.sum("count")).first()[0] or 0) / MAX_CROWDED_KEYS, PART_ROWS)
+    parts = counts.select("_key", F.ceil(F.col("count") / part_rows).alias("_parts"))
+    return parts.where(F.col("_parts") > 1)
 
 
 def with_group_totals(

@@ -6,18 +6,20 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.operators import groups
 from feedloom.operators.components import connected_components
 from feedloom.operators.groups import (
     broadcast_if_small,
     first_per_key,
     join_null_safe,
+    look_up,
     with_group_totals,
 )
 from feedloom.operators.ordering import with_position, with_previous, with_running_totals
 from feedloom.operators.similarity import similar_sets
 from feedloom.operators.snapshots import snapshot_steps
 from feedloom.session import local_frame
-from tests.compare import by_key, rows_of
+from tests.compare import assert_same_rows, by_key, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -138,3 +140,31 @@ def test_the_pairs_of_one_repeated_set_are_spread_over_the_tasks(spark):
     counts = [row["count"] for row in pairs.groupBy("task").count().collect()]
     assert sum(counts) == 4_000_000
     assert max(counts) < 1_000_000
+
+
+@pytest.fixture
+def labels(spark):
+    entries = [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("unused", 5)]
+    rows = ({"key": key, "label": label} for key, label in entries)
+    return local_frame(spark, rows, "key string, label int")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_gives_the_same_rows_broadcast_or_salted(shuffled, labels, monkeypatch, how):
+    expected = rows_of(join_null_safe(shuffled, labels, ["key"], how))
+    assert_same_rows(look_up(shuffled, labels, ["key"], ["place"], how), expected)
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(groups, "PART_ROWS", 10)
+    monkeypatch.setattr(groups, "MAX_CROWDED_KEYS", 4)
+    assert_same_rows(look_up(shuffled, labels, ["key"], ["place"], how), expected)
+
+
+def test_a_lookup_in_a_large_table_spreads_a_hot_key(shuffled, labels, monkeypatch, with_settings):
+    with_settings(
+        {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(groups, "PART_ROWS", 3)
+    joined = look_up(shuffled, labels, ["key"], ["place"]).select("key", F.spark_partition_id())
+    tasks = [task for key, task in joined.collect() if key == "hot"]
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
