@@ -16,7 +16,7 @@ from feedloom.llm.alignment import MATCH, Alignment, align, seeded_bands
 from feedloom.llm.arrays import combine, rows_at, window_starts
 from feedloom.llm.columns import doc_id, text_or_empty
 from feedloom.llm.texts import Texts, Words, text_slices
-from feedloom.operators.groups import broadcast_if_small
+from feedloom.operators.groups import broadcast_if_small, look_up
 from feedloom.operators.tasks import expand_rows
 from feedloom.session import materialize
 
@@ -66,12 +66,14 @@ def find_test_items(
     grams = materialize(_item_grams(items, seed_words))
     hits = materialize(_gram_hits(texts, grams, seed_words))
     suspect = F.struct("item", "item_id", "text", "seeds", "min_seeds", "n_rare")
-    candidates = materialize(
-        hits.join(broadcast_if_small(_rare_seeds(grams, hits, texts.count())), "gram")
+    seeded = (
+        look_up(hits, _rare_seeds(grams, hits, texts.count()), ["gram"], spread_by=["doc_id"])
         .groupBy("doc_id", "item", "min_seeds")
         .agg(F.collect_set("gram").alias("seeds"), F.count_if("is_rare").alias("n_rare"))
         .where(F.size("seeds") >= F.col("min_seeds"))
-        .join(items, "item")
+    )
+    candidates = materialize(
+        look_up(seeded, items, ["item"], spread_by=["doc_id"])
         .groupBy("doc_id")
         .agg(F.collect_list(suspect).alias("items"))
     )

@@ -28,7 +28,7 @@ from feedloom.llm.blocks import BLOCK_BYTES, ROW_BYTES, Census, block_by, count_
 from feedloom.llm.columns import doc_id, text_bytes
 from feedloom.llm.texts import Texts, Words, text_slices
 from feedloom.operators.components import connected_components
-from feedloom.operators.groups import SALTS, broadcast_if_small, union_all
+from feedloom.operators.groups import SALTS, broadcast_if_small, look_up, union_all
 from feedloom.session import materialize
 
 GROUP_MEMBERS = 128
@@ -126,10 +126,9 @@ class _Join:
         sizes = self._with_min_hash(texts, "min_hash long, bytes long")
         crowded = sizes.groupBy("min_hash").agg(parts).where(F.col("parts") > 1)
         salt = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-        blocks = (
-            self._with_min_hash(texts, "min_hash long, doc_id long, text binary")
-            .join(broadcast_if_small(crowded), "min_hash", "left")
-            .select("doc_id", "text", block_by(n_blocks, "min_hash", salt))
+        hashed = self._with_min_hash(texts, "min_hash long, doc_id long, text binary")
+        blocks = look_up(hashed, crowded, ["min_hash"], spread_by=["doc_id"], how="left").select(
+            "doc_id", "text", block_by(n_blocks, "min_hash", salt)
         )
         census = Census(n_blocks)
 
@@ -192,8 +191,8 @@ class _Join:
         )
         # Unlike the family, its hash is never null and so can be joined on.
         entries = groups.withColumns({"shingle": F.explode("union"), "kin": F.xxhash64("family")})
-        probed = broadcast_if_small(probes.select("shingle").distinct())
-        matrix = entries.join(probed, "shingle", "left_semi")
+        probed = probes.select("shingle").distinct()
+        matrix = look_up(entries, probed, ["shingle"], spread_by=["group"], how="left_semi")
         families = matrix.groupBy("shingle", "kin", "family").agg(
             F.min("smallest").alias("smallest"), F.max("reach").alias("reach")
         )
@@ -281,13 +280,13 @@ class _Join:
                 F.ceil(F.sum(F.ceil(size / MEMBER_SHINGLES)) / self.group_members).alias("parts"),
             )
         )
-        crowded = broadcast_if_small(keys.where(F.col("parts") > 1).drop("hub"))
+        crowded = keys.where(F.col("parts") > 1).drop("hub")
         part = F.zeroifnull(F.pmod(F.xxhash64("doc_id", "key"), F.col("parts")))
         salts = F.sequence(F.lit(0), F.least("parts", F.lit(SALTS)) - 1)
         overlap = F.size(F.array_intersect(shingles, "hub.shingles")).cast("long")
         hub = F.when(self.is_link(overlap, size, F.col("hub.size")), F.col("hub.linked_to"))
         return (
-            contenders.join(crowded, "key", "left")
+            look_up(contenders, crowded, ["key"], spread_by=["doc_id"], how="left")
             .withColumns({"part": part, "salt": part % SALTS})
             .join(keys.select("key", "hub", F.explode(salts).alias("salt")), ["key", "salt"])
             .select(*contenders.columns, "part", hub.alias("hub"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.columns import doc_id, trimmed, unused_name
-from feedloom.operators.groups import broadcast_if_small
+from feedloom.operators.groups import look_up
 from feedloom.session import materialize
 
 MIN_SITES = 5
@@ -20,6 +20,9 @@ SKETCH_BITS = 10
 # An estimate is trusted if it is this many standard errors away from the threshold.
 STANDARD_ERRORS = 6
 
+# The columns that tell the occurrences of one line apart.
+OCCURRENCE = ("row", "line_no")
+
 
 def remove_boilerplate_lines(
     documents: DataFrame,
@@ -42,8 +45,8 @@ def remove_boilerplate_lines(
     """
     row_key = F.struct(doc_id(), F.xxhash64("text").alias("text_hash"))
     lines = materialize(_line_occurrences(documents, row_key, site))
-    boilerplate = boilerplate_lines(lines, min_sites, sketch_bits)
-    hits = lines.join(broadcast_if_small(boilerplate.select("line", "first_doc_id")), "line")
+    boilerplate = boilerplate_lines(lines, min_sites, sketch_bits).drop("n_sites")
+    hits = look_up(lines, boilerplate, ["line"], spread_by=OCCURRENCE)
     if spare_first:
         hits = hits.where(~F.col("row.doc_id").eqNullSafe(F.col("first_doc_id")))
 
@@ -71,9 +74,9 @@ def boilerplate_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Dat
         .where(F.col("n_sites") >= min_sites - margin)
     )
     is_certain = F.col("n_sites") > min_sites + margin
-    close = broadcast_if_small(estimates.where(~is_certain).drop("n_sites"))
+    close = estimates.where(~is_certain).drop("n_sites")
     counted = (
-        lines.join(close, "line")
+        look_up(lines, close, ["line"], spread_by=OCCURRENCE)
         .groupBy("line", "first_doc_id")
         .agg(F.count_distinct("site").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.columns import WORD, doc_id, text_or_empty, unused_name
-from feedloom.operators.groups import broadcast_if_small, join_null_safe
+from feedloom.operators.groups import look_up
 from feedloom.session import local_frame, materialize
 
 # One row per source is collected to set the weights. More sources than this are refused.
@@ -69,7 +69,7 @@ def plan_mix(
     )
 
     draw = F.xxhash64("doc_id", F.lit(seed))
-    sharded = join_null_safe(sizes, broadcast_if_small(sources), ["source"]).withColumn(
+    sharded = look_up(sizes, sources, ["source"], spread_by=["doc_id"]).withColumn(
         "shard", F.col("first_shard") + F.pmod(draw, F.col("n_shards"))
     )
     ring = Window.partitionBy("shard").orderBy(draw, "doc_id")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.columns import WORD, doc_id, text_or_empty, words_of
-from feedloom.operators.groups import broadcast_if_small, evaluate_once, join_null_safe
+from feedloom.operators.groups import broadcast_if_small, evaluate_once, look_up
 from feedloom.session import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -58,7 +58,7 @@ def judge_quality(
     )
     verdicts = host_verdicts(measured, rules).select("host", "host_failure_rate", "host_failed")
     host_failed = F.coalesce("host_failed", F.lit(False))
-    return join_null_safe(measured, broadcast_if_small(verdicts), ["host"], "left").select(
+    return look_up(measured, verdicts, ["host"], spread_by=["doc_id"], how="left").select(
         "doc_id",
         "n_words",
         "word_chars",
