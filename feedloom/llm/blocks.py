@@ -1,27 +1,26 @@
-"""Blocks of documents, and the exchange of very many small records between them.
+"""Blocks of documents, and the census by which each learns what it shares with the others.
 
-A corpus has billions of shingles or minimisers. As rows they would cost several times the size of
-the text, so a block sends one row to each bucket, with the records side by side in binary columns.
-The texts themselves are shuffled into their blocks once; every later step reads that shuffle again.
+The texts are shuffled into their blocks once; every later step reads that shuffle again.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from feedloom.llm.arrays import changes
-from feedloom.llm.texts import Texts
+from feedloom.llm.parcels import Parcels
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
 # What a row weighs besides its text, so that a flood of empty texts is split like any other.
 ROW_BYTES = 32
 
+TALLIES = Parcels(fingerprint=np.uint32, tally=np.uint16)
+MAGNITUDES = Parcels(magnitude=np.uint8)
+
 
 def row_bytes() -> Column:
     return F.octet_length("text").cast("long") + ROW_BYTES
@@ -36,51 +35,6 @@ def block_by(n_blocks: int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_blocks)).cast("int").alias("block")
 
 
-class Parcels:
-    """The layout of rows that carry many records from one ``origin`` to one ``target``.
-
-    Each column has a NumPy type. A column of type ``Texts`` arrives as plain bytes, so another
-    column has to give the lengths, and it cannot be the first.
-    """
-
-    def __init__(self, **types: type):
-        self.types = types
-        self.schema = ", ".join(["target int", "origin int", *(f"{name} binary" for name in types)])
-
-    def pack(self, origin: int, targets: np.ndarray, **columns: np.ndarray | Texts) -> pa.Table:
-        """One row for each target, whose records keep their order."""
-        order = np.argsort(targets, kind="stable")
-        targets = targets[order].astype(np.int32)
-        edges = np.append(np.flatnonzero(changes(targets)), len(targets))
-        addressed = targets[edges[:-1]]
-        packed = {"target": addressed, "origin": np.full_like(addressed, origin)}
-        for name, kind in self.types.items():
-            if kind is Texts:
-                texts = columns[name].take(order)
-                packed[name] = Texts(texts.data, texts.offsets[edges]).to_arrow()
-            else:
-                values = columns[name][order].astype(kind)
-                packed[name] = Texts(values.view(np.uint8), edges * values.itemsize).to_arrow()
-        return pa.table(packed)
-
-    def unpack(self, rows: pa.Table) -> dict[str, np.ndarray]:
-        """The records of all rows, ordered by ``origin``, which is a further column."""
-        rows = rows.sort_by("origin")
-        cells = {name: Texts.of(rows[name]) for name in self.types}
-        records = {
-            name: cells[name].data.view(np.uint8 if kind is Texts else kind)
-            for name, kind in self.types.items()
-        }
-        first = next(iter(self.types))
-        counts = np.diff(cells[first].offsets) // records[first].itemsize
-        return {"origin": np.repeat(rows["origin"].to_numpy(), counts), **records}
-
-
-TALLIES = Parcels(fingerprint=np.uint32, tally=np.uint16)
-MAGNITUDES = Parcels(magnitude=np.uint8)
-
-
-@dataclass(frozen=True)
 class Census:
     """Tells each block how often its keys, which are 64-bit hashes, occur in the whole corpus.
 
@@ -89,31 +43,35 @@ class Census:
     within their bucket; the rare collision can make a key look commoner, but never rarer.
     """
 
-    n_buckets: int
+    def __init__(self, n_blocks: int):
+        self.n_buckets = n_blocks
+        self._reports = TALLIES.among(n_blocks)
+        self._answers = MAGNITUDES.among(n_blocks)
 
-    def take(self, blocks: DataFrame, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-        """The answers, with the block that each is for as ``target``."""
+    def take(self, blocks: DataFrame, keys_of: Callable[[pa.Table], np.ndarray]) -> GroupedData:
+        """The answers, grouped by the block that they are for."""
 
         def report(block: pa.Table) -> pa.Table:
             codes, counts = np.unique(self._codes(keys_of(block)), return_counts=True)
             tally = np.minimum(counts, np.iinfo(np.uint16).max)
             origin = block["block"][0].as_py()
-            return TALLIES.pack(origin, codes >> 32, fingerprint=codes, tally=tally)
+            return self._reports.pack(origin, codes >> 32, fingerprint=codes, tally=tally)
 
         def answer(bucket: pa.Table) -> pa.Table:
-            reports = TALLIES.unpack(bucket)
+            reports = self._reports.unpack(bucket)
             key = np.unique(reports["fingerprint"], return_inverse=True)[1]
             magnitude = np.frexp(np.bincount(key, reports["tally"]))[1][key]
             origin = bucket["target"][0].as_py()
-            return MAGNITUDES.pack(origin, reports["origin"], magnitude=magnitude)
+            return self._answers.pack(origin, reports["origin"], magnitude=magnitude)
 
-        reports = blocks.groupBy("block").applyInArrow(report, TALLIES.schema)
-        return reports.groupBy("target").applyInArrow(answer, MAGNITUDES.schema)
+        reports = blocks.groupBy("block").applyInArrow(report, self._reports.schema)
+        answers = self._reports.deliver(reports).applyInArrow(answer, self._answers.schema)
+        return self._answers.deliver(answers)
 
     def magnitudes(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         """Look up all the keys that a block reported in the answers that it received."""
         place = np.unique(self._codes(keys), return_inverse=True)[1]
-        return MAGNITUDES.unpack(answers)["magnitude"][place]
+        return self._answers.unpack(answers)["magnitude"][place]
 
     def _codes(self, keys: np.ndarray) -> np.ndarray:
         bucket = ((keys >> 32) * np.uint64(self.n_buckets)) >> 32

@@ -136,8 +136,7 @@ class _Join:
             return _Block(self, block).members(census, answers)
 
         answers = census.take(blocks, lambda block: _Block(self, block).unions)
-        paired = blocks.groupBy("block").cogroup(answers.groupBy("target"))
-        return paired.applyInArrow(open_block, MEMBERS_TYPE)
+        return blocks.groupBy("block").cogroup(answers).applyInArrow(open_block, MEMBERS_TYPE)
 
     def regroup(self, contenders: DataFrame) -> DataFrame:
         """Groups of bounded size, with their ``members`` and the ``union`` of their shingles.

@@ -6,7 +6,8 @@ one string to the minimiser's bucket. There the windows are compared by content:
 where they meet. Three things keep the buckets small and even:
 
 - A piece whose minimiser occurs nowhere else stays at home.
-- Of the equal pieces of a block only the earliest travels; the others are repeats as a whole.
+- Of the equal pieces of a block only the earliest travels; the others are repeats as a whole. In a
+  large corpus the relays do the same again for all the blocks that they serve.
 - The pieces of a hot minimiser are cut into single windows, and each goes by its own hash.
 """
 
@@ -28,8 +29,9 @@ from feedloom.llm.arrays import (
     sliding_minimum,
     window_starts,
 )
-from feedloom.llm.blocks import Census, Parcels, block_by, count_blocks
+from feedloom.llm.blocks import Census, block_by, count_blocks
 from feedloom.llm.columns import doc_id, text_bytes
+from feedloom.llm.parcels import Parcels, Records, RelayedParcels
 from feedloom.llm.texts import Texts, Words
 
 HOT_PIECES = 1 << 16
@@ -100,25 +102,25 @@ class RepeatSearch:
         n_blocks = count_blocks(texts, self.block_bytes)
         blocks = texts.select("*", block_by(n_blocks, "doc_id"))
         census = Census(n_blocks)
+        outward, back = (layout.among(n_blocks * BUCKETS_PER_BLOCK) for layout in (PIECES, SPANS))
 
         def send(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return self._send(block, answers, census)
+            return self._send(block, answers, census, outward)
 
         def judge(bucket: pa.Table) -> pa.Table:
-            return self._judge(bucket)
+            starts, ends = self._judge(outward.unpack(bucket))
+            origin = bucket["target"][0].as_py()
+            return back.pack(origin, starts >> 32, start=starts & 0xFFFFFFFF, length=ends - starts)
 
         def remove(block: pa.Table, verdicts: pa.Table) -> pa.Table:
-            whole, spans = _documents(block), SPANS.unpack(verdicts)
+            whole, spans = _documents(block), back.unpack(verdicts)
             repeats = merge_spans(spans["start"], spans["start"] + spans["length"])
             return finish(whole.doc_ids, whole.texts, mask_of(*repeats, len(whole.texts.data)))
 
-        def with_parcels(parcels: DataFrame):
-            return blocks.groupBy("block").cogroup(parcels.groupBy("target"))
-
-        answers = census.take(blocks, self._rival_keys)
-        pieces = with_parcels(answers).applyInArrow(send, PIECES.schema)
-        verdicts = pieces.groupBy("target").applyInArrow(judge, SPANS.schema)
-        return with_parcels(verdicts).applyInArrow(remove, schema)
+        by_block, answers = blocks.groupBy("block"), census.take(blocks, self._rival_keys)
+        pieces = by_block.cogroup(answers).applyInArrow(send, outward.schema)
+        verdicts = outward.deliver(pieces, self._settle_copies).applyInArrow(judge, back.schema)
+        return by_block.cogroup(back.deliver(verdicts)).applyInArrow(remove, schema)
 
     def _runs(self, texts: Texts, minimiser: int) -> list[np.ndarray]:
         """Key, first byte and end of each run of windows that share a minimiser."""
@@ -147,7 +149,9 @@ class RepeatSearch:
         order = np.argsort(keys, kind="stable")
         return keys[order][changes(keys[order]) | changes(rows_at(texts.offsets, starts)[order])]
 
-    def _send(self, block: pa.Table, answers: pa.Table, census: Census) -> pa.Table:
+    def _send(
+        self, block: pa.Table, answers: pa.Table, census: Census, outward: Parcels | RelayedParcels
+    ) -> pa.Table:
         """Address the pieces of a block that may hold repeats to their buckets."""
         origin, whole = block["block"][0].as_py(), _documents(block)
         keys, starts, ends = self._runs(whole.texts, self.minimiser)
@@ -163,7 +167,7 @@ class RepeatSearch:
         is_window_copy = self._copies(windows)
 
         def pack(keys: np.ndarray, pieces: Pieces, lengths: np.ndarray | None = None) -> pa.Table:
-            return PIECES.pack(
+            return outward.pack(
                 origin,
                 keys % (census.n_buckets * BUCKETS_PER_BLOCK),
                 doc_id=pieces.doc_ids,
@@ -183,11 +187,18 @@ class RepeatSearch:
         ]
         return pa.concat_tables(parcels)
 
-    def _judge(self, bucket: pa.Table) -> pa.Table:
-        """Tell each block which of the bytes that it sent to this bucket are repeats."""
-        records = PIECES.unpack(bucket)
-        places = (records["origin"].astype(np.int64) << 32) + records["start"]
-        settled, lengths = records["settled"], records["length"]
+    def _settle_copies(self, targets: np.ndarray, records: Records) -> tuple[np.ndarray, Records]:
+        """Take the text from pieces that equal an earlier one, and spread them by their blocks."""
+        texts = records["text"]
+        is_copy = self._copies(Pieces(records["doc_id"], _places(records), texts))
+        settled, starts = records["settled"] | is_copy, texts.offsets[:-1]
+        texts = texts.cut(starts, np.where(settled, starts, texts.offsets[1:]))
+        targets = np.where(settled, records["origin"], targets)
+        return targets, records | {"settled": settled, "text": texts}
+
+    def _judge(self, records: Records) -> tuple[np.ndarray, np.ndarray]:
+        """The places at which the repeats among a bucket's pieces start and end."""
+        places, settled, lengths = _places(records), records["settled"], records["length"]
         texts = Texts(records["text"], offsets_of(lengths[~settled]))
         pieces = Pieces(records["doc_id"][~settled], places[~settled], texts)
         is_copy = self._copies(pieces)
@@ -196,9 +207,7 @@ class RepeatSearch:
             pieces.spans()[:, is_copy],
             self._repeated_windows(pieces.where(~is_copy)),
         ]
-        starts, ends = merge_spans(*np.hstack(repeats))
-        origin = bucket["target"][0].as_py()
-        return SPANS.pack(origin, starts >> 32, start=starts & 0xFFFFFFFF, length=ends - starts)
+        return merge_spans(*np.hstack(repeats))
 
     def _repeated_windows(self, pieces: Pieces) -> np.ndarray:
         tokens = self.tokens(pieces.texts)
@@ -232,6 +241,10 @@ def span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.
     return pa.ListArray.from_arrays(np.searchsorted(starts, offsets).astype(np.int32), spans)
 
 
+def _places(records: Records) -> np.ndarray:
+    return (records["origin"].astype(np.int64) << 32) + records["start"]
+
+
 def _documents(block: pa.Table) -> Pieces:
     """A block's documents in an order that is the same whenever the block is read."""
     block = block.sort_by([("doc_id", "ascending"), ("text", "descending")])
