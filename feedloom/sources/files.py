@@ -1,7 +1,7 @@
 """Listing, reading and hashing files in a folder.
 
 Spark's file sources skip empty files and names that start with an underscore, and a drop folder
-has both. So names are listed here, and tasks read the bytes through Arrow's file systems.
+has both. So tasks list the names and read the bytes through Arrow's file systems.
 """
 
 import hashlib
@@ -14,20 +14,24 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.operators.groups import union_all
+from feedloom.operators.ordering import with_position, with_running_totals
 from feedloom.operators.tasks import expand_rows, spread
-from feedloom.session import local_frame
+from feedloom.session import local_frame, materialize
 
 RANGE_BYTES = 32 * 1024 * 1024
 
 # What Hadoop writes beside the data: checksums, and the mark of a finished job.
 _BOOKKEEPING = re.compile(r"\..*\.crc|_SUCCESS")
 
-_LISTING = "file_id long, listing_no int, file_path string, modified_at timestamp, size_bytes long"
+_URI = re.compile(r"[a-z][a-z0-9+.-]+:/")
+
+_ENTRY = "file_path string, modified_at timestamp, size_bytes long, is_folder boolean"
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it."""
-    if not re.match(r"[a-z][a-z0-9+.-]+:/", path):
+    if not _URI.match(path):
         return fs.LocalFileSystem(), os.path.abspath(path)
     return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
@@ -35,20 +39,24 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
 def list_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """One row per file at or below the paths, numbered by ``file_id`` in name order.
 
-    A path with nothing at it is listed too, with a null time and size.
+    A path with nothing at it is listed too, with a null time and size. Tasks list the folders level
+    by level, so none holds more than one folder's names. The result is a snapshot.
     """
-    found = dict(entry for path in paths for entry in _walk(path))
-    rows = (
-        {
-            "file_id": number,
-            "listing_no": 1,
-            "file_path": path,
-            "modified_at": found[path].mtime,
-            "size_bytes": found[path].size,
-        }
-        for number, path in enumerate(sorted(found), start=1)
+    pending = local_frame(spark, ({"path": _full_name(path)} for path in paths), "path string")
+    levels = []
+    while True:
+        entries = materialize(expand_rows(pending, _entries, ["path"], _ENTRY, drops=["path"]))
+        levels.append(entries.where(~F.col("is_folder")))
+        folders = entries.where("is_folder").select(F.col("file_path").alias("path"))
+        if folders.isEmpty():
+            break
+        pending = spread(folders, "path")
+    in_order = with_position(union_all(levels).dropDuplicates(["file_path"]), ["file_path"])
+    numbered = with_running_totals(in_order, [], ["position"], {"file_id": F.lit(1)})
+    listing_no = F.lit(1).alias("listing_no")
+    return materialize(
+        numbered.select("file_id", listing_no, "file_path", "modified_at", "size_bytes")
     )
-    return local_frame(spark, rows, _LISTING)
 
 
 def byte_ranges(listing: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -111,13 +119,20 @@ def _hash_file(path: str, size: int | None) -> Iterator[tuple]:
         yield (hashlib.file_digest(file, "sha256").hexdigest(),)
 
 
-def _walk(path: str) -> Iterator[tuple[str, fs.FileInfo]]:
+def _full_name(path: str) -> str:
+    """A spelling of the path that means the same in every task."""
     file_system, location = locate(path.rstrip("/"))
-    root = location if file_system.type_name == "local" else path.rstrip("/")
+    return location if file_system.type_name == "local" else path.rstrip("/")
+
+
+def _entries(path: str) -> Iterator[tuple]:
+    """The files and folders right in a folder. Any other path is its own entry."""
+    file_system, location = locate(path)
     info = file_system.get_file_info(location)
     if info.type != fs.FileType.Directory:
-        yield root, info
+        yield path, info.mtime, info.size, False
         return
-    for entry in file_system.get_file_info(fs.FileSelector(location, recursive=True)):
-        if entry.is_file and not _BOOKKEEPING.fullmatch(entry.base_name):
-            yield root + entry.path.removeprefix(location), entry
+    for entry in file_system.get_file_info(fs.FileSelector(location)):
+        is_folder = entry.type == fs.FileType.Directory
+        if is_folder or entry.is_file and not _BOOKKEEPING.fullmatch(entry.base_name):
+            yield path + entry.path.removeprefix(location), entry.mtime, entry.size, is_folder

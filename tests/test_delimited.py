@@ -151,6 +151,23 @@ def test_both_layouts_read_from_a_path_and_the_encoding_can_be_given(spark, tmp_
     assert read_semicolon_feed(spark, str(path), "windows-1252").first().description == "“5 €”"
 
 
+def test_nested_and_overlapping_folders_are_listed_once_in_name_order(spark, tmp_path, monkeypatch):
+    names = ["Z", "_first", "é", *(f"day {day}/in/{n}.csv" for day in range(12) for n in range(3))]
+    for name in [*names, "day 1/_SUCCESS", "day 2/in/.0.csv.crc"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    (tmp_path / "empty").mkdir()
+    monkeypatch.chdir(tmp_path)
+    listing = list_files(spark, [f"{tmp_path}/", "day 3"])
+    (tmp_path / "late").touch()
+    found = listing.orderBy("file_id").select("file_id", "file_path", "size_bytes").collect()
+    assert found == [
+        (number, f"{tmp_path}/{name}", len(name.encode()))
+        for number, name in enumerate(sorted(names), start=1)
+    ]
+    assert list_files(spark, ["empty"]).isEmpty()
+
+
 def test_expected_paths_are_fingerprinted_even_if_absent_or_empty(spark, tmp_path):
     contents = {"_hidden file": b"abc", "empty": b""}
     for name, content in contents.items():
