@@ -1,8 +1,9 @@
 """Finding test items in training documents, also where they have been edited.
 
-Rare word n-grams of the items are *seeds*. They join documents to items, and only around two or
-more seeds that lie in line is the passage aligned with the item by Smith-Waterman. The benchmark
-stays a table and may be of any size; the tasks that scan the corpus get a bitmap of bounded size.
+The word n-grams of the items are *seeds*. They join texts to items, and only around two or more
+seeds that lie in line is the passage aligned with the item by Smith-Waterman. Equal texts are
+aligned once. The benchmark stays a table and may be of any size; the tasks that scan the corpus get
+a bitmap of bounded size.
 """
 
 from collections.abc import Iterator
@@ -24,9 +25,6 @@ from feedloom.session import materialize
 RARE_DOCUMENTS = 20
 RARE_SHARE = 1e-4
 
-# An item of which more than this share is common may have been copied widely. It keeps all seeds.
-WIDELY_COPIED_SHARE = 0.3
-
 # An n-gram that more items than this have is a template, and no seed for an item that has others.
 RARE_ITEMS = 16
 
@@ -38,7 +36,7 @@ MAX_DRIFT = 256
 BITMAP_BITS_PER_GRAM = 1024
 MAX_BITMAP_BITS = 1 << 28
 
-MATCHES_TYPE = "item_no int, score double, coverage double, span_start long, span_end long"
+MATCHES_TYPE = "score double, coverage double, span_start long, span_end long"
 
 
 def find_test_items(
@@ -61,20 +59,21 @@ def find_test_items(
     and rows that share one are one document with their best match. No rows give no rows.
     """
     texts = documents.select(doc_id(), text_or_empty()).dropna(subset="doc_id")
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     items = benchmark.groupBy(text_or_empty()).agg(F.min("item_id").alias("item_id"))
     items = items.withColumn("item", F.xxhash64("text"))
     grams = materialize(_item_grams(items, seed_words))
     hits = materialize(_gram_hits(texts, grams, seed_words))
     suspect = F.struct("item", "item_id", "text", "seeds", "min_seeds", "n_rare")
     seeded = (
-        look_up(hits, _rare_seeds(grams, hits, texts.count()), ["gram"], spread_by=["doc_id"])
-        .groupBy("doc_id", "item", "min_seeds")
+        look_up(hits, _rare_seeds(grams, hits, texts.count()), ["gram"], spread_by=["digest"])
+        .groupBy("digest", "item", "min_seeds")
         .agg(F.collect_set("gram").alias("seeds"), F.count_if("is_rare").alias("n_rare"))
         .where(F.size("seeds") >= F.col("min_seeds"))
     )
     candidates = materialize(
-        look_up(seeded, items, ["item"], spread_by=["doc_id"])
-        .groupBy("doc_id")
+        look_up(seeded, items, ["item"], spread_by=["digest"])
+        .groupBy("digest")
         .agg(F.collect_list(suspect).alias("items"))
     )
 
@@ -95,17 +94,21 @@ def find_test_items(
             if best and best.score >= MATCH * needed_words:
                 score = best.score / (MATCH * len(pattern))
                 span = words.character_span(0, best.in_text[0], best.in_text[-1] + 1)
-                yield number, score, len(best.in_pattern) / len(pattern), *span
+                coverage = len(best.in_pattern) / len(pattern)
+                yield item["item"], item["item_id"], score, coverage, *span
 
-    suspected = (
-        texts.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
-        .join(candidates, "doc_id")
-        .withColumns({"item": F.col("items.item"), "item_id": F.col("items.item_id")})
+    suspected = materialize(
+        look_up(texts, candidates.select("digest"), ["digest"], ["doc_id"], how="left_semi")
+    )
+    different = suspected.drop("doc_id").dropDuplicates(["digest"]).join(candidates, "digest")
+    adds = f"item long, item_id {items.schema['item_id'].dataType.simpleString()}, {MATCHES_TYPE}"
+    found = expand_rows(different, matches, ["text", "items"], adds, ["text", "items"])
+    return (
+        look_up(suspected.drop("text"), found, ["digest"], spread_by=["doc_id"])
+        .groupBy("doc_id", "item", "item_id")
+        .agg(F.max(F.struct("score", "coverage", "span_start", "span_end")).alias("best"))
+        .select("doc_id", "item_id", "best.*")
     )
-    found = expand_rows(suspected, matches, ["text", "items"], MATCHES_TYPE, ["text", "items"])
-    item, item_id = (F.col(name)[F.col("item_no")].alias(name) for name in ("item", "item_id"))
-    best = F.max(F.struct("score", "coverage", "span_start", "span_end")).alias("best")
-    return found.groupBy("doc_id", item, item_id).agg(best).select("doc_id", "item_id", "best.*")
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -150,7 +153,7 @@ def _item_grams(items: DataFrame, size: int) -> DataFrame:
 
 
 def _gram_hits(texts: DataFrame, grams: DataFrame, size: int) -> DataFrame:
-    """Each document's different n-grams that the benchmark has, and a few that only seem so."""
+    """The n-grams that each different text shares with the benchmark, and a few that seem so."""
     n_bits = min(1 << (BITMAP_BITS_PER_GRAM * (grams.count() + 1)).bit_length(), MAX_BITMAP_BITS)
     slot = F.pmod("gram", F.lit(n_bits)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
@@ -166,11 +169,11 @@ def _gram_hits(texts: DataFrame, grams: DataFrame, size: int) -> DataFrame:
             slots = hashes & (n_bits - 1)
             firsts = np.flatnonzero((shared_bitmap.value[slots >> 6] >> (slots & 63)) & 1)
             row = rows_at(words.offsets, firsts)
-            found = np.stack([rows["doc_id"].to_numpy()[row], hashes[firsts]])
-            found = np.unique(found[:, firsts + size <= words.offsets[row + 1]], axis=1)
-            yield pa.record_batch(list(found), ["doc_id", "gram"])
+            found = np.stack([row, hashes[firsts]])
+            row, gram = np.unique(found[:, firsts + size <= words.offsets[row + 1]], axis=1)
+            yield pa.record_batch({"digest": rows["digest"].take(row), "gram": gram})
 
-    return texts.mapInArrow(scan, "doc_id long, gram long")
+    return texts.select("digest", "text").mapInArrow(scan, "digest binary, gram long").distinct()
 
 
 def _rare_seeds(grams: DataFrame, hits: DataFrame, n_documents: int) -> DataFrame:
@@ -180,14 +183,11 @@ def _rare_seeds(grams: DataFrame, hits: DataFrame, n_documents: int) -> DataFram
     item = Window.partitionBy("item")
     is_own = F.col("items") <= F.greatest(F.min("items").over(item), F.lit(RARE_ITEMS))
     is_common = F.coalesce("documents", F.lit(0)) > max(RARE_DOCUMENTS, RARE_SHARE * n_documents)
-    is_widely_copied = F.avg(is_common.cast("int")).over(item) > WIDELY_COPIED_SHARE
     min_seeds = F.least(F.count("*").over(item), F.lit(MIN_SEEDS))
     return (
         grams.join(in_benchmark.join(in_corpus, "gram", "left"), "gram")
         .withColumn("is_seed", is_own)
         .where("is_seed")
-        .withColumn("is_seed", ~is_common | is_widely_copied)
-        .where("is_seed")
         .select("gram", "item", min_seeds.alias("min_seeds"), (~is_common).alias("is_rare"))
     )
 

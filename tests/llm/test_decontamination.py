@@ -1,6 +1,7 @@
 """Alignment, and the search for benchmark items in documents."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -66,6 +67,19 @@ def test_a_widely_copied_item_is_found_and_a_common_phrase_is_no_evidence(spark)
     assert sorted((row["doc_id"], row["item_id"]) for row in found) == expected
 
 
+@pytest.mark.parametrize("n_documents", [21, 1000])
+def test_an_edited_leak_is_found_in_any_number_of_documents(spark, n_documents):
+    items = [(1, prose(1, 40)), (2, prose(2, 40))]
+    copied, shared = (
+        " ".join("other" if place % 4 == 3 else word for place, word in enumerate(text.split()))
+        for _, text in items
+    )
+    texts = [buried(copied, 0)] * n_documents + [buried(shared, n) for n in range(n_documents)]
+    found = find_test_items(documents_of(spark, dict(enumerate(texts))), benchmark_of(spark, items))
+    expected = [(key, 1 + key // n_documents, (2 * 30 - 9) / 80) for key in range(len(texts))]
+    assert sorted(found.select("doc_id", "item_id", "score").collect()) == expected
+
+
 def test_dropping_keeps_clean_rows_with_all_their_columns(spark):
     item = prose(6, 20)
     rows = [{"doc_id": 1, "text": item}, {"doc_id": 2, "text": prose(7, 20)}] * 2
