@@ -21,10 +21,6 @@ from feedloom.operators.groups import broadcast_if_small, look_up
 from feedloom.operators.tasks import expand_rows
 from feedloom.session import materialize
 
-# An n-gram is common if it is in more documents than both this number and this share of all.
-RARE_DOCUMENTS = 20
-RARE_SHARE = 1e-4
-
 # An n-gram that more items than this have is a template, and no seed for an item that has others.
 RARE_ITEMS = 16
 
@@ -52,7 +48,7 @@ def find_test_items(
     is there unchanged, or all of it with a third of the words replaced. ``coverage`` is the share
     of the item's words that matched, and ``span_start`` and ``span_end`` place the passage in code
     points, half-open. Case and punctuation are ignored. A lower score is enough for an excerpt
-    that aligns as well as ``excerpt_words`` unchanged words, unless many documents have it.
+    that aligns as well as ``excerpt_words`` unchanged words, however many documents have it.
 
     Null texts, and items shorter than a seed, match nothing; texts of any length are read whole.
     Items with the same text are one, with the smallest id. Rows without a ``doc_id`` are left out,
@@ -64,11 +60,11 @@ def find_test_items(
     items = items.withColumn("item", F.xxhash64("text"))
     grams = materialize(_item_grams(items, seed_words))
     hits = materialize(_gram_hits(texts, grams, seed_words))
-    suspect = F.struct("item", "item_id", "text", "seeds", "min_seeds", "n_rare")
+    suspect = F.struct("item", "item_id", "text", "seeds", "min_seeds")
     seeded = (
-        look_up(hits, _rare_seeds(grams, hits, texts.count()), ["gram"], spread_by=["digest"])
+        look_up(hits, _rare_seeds(grams), ["gram"], spread_by=["digest"])
         .groupBy("digest", "item", "min_seeds")
-        .agg(F.collect_set("gram").alias("seeds"), F.count_if("is_rare").alias("n_rare"))
+        .agg(F.collect_set("gram").alias("seeds"))
         .where(F.size("seeds") >= F.col("min_seeds"))
     )
     candidates = materialize(
@@ -88,9 +84,7 @@ def find_test_items(
             seeds = places[np.isin(document_grams[places], item["seeds"])]
             diagonals = seeds - _first_places(pattern, document_grams[seeds], seed_words)
             best = _best_alignment(pattern, document, diagonals, item["min_seeds"])
-            needed_words = min_score * len(pattern)
-            if 2 * item["n_rare"] >= excerpt_words:
-                needed_words = min(needed_words, excerpt_words)
+            needed_words = min(min_score * len(pattern), excerpt_words)
             if best and best.score >= MATCH * needed_words:
                 score = best.score / (MATCH * len(pattern))
                 span = words.character_span(0, best.in_text[0], best.in_text[-1] + 1)
@@ -176,19 +170,17 @@ def _gram_hits(texts: DataFrame, grams: DataFrame, size: int) -> DataFrame:
     return texts.select("digest", "text").mapInArrow(scan, "digest binary, gram long").distinct()
 
 
-def _rare_seeds(grams: DataFrame, hits: DataFrame, n_documents: int) -> DataFrame:
+def _rare_seeds(grams: DataFrame) -> DataFrame:
     """The n-grams by which each item is sought, and how many of them a document must have."""
-    in_corpus = hits.groupBy("gram").agg(F.count("*").alias("documents"))
     in_benchmark = grams.groupBy("gram").agg(F.count("*").alias("items"))
     item = Window.partitionBy("item")
     is_own = F.col("items") <= F.greatest(F.min("items").over(item), F.lit(RARE_ITEMS))
-    is_common = F.coalesce("documents", F.lit(0)) > max(RARE_DOCUMENTS, RARE_SHARE * n_documents)
     min_seeds = F.least(F.count("*").over(item), F.lit(MIN_SEEDS))
     return (
-        grams.join(in_benchmark.join(in_corpus, "gram", "left"), "gram")
+        grams.join(in_benchmark, "gram")
         .withColumn("is_seed", is_own)
         .where("is_seed")
-        .select("gram", "item", min_seeds.alias("min_seeds"), (~is_common).alias("is_rare"))
+        .select("gram", "item", min_seeds.alias("min_seeds"))
     )
 
 

@@ -63,7 +63,8 @@ def test_a_widely_copied_item_is_found_and_a_common_phrase_is_no_evidence(spark)
     passages = [edited(popular, 1, 3)] * 60 + [f"{phrase} {notice}"] * 60 + [items[4][1]]
     texts = {key: buried(passage, key) for key, passage in enumerate(passages)}
     found = rows_of(find_test_items(documents_of(spark, texts), benchmark_of(spark, items)))
-    expected = [(key, None) for key in range(60)] + [(120, 4)]
+    expected = [(key, None) for key in range(60)] + [(key, 50) for key in range(60, 120)]
+    expected.append((120, 4))
     assert sorted((row["doc_id"], row["item_id"]) for row in found) == expected
 
 
@@ -80,6 +81,19 @@ def test_an_edited_leak_is_found_in_any_number_of_documents(spark, n_documents):
     assert sorted(found.select("doc_id", "item_id", "score").collect()) == expected
 
 
+@pytest.mark.parametrize("n_copies", [1, 21])
+def test_copying_a_document_does_not_change_the_verdict_on_its_excerpt(spark, n_copies):
+    items = [(n, prose(n, 50)) for n in range(3)]
+    copied, nearly_copied, too_short = (
+        buried(" ".join(text.split()[5 : 5 + n_words]), n)
+        for (n, text), n_words in zip(items, [20, 13, 12])
+    )
+    texts = [copied] * n_copies + [f"{nearly_copied} page {n}" for n in range(n_copies)]
+    documents = documents_of(spark, dict(enumerate(texts + [too_short] * n_copies)))
+    found = find_test_items(documents, benchmark_of(spark, items)).select("doc_id", "item_id")
+    assert sorted(found.collect()) == [(key, key // n_copies) for key in range(len(texts))]
+
+
 def test_dropping_keeps_clean_rows_with_all_their_columns(spark):
     item = prose(6, 20)
     rows = [{"doc_id": 1, "text": item}, {"doc_id": 2, "text": prose(7, 20)}] * 2
