@@ -10,20 +10,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.alignment import MATCH, Alignment, align, seeded_bands
 from feedloom.llm.arrays import combine, rows_at, window_starts
 from feedloom.llm.columns import doc_id, text_or_empty
 from feedloom.llm.texts import Texts, Words, text_slices
-from feedloom.operators.groups import broadcast_if_small, look_up
+from feedloom.operators.groups import broadcast_if_small, join_in_tiles, look_up
 from feedloom.operators.tasks import expand_rows
 from feedloom.session import materialize
 
-# An n-gram that more items than this have is a template, and no seed for an item that has others.
-RARE_ITEMS = 16
-
 MIN_SEEDS = 2
 
 # How many words an edited copy may run ahead of its seeds, or behind them.
@@ -60,30 +57,23 @@ def find_test_items(
     items = items.withColumn("item", F.xxhash64("text"))
     grams = materialize(_item_grams(items, seed_words))
     hits = materialize(_gram_hits(texts, grams, seed_words))
-    suspect = F.struct("item", "item_id", "text", "seeds", "min_seeds")
-    seeded = (
-        look_up(hits, _rare_seeds(grams), ["gram"], spread_by=["digest"])
-        .groupBy("digest", "item", "min_seeds")
-        .agg(F.collect_set("gram").alias("seeds"))
-        .where(F.size("seeds") >= F.col("min_seeds"))
-    )
     candidates = materialize(
-        look_up(seeded, items, ["item"], spread_by=["digest"])
+        look_up(_seeded_pairs(hits, grams), items, ["item"], spread_by=["digest"])
         .groupBy("digest")
-        .agg(F.collect_list(suspect).alias("items"))
+        .agg(F.collect_list(F.struct("item", "item_id", "text")).alias("items"))
     )
 
     def matches(text: str, suspects: list[dict]) -> Iterator[tuple]:
         words = Words.plain(Texts.of(pa.array([text, *(item["text"] for item in suspects)])))
         document = words.of_text(0)
-        document_grams = combine(document, range(seed_words)).view(np.int64)
-        sought = np.concatenate([item["seeds"] for item in suspects])
-        places = np.flatnonzero(np.isin(document_grams, sought))
-        for number, item in enumerate(suspects):
-            pattern = words.of_text(number + 1)
-            seeds = places[np.isin(document_grams[places], item["seeds"])]
-            diagonals = seeds - _first_places(pattern, document_grams[seeds], seed_words)
-            best = _best_alignment(pattern, document, diagonals, item["min_seeds"])
+        document_grams = combine(document, range(seed_words))
+        places = np.flatnonzero(np.isin(document_grams, words.grams(seed_words)[len(document) :]))
+        for number, item in enumerate(suspects, start=1):
+            pattern = words.of_text(number)
+            known, firsts = np.unique(combine(pattern, range(seed_words)), return_index=True)
+            seeds = places[np.isin(document_grams[places], known)]
+            diagonals = seeds - firsts[np.searchsorted(known, document_grams[seeds])]
+            best = _best_alignment(pattern, document, diagonals, min(len(known), MIN_SEEDS))
             needed_words = min(min_score * len(pattern), excerpt_words)
             if best and best.score >= MATCH * needed_words:
                 score = best.score / (MATCH * len(pattern))
@@ -170,26 +160,25 @@ def _gram_hits(texts: DataFrame, grams: DataFrame, size: int) -> DataFrame:
     return texts.select("digest", "text").mapInArrow(scan, "digest binary, gram long").distinct()
 
 
-def _rare_seeds(grams: DataFrame) -> DataFrame:
-    """The n-grams by which each item is sought, and how many of them a document must have."""
-    in_benchmark = grams.groupBy("gram").agg(F.count("*").alias("items"))
-    item = Window.partitionBy("item")
-    is_own = F.col("items") <= F.greatest(F.min("items").over(item), F.lit(RARE_ITEMS))
-    min_seeds = F.least(F.count("*").over(item), F.lit(MIN_SEEDS))
+def _seeded_pairs(hits: DataFrame, grams: DataFrame) -> DataFrame:
+    """Each text and item that share ``MIN_SEEDS`` different n-grams, or all that the item has.
+
+    The items that have an n-gram are its *family*. Hits are counted per family and only then dealt
+    to its members, so a passage of many items costs one row for each, whatever its length.
+    """
+    families = materialize(grams.groupBy("gram").agg(F.bit_xor("item").alias("family")))
+    needs = grams.groupBy("item").agg(F.least(F.count("*"), F.lit(MIN_SEEDS)).alias("min_seeds"))
+    members = grams.join(families, "gram").select("family", "item").distinct().join(needs, "item")
+    counts = look_up(hits, families, ["gram"], ["digest"]).groupBy("digest", "family").count()
     return (
-        grams.join(in_benchmark, "gram")
-        .withColumn("is_seed", is_own)
-        .where("is_seed")
-        .select("gram", "item", min_seeds.alias("min_seeds"))
+        join_in_tiles(materialize(counts), materialize(members), ["family"])
+        .groupBy("digest", "item", "min_seeds")
+        .agg(F.sum("count").alias("n_seeds"))
+        .where(F.col("n_seeds") >= F.col("min_seeds"))
+        .select("digest", "item")
     )
 
 
-def _first_places(pattern: np.ndarray, grams: np.ndarray, size: int) -> np.ndarray:
-    """Where each of these n-grams, which the pattern has, first stands in it."""
-    known, places = np.unique(combine(pattern, range(size)).view(np.int64), return_index=True)
-    return places[np.searchsorted(known, grams)]
-
-
 def _best_alignment(
     pattern: np.ndarray, document: np.ndarray, diagonals: np.ndarray, min_seeds: int
 ) -> Alignment | None:

@@ -94,6 +94,17 @@ def test_copying_a_document_does_not_change_the_verdict_on_its_excerpt(spark, n_
     assert sorted(found.collect()) == [(key, key // n_copies) for key in range(len(texts))]
 
 
+@pytest.mark.parametrize("n_items", [17, 300])
+def test_a_passage_of_many_items_matches_each_with_its_own_score(spark, n_items):
+    passage = prose(1, 50)
+    items = [(n, f"{passage} {prose(10 + n, 10)}") for n in range(n_items)]
+    documents = documents_of(spark, {0: buried(passage, 0), 1: buried(items[3][1], 1)})
+    found = find_test_items(documents, benchmark_of(spark, items))
+    assert sorted(found.select("doc_id", "item_id", "score").collect()) == [
+        (key, n, 1 if (key, n) == (1, 3) else 50 / 60) for key in (0, 1) for n in range(n_items)
+    ]
+
+
 def test_dropping_keeps_clean_rows_with_all_their_columns(spark):
     item = prose(6, 20)
     rows = [{"doc_id": 1, "text": item}, {"doc_id": 2, "text": prose(7, 20)}] * 2
