@@ -61,7 +61,8 @@ def scan_licenses(
     Returns ``doc_id``, ``license_id``, its ``kind``, the ``coverage`` as the share of the
     template's words that matched, and ``span_start`` and ``span_end`` in code points, half-open.
     Case, punctuation and comment marks are ignored. Of overlapping matches the one with the best
-    score is reported, and of equal ones the earlier template.
+    score is reported, and of equal ones the earlier template. A match needs ``min_coverage`` of
+    the template or of its opening, so a license that is cut short is found, with a low coverage.
 
     A null text is empty, and a text of any length is read whole. Rows without an id, and repeated
     rows, are scanned like any other. No rows give no rows.
@@ -91,16 +92,22 @@ class TemplateIndex:
             raise ValueError(f"The templates must have 1 to {MAX_TEMPLATE_CHARS} characters in all")
         self.templates, self.min_coverage = list(templates), min_coverage
         self.patterns, self.key_words, self.min_hits, postings = [], [], [], []
+        self.opening_words = []
         for number, template in enumerate(templates):
             words = _words(template.text)
             grams = words.grams(GRAM_WORDS)
-            if not len(grams):
+            opening = _words(template.opening or template.text).hashes
+            if len(opening) < GRAM_WORDS:
                 raise ValueError(f"A template of {template.license_id} is too short")
-            places = winnow(grams, min(1 + len(grams) // GRAMS_PER_WIDTH, WINNOW_WIDTH))
+            if not np.array_equal(opening, words.hashes[: len(opening)]):
+                raise ValueError(f"A template of {template.license_id} lacks its opening")
+            in_opening = _fingerprint_places(grams[: len(opening) - GRAM_WORDS + 1])
+            places = np.union1d(in_opening, _fingerprint_places(grams))
             postings.append((grams[places], np.full(len(places), number), places))
             self.patterns.append(words.hashes)
             self.key_words.append(set(_words(template.key_words).hashes.tolist()))
-            self.min_hits.append(math.ceil(MIN_FINGERPRINT_SHARE * len(places)))
+            self.min_hits.append(math.ceil(MIN_FINGERPRINT_SHARE * len(in_opening)))
+            self.opening_words.append(len(opening))
         columns = [np.concatenate(column) for column in zip(*postings)]
         self.fingerprints, self.owners, self.places = (c[np.argsort(columns[0])] for c in columns)
         self.sieve = np.zeros(SIEVE_SLOTS, bool)
@@ -122,14 +129,26 @@ class TemplateIndex:
     def _alignments(self, words: Words) -> Iterator[tuple]:
         """Each good alignment, as a tuple that sorts the best first."""
         for row, number, diagonals in self._candidates(words):
-            pattern = self.patterns[number]
-            drift = min(len(pattern) // 3, MAX_DRIFT)
-            for band in seeded_bands(diagonals, self.min_hits[number], drift):
-                score, in_pattern, in_text = align(pattern, words.of_text(row), *band)
-                coverage = len(in_pattern) / len(pattern)
-                has_key_words = self.key_words[number].issubset(pattern[in_pattern].tolist())
-                if coverage >= self.min_coverage and has_key_words:
-                    yield -score, number, row, in_text[0], in_text[-1] + 1, coverage
+            pattern, opening_words = self.patterns[number], self.opening_words[number]
+            text, drift = words.of_text(row), min(len(pattern) // 3, MAX_DRIFT)
+            for low, high in seeded_bands(diagonals, self.min_hits[number], drift):
+                stretches = [(0, len(text))]
+                while stretches:
+                    start, end = stretches.pop()
+                    score, in_pattern, in_text = align(
+                        pattern, text[start:end], low - start, high - start
+                    )
+                    if not score:
+                        continue
+                    coverage = len(in_pattern) / len(pattern)
+                    of_opening = np.count_nonzero(in_pattern < opening_words) / opening_words
+                    has_key_words = self.key_words[number].issubset(pattern[in_pattern].tolist())
+                    first, stop = start + in_text[0], start + in_text[-1] + 1
+                    if max(coverage, of_opening) >= self.min_coverage and has_key_words:
+                        yield -score, number, row, first, stop, coverage
+                    # A band that is wide enough for the whole may hold an opening on either side.
+                    if len(pattern) > opening_words and score >= self.min_coverage * opening_words:
+                        stretches += [(start, first), (stop, end)]
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, np.ndarray]]:
         """Each text and template that share fingerprints, with the diagonals of those."""
@@ -148,5 +167,9 @@ class TemplateIndex:
                 yield row, number, diagonals[order[start:end]]
 
 
+def _fingerprint_places(grams: np.ndarray) -> np.ndarray:
+    return winnow(grams, min(1 + len(grams) // GRAMS_PER_WIDTH, WINNOW_WIDTH))
+
+
 def _words(text: str) -> Words:
     return Words.plain(Texts.of(pa.array([text])))

@@ -4,12 +4,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license. The ``key_words`` tell it from its relatives and must all match."""
+    """One wording of a license. The ``key_words`` tell it from its relatives and must all match.
+
+    The ``opening``, if there is one, is a beginning of ``text`` that is enough to name the license.
+    """
 
     license_id: str
     kind: str
     text: str
     key_words: str = ""
+    opening: str = ""
 
 
 PERMISSIVE = "permissive"
@@ -35,6 +39,11 @@ without fee is hereby granted, provided that the above copyright notice and this
 appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
 REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS."""
 
+ISC_LIABILITY = """IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER
+IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
+THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
 BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: Redistributions of source code must retain
 the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
@@ -45,10 +54,26 @@ BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of
 be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
 ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
 will the authors be held liable for any damages arising from the use of this software. Permission is
 granted to anyone to use this software for any purpose, including commercial applications, and to
-alter it and redistribute it freely, subject to the following restrictions"""
+alter it and redistribute it freely, subject to the following restrictions:"""
+
+ZLIB_RESTRICTIONS = """The origin of this software must not be misrepresented; you must not claim
+that you wrote the original software. If you use this software in a product, an acknowledgment in
+the product documentation would be appreciated but is not required. Altered source versions must be
+plainly marked as such, and must not be misrepresented as being the original software. This notice
+may not be removed or altered from any source distribution."""
 
 APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at
@@ -66,6 +91,19 @@ a copy of the MPL was not distributed with this file, You can obtain one at"""
 
 UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+UNLICENSE_TERMS = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this
+software, either in source code form or as a compiled binary, for any purpose, commercial or
+non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or
+authors of this software dedicate any and all copyright interest in the software to the public
+domain. We make this dedication for the benefit of the public at large and to the detriment of our
+heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity
+of all present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS
+IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES
+OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT
+OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
+IN THE SOFTWARE. For more information, please refer to https://unlicense.org"""
+
 # Identifier, name, version and key words of the GNU licenses.
 GNU_LICENSES = (
     ("GPL-2.0", "GNU General Public License", "2", "GNU"),
@@ -97,13 +135,15 @@ def standard_templates() -> list[Template]:
     """Full texts, one-line notices and SPDX tags of the licenses above, and reserved rights."""
     templates = [
         Template("MIT", PERMISSIVE, MIT),
-        Template("ISC", PERMISSIVE, ISC),
-        Template("Zlib", PERMISSIVE, ZLIB),
-        Template("BSD-2-Clause", PERMISSIVE, BSD),
-        Template("BSD-3-Clause", PERMISSIVE, f"{BSD} {BSD_THIRD_CLAUSE}", "endorse"),
+        _full_text("ISC", PERMISSIVE, ISC, ISC_LIABILITY),
+        _full_text("Zlib", PERMISSIVE, ZLIB, ZLIB_RESTRICTIONS),
+        _full_text("BSD-2-Clause", PERMISSIVE, BSD, BSD_DISCLAIMER),
+        _full_text(
+            "BSD-3-Clause", PERMISSIVE, f"{BSD} {BSD_THIRD_CLAUSE}", BSD_DISCLAIMER, "endorse"
+        ),
         Template("Apache-2.0", PERMISSIVE, APACHE, "Apache"),
         Template("MPL-2.0", COPYLEFT, MOZILLA, "Mozilla"),
-        Template("Unlicense", PUBLIC_DOMAIN, UNLICENSE, "public domain"),
+        _full_text("Unlicense", PUBLIC_DOMAIN, UNLICENSE, UNLICENSE_TERMS, "public domain"),
         _notice("MIT", PERMISSIVE, "the MIT License"),
         _notice("ISC", PERMISSIVE, "the ISC License"),
         _notice("BSD-2-Clause", PERMISSIVE, "the BSD 2-Clause License"),
@@ -129,6 +169,13 @@ def standard_templates() -> list[Template]:
     return [*templates, *tags, Template("All-Rights-Reserved", RESTRICTED, reserved, reserved)]
 
 
+def _full_text(
+    license_id: str, kind: str, opening: str, rest: str, key_words: str = ""
+) -> Template:
+    """A whole license that is often quoted by its opening alone."""
+    return Template(license_id, kind, f"{opening} {rest}", key_words, opening)
+
+
 def _notice(license_id: str, kind: str, name: str, key_words: str = "") -> Template:
     """What follows "licensed", "released" or "distributed" in a one-line notice."""
     return Template(license_id, kind, f"under {name}", key_words or name.removeprefix("the "))

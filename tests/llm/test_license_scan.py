@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedloom.llm.license_scan import scan_licenses, winnow
-from feedloom.llm.license_templates import MIT, Template, standard_templates
+from feedloom.llm.license_templates import MIT, UNLICENSE, Template, standard_templates
 from tests.compare import by_key, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, edited, prose, with_clashing_columns
 
@@ -34,7 +34,7 @@ def test_winnowing_picks_a_minimum_from_every_window(hashes, width):
 def test_every_template_is_told_from_its_relatives(spark):
     templates = standard_templates()
     found = scanned(spark, [template.text for template in templates])
-    for license_id, kind, text, _ in templates:
+    for license_id, kind, text, *_ in templates:
         match = found[text]
         assert (match["license_id"], match["kind"], match["coverage"]) == (license_id, kind, 1)
         assert match["span"] == text.rstrip(".")
@@ -79,3 +79,32 @@ def test_odd_rows_and_several_notices_in_a_very_long_text(spark):
         (None, "CC-BY-SA-3.0", len(long)),
     ]
     assert scan_licenses(documents_of(spark, [])).isEmpty()
+
+
+def test_coverage_and_span_describe_the_whole_of_a_short_license(spark):
+    endings = {
+        "ISC": ("AND FITNESS", "PERFORMANCE OF THIS SOFTWARE"),
+        "BSD-2-Clause": ("with the distribution", "POSSIBILITY OF SUCH DAMAGE"),
+        "BSD-3-Clause": ("written permission", "POSSIBILITY OF SUCH DAMAGE"),
+        "Zlib": ("following restrictions", "from any source distribution"),
+        "Unlicense": ("into the public domain", "unlicense.org"),
+    }
+    by_length = sorted(standard_templates(), key=lambda template: len(template.text))
+    longest = {template.license_id: " ".join(template.text.split()) for template in by_length}
+    versions = {}
+    for license_id, (early_end, _) in endings.items():
+        start, _, rest = longest[license_id].partition(early_end)
+        opening = start + early_end
+        versions[license_id] = opening + rest, f"{opening} {edited(rest, 1, 10)}", opening
+    found = scanned(spark, [text for texts in versions.values() for text in texts])
+    for license_id, texts in versions.items():
+        whole, altered, cut = (found[text] for text in texts)
+        assert {match["license_id"] for match in (whole, altered, cut)} == {license_id}
+        assert whole["span"].endswith(endings[license_id][1])
+        assert cut["span"] == texts[-1]
+        assert cut["coverage"] < altered["coverage"] < whole["coverage"] == 1
+
+
+def test_openings_that_stand_close_together_are_each_found(spark):
+    found = rows_of(scan_licenses(documents_of(spark, {1: f"{UNLICENSE} {prose(1, 5)} " * 3})))
+    assert [row["license_id"] for row in found] == ["Unlicense"] * 3
