@@ -2,16 +2,18 @@
 
 A member can only be inflated from its start, but inflating costs a fraction of parsing. So the task
 that inflates a document just cuts it, between children of the root, into *pieces* that are small
-documents of their own. The whole is well-formed exactly if all its pieces are. From a child that is
-too long for a piece onward, that task parses the document itself, as a stream.
+documents of their own. The whole is well-formed exactly if all its pieces are. A child that is too
+long for a piece is parsed by that task itself, as a stream, and cutting resumes at the next one.
 """
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Generator, Iterator
 from functools import partial
 from itertools import chain
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -154,7 +156,7 @@ def _pieces(texts: Iterator[str], max_length: int) -> Iterator[tuple[str | None,
     A document gets the beginning of the whole, up to the root's start tag, and an end tag.
     """
     opening, pending, wanted_length = None, "", 0
-    for text in texts:
+    while (text := next(texts, None)) is not None:
         pending += text
         if len(pending) < wanted_length:
             continue
@@ -164,27 +166,67 @@ def _pieces(texts: Iterator[str], max_length: int) -> Iterator[tuple[str | None,
             yield f"{opening[0]}{pending[:boundary]}</{opening['root']}>", None
             pending = pending[boundary:]
         elif len(pending) > max_length:
-            rest = chain([opening[0] if opening else "", pending], texts)
-            yield from ((None, products) for products in _stream_products(rest))
-            return
+            unread = yield from _stream_child(opening and opening[0], chain([pending], texts))
+            if not unread:
+                return
+            pending, texts = "", chain(unread, texts)
         wanted_length = 2 * len(pending)
     yield opening[0] + pending if opening else pending, None
 
 
-def _stream_products(texts: Iterator[str]) -> Iterator[list]:
-    """Check a document and give its products in runs, holding nothing else of it in memory."""
-    collector = _ProductCollector()
-    parser = ElementTree.XMLParser(target=collector)
+def _stream_child(
+    opening: str | None, texts: Iterator[str]
+) -> Generator[tuple[None, list], None, list[str]]:
+    """Check the root's content and give its products in runs, until a second child begins.
+
+    Returns the texts that were read from there on, or none if the document has ended. Without an
+    ``opening`` no piece can be made, so ``texts`` are the whole document and are read to the end.
+    """
+    head, collector = (opening or "").encode(), _ProductCollector()
+    # The chunks that the parser is not through with, each with the position of its first byte.
+    held, n_bytes = deque(), len(head)
+
+    def start(tag: str, attributes: dict) -> None:
+        if collector.depth == 1 and opening and (place := parser.CurrentByteIndex) > len(head):
+            first, chunk = next(entry for entry in reversed(held) if entry[0] <= place)
+            # An element that comes from an entity has no tag in the text to cut at.
+            if chunk.startswith(b"<", place - first):
+                raise _NextChild(place)
+        collector.start(tag, attributes)
+
+    def refuse_entity(text: str) -> None:
+        if text.startswith("&"):
+            raise UnusableFile(MALFORMED, f"undefined entity {text}")
+
+    parser = expat.ParserCreate("utf-8", namespace_separator="}")
+    parser.StartElementHandler, parser.EndElementHandler = start, collector.end
+    parser.CharacterDataHandler, parser.DefaultHandlerExpand = collector.data, refuse_entity
+    unread = []
     try:
-        for text in texts:
-            parser.feed(text)
+        parser.Parse(head)
+        for chunk in map(str.encode, texts):
+            held.append((n_bytes, chunk))
+            n_bytes += len(chunk)
+            parser.Parse(chunk)
+            while len(held) > 1 and held[1][0] <= parser.CurrentByteIndex:
+                held.popleft()
             if collector.products:
-                yield collector.products
+                yield None, collector.products
                 collector.products = []
-        parser.close()
-    except ElementTree.ParseError as error:
+        parser.Parse(b"", True)
+    except _NextChild as child:
+        unread = [chunk[max(child.args[0] - first, 0) :].decode() for first, chunk in held]
+    except expat.ExpatError as error:
         raise UnusableFile(MALFORMED, _fault(error)) from error
-    yield collector.products
+    finally:
+        # The handler refers to the parser, a cycle that would keep their buffers alive.
+        parser.StartElementHandler = None
+    yield None, collector.products
+    return unread
+
+
+class _NextChild(Exception):
+    """Stops the parser, with the position in bytes at which a child of the root begins."""
 
 
 class _ProductCollector:
@@ -192,16 +234,16 @@ class _ProductCollector:
 
     def __init__(self):
         self.products: list[list[str | None]] = []
-        self._depth = 0
+        self.depth = 0
         self._fields: dict[str, list[str]] | None = None
         self._text: list[str] | None = None
 
     def start(self, tag: str, attributes: dict) -> None:
-        self._depth += 1
+        self.depth += 1
         self._text = None
-        if self._depth == 2 and tag == PRODUCT_TAG:
+        if self.depth == 2 and tag == PRODUCT_TAG:
             self._fields = {}
-        elif self._depth == 3 and self._fields is not None and tag not in self._fields:
+        elif self.depth == 3 and self._fields is not None and tag not in self._fields:
             if tag in CATALOG_TAGS.values():
                 self._text = self._fields[tag] = []
 
@@ -210,24 +252,25 @@ class _ProductCollector:
             self._text.append(text)
 
     def end(self, tag: str) -> None:
-        if self._depth == 2 and self._fields is not None:
+        if self.depth == 2 and self._fields is not None:
             texts = {name: "".join(parts) for name, parts in self._fields.items()}
             self.products.append(list(map(texts.get, CATALOG_TAGS.values())))
             self._fields = None
-        self._depth -= 1
+        self.depth -= 1
         self._text = None
 
 
-def _fault(error: ElementTree.ParseError) -> str:
-    return error.msg.partition(": line")[0]
+def _fault(error: ElementTree.ParseError | expat.ExpatError) -> str:
+    return str(error).partition(": line")[0]
 
 
 def _last_boundary(content: str) -> int:
     """The last place in the root's content where a tag begins and no element is open; else 0.
 
     Outside CDATA, comments and instructions every ``<`` begins a tag, so counting gives the depth.
+    Each such section counts as an empty tag.
     """
-    tags = _OPAQUE.sub(lambda section: " " * len(section[0]), content)
+    tags = _OPAQUE.sub(lambda section: "<_/>".ljust(len(section[0])), content)
     maybe_empty = {tags.rfind("<", 0, end.start()) for end in re.finditer("/>", tags)}
     empty = {start for start in maybe_empty if start >= 0 and _EMPTY_TAG.match(tags, start)}
     depth, place = tags.count("<") - 2 * tags.count("</") - len(empty), len(tags)

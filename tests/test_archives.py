@@ -9,8 +9,13 @@ from collections import defaultdict
 import pytest
 
 from feedloom.queries import feeds_sql, files
-from feedloom.sources.archives import read_zip_members
-from feedloom.sources.catalog_xml import check_xml_catalogs, parse_xml_catalogs, read_xml_catalog
+from feedloom.sources.archives import CATALOG_MEMBER, read_zip_members
+from feedloom.sources.catalog_xml import (
+    _cut,
+    check_xml_catalogs,
+    parse_xml_catalogs,
+    read_xml_catalog,
+)
 from feedloom.sources.files import list_files
 from feedloom.sources.layouts import CATALOG_FIELDS
 from tests import plain_python
@@ -171,3 +176,32 @@ def test_a_huge_child_that_is_no_product_costs_no_products(spark):
     pieces = parse_xml_catalogs(archives, piece_bytes=1000)
     products = read_xml_catalog(pieces).select("file_id", "record_no", "description")
     assert sorted(products.collect()) == [(0, 1, "a"), (0, 2, "a")]
+
+
+def test_cutting_resumes_after_each_huge_child(spark):
+    filler = "è" * 50_000
+    huge_children = [
+        f"<Media>{'<Media><Product/></Media>' * 4000}</Media>",
+        f"<Media note='{filler}'/>",
+        f"<Media><![CDATA[</Media><Product>{filler}]]></Media>&listed;",
+        f"<Product><Name>{filler}</Name></Product>",
+        f"<!-- <Product> {filler} -->",
+    ]
+    prolog = '<!DOCTYPE Catalog [<!ENTITY listed "<Product><Name>tè</Name></Product>">]>'
+    run = "".join(f"<Product><Name>caffè {number}</Name></Product>" for number in range(300))
+    contents = [
+        zipped(f"{prolog}<Catalog>{child}{run}{child}{child}{run}{child}</Catalog>".encode())
+        for child in huge_children
+    ]
+    for content in contents:
+        documents = [piece[3] or "" for piece in _cut(CATALOG_MEMBER, 1000, content)]
+        counts = [document.count("caffè") for document in documents]
+        assert sum(counts) == 600
+        assert max(counts) < 100
+
+    pieces = parse_xml_catalogs(landed(spark, "catalog", contents), piece_bytes=1000)
+    assert sorted(read_xml_catalog(pieces).collect()) == [
+        (file_id, record_no, 1, *texts)
+        for file_id, content in enumerate(contents)
+        for record_no, texts in enumerate(plain_python.products_of(content), start=1)
+    ]
