@@ -101,7 +101,9 @@ def review_tone(
     # Materialized, this side is a plain scan, which lets Spark split a submission's many replies.
     answers = own_text.alias("own_text"), _option_topics(form).alias("option_topics")
     written = materialize(submissions.select("submission_id", *answers))
-    paired = spread(usable_replies(replies).join(written, "submission_id", "left"), "reply_id")
+    # Spark sizes it as a few columns of the compressed export, and would broadcast all the texts.
+    joined = usable_replies(replies).join(written.hint("merge"), "submission_id", "left")
+    paired = spread(joined, "reply_id")
     is_readable = F.col("readability") >= limits.min_readability
     judgements = {
         "is_professional": F.col("lapses") == "",

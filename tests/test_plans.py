@@ -44,6 +44,12 @@ def test_work_stays_in_the_jvm_with_no_needless_shuffle(plan_of, query, shuffles
     assert not re.search("Python|InArrow|InPandas|Cartesian|Broadcast", plan)
 
 
+def test_answers_are_not_broadcast_however_small_they_seem(plan_of, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    plan = plan_of(feedback.reflection_tone_review)
+    assert re.findall(r"\w+Join", plan) == ["SortMergeJoin"]
+
+
 def test_cycles_meet_deliveries_without_a_nested_loop(plan_of):
     assert not re.search("Cartesian|NestedLoop", plan_of(refresh.source_snapshots))
 
