@@ -81,10 +81,10 @@ class ModelCalls:
         if n_waves > 1:
             wave = F.pmod(F.xxhash64("submission_id"), F.lit(n_waves))
             waves = stored_in_parts(pending, wave, n_waves)
-        for due in waves:
-            self.results.upsert(
-                generate_reflections(due, self.model_factory, self.settings, self.calls_per_task)
-            )
+        model = self.model_factory, self.settings, self.calls_per_task
+        with self.results.loading():
+            for due in waves:
+                self.results.upsert(generate_reflections(due, *model))
         return self.results.read(only=prompts)
 
 
