@@ -7,11 +7,12 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import trim, trim_to_null
 from feedloom.operators.groups import first_per_key
+from feedloom.operators.tasks import spread
 
 
 @dataclass(frozen=True)
@@ -52,11 +53,13 @@ def generate_reflections(
     model_factory: Callable[[], TextModel],
     settings: ModelSettings = DEFAULT_MODEL_SETTINGS,
     calls_per_task: int = 1,
+    max_tasks: int | None = None,
 ) -> DataFrame:
     """Call the model for each prompt, giving either a ``reflection`` or an ``error``.
 
     Every task makes its own client with ``model_factory`` and keeps ``calls_per_task`` calls in
-    flight. Each evaluation of the result calls the model again, so store it before using it.
+    flight. There is a task for each shuffle partition, up to ``max_tasks``. Each evaluation of the
+    result calls the model again, so store it before using it.
     """
     schema = pa.schema((name, pa.string()) for name in _RESULT_COLUMNS)
 
@@ -67,19 +70,12 @@ def generate_reflections(
                 yield pa.RecordBatch.from_pylist(list(pool.map(ask, batch.to_pylist())), schema)
 
     requests = prompts.select("submission_id", "system_message", "user_message")
-    n_tasks = _tasks_at_once(prompts.sparkSession)
-    results = requests.repartition(n_tasks, "submission_id").mapInArrow(
+    results = spread(requests, "submission_id", max_tasks=max_tasks).mapInArrow(
         run, ", ".join(f"{name} string" for name in _RESULT_COLUMNS)
     )
     return results.withColumns({name: F.lit(value) for name, value in asdict(settings).items()})
 
 
-def _tasks_at_once(spark: SparkSession) -> int:
-    """Tasks beyond the cores put no more calls in flight, yet each costs a client and a file."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions, spark.sparkContext.defaultParallelism)
-
-
 def _ask(model: TextModel, settings: ModelSettings, request: dict) -> dict:
     """A model may fail in any way it likes, and must not take other submissions with it."""
     try:

@@ -23,6 +23,7 @@ from feedloom.operators.survey.reflections import (
     generate_reflections,
     recorded_reflections,
 )
+from feedloom.operators.tasks import spread
 from feedloom.session import materialize, stored_in_parts
 from feedloom.sinks.tables import KeyedTable, StoredTable
 from feedloom.sources.form import FeedbackSettings
@@ -32,6 +33,7 @@ from feedloom.sources.tables import read_table
 PROMPT_FIELDS = ("submission_id", "system_message", "user_message")
 
 CALLS_PER_WAVE = 5_000
+RESULTS_PER_FILE = 20_000
 
 # Takes prompts, and gives ``submission_id`` and ``reflection`` with at most one row per submission.
 Reflector = Callable[[DataFrame], DataFrame]
@@ -76,17 +78,29 @@ class ModelCalls:
         if self.results.exists():
             done = self.results.read(only=prompts).where(F.col("reflection").isNotNull())
             pending, least_waves = materialize(prompts.join(done, "submission_id", "left_anti")), 0
-        n_waves = max(math.ceil(pending.count() / self.calls_per_wave), least_waves)
+        n_pending = pending.count()
+        n_waves = max(math.ceil(n_pending / self.calls_per_wave), least_waves)
         waves = [pending] * n_waves
         if n_waves > 1:
             wave = F.pmod(F.xxhash64("submission_id"), F.lit(n_waves))
             waves = stored_in_parts(pending, wave, n_waves)
-        model = self.model_factory, self.settings, self.calls_per_task
         with self.results.loading():
             for due in waves:
-                self.results.upsert(generate_reflections(due, *model))
+                self.results.upsert(self._wave_results(due, n_pending // n_waves))
         return self.results.read(only=prompts)
 
+    def _wave_results(self, due: DataFrame, n_calls: int) -> DataFrame:
+        """Tasks and files go by the size of the wave; shuffle partitions suit the whole input.
+
+        Tasks beyond the cores put no more calls in flight, yet each costs a client.
+        """
+        n_files = max(math.ceil(n_calls / RESULTS_PER_FILE), 1)
+        max_tasks = max(due.sparkSession.sparkContext.defaultParallelism, n_files)
+        results = generate_reflections(
+            due, self.model_factory, self.settings, self.calls_per_task, max_tasks
+        )
+        return spread(results, "submission_id", max_tasks=n_files)
+
 
 class FeedbackJob:
     """Keeps two tables under ``home``.

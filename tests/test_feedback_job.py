@@ -1,7 +1,9 @@
 """From the export to the outbox. All submissions and replies are made up for the tests."""
 
 import csv
+import uuid
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +18,12 @@ from tests.questionnaire import SETTINGS, export, reply
 ADDRESS = "owner@firm.example"
 
 
+def numbered_prompts(spark, count):
+    return spark.range(count).selectExpr(
+        "concat('s', id) AS submission_id", "'' AS system_message", "'ab' AS user_message"
+    )
+
+
 def test_reruns_complete_the_outbox_without_repeats(spark, tmp_path, monkeypatch):
     rows = [{"respondent_email": address} for address in (ADDRESS, ADDRESS, "nobody")]
     job = FeedbackJob(
@@ -106,6 +114,34 @@ def test_an_interrupted_run_repeats_no_stored_wave(spark, tmp_path, monkeypatch)
     assert answers["first"] > answers["second"] == 30 - answers["first"]
 
 
+@pytest.mark.parametrize(("results_per_file", "n_files"), [(1_000, 1), (100, 2)])
+def test_tasks_and_files_of_a_wave_do_not_grow_with_the_shuffle_partitions(
+    spark, tmp_path, with_settings, monkeypatch, results_per_file, n_files
+):
+    def client_that_names_itself():
+        name = uuid.uuid4().hex
+        return lambda *_: name
+
+    cores = spark.sparkContext.defaultParallelism
+    with_settings({"spark.sql.shuffle.partitions": str(5 * cores)})
+    monkeypatch.setattr("feedloom.plans.feedback.RESULTS_PER_FILE", results_per_file)
+    model = ModelCalls(spark, str(tmp_path), client_that_names_itself, calls_per_wave=200)
+    assert model(numbered_prompts(spark, 400)).where("reflection IS NOT NULL").count() == 400
+    waves = model.results.log.current()
+    assert [len(list(Path(wave.folder).glob("*.parquet"))) for wave in waves] == [n_files] * 2
+    for wave in waves:
+        clients = model.results.read_commit(wave).select("reflection").distinct().count()
+        assert cores / 2 < clients <= max(cores, n_files)
+
+
+def test_many_waves_rewrite_the_stored_results_once(spark, tmp_path):
+    model = ModelCalls(spark, str(tmp_path), DigestModel, calls_per_wave=5)
+    model.results.compact_every = 2
+    assert model(numbered_prompts(spark, 30)).where("reflection IS NOT NULL").count() == 30
+    assert len(list(tmp_path.glob("commit=*-part-*"))) == 6
+    assert len(list(tmp_path.glob("commit=*-whole-*"))) == 1
+
+
 def test_a_header_may_be_longer_than_the_encoding_sample(spark, tmp_path):
     question = "why " * 50_000
     (tmp_path / "export.csv").write_text(f'"{question}\n",submission_id\nyes,s1')

@@ -63,6 +63,40 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path)
     assert len(table.log.current()) == 2
 
 
+def test_a_load_numbers_its_commits_without_listing_the_earlier_ones(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path))
+    table.append(spark.range(1), number=7)
+    with table.loading(), monkeypatch.context() as unlisted:
+        unlisted.setattr("feedloom.sinks.folders.names_from_last", Mock(side_effect=AssertionError))
+        assert [table.append(spark.range(n, n + 1)).number for n in (1, 2)] == [8, 9]
+    assert table.append(spark.range(3, 4)).number == 10
+    assert ids(table.read()) == [0, 1, 2, 3]
+
+
+def test_a_failed_load_keeps_its_commits_and_compaction_resumes(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), compact_every=1)
+    with pytest.raises(InterruptedError), table.loading():
+        table.append(spark.range(1), number=5)
+        table.append(spark.range(1, 2))
+        raise InterruptedError
+    assert [commit.number for commit in table.log.current()] == [5, 6]
+    table.append(spark.range(2, 3))
+    assert (ids(table.read()), len(table.log.current())) == ([0, 1, 2], 1)
+
+
+@pytest.mark.parametrize(("size", "join"), [(1, "BroadcastHashJoin"), (2**30, "SortMergeJoin")])
+def test_wanted_keys_are_broadcast_only_if_they_measure_small(
+    spark, tmp_path, monkeypatch, capsys, size, join
+):
+    monkeypatch.setattr("feedloom.operators.groups._measured_bytes", lambda _: size)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(5))
+    found = table.read(only=spark.range(3, 9))
+    found.explain()
+    assert join in capsys.readouterr().out
+    assert ids(found) == [3, 4]
+
+
 def test_the_export_is_ordered_across_files_and_loses_nothing(spark, with_settings, tmp_path):
     with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = [
