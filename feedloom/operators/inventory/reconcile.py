inventory_upsert: shuffle each delivery once, by product

Symptom: inventory_upsert shuffled 465 MB to merge 0.09 GB of deliveries.
Evidence: Deliveries were copied for every rebuild before the joins (2.71 M rows, 177 MB), and the built inventories, scattered by run, were shuffled again by product (169 MB).
Fix: Partition each delivery by product first, copy it for its rebuilds afterwards, and join within that partitioning; the sort by product keeps its number of tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1133 -> 1097 s, shuffle 4.85 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.50 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 294 -> 503 MB; at 6 GB of input CPU 3922 -> 3700 s, shuffle 29.22 -> 14.70 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 8.95 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 693 -> 716 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,8 +1,10 @@
 """Merging the two supplier feeds and the catalog into one inventory.
 
-Both joins use the same key, so each source is shuffled once. ``by`` names extra key columns, which
-lets one plan build the inventories of many runs. With ``validate`` the inputs are first checked
-for repeated ids, at the cost of a pass over them; callers that have done so switch it off.
+Both joins are partitioned by product alone, so each source is shuffled once at most. ``by`` names
+extra key columns, which lets one plan build the inventories of several runs. They are compared
+pair by pair among the rows of a product, which suits dozens of runs but not thousands. With
+``validate`` the inputs are first checked for repeated ids, at the cost of a pass over them; callers
+that have done so switch it off.
 """
 
 from collections.abc import Sequence
@@ -71,7 +73,9 @@ def join_supplier_feeds(
     if validate:
         require_one_to_one({SOURCE_LABELS[SOURCE_A]: feed_a, SOURCE_LABELS[SOURCE_B]: feed_b}, keys)
     offers = feed_a.select(*keys, "unit_price", "qty").toDF(*keys, "unit_price_a", "qty_a")
-    return feed_b.join(offers.hint("merge"), keys)
+    pairs = feed_b.alias("b").join(offers.hint("merge").alias("a"), _same_key("b", "a", by))
+    others = (name for name in feed_b.columns if name not in keys)
+    return pairs.select(*(f"b.{name}" for name in (*keys, *others)), "unit_price_a", "qty_a")
 
 
 def supplier_view(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +108,14 @@ def join_catalog(
         side.where(F.col("product_id").isNotNull()).withColumn("present", F.lit(True))
         for side in (view, catalog)
     )
-    return feeds.alias("feeds").join(catalog.alias("catalog"), keys, "full")
+    joined = feeds.alias("feeds").join(
+        catalog.alias("catalog"), _same_key("feeds", "catalog", by), "full"
+    )
+    return joined.select(
+        *(F.coalesce(f"feeds.{key}", f"catalog.{key}").alias(key) for key in keys),
+        *(f"feeds.{name}" for name in feeds.columns if name not in keys),
+        *(f"catalog.{name}" for name in catalog.columns if name not in keys),
+    )
 
 
 def coalesce_attributes(joined: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -165,5 +176,17 @@ def integrate_inventory(
     return triage.classify(reconcile_catalog(view, catalog, by, validate=False), rules)
 
 
+def _same_key(left: str, right: str, by: Sequence[str]) -> list[Column]:
+    """Whether two aliased sides agree in the product and in ``by``.
+
+    Spark shuffles by every equality of a join, even sides that are partitioned by one of them
+    already. So ``by`` is matched as a range of one value.
+    """
+    return [
+        F.col(f"{left}.product_id") == F.col(f"{right}.product_id"),
+        *(F.expr(f"{left}.{name} BETWEEN {right}.{name} AND {right}.{name}") for name in by),
+    ]
+
+
 def _feed_label(is_b: Column) -> Column:
     return F.when(is_b, SOURCE_LABELS[SOURCE_B]).otherwise(SOURCE_LABELS[SOURCE_A])

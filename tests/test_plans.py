@@ -54,6 +54,13 @@ def test_cycles_meet_deliveries_without_a_nested_loop(plan_of):
     assert not re.search("Cartesian|NestedLoop", plan_of(refresh.source_snapshots))
 
 
+def test_deliveries_are_shuffled_before_they_are_repeated_for_their_runs(plan_of):
+    plan = plan_of(refresh.availability_transitions)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*run_id", plan)
+    # One for each source, and one that brings a product's rebuilds together.
+    assert len(re.findall(r"Exchange hashpartitioning\(product_id#\d+, \d+\)", plan)) == 4
+
+
 def test_only_the_current_deliveries_and_the_needed_columns_are_read(plan_of):
     plan = plan_of(inventory.integrate_inventory)
     assert len(re.findall(r"PushedFilters: \[[^\]]*EqualTo\(delivery_id,\d+\)", plan)) == 3

@@ -168,6 +168,28 @@ def test_the_gate_counts_every_check_and_stops_at_the_first(spark):
     }
 
 
+def test_rows_meet_only_within_their_run_and_a_null_run_matches_nothing(spark):
+    def in_runs(rows, *run_ids):
+        return rows.withColumn("run_id", F.explode(F.lit(list(run_ids))))
+
+    offers = [offer(1), offer(None)]
+    feed_a, feed_b, catalog = sources(spark, offers, offers, [listing(1), listing(None)])
+    inventory = integrate_inventory(
+        in_runs(feed_a, 1, 2, 2, 3, None),
+        in_runs(feed_b, 1, 2, 4, None),
+        in_runs(catalog, 1, 3, None),
+        by=["run_id"],
+        validate=False,
+    )
+    assert inventory.orderBy("run_id").select("run_id", "source_coverage").collect() == [
+        (None, "catalog_only"),
+        (1, "supplier_and_catalog"),
+        (2, "supplier_only"),
+        (2, "supplier_only"),
+        (3, "catalog_only"),
+    ]
+
+
 def test_the_strict_gate_over_cycles_names_the_earliest_violation(spark, small_tables):
     checks = refresh.validation_gate(spark, small_tables)
     first = checks.where("stops_run").orderBy("cycle_id").first()
