feed_row_changes: accept and compare rows in one shuffle

Symptom: feed_row_changes shuffled 364 MB for 0.07 GB of feed lines.
Evidence: Whole rows were shuffled and sorted twice, by delivery and product to reject repeated ids (188 MB) and by product to compare deliveries (176 MB).
Fix: Number the deliveries first and do both in one shuffle and sort by product; ids that flood a delivery are found from the id columns and dropped before it, so no task gets a hot key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 694 -> 596 s, shuffle 3.72 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.74 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 268 -> 218 MB; at 6 GB of input CPU 2361 -> 2051 s, shuffle 22.51 -> 10.35 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 4.43 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 537 -> 185 MB; with hot keys, at 1 GB of input CPU 612 -> 517 s, shuffle 3.33 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.76 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 268 -> 218 MB.

@@ -18,6 +18,11 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 PART_ROWS = 100_000
 MAX_CROWDED_KEYS = 500_000
 
+# Hot keys are found by counting rows in this many hash buckets. A bucket is hot if it has more than
+# twice its share, and more rows than the second number.
+KEY_BUCKETS = 4096
+MIN_HOT_ROWS = 100
+
 # An aggregate that can be applied again to its own partial results, such as sum, min or max.
 Mergeable = Callable[[Column], Column]
 
@@ -117,6 +122,25 @@ def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return parts.where(F.col("_parts") > 1)
 
 
+def hot_key_filter(rows: DataFrame, part: str, key: str) -> Column:
+    """A condition met by all rows whose ``key`` is hot within their ``part``, and by few others.
+
+    Only these two columns are read, and only counts are shuffled. The condition names the parts
+    concerned, so a scan can skip the rest. ``part`` must not be null.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
+    share = F.sum("count").over(Window.partitionBy(part)) / KEY_BUCKETS
+    parts, buckets = (
+        rows.groupBy(part, bucket.alias("_bucket"))
+        .count()
+        .withColumn("_is_hot", F.col("count") > F.greatest(2 * share, F.lit(MIN_HOT_ROWS)))
+        .where("_is_hot")
+        .agg(F.collect_set(part), F.collect_set("_bucket"))
+        .first()
+    )
+    return F.col(part).isin(parts) & bucket.isin(buckets) if parts else F.lit(False)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -18,6 +18,7 @@ from feedloom.operators.inventory.deliveries import (
     deliveries_seen,
     delivery_steps,
 )
+from feedloom.operators.inventory.quarantine import accepted_by_product
 from feedloom.operators.ordering import with_running_totals
 from feedloom.operators.snapshots import change_in, has_changed, snapshot_steps
 from feedloom.session import materialize
@@ -75,12 +76,12 @@ def detect_source_changes(fingerprints: DataFrame) -> DataFrame:
     return with_group_totals(materialize(changes), ["listing_no"], due, spread_by=["file_path"])
 
 
-def feed_row_changes(accepted: DataFrame, log: DataFrame) -> DataFrame:
-    """The products that each supplier delivery adds, removes or changes."""
+def feed_row_changes(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """The products that each supplier delivery adds, removes or changes, among accepted rows."""
     bookkeeping = {*DELIVERY_KEY, "line_id", "product_id"}
-    fields = [name for name in accepted.columns if name not in bookkeeping]
+    fields = [name for name in rows.columns if name not in bookkeeping]
     return (
-        delivery_steps(accepted, log, "product_id", fields)
+        delivery_steps(rows, log, "product_id", fields, accept=accepted_by_product)
         .where((F.col("step") > 1) & has_changed())
         .select(
             "delivery_id",

@@ -18,8 +18,12 @@ from feedloom.sources.layouts import CATALOG, SOURCES
 from feedloom.sources.tables import FEED_TABLES, read_table
 
 DELIVERY_KEY = ["source_name", "delivery_id"]
+STEP_KEY = ["source_name", "step"]
 ARRIVAL_ORDER = ["arrived_at", "delivery_id"]
 
+# Takes rows and the columns that tell their deliveries apart, and gives the rows that count.
+Accept = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -130,11 +134,19 @@ def numbered_deliveries(log: DataFrame) -> DataFrame:
     return broadcast_if_small(log.select(*DELIVERY_KEY, step))
 
 
-def delivery_steps(rows: DataFrame, log: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Set each delivery's rows against its source's previous delivery; see ``snapshot_steps``."""
+def delivery_steps(
+    rows: DataFrame, log: DataFrame, key: str, values: Sequence[str], accept: Accept | None = None
+) -> DataFrame:
+    """Set each delivery's rows against its source's previous delivery; see ``snapshot_steps``.
+
+    ``accept`` picks the rows that count once they are numbered, so that it can share its shuffle
+    and its sort with the comparison.
+    """
     numbers = numbered_deliveries(log)
-    steps = snapshot_steps(rows.join(numbers, DELIVERY_KEY), ["source_name", key], "step", values)
-    return steps.join(numbers, ["source_name", "step"])
+    numbered = rows.join(numbers, DELIVERY_KEY)
+    if accept:
+        numbered = accept(numbered, STEP_KEY)
+    return snapshot_steps(numbered, [key, "source_name"], "step", values).join(numbers, STEP_KEY)
 
 
 def deliveries_seen(log: DataFrame, cycles: DataFrame) -> DataFrame:

@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import names_where
-from feedloom.operators.groups import with_group_totals
+from feedloom.operators.groups import MIN_HOT_ROWS, hot_key_filter, with_group_totals
 from feedloom.operators.inventory.standardize import stock_and_price
 from feedloom.sources.layouts import SOURCES
 
+# The most floods of one id that are listed for a broadcast, largest first. Any others go through
+# the shuffle and are rejected there, like every repeated id.
+MAX_LISTED_FLOODS = 100_000
+
 
 def quarantine_rows(rows: DataFrame, by: Sequence[str], row_key: Sequence[str]) -> DataFrame:
     """Add ``reasons``: what keeps a row from being accepted, or empty text.
@@ -42,9 +46,10 @@ def accepted_rows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The accepted rows of one delivery, or of each delivery that ``by`` tells apart.
 
     This is one aggregation, so an id that floods a delivery collapses before the shuffle, and the
-    result is already partitioned for joins on the same columns.
+    result is already partitioned for joins on the same columns. The product leads the keys, so
+    that the aggregation's sort also serves a window over each product's deliveries.
     """
-    keys = [*by, "product_id"]
+    keys = ["product_id", *by]
     single = rows.groupBy(*keys).agg(
         F.count("product_id").alias("copies"),
         *(F.first(name).alias(name) for name in rows.columns if name not in keys),
@@ -52,6 +57,26 @@ def accepted_rows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return single.where((F.col("copies") == 1) & _has_sound_values(rows)).select(rows.columns)
 
 
+def accepted_by_product(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``accepted_rows`` partitioned by product alone, ready to be compared across deliveries.
+
+    Rows are shuffled before they are aggregated, which would send a flood of one id to one task.
+    No row of a flood can be accepted, so floods are found from the ids and left out beforehand.
+    """
+    keys = [*by, "product_id"]
+    rows = rows.where(F.col("product_id").isNotNull())
+    floods = (
+        rows.where(hot_key_filter(rows, "delivery_id", "product_id"))
+        .groupBy(*keys)
+        .count()
+        .where(F.col("count") > MIN_HOT_ROWS)
+        .orderBy(F.desc("count"))
+        .limit(MAX_LISTED_FLOODS)
+    )
+    balanced = rows.join(F.broadcast(floods), keys, "left_anti").select(rows.columns)
+    return accepted_rows(balanced.repartition("product_id"), by)
+
+
 def side_by_side(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per product id in one delivery of each source, from a single shuffle.
 

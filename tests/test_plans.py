@@ -61,6 +61,11 @@ def test_deliveries_are_shuffled_before_they_are_repeated_for_their_runs(plan_of
     assert len(re.findall(r"Exchange hashpartitioning\(product_id#\d+, \d+\)", plan)) == 4
 
 
+def test_feed_rows_are_accepted_and_compared_in_one_shuffle_and_one_sort(plan_of):
+    plan = plan_of(feeds.feed_row_changes)
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
+
+
 def test_only_the_current_deliveries_and_the_needed_columns_are_read(plan_of):
     plan = plan_of(inventory.integrate_inventory)
     assert len(re.findall(r"PushedFilters: \[[^\]]*EqualTo\(delivery_id,\d+\)", plan)) == 3
