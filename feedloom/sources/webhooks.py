@@ -1,5 +1,7 @@
 """From the form's webhook calls to submissions, in the shape that ``survey_export`` describes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from feedloom.sources.form import (
 from feedloom.sources.json_documents import with_json_document
 
 RECEIPT_ORDER = ["received_at", "receipt_id"]
+ADDRESS = "respondent_email"
 
 # Where each scalar field stands in a payload.
 FIELD_PATHS = {
@@ -46,18 +49,29 @@ def unreadable_payloads(opened: DataFrame) -> DataFrame:
     )
 
 
+def respondent_address() -> Column:
+    """The respondent's address in an opened call."""
+    return read_scalar(ADDRESS, json_text(member(F.col("document"), FIELD_PATHS[ADDRESS])))
+
+
 def receipt_addresses(opened: DataFrame) -> DataFrame:
     """Just the submission id and the respondent's address of each readable call."""
-    address = json_text(member(F.col("document"), FIELD_PATHS["respondent_email"]))
     return opened.where(F.col("submission_id").isNotNull()).select(
-        *RECEIPT_ORDER, "submission_id", read_scalar("respondent_email", address)
+        *RECEIPT_ORDER, "submission_id", respondent_address()
     )
 
 
-def extract_survey_fields(opened: DataFrame, form: Form) -> DataFrame:
-    """One submission per readable call. A value of the wrong JSON type spoils only itself."""
+def extract_survey_fields(
+    opened: DataFrame, form: Form, extracted: Sequence[str] = ()
+) -> DataFrame:
+    """One submission per readable call. A value of the wrong JSON type spoils only itself.
+
+    ``extracted`` names scalar fields that ``opened`` has as columns already.
+    """
     document = F.col("document")
-    scalars = F.array(*(member(document, path) for path in FIELD_PATHS.values()))
+    packed = [name for name in FIELD_PATHS if name not in extracted]
+    scalars = F.array(*(member(document, FIELD_PATHS[name]) for name in packed))
+    typed = {name: read_scalar(name, F.get("texts", index)) for index, name in enumerate(packed)}
     area_entries = F.transform(as_list(member(document, "answers.areas")), _area_entry)
     unpacked = opened.where(F.col("submission_id").isNotNull()).withColumns(
         {
@@ -89,7 +103,7 @@ def extract_survey_fields(opened: DataFrame, form: Form) -> DataFrame:
         "receipt_id",
         "received_at",
         "submission_id",
-        *(read_scalar(name, F.get("texts", index)) for index, name in enumerate(FIELD_PATHS)),
+        *(typed.get(name, name) for name in FIELD_PATHS),
         *MULTI_SELECT,
         F.transform("challenges", link).alias("challenge_links"),
         F.transform(form.selected("areas"), detail).alias("area_details"),

@@ -1,6 +1,7 @@
 """Streams give their batch result however input is cut up, and when a batch is run twice."""
 
 import random
+import re
 from functools import partial
 from pathlib import Path
 
@@ -131,6 +132,44 @@ def test_a_late_reply_gives_exactly_one_email_even_without_a_new_call(spark, tmp
     assert any((home / "checkpoint" / "state").rglob("*.changelog"))
 
 
+def test_replies_are_looked_up_without_reading_the_documents(spark, tmp_path, capsys):
+    # The call is made up for the test.
+    add_rows(tmp_path, "survey_webhooks", [call(1, 0, {"submission_id": "a"})])
+    add_rows(tmp_path, "model_replies", [])
+
+    def reflect(prompts):
+        prompts.select("submission_id").explain()
+        return recorded_replies(spark, str(tmp_path))(prompts)
+
+    stream = FeedbackStream(FeedbackJob(spark, str(tmp_path / "home"), SETTINGS, reflect))
+    stream.start(stream_table(spark, str(tmp_path), "survey_webhooks")).awaitTermination()
+    [columns] = re.findall(r"InMemoryTableScan \[(.*?)\]", capsys.readouterr().out)
+    assert "document" not in columns
+
+
+def test_the_address_is_that_of_the_first_receipt_even_if_it_has_none(spark, tmp_path):
+    # The calls, the addresses and the replies are made up for the test.
+    valid = "owner@firm.example"
+    addresses = {"a": (f" {valid} ", None), "b": (None, valid), "c": ("", valid), "d": ([], valid)}
+    calls = [
+        call(10 * n - hour, hour, {"submission_id": name, "respondent_email": address})
+        for n, name in enumerate(addresses, start=1)
+        for hour, address in enumerate(addresses[name])
+    ]
+    add_rows(tmp_path, "survey_webhooks", [*calls, *calls, call(1, 0, None), call(2, 0, "")])
+    add_rows(tmp_path, "model_replies", [reply(n, name, "Uno") for n, name in enumerate(addresses)])
+    job = FeedbackJob(
+        spark, str(tmp_path / "home"), SETTINGS, recorded_replies(spark, str(tmp_path))
+    )
+    stream = FeedbackStream(job)
+    stream.start(stream_table(spark, str(tmp_path), "survey_webhooks")).awaitTermination()
+
+    assert job.outbox.read().select("submission_id", "recipient").collect() == [("a", valid)]
+    held = job.held().select("submission_id", "status", "reflection")
+    assert sorted(held.collect()) == [(name, "no_recipient", None) for name in "bcd"]
+    assert sorted(row.receipt_id for row in stream.unreadable.read().collect()) == [1, 2]
+
+
 @pytest.mark.parametrize(
     "query", [streams.survey_feedback_stream, streams.stream_survey_daily_scores]
 )
